@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,16 +13,32 @@ def is_blank(text: Column | str) -> Column:
     return F.coalesce(F.trim(text) == "", F.lit(True))
 
 
+def upper(text: Column) -> Column:
+    """Upper case by Unicode rules, whatever the JVM's locale."""
+    return _in_any_locale(F.upper, text)
+
+
+def lower(text: Column) -> Column:
+    """Lower case by Unicode rules, whatever the JVM's locale."""
+    return _in_any_locale(F.lower, text)
+
+
+def _in_any_locale(change_case: Callable[[Column], Column], text: Column) -> Column:
+    """Spark follows the JVM's locale for text that is not ASCII, unless it has a collation."""
+    neutral = change_case(F.collate(text, "UNICODE")).cast("binary").cast("string")
+    return F.when(F.octet_length(text) == F.length(text), change_case(text)).otherwise(neutral)
+
+
 def normalize_code(text: Column | str) -> Column:
     """The one spelling under which a code or status is stored: trimmed and in upper case."""
-    return F.upper(F.trim(text))
+    return upper(F.trim(text))
 
 
 def status_to_flag(status: Column | str, value: str = "active") -> Column:
     """True if the trimmed status is ``value`` in any case, else false, also for null."""
-    return F.lower(F.trim(status)).eqNullSafe(value.lower())
+    return lower(F.trim(status)).eqNullSafe(value.lower())
 
 
 def normalize_header_name(name: Column) -> Column:
     """Strip outer white space, lower-case and turn each remaining space into an underscore."""
-    return F.translate(F.lower(F.regexp_replace(name, r"(?U)\A\s+|\s+\z", "")), " ", "_")
+    return F.translate(lower(F.regexp_replace(name, r"(?U)\A\s+|\s+\z", "")), " ", "_")

@@ -14,7 +14,7 @@ from lapsemart.reports.lapses import lapse_totals
 from lapsemart.reports.star import Star, dated_facts
 from lapsemart.sources.scratch import materialize
 from lapsemart.sources.warehouse import read_tables
-from lapsemart.tables import CLIENT_AUDIT, DIM_CLIENTS, FCT_LAPSES
+from lapsemart.tables import CLIENT_AUDIT, CLIENT_FIELDS, DIM_CLIENTS, FCT_LAPSES
 
 INCOME_BAND_WIDTH = 10_000
 TOP_INCOME_BAND = 200_000
@@ -113,6 +113,29 @@ def repeat_lapse_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def client_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the history that the client dimension does not keep, from the audit log.
+
+    Each stored client gets one numbered version per archived record and one for the current row.
+    A version held from ``valid_from`` up to ``valid_to``, a null bound being open.
+    """
+    clients, audit = read_tables(spark, data_dir, DIM_CLIENTS, CLIENT_AUDIT)
+    archived = lookup(audit, clients.select("client_id", "client_key"), ["client_id"], "inner")
+    columns = ["client_key", *CLIENT_FIELDS]
+    versions = archived.select(*columns, F.col("archived_at").alias("valid_to"), "audit_id").unionByName(
+        clients.select(*columns), allowMissingColumns=True
+    )
+    history = look_back(
+        versions.withColumn("is_current", F.isnull("audit_id")),
+        ["client_id"],
+        ["is_current", "valid_to", "audit_id", "client_key"],
+        previous={"valid_from": F.col("valid_to")},
+        running={"version": F.lit(1)},
+        skew_of=audit,
+    )
+    return history.select(*columns, "version", "valid_from", "valid_to", "is_current")
+
+
 def archived_periods(audit: DataFrame) -> DataFrame:
     """The calendar days, ``first_day`` to ``last_day``, at whose start an archived record held.
 

@@ -58,6 +58,18 @@ REPEAT_COHORTS = f"""
     GROUP BY 1, 2, 3
 """
 
+CLIENT_VERSIONS = """
+    SELECT client_key, client_id, name, income, province, row_number() OVER history AS version,
+           lag(archived_at) OVER history AS valid_from, archived_at AS valid_to,
+           audit_id IS NULL AS is_current
+    FROM (
+        SELECT client_key, audit.* FROM client_audit AS audit JOIN dim_clients USING (client_id)
+        UNION ALL BY NAME
+        SELECT * FROM dim_clients
+    )
+    WINDOW history AS (PARTITION BY client_key ORDER BY archived_at NULLS LAST, audit_id)
+"""
+
 LAPSES_WITH_CLIENT_AS_OF = f"""
     SELECT lapse_id, client.client_id, full_date, audit_id,
            if(audit_id IS NULL, client.income, audit.income) AS income,

@@ -1,20 +1,21 @@
-"""Repeated keys in the staged feeds, and people who may be stored more than once."""
+"""Things that are staged or stored more than once: keys, facts, spellings and people."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsemart.functions.text import is_blank, normalize_code
+from lapsemart.functions.money import or_zero
+from lapsemart.functions.text import is_blank, lower, normalize_code
 from lapsemart.operators.components import connected_components
-from lapsemart.operators.dedup import duplicate_keys
+from lapsemart.operators.dedup import duplicate_keys, latest_per_key
 from lapsemart.operators.sequences import look_back
 from lapsemart.operators.similarity import pairs_within_one_edit
 from lapsemart.operators.skew import lookup
 from lapsemart.plans.cleaning import known_income
 from lapsemart.sources.scratch import materialize
 from lapsemart.sources.warehouse import read_table
-from lapsemart.tables import DIM_CLIENTS, RAW_LAPSES, STG_CLIENTS, STG_PRODUCTS
+from lapsemart.tables import DIM_CLIENTS, FCT_LAPSES, RAW_LAPSES, STG_CLIENTS, STG_PRODUCTS
 
 
 def duplicate_client_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +52,50 @@ def rank_duplicate_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select(*repeated.columns, recency_rank)
 
 
+def duplicate_lapse_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events that were loaded more than once, and by how much they inflate premium totals.
+
+    Facts are copies if they differ in nothing but their id and load time. Facts without a policy
+    cannot be told from one another and are left out.
+    """
+    facts = read_table(spark, data_dir, FCT_LAPSES).where(~is_blank("policy_id"))
+    event = [name for name in FCT_LAPSES.columns if name not in ("lapse_id", "loaded_at")]
+    events = facts.groupBy(*event).agg(
+        F.min("lapse_id").alias("first_lapse_id"), F.count("*").alias("copies")
+    )
+    surplus = or_zero(F.col("premium_amount") * (F.col("copies") - 1))
+    return events.where("copies > 1").withColumn("surplus_premium", surplus)
+
+
+def province_spelling_map(spark: SparkSession, data_dir: str, *, dominance: int = 10) -> DataFrame:
+    """Propose the usual spelling for each stored spelling of a province.
+
+    Variants split a province in every report, and their clients miss its median income. Spellings
+    that differ only in case and outer spaces go to the most used of them (``CASE``). Together they
+    go on to a name one edit away that is ``dominance`` times as common, if there is one (``TYPO``).
+    """
+    clients = read_table(spark, data_dir, DIM_CLIENTS).where(~is_blank("province"))
+    counted = clients.groupBy("province").agg(F.count("*").alias("client_count"))
+    spellings = materialize(counted.withColumn("folded", lower(F.trim("province"))))
+    names = latest_per_key(spellings, ["folded"], ["client_count"], uses=F.sum("client_count"))
+
+    pairs = pairs_within_one_edit(names.withColumn("everywhere", F.lit(0)), "folded", ["everywhere"], "folded")
+    neighbours = pairs.select("a", "b").union(pairs.select("b", "a"))
+    typos = (
+        neighbours.where(F.col("b.uses") >= F.col("a.uses") * dominance)
+        .groupBy("a.folded")
+        .agg(F.max(F.struct("b.uses", "b.province"))["province"].alias("corrected"))
+    )
+    usual = names.select("folded", F.col("province").alias("usual")).join(typos, "folded", "left")
+    fault = F.when(F.isnotnull("corrected"), "TYPO").when(F.col("province") != F.col("usual"), "CASE")
+    return spellings.join(usual, "folded").select(
+        "province",
+        "client_count",
+        F.coalesce("corrected", "usual").alias("usual_spelling"),
+        fault.otherwise("NONE").alias("fault"),
+    )
+
+
 def near_duplicate_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of clients who are probably one person, which deduplication by id cannot see.
 
@@ -62,7 +107,7 @@ def near_duplicate_clients(spark: SparkSession, data_dir: str) -> DataFrame:
         "client_id",
         "province",
         known_income().alias("income"),
-        F.lower(F.trim("name")).alias("name"),
+        lower(F.trim("name")).alias("name"),
     )
     comparable = clients.dropna(subset=["province", "income"]).where("name != ''")
     pairs = pairs_within_one_edit(comparable, "client_key", ["province", "income"], "name")

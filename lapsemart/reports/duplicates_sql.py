@@ -18,3 +18,13 @@ RANKED_DUPLICATE_PRODUCTS = """
     WHERE code <> ''
     QUALIFY copies > 1
 """
+
+DUPLICATE_FACTS = """
+    SELECT policy_id, client_key, product_key, lapse_date_key, premium_amount, lapse_status,
+           min(lapse_id) AS first_lapse_id, count(*) AS copies,
+           coalesce(sum(premium_amount) - min(premium_amount), 0)::DECIMAL(24, 2) AS surplus_premium
+    FROM fct_lapses
+    WHERE trim(policy_id, ' ') <> ''
+    GROUP BY ALL
+    HAVING copies > 1
+"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +13,7 @@ from lapsemart.functions.money import parse_money, total
 from lapsemart.functions.text import is_blank, normalize_code
 from lapsemart.operators.checks import check_status
 from lapsemart.operators.merge import absent_rows
-from lapsemart.plans.dimensions import CLIENTS
+from lapsemart.plans.dimensions import CLIENTS, PRODUCTS, Dimension
 from lapsemart.sources.literals import literal_rows
 from lapsemart.sources.warehouse import read_tables
 from lapsemart.tables import (
@@ -98,24 +99,43 @@ def staging_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_text_columns({feed.name: rows for feed, rows in zip(feeds, tables)})
 
 
-def client_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored client values that the next upsert would overwrite, one row per field.
-
-    The dimension keeps no history, so this is the last chance to see them.
-    """
-    staged, stored = read_tables(spark, data_dir, STG_CLIENTS, DIM_CLIENTS)
-    winners = CLIENTS.winners(CLIENTS.screen(staged).accepted)
-    fields = (
+def pending_overwrites(
+    dimension: Dimension, staged: DataFrame, stored: DataFrame, fields: Sequence[str]
+) -> DataFrame:
+    """One row per stored value that the winning staged record differs from, both as text."""
+    winners = dimension.winners(dimension.screen(staged).accepted)
+    comparisons = (
         F.struct(
             F.lit(name).alias("field_name"),
             F.col(f"old.{name}").cast("string").alias("old_value"),
             F.col(f"new.{name}").cast("string").alias("new_value"),
         )
-        for name in ("name", "income", "province")
+        for name in fields
     )
-    compared = stored.alias("old").join(winners.alias("new"), "client_id")
-    changes = compared.select("client_id", F.inline(F.array(*fields)), "new.origin.seq")
-    return changes.where("old_value IS DISTINCT FROM new_value")
+    compared = stored.alias("old").join(winners.alias("new"), dimension.natural_key)
+    values = compared.select(dimension.natural_key, F.inline(F.array(*comparisons)), "new.origin.seq")
+    return values.where("old_value IS DISTINCT FROM new_value")
+
+
+def client_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored client values that the next upsert would overwrite, one row per field.
+
+    The dimension keeps no history, so this is the last chance to see them.
+    """
+    staged, stored = read_tables(spark, data_dir, STG_CLIENTS, DIM_CLIENTS)
+    return pending_overwrites(CLIENTS, staged, stored, ["name", "income", "province"])
+
+
+def product_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored product values that the next upsert would overwrite, and the facts affected.
+
+    A new tier or status restates all of a product's past lapses in every report.
+    """
+    staged, stored, facts = read_tables(spark, data_dir, STG_PRODUCTS, DIM_PRODUCTS, FCT_LAPSES)
+    changes = pending_overwrites(PRODUCTS, staged, stored, ["product_name", "tier", "is_active"])
+    usage = stored.join(facts.groupBy("product_key").count(), "product_key", "left")
+    counts = usage.groupBy("product_code").agg(F.coalesce(F.sum("count"), F.lit(0)).alias("lapse_count"))
+    return changes.join(counts, "product_code")
 
 
 def clients_missing_from_staging(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from lapsemart.plans.dimensions_sql import accepted_clients, client_winners
+from lapsemart.plans.dimensions_sql import accepted_clients, client_winners, product_winners
 from lapsemart.plans.facts_sql import IN_CALENDAR, PREMIUM_TOTAL
 
 STAGING_CHECKS = f"""
@@ -66,6 +66,18 @@ CLIENT_CHANGES = f"""
     WHERE old_value IS DISTINCT FROM new_value
 """
 
+PRODUCT_CHANGES = f"""
+    SELECT * FROM (
+        SELECT product_code, unnest(['product_name', 'tier', 'is_active']) AS field_name,
+               unnest([stored.product_name, stored.tier, stored.is_active::VARCHAR]) AS old_value,
+               unnest([winner.product_name, winner.tier, winner.is_active::VARCHAR]) AS new_value,
+               seq,
+               (SELECT count(*) FROM fct_lapses WHERE product_key = stored.product_key) AS lapse_count
+        FROM dim_products AS stored JOIN ({product_winners()}) AS winner USING (product_code)
+    )
+    WHERE old_value IS DISTINCT FROM new_value
+"""
+
 CLIENTS_NOT_STAGED = """
     SELECT client_key, client_id, name, province, count(lapse_id) AS lapse_count
     FROM dim_clients

@@ -30,15 +30,10 @@ def write_files(files: DataFrame, folder: str) -> None:
     target = Folder(files.sparkSession, folder)
     if target.has(""):
         raise FileExistsError(target.uri)
-    uri = target.uri
+    filesystem, root = target.in_arrow()
+    filesystem.create_dir(root)
 
     def write_batches(batches):
-        from urllib.parse import quote
-
-        from pyarrow.fs import FileSystem
-
-        filesystem, root = FileSystem.from_uri(quote(uri.replace("s3a://", "s3://"), safe=":/@"))
-        filesystem.create_dir(root)
         for batch in batches:
             for name, content in zip(batch["name"].to_pylist(), batch["content"]):
                 with filesystem.open_output_stream(f"{root}/{name}", compression=None) as stream:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from urllib.parse import quote
 from uuid import uuid4
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -55,5 +57,9 @@ class Folder:
         self._fs.deleteOnExit(self._child(name))
         return self.path(name)
 
+    def in_arrow(self) -> tuple[FileSystem, str]:
+        """The folder as an Arrow file system and a path in it, which tasks can use too."""
+        return FileSystem.from_uri(quote(self.uri.replace("s3a://", "s3://"), safe=":/@"))
+
     def _child(self, name: str):
         return self._to_path(self.path(name))

@@ -15,14 +15,18 @@ Millions of small files are slow to list and open, so a file feed may instead be
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
+from urllib.parse import quote
 
+from pyarrow.fs import FileSelector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapsemart.functions.delimited import lines_of
 from lapsemart.operators.skew import lookup
 from lapsemart.sources.filesystem import Folder
+from lapsemart.sources.literals import literal_rows
 from lapsemart.sources.scratch import materialize
 from lapsemart.tables import Table
 
@@ -44,7 +48,8 @@ def landed_files(spark: SparkSession, landing_dir: str, feed: Table) -> DataFram
     path = locate(spark, landing_dir, feed)
     if _is_bundle(path):
         return _from_bundle(spark.read.schema(feed.schema).parquet(path))
-    return _from_binary_files(spark.read.load(path, "binaryFile", recursiveFileLookup=True))
+    files = _from_binary_files(spark.read.load(path, "binaryFile", recursiveFileLookup=True))
+    return files.union(_empty_files(spark, path))
 
 
 def landed_lines(
@@ -146,6 +151,23 @@ def _from_binary_files(files: DataFrame) -> DataFrame:
     return files.select(*_file_identity(), "content")
 
 
+def _empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files without a single byte, which Spark's scans pass over."""
+    filesystem, root = Folder(spark, folder).in_arrow()
+    found = [
+        {
+            "file_path": entry.path,
+            "file_name": quote(entry.base_name),
+            "file_modification_time": entry.mtime.isoformat(),
+        }
+        for entry in filesystem.get_file_info(FileSelector(root, recursive=True))
+        if entry.size == 0 and not re.search(r"/[._]", entry.path.removeprefix(root))
+    ]
+    schema = "file_path string, file_name string, file_modification_time timestamp"
+    listed = literal_rows(spark, found, schema)
+    return _from_binary_files(listed.select(F.struct("*").alias("_metadata"), F.lit(b"").alias("content")))
+
+
 def _file_identity() -> list[Column]:
     path, landed_at = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
     stated_id = F.regexp_extract(path, r"/file_id=([0-9]+)/", 1).try_cast("bigint")

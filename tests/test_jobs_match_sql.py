@@ -17,6 +17,8 @@ from lapsemart.plans import (
     facts_sql,
     files,
     files_sql,
+    publishing,
+    publishing_sql,
     quality,
     quality_sql,
     runs,
@@ -78,9 +80,11 @@ STATEMENTS = {
     runs.resume_warehouse_run: runs_sql.CONTROL_TOTALS_AFTER_RUN,
     backfill.replay_client_batches: backfill_sql.DELIVERY_REPORT,
     exports.sorted_client_export: exports_sql.SORTED_CLIENTS,
+    publishing.publish_to_database: publishing_sql.PUBLISHED_ROW_COUNTS,
     preload.staging_quality_gate: preload_sql.STAGING_CHECKS,
     preload.staging_column_profile: preload_sql.COLUMN_PROFILE,
     preload.client_change_report: preload_sql.CLIENT_CHANGES,
+    preload.product_change_report: preload_sql.PRODUCT_CHANGES,
     preload.clients_missing_from_staging: preload_sql.CLIENTS_NOT_STAGED,
     preload.late_arriving_clients: preload_sql.LATE_CLIENTS,
     integrity.orphan_fact_rows: integrity_sql.ORPHAN_FACTS,
@@ -89,6 +93,7 @@ STATEMENTS = {
     integrity.quality_incidents: integrity_sql.QUALITY_INCIDENTS,
     duplicates.duplicate_client_keys: duplicates_sql.DUPLICATE_CLIENT_KEYS,
     duplicates.rank_duplicate_products: duplicates_sql.RANKED_DUPLICATE_PRODUCTS,
+    duplicates.duplicate_lapse_facts: duplicates_sql.DUPLICATE_FACTS,
     incomes.province_income_medians: incomes_sql.PROVINCE_MEDIANS,
     incomes.imputation_impact: incomes_sql.IMPUTATION_IMPACT,
     lapses.monthly_lapse_mart: lapses_sql.MONTHLY_MART,
@@ -100,6 +105,7 @@ STATEMENTS = {
     clients.lapse_rate_by_income_band: clients_sql.INCOME_BAND_RATES,
     clients.client_lapse_history: clients_sql.LAPSE_HISTORY,
     clients.repeat_lapse_cohorts: clients_sql.REPEAT_COHORTS,
+    clients.client_versions: clients_sql.CLIENT_VERSIONS,
     clients.lapses_with_client_as_of: clients_sql.LAPSES_WITH_CLIENT_AS_OF,
     policies.policy_status_transitions: policies_sql.STATUS_TRANSITIONS,
     upserts.stream_client_upsert: upserts_sql.STREAMED_CLIENTS,
