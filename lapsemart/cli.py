@@ -52,8 +52,6 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument("--interval", help="keep looking for files, such as every '1 minute'")
     elif kind == "bool":
         command.add_argument(flag, action="store_true")
-    elif parameter.name == "run_time":
-        command.add_argument(flag, type=_instant, default=datetime.now(timezone.utc), help="default: now")
     else:
         command.add_argument(
             flag, type=_CONVERTERS[kind], default=parameter.default, help="default: %(default)s"

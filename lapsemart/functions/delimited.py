@@ -7,6 +7,7 @@ the file feeds are read as lines and cut into fields with these expressions.
 from __future__ import annotations
 
 import re
+from codecs import BOM_UTF8
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,7 +19,10 @@ _QUOTED = rf'(?s)\A"({_INSIDE_QUOTES})"?(.*)'
 
 def lines_of(content: Column) -> Column:
     """The lines of a UTF-8 file, without a leading byte-order mark and their LF or CRLF."""
-    return F.split(F.regexp_replace(content.cast("string"), r"\A\uFEFF", ""), r"\r?\n")
+    data = content.cast("binary")
+    has_mark = F.substring(data, 1, len(BOM_UTF8)) == F.lit(BOM_UTF8)
+    text = F.substr(data, F.when(has_mark, len(BOM_UTF8) + 1).otherwise(1)).cast("string")
+    return F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
 
 
 def split_fields(line: Column, separator: str) -> Column:

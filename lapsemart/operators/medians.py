@@ -14,7 +14,8 @@ def exact_medians(
     """The ``median`` of a decimal column for each group that has a value; null keys are groups.
 
     With an even number of values it is the mean of the middle two, rounded to the column's
-    scale, halves away from zero. ``weight`` names a column that says how often a row counts.
+    scale, halves away from zero. If the rows are already counted by key and value, ``weight``
+    names their count.
 
     Spark's own exact percentile holds a group's values in one task's memory. Here they are
     counted into buckets by their square root, the buckets with the middle ranks are found from
@@ -24,26 +25,28 @@ def exact_medians(
     kind = rows.schema[value].dataType
     amount = F.col(value)
     bucket = F.signum(amount) * F.floor(F.sqrt(F.abs(amount).cast("double") * 10**kind.scale))
-    counts = (
-        rows.where(amount.isNotNull())
-        .groupBy(*keys, value)
-        .agg((F.sum(weight) if weight else F.count("*")).alias("_rows"))
-        .select(F.struct(*keys).alias("_group"), bucket.cast("bigint").alias("_bucket"), value, "_rows")
+    values = rows.where(amount.isNotNull()).select(
+        F.struct(*keys).alias("_group"),
+        bucket.cast("bigint").alias("_bucket"),
+        value,
+        (F.col(weight) if weight else F.lit(1)).alias("_rows"),
     )
 
     group = Window.partitionBy("_group")
     lower_rank, upper_rank = F.expr("(_size + 1) div 2"), F.expr("_size div 2 + 1")
     middle_buckets = (
-        counts.groupBy("_group", "_bucket")
+        values.groupBy("_group", "_bucket")
         .agg(F.sum("_rows").alias("_bucket_rows"))
-        .withColumn("_size", F.sum("_bucket_rows").over(group))
         .withColumn("_through", F.sum("_bucket_rows").over(group.orderBy("_bucket")))
+        .withColumn("_size", F.max("_through").over(group))
         .withColumn("_before", F.col("_through") - F.col("_bucket_rows"))
         .where((F.col("_through") >= lower_rank) & (F.col("_before") < upper_rank))
     )
 
+    if not weight:
+        values = values.groupBy("_group", "_bucket", value).agg(F.sum("_rows").alias("_rows"))
     ascending = group.orderBy(value)
-    ranked = counts.join(middle_buckets, ["_group", "_bucket"]).withColumn(
+    ranked = values.join(middle_buckets, ["_group", "_bucket"]).withColumn(
         "_rank", F.min("_before").over(ascending) + F.sum("_rows").over(ascending)
     )
     lower = F.min(F.when(F.col("_rank") >= lower_rank, amount))

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lapsemart.operators.dedup import duplicate_keys
 from lapsemart.operators.skew import lookup
 from lapsemart.sources.scratch import materialize
 
@@ -34,7 +35,7 @@ def pairs_within_one_edit(
     ).withColumn("tiles", F.ceil(F.col("size") / tile_rows))
 
     repeated = spellings.where("size > 1").select("id", "tiles", "id", "tiles", F.lit(0))
-    matches = _one_edit_apart(spellings).union(repeated)
+    matches = _one_edit_apart(materialize(_sharing_a_half(spellings))).union(repeated)
 
     tile = F.pmod(F.xxhash64(f"row.{key}"), F.col("tiles"))
     tiled = lookup(members, spellings, ["spelling"], "inner").select("id", tile, "row")
@@ -47,6 +48,19 @@ def pairs_within_one_edit(
     )
 
 
+def _sharing_a_half(spellings: DataFrame) -> DataFrame:
+    """The spellings that may have a match, usually few: one edit leaves one half of a text alone.
+
+    A pair's halves are measured on its shorter text, which is a spelling itself or one shorter.
+    """
+    block, text = F.col("spelling.block"), F.col("spelling.text")
+    lengths = [F.floor((F.length(text) - shorter) / 2) for shorter in (0, 1)]
+    hashes = (F.xxhash64(block, end(text, n)) for end in (F.left, F.right) for n in lengths)
+    halves = spellings.withColumn("half", F.explode(F.array_distinct(F.array(*hashes))))
+    shared = lookup(halves, duplicate_keys(halves, ["half"]), ["half"], "left_semi")
+    return shared.drop("half").distinct()
+
+
 def _one_edit_apart(spellings: DataFrame) -> DataFrame:
     """Pairs of different spellings, found from what is left of each without one of its letters.
 

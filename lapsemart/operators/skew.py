@@ -39,7 +39,7 @@ def hot_key_filter(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
     # The casts make a key hash alike in another table that holds it in a different type.
-    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    key_hash = F.xxhash64(*(F.col(key).try_cast(dict(rows.dtypes)[key]) for key in keys))
     sampled = rows.select(*keys).sample(fraction, seed=0).groupBy(key_hash.alias("hash")).count()
     largest = sampled.where(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count"))
     hashes = [row["hash"] for row in largest.take(MAX_HOT_KEYS)]
@@ -55,6 +55,7 @@ def lookup(
     match_nulls: bool = False,
     condition: Column | None = None,
     skew_of: DataFrame | None = None,
+    row_id: str | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a ``table`` with few rows per key.
 
@@ -63,6 +64,8 @@ def lookup(
 
     ``how`` is inner, left, left_semi or left_anti, and ``condition`` narrows the match further.
     ``skew_of`` is a cheaper frame with the same keys as ``rows``, in which to find the hot ones.
+    Rows are salted by the unique column ``row_id``, which lets Spark push later filters through
+    the join, or else by their partition. Unlike a random number, both survive a task's retry.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join")
@@ -70,8 +73,8 @@ def lookup(
         table = F.broadcast(table)
     elif (is_hot := hot_key_filter(skew_of or rows, keys)) is not None:
         salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        # Unlike a random number, a row's partition is the same when a lost task runs again.
-        rows = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+        salt = F.pmod(F.hash(row_id) if row_id else F.spark_partition_id(), salts)
+        rows = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
         last_salt = F.when(is_hot, salts - 1).otherwise(0)
         table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
         keys = [*keys, "_salt"]

@@ -16,7 +16,7 @@ from lapsemart.operators.numbering import highest, number_rows
 from lapsemart.plans.dimensions import normalize_products, screen_clients, with_origin
 from lapsemart.session import in_parallel
 from lapsemart.sources.scratch import materialize
-from lapsemart.sources.warehouse import TRIAL_RUN_TIME, Load, open_warehouse, read_table
+from lapsemart.sources.warehouse import Load, open_warehouse, read_table
 from lapsemart.tables import (
     CLIENT_AUDIT,
     CLIENT_FIELDS,
@@ -103,7 +103,7 @@ def archive_duplicate_clients(
     data_dir: str,
     warehouse_dir: str | None = None,
     *,
-    run_time: datetime = TRIAL_RUN_TIME,
+    run_time: datetime | None = None,
 ) -> DataFrame:
     """Append every superseded client record to the compliance audit log, and return the log.
 
@@ -123,7 +123,7 @@ def deduplicate_clients(
     data_dir: str,
     warehouse_dir: str | None = None,
     *,
-    run_time: datetime = TRIAL_RUN_TIME,
+    run_time: datetime | None = None,
 ) -> DataFrame:
     """Reduce the client staging table to the most recent whole row of each client.
 
@@ -138,9 +138,10 @@ def deduplicate_clients(
             latest_per_key(identified, ["client_id"], ["origin"], rows_removed=F.count("*") - 1)
         )
         removed = absent_rows(identified, survivors, ["origin"])
+        removed = removed.withColumn("removed_at", F.lit(load.run_time))
         in_parallel(
             spark,
-            lambda: load.append(REMOVED_CLIENT_ROWS, removed.withColumn("removed_at", F.lit(run_time))),
+            lambda: load.append(REMOVED_CLIENT_ROWS, removed),
             lambda: load.upsert(REJECTED_CLIENTS, screen_clients(anonymous).rejected),
             lambda: load.replace(STG_CLIENTS, survivors),
         )

@@ -15,7 +15,7 @@ from lapsemart.operators.merge import absent_rows, fill_surrogate_keys, surrogat
 from lapsemart.operators.numbering import number_rows
 from lapsemart.operators.skew import lookup
 from lapsemart.session import in_parallel
-from lapsemart.sources.warehouse import TRIAL_RUN_TIME, Load, open_warehouse
+from lapsemart.sources.warehouse import Load, open_warehouse
 from lapsemart.tables import (
     DIM_CLIENTS,
     DIM_PRODUCTS,
@@ -83,6 +83,7 @@ def fact_changes(
     """The facts that source rows add or correct; of an event's rows, the last received counts."""
     precedence = ["received_at", "premium_amount", "lapse_status", "client_id", "product_code"]
     events = lapses.withColumn("lapse_date_key", date_key("lapse_date"))
+    events = events.where("policy_id IS NOT NULL AND lapse_date_key IS NOT NULL")
     winners = latest_per_key(events, _EVENT, precedence)
     corrected = lookup(stored.select("lapse_id", *_EVENT), winners, _EVENT, "inner")
     added = absent_rows(winners, stored.select(*_EVENT).distinct(), _EVENT)
@@ -95,29 +96,30 @@ def fact_changes(
 
 def broken_rules(**rules: Column) -> Column:
     """The names of the rules whose condition holds, in the order given."""
-    return F.array_compact(F.array(*(F.when(broken, name) for name, broken in rules.items())))
+    names = (F.when(broken, name).otherwise("") for name, broken in rules.items())
+    return F.array_remove(F.array(*names), "")
 
 
 def rebuild_facts(load: Load, source: Table = RAW_LAPSES) -> int:
     """Replace the fact table with the source's rows and return their number."""
     clients, products = load.read(DIM_CLIENTS), load.read(DIM_PRODUCTS)
     facts = lapse_facts(load.read(source), clients, products, load.run_time)
-    return load.replace(FCT_LAPSES, facts, sorted_by_month=True)
+    return load.replace(FCT_LAPSES, load.write(FCT_LAPSES, facts, sorted_by_month=True))
 
 
 def merge_facts(load: Load) -> int:
     """Merge the source's rows into the fact table and return the number of facts written."""
     reasons = broken_rules(MISSING_POLICY=F.isnull("policy_id"), MISSING_DATE=F.isnull("lapse_date"))
     lapses = load.read(RAW_LAPSES)
-    is_event = F.isnotnull("policy_id") & F.isnotnull("lapse_date")
+    no_events = lapses.where("policy_id IS NULL OR lapse_date IS NULL")
     star = [load.read(table) for table in (FCT_LAPSES, DIM_CLIENTS, DIM_PRODUCTS)]
 
     def merge() -> int:
-        changes = fact_changes(lapses.where(is_event), *star, load.run_time)
-        return load.upsert(FCT_LAPSES, changes, sorted_by_month=True)
+        changes = fact_changes(lapses, *star, load.run_time)
+        return load.upsert(FCT_LAPSES, load.write(FCT_LAPSES, changes, sorted_by_month=True))
 
     def quarantine() -> int:
-        return load.replace(UNMERGED_LAPSES, lapses.where(~is_event).withColumn("reasons", reasons))
+        return load.replace(UNMERGED_LAPSES, no_events.withColumn("reasons", reasons))
 
     return in_parallel(load.spark, merge, quarantine)[0]
 
@@ -152,7 +154,7 @@ def build_lapse_fact(
     data_dir: str,
     warehouse_dir: str | None = None,
     *,
-    run_time: datetime = TRIAL_RUN_TIME,
+    run_time: datetime | None = None,
 ) -> DataFrame:
     """Rebuild the fact table, stored by month, with one fact per source row.
 
@@ -172,7 +174,7 @@ def merge_lapse_fact(
     data_dir: str,
     warehouse_dir: str | None = None,
     *,
-    run_time: datetime = TRIAL_RUN_TIME,
+    run_time: datetime | None = None,
 ) -> DataFrame:
     """Merge new, late and corrected source rows into the fact table instead of rebuilding it.
 
@@ -235,9 +237,8 @@ def validate_raw_lapses(
     with warehouse.load() as load:
         tables = (load.read(table) for table in (RAW_LAPSES, DIM_CLIENTS, DIM_PRODUCTS))
         checked = resolve_keys(*tables).withColumn("reasons", reasons)
-        in_parallel(
-            spark,
-            lambda: load.replace(VALID_LAPSES, checked.where(F.size("reasons") == 0)),
-            lambda: load.replace(INVALID_LAPSES, checked.where(F.size("reasons") > 0)),
-        )
+        is_invalid = F.size("reasons") > 0
+        valid, invalid = load.write_split(VALID_LAPSES, INVALID_LAPSES, checked, is_invalid)
+        load.replace(VALID_LAPSES, valid)
+        load.replace(INVALID_LAPSES, invalid)
     return load.read(INVALID_LAPSES)

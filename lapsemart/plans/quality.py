@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lapsemart.operators.checks import Check, count_nulls, count_orphans, count_repeated_keys
 from lapsemart.operators.numbering import highest
 from lapsemart.plans.dimensions import calendar_of
-from lapsemart.sources.warehouse import TRIAL_RUN_TIME, Load, open_warehouse
+from lapsemart.sources.warehouse import Load, open_warehouse
 from lapsemart.tables import DIM_CLIENTS, DIM_PRODUCTS, FCT_LAPSES, QUALITY_LOG
 
 # The names and messages that the check log and its readers use.
@@ -79,7 +79,7 @@ def run_quality_checks(
     data_dir: str,
     warehouse_dir: str | None = None,
     *,
-    run_time: datetime = TRIAL_RUN_TIME,
+    run_time: datetime | None = None,
 ) -> DataFrame:
     """Check the stored tables for null incomes, duplicate clients and three broken foreign keys.
 

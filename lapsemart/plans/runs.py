@@ -21,9 +21,9 @@ from lapsemart.plans.dimensions import CLIENTS, PRODUCTS, complete_calendar
 from lapsemart.plans.facts import rebuild_facts
 from lapsemart.plans.quality import log_checks
 from lapsemart.plans.staging import require_feeds, stage_feeds
-from lapsemart.plans.views import publish_views
+from lapsemart.plans.views import SUMMARY_COLUMNS, publish_views
 from lapsemart.session import in_parallel
-from lapsemart.sources.warehouse import TRIAL_RUN_TIME, Load, Snapshot, Warehouse, open_warehouse
+from lapsemart.sources.warehouse import Load, Snapshot, Warehouse, open_warehouse
 from lapsemart.tables import (
     CLIENT_AUDIT,
     DIM_CLIENTS,
@@ -55,7 +55,7 @@ _DIMENSION_STEPS: Mapping[str, Step] = {
 
 def run_warehouse(
     warehouse: Warehouse,
-    run_time: datetime,
+    run_time: datetime | None = None,
     run_name: str | None = None,
     *,
     landing_dir: str | None = None,
@@ -107,7 +107,7 @@ def warehouse_first_load(
     data_dir: str,
     warehouse_dir: str | None = None,
     *,
-    run_time: datetime = TRIAL_RUN_TIME,
+    run_time: datetime | None = None,
     run_name: str | None = None,
 ) -> DataFrame:
     """Build the whole star schema from staged rows, and return the analytical view.
@@ -125,7 +125,7 @@ def warehouse_run_from_files(
     data_dir: str,
     warehouse_dir: str | None = None,
     *,
-    run_time: datetime = TRIAL_RUN_TIME,
+    run_time: datetime | None = None,
     run_name: str | None = None,
 ) -> DataFrame:
     """Run everything from the landed files to the analytical view, on the stored dimensions.
@@ -144,7 +144,7 @@ def resume_warehouse_run(
     data_dir: str,
     warehouse_dir: str | None = None,
     *,
-    run_time: datetime = TRIAL_RUN_TIME,
+    run_time: datetime | None = None,
     stop_after: str = "audit",
 ) -> DataFrame:
     """Rehearse a recovery: stop a run halfway, restart it, and return the tables' control totals.
@@ -155,7 +155,7 @@ def resume_warehouse_run(
     warehouse = open_warehouse(
         spark, data_dir, warehouse_dir, inputs=_STAGED_INPUTS, stored=WAREHOUSE_TABLES
     )
-    run_name = run_time.isoformat()
+    run_name = uuid4().hex
     run_warehouse(warehouse, run_time, run_name, stop_after=stop_after)
     run_warehouse(warehouse, run_time, run_name)
     return control_totals(warehouse.snapshot())
@@ -183,7 +183,7 @@ def clean_and_check_warehouse(
     data_dir: str,
     warehouse_dir: str | None = None,
     *,
-    run_time: datetime = TRIAL_RUN_TIME,
+    run_time: datetime | None = None,
 ) -> DataFrame:
     """Normalise products, archive duplicates, fill incomes and log the checks, as one unit.
 
@@ -200,7 +200,7 @@ def clean_and_check_warehouse(
         _side_by_side(load, normalize_product_staging, archive_superseded_clients, fill_incomes)
         results = log_checks(load)
     publish_views(warehouse)
-    return results.select("check_name", "status", "rows_affected", "description", "check_timestamp")
+    return results.select(*SUMMARY_COLUMNS)
 
 
 def create_staging_task(warehouse: Warehouse) -> None:
@@ -215,13 +215,13 @@ def load_staging_task(warehouse: Warehouse, landing_dir: str) -> None:
         stage_feeds(load, landing_dir, _DIMENSION_FEEDS)
 
 
-def build_dimensions_task(warehouse: Warehouse, run_time: datetime) -> None:
+def build_dimensions_task(warehouse: Warehouse, run_time: datetime | None = None) -> None:
     """Third task: load the three dimensions and archive the superseded client rows."""
     with warehouse.load(run_time) as load:
         _side_by_side(load, *_DIMENSION_STEPS.values())
 
 
-def clean_and_check_task(warehouse: Warehouse, run_time: datetime) -> None:
+def clean_and_check_task(warehouse: Warehouse, run_time: datetime | None = None) -> None:
     """Fourth task: normalise staged products, fill incomes, log the checks, publish the views."""
     with warehouse.load(run_time) as load:
         _side_by_side(load, normalize_product_staging, fill_incomes)
@@ -234,7 +234,7 @@ def refresh_dimensions_from_files(
     data_dir: str,
     warehouse_dir: str | None = None,
     *,
-    run_time: datetime = TRIAL_RUN_TIME,
+    run_time: datetime | None = None,
 ) -> DataFrame:
     """Refresh the dimensions from the client and product files, and return the clients.
 

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsemart.functions.delimited import split_fields
-from lapsemart.functions.evaluation import once
 from lapsemart.functions.text import normalize_header_name
 from lapsemart.operators.conform import conform_columns, normalize_column_names
 from lapsemart.session import in_parallel
@@ -87,14 +86,15 @@ def _read_client_header(files: DataFrame) -> DataFrame:
 
 
 def _field_count_fault(expected: Column) -> Column:
-    found = F.size("_fields")
-    return F.when(found < expected, "TOO_FEW_FIELDS").when(found > expected, "TOO_MANY_FIELDS")
+    # A single mention of the fields, so that a filter on the fault splits each line only once.
+    faults = F.lit(["TOO_FEW_FIELDS", None, "TOO_MANY_FIELDS"])
+    return F.get(faults, F.signum(F.size("_fields") - expected).cast("int") + 1)
 
 
 def _records(
     lines: DataFrame, feed: str, separator: str, positions: dict[str, Column], reason: Column
 ) -> DataFrame:
-    return lines.withColumn("_fields", once(split_fields(F.col("line"), separator))).select(
+    return lines.withColumn("_fields", split_fields(F.col("line"), separator)).select(
         F.lit(feed).alias("feed"),
         "file_id",
         "landed_at",
@@ -134,12 +134,10 @@ def stage_lapses(load: Load, landing_dir: str) -> StagedCounts:
 
 
 def _stage_records(load: Load, table: Table, records: DataFrame) -> StagedCounts:
-    counts = in_parallel(
-        load.spark,
-        lambda: load.replace(table, staged_rows(records, table)),
-        lambda: quarantine_lines(load, records),
-    )
-    return _reported(table, StagedCounts(*counts))
+    rows = conform_columns(records, {**table.columns, **REJECTED_LINES.columns})
+    accepted, rejected = load.write_split(table, REJECTED_LINES, rows, F.isnotnull("reason"))
+    counts = StagedCounts(load.replace(table, accepted), load.upsert(REJECTED_LINES, rejected))
+    return _reported(table, counts)
 
 
 def _reported(table: Table, counts: StagedCounts) -> StagedCounts:
@@ -198,15 +196,15 @@ def load_product_files(
 
 
 def load_lapse_file(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, loads: int = 2
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Load the Parquet lapse file into the lapse staging table, replacing what was there.
 
-    Values are not cleaned or validated. By default the file is loaded a second time over the
-    first, to show that a reload doubles nothing; routine use sets ``loads`` to 1.
+    Values are not cleaned or validated. A trial run has no earlier table to replace, so it loads
+    the file twice. Returns the staged rows.
     """
     warehouse = open_warehouse(spark, data_dir, warehouse_dir)
-    for _ in range(loads):
+    for _ in range(1 if warehouse_dir else 2):
         with warehouse.load() as load:
             stage_lapses(load, data_dir)
     return warehouse.read(STG_LAPSES)

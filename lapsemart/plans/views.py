@@ -2,61 +2,57 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lapsemart.functions.dates import calendar
-from lapsemart.sources.warehouse import Warehouse, open_warehouse
-from lapsemart.tables import DIM_CLIENTS, DIM_DATE, DIM_PRODUCTS, FCT_LAPSES, QUALITY_LOG
+from lapsemart.functions.dates import month_key
+from lapsemart.operators.skew import lookup
+from lapsemart.plans.dimensions import calendar_of
+from lapsemart.sources.warehouse import Snapshot, Warehouse, open_warehouse
+from lapsemart.tables import DIM_CLIENTS, DIM_PRODUCTS, FCT_LAPSES, MONTH_COLUMN, QUALITY_LOG
 
 ANALYTICAL_VIEW = "vw_analytical_lapses"
 SUMMARY_VIEW = "vw_quality_summary"
 
-# A view outlives today's table sizes and hot keys, so it has no hints or salts. Both sides of each
-# join are plain shuffles, the form in which adaptive execution splits a hot key's partition.
-_ANALYTICAL_QUERY = """
-    SELECT lapse_id, policy_id, premium_amount, lapse_status, loaded_at,
-           full_date, year, month_number, month_name, is_weekend,
-           client_id, name AS client_name, income, province, income_imputed,
-           product_code, product_name, tier, is_active
-    FROM fct_lapses
-    JOIN dim_date ON lapse_date_key = date_key AND month_key = CAST(date_key DIV 100 AS INT)
-    JOIN dim_products USING (product_key)
-    JOIN dim_clients USING (client_key)
-"""
-
-_SUMMARY_QUERY = """
-    SELECT check_name, status, rows_affected, description, check_timestamp
-    FROM quality_log
-    ORDER BY check_timestamp DESC, check_id DESC
-    LIMIT {results:d}
-"""
-
-
-def publish_analytical_view(warehouse: Warehouse) -> DataFrame:
-    """Create or replace the analytical view in the session, and return it."""
-    warehouse.expose(FCT_LAPSES, DIM_CLIENTS, DIM_PRODUCTS)
-    if warehouse.snapshot().has(DIM_DATE):
-        warehouse.expose(DIM_DATE)
-    else:
-        calendar(warehouse.spark).createOrReplaceTempView(DIM_DATE.name)
-    return _create_view(warehouse.spark, ANALYTICAL_VIEW, _ANALYTICAL_QUERY)
-
-
-def publish_summary_view(warehouse: Warehouse, results: int = 5) -> DataFrame:
-    """Create or replace the view of the newest check results in the session, and return it."""
-    warehouse.expose(QUALITY_LOG)
-    return _create_view(warehouse.spark, SUMMARY_VIEW, _SUMMARY_QUERY.format(results=results))
+# The columns of the analytical view, by the table that they come from.
+_FACT_COLUMNS = ("lapse_id", "policy_id", "premium_amount", "lapse_status", "loaded_at")
+_DAY_COLUMNS = ("full_date", "year", "month_number", "month_name", "is_weekend")
+_CLIENT_COLUMNS = ("client_id", "client_name", "income", "province", "income_imputed")
+_PRODUCT_COLUMNS = ("product_code", "product_name", "tier", "is_active")
 
+SUMMARY_COLUMNS = ("check_name", "status", "rows_affected", "description", "check_timestamp")
 
-def publish_views(warehouse: Warehouse) -> DataFrame:
-    """Create or replace both views, and return the analytical one."""
-    publish_summary_view(warehouse)
-    return publish_analytical_view(warehouse)
+
+def analytical_lapses(snapshot: Snapshot) -> DataFrame:
+    """Every fact whose three keys match, with the columns of its day, client and product."""
+    facts = snapshot.read(FCT_LAPSES)
+    # Joining on the month as well lets a filter on the calendar skip whole months of facts.
+    days = calendar_of(snapshot).withColumnRenamed("date_key", "lapse_date_key")
+    days = days.withColumn(MONTH_COLUMN, month_key(F.col("lapse_date_key")))
+    clients = snapshot.read(DIM_CLIENTS).withColumnRenamed("name", "client_name")
+    rows = facts
+    for dimension, keys, columns in (
+        (days, ["lapse_date_key", MONTH_COLUMN], _DAY_COLUMNS),
+        (snapshot.read(DIM_PRODUCTS), ["product_key"], _PRODUCT_COLUMNS),
+        (clients, ["client_key"], _CLIENT_COLUMNS),
+    ):
+        table = dimension.select(*keys, *columns)
+        rows = lookup(rows, table, keys, "inner", skew_of=facts, row_id="lapse_id")
+    return rows.select(*_FACT_COLUMNS, *_DAY_COLUMNS, *_CLIENT_COLUMNS, *_PRODUCT_COLUMNS)
 
 
-def _create_view(spark: SparkSession, name: str, query: str) -> DataFrame:
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {query}")
-    return spark.table(name)
+def newest_checks(snapshot: Snapshot, results: int = 5) -> DataFrame:
+    """The newest rows of the check log. Within a run, the check logged last is the newest."""
+    log = snapshot.read(QUALITY_LOG).orderBy(F.desc("check_timestamp"), F.desc("check_id"))
+    return log.limit(results).select(*SUMMARY_COLUMNS)
+
+
+def publish_views(warehouse: Warehouse) -> DataFrame:
+    """Create or replace both views in the session, and return the analytical one."""
+    warehouse.create_view(SUMMARY_VIEW, newest_checks)
+    return warehouse.create_view(ANALYTICAL_VIEW, analytical_lapses)
 
 
 def analytical_lapses_view(
@@ -67,7 +63,8 @@ def analytical_lapses_view(
     A fact with any null or unmatched key is left out; ``orphan_fact_rows`` lists those.
     """
     stored = [FCT_LAPSES, DIM_CLIENTS, DIM_PRODUCTS]
-    return publish_analytical_view(open_warehouse(spark, data_dir, warehouse_dir, stored=stored))
+    warehouse = open_warehouse(spark, data_dir, warehouse_dir, stored=stored)
+    return warehouse.create_view(ANALYTICAL_VIEW, analytical_lapses)
 
 
 def quality_summary(
@@ -75,4 +72,4 @@ def quality_summary(
 ) -> DataFrame:
     """Publish ``vw_quality_summary``: the newest results in the check log."""
     warehouse = open_warehouse(spark, data_dir, warehouse_dir, stored=[QUALITY_LOG])
-    return publish_summary_view(warehouse, results)
+    return warehouse.create_view(SUMMARY_VIEW, partial(newest_checks, results=results))

@@ -33,6 +33,8 @@ from lapsemart.tables import Table
 # Rewrites the column ``header``, in a frame with one row per file, into what the lines need.
 HeaderReader = Callable[[DataFrame], DataFrame]
 
+_CHUNK_LINES = 10_000
+
 
 def locate(spark: SparkSession, landing_dir: str, feed: Table) -> str:
     """The path of a feed: its Parquet form if there is one, else its folder of files."""
@@ -67,7 +69,11 @@ def landed_lines(
 
 
 def split_lines(files: DataFrame, read_header: HeaderReader | None = None) -> DataFrame:
-    """``landed_lines`` for files that are already rows. It needs no shuffle."""
+    """``landed_lines`` for files that are already rows.
+
+    Finding the line ends is cheap and parsing the lines is not, so they are dealt out in chunks:
+    a long file is parsed by many tasks.
+    """
     files = files.select("file_id", "landed_at", lines_of(F.col("content")).alias("_lines"))
     if read_header:
         is_filled = F.transform("_lines", lambda line: line != "")
@@ -76,8 +82,15 @@ def split_lines(files: DataFrame, read_header: HeaderReader | None = None) -> Da
             .withColumn("header", F.get("_lines", F.col("_header_no") - 1))
             .transform(read_header)
         )
-    lines = files.select("*", F.posexplode_outer("_lines").alias("line_no", "line"))
-    return _data_lines(lines.withColumn("line_no", F.col("line_no").cast("bigint") + 1))
+    starts = F.sequence(F.lit(1), F.size("_lines"), F.lit(_CHUNK_LINES))
+    chunks = F.transform(starts, lambda start: F.struct(start, F.slice("_lines", start, _CHUNK_LINES)))
+    lines = (
+        files.select("*", F.inline(chunks).alias("_start", "_chunk"))
+        .drop("_lines")
+        .repartition("file_id", "_start")
+        .select("*", F.posexplode_outer("_chunk").alias("_offset", "line"))
+    )
+    return _data_lines(lines.withColumn("line_no", F.col("_start").cast("bigint") + F.col("_offset")))
 
 
 def _scan_lines(spark: SparkSession, folder: str, read_header: HeaderReader | None) -> DataFrame:

@@ -8,25 +8,26 @@ which folders make up each table::
     <root>/_versions/<n>.json        published manifests; readers use the highest
     <root>/_runs/<run>/...           manifests of unfinished runs, for restarts
 
-Before its first manifest, a warehouse consists of the ``<table>.parquet`` files or folders in
-its root, so any folder of Parquet tables can be read as one.
+A table that no manifest names is read from ``<root>/<table>.parquet``, so any folder of Parquet
+tables can be read as a warehouse.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from functools import reduce
 from itertools import groupby
 from posixpath import basename, dirname
 from threading import Lock
+from typing import NamedTuple
 from urllib.parse import quote
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lapsemart.operators.conform import conform_columns
@@ -36,20 +37,31 @@ from lapsemart.sources.filesystem import Folder
 from lapsemart.sources.scratch import scratch_path
 from lapsemart.tables import MONTH_COLUMN, Table
 
-# The stamp on rows written by a job that is given no run time, so that trial runs repeat exactly.
+# Trial runs stamp their rows with this time instead of the present, so that they repeat exactly.
 TRIAL_RUN_TIME = datetime(2027, 1, 5, tzinfo=timezone.utc)
 
 # An upsert stores only the changed rows. After this many, the table is rewritten in one piece.
 MAX_PENDING_UPSERTS = 8
 
-# Per session: the tables that SQL can query by name, with the warehouse that each belongs to.
-_exposed: WeakKeyDictionary[SparkSession, dict[str, tuple[str, Table]]] = WeakKeyDictionary()
+# Each session's views by name, with the root of their warehouse and their definition.
+_views: WeakKeyDictionary[SparkSession, dict[str, tuple[str, Callable]]] = WeakKeyDictionary()
 
 
 class ConcurrentLoadError(RuntimeError):
     """Another load was published first; nothing of this one became visible."""
 
 
+class Written(NamedTuple):
+    """Rows that are stored, but are not part of a table yet."""
+
+    folder: str
+    rows: int
+
+    @property
+    def folders(self) -> list[str]:
+        return [self.folder] if self.rows else []
+
+
 class Snapshot:
     """The tables of a warehouse as one manifest describes them."""
 
@@ -98,19 +110,21 @@ class Snapshot:
                 reader = self.spark.read.schema(f"{table.schema}, load string, {MONTH_COLUMN} int")
                 scans.append(reader.option("basePath", parent).parquet(*paths).drop("load"))
             else:
-                scans.append(_with_month(self.spark.read.schema(table.schema).parquet(*paths), table))
+                reader = self.spark.read.schema(table.schema)
+                scans.append(_with_month(reader.parquet(*paths), table))
         if not scans:
             return _with_month(conform_columns(self.spark.range(0).limit(0), table.columns), table)
         return reduce(DataFrame.unionByName, scans)
 
 
 class Load(Snapshot):
-    """A unit of work. It sees its own writes; nobody else does until it is published."""
+    """A unit of work. It sees its own writes; nobody else does until it is published.
+
+    ``replace``, ``append`` and ``upsert`` return the number of rows that they were given.
+    """
 
-    def __init__(
-        self, spark: SparkSession, root: Folder, manifest: dict, run_time: datetime
-    ) -> None:
-        super().__init__(spark, root, manifest)
+    def __init__(self, base: Snapshot, run_time: datetime) -> None:
+        super().__init__(base.spark, base._root, base._manifest)
         self.run_time = run_time
         self._lock = Lock()
 
@@ -124,33 +138,64 @@ class Load(Snapshot):
         """Take a table's current rows from another location, without copying them."""
         self._point(table, **source.folders(table))
 
-    def replace(self, table: Table, rows: DataFrame, *, sorted_by_month: bool = False) -> int:
-        """Make these the table's only rows and return their number."""
-        written, count = self._write(table, rows, sorted_by_month)
-        self._point(table, rows=written, upserts=[])
-        return count
+    def replace(self, table: Table, rows: DataFrame | Written) -> int:
+        """Make these the table's only rows."""
+        written = self._stored(table, rows)
+        self._point(table, rows=written.folders, upserts=[])
+        return written.rows
 
-    def append(self, table: Table, rows: DataFrame) -> int:
-        """Add rows, leaving the stored files as they are, and return their number."""
-        written, count = self._write(table, rows)
+    def append(self, table: Table, rows: DataFrame | Written) -> int:
+        """Add rows, leaving the stored files as they are."""
+        written = self._stored(table, rows)
         with self._lock:
-            self._entry(table)["rows"].extend(written)
-        return count
+            self._entry(table)["rows"].extend(written.folders)
+        return written.rows
 
-    def upsert(self, table: Table, rows: DataFrame, *, sorted_by_month: bool = False) -> int:
-        """Insert or overwrite rows, which are unique by the table's key; return their number."""
-        written, count = self._write(table, rows, sorted_by_month)
+    def upsert(self, table: Table, rows: DataFrame | Written) -> int:
+        """Insert or overwrite rows, which must be unique by the table's key."""
+        written = self._stored(table, rows)
         with self._lock:
             entry = self._entry(table)
-            entry["upserts" if entry["rows"] else "rows"].extend(written)
+            entry["upserts" if entry["rows"] else "rows"].extend(written.folders)
             if len(entry["upserts"]) > MAX_PENDING_UPSERTS:
                 self.compact(table)
-        return count
+        return written.rows
 
     def compact(self, table: Table) -> None:
         """Rewrite a table that has grown by many appends or upserts into one folder."""
         self.replace(table, self.read(table))
 
+    def write(self, table: Table, rows: DataFrame, *, sorted_by_month: bool = False) -> Written:
+        """Store the table's columns of these rows in a new folder."""
+        rows = _with_month(rows.selectExpr(*_typed(table.columns)), table)
+        if table.month and not sorted_by_month:
+            # Gathers each month into few files, yet splits a large month over many tasks.
+            rows = rows.hint("rebalance", MONTH_COLUMN)
+        folder, seen = self._new_folder(table), Observation()
+        rows.observe(seen, F.count("*").alias("rows")).write.parquet(
+            folder, partitionBy=MONTH_COLUMN if table.month else None
+        )
+        return Written(folder, seen.get["rows"])
+
+    def write_split(
+        self, table: Table, quarantine: Table, rows: DataFrame, is_rejected: Column
+    ) -> tuple[Written, Written]:
+        """Store each row for either the table or its quarantine, computing the rows only once."""
+        rejected = F.col("rejected")
+        rows = rows.withColumn("rejected", is_rejected).selectExpr(
+            *_typed({**table.columns, **quarantine.columns}), "rejected"
+        )
+        for own, other, wanted in ((table, quarantine, ~rejected), (quarantine, table, rejected)):
+            unshared = (name for name in own.columns if name not in other.columns)
+            rows = rows.withColumns({name: F.when(wanted, F.col(name)) for name in unshared})
+        folder, seen = self._new_folder(table), Observation()
+        counts = F.count_if(~rejected).alias("false"), F.count_if(rejected).alias("true")
+        rows.observe(seen, *counts).write.parquet(folder, partitionBy="rejected")
+        return (
+            Written(f"{folder}/rejected=false", seen.get["false"]),
+            Written(f"{folder}/rejected=true", seen.get["true"]),
+        )
+
     def publish(self) -> None:
         """Show all of this load's changes to readers at once."""
         published = {**self._manifest, "version": self.version + 1}
@@ -159,9 +204,15 @@ class Load(Snapshot):
         except FileExistsError as taken:
             raise ConcurrentLoadError(f"Another load has published {taken}") from taken
         self._manifest = published
-        for root, table in list(_exposed.get(self.spark, {}).values()):
+        for name, (root, define) in list(_views.get(self.spark, {}).items()):
             if root == self._root.uri:
-                self.read(table).createOrReplaceTempView(table.name)
+                define(self).createOrReplaceTempView(name)
+
+    def _stored(self, table: Table, rows: DataFrame | Written) -> Written:
+        return rows if isinstance(rows, Written) else self.write(table, rows)
+
+    def _new_folder(self, table: Table) -> str:
+        return self._root.path(f"{table.name}/load={uuid4().hex}")
 
     def _point(self, table: Table, rows: list[str], upserts: list[str]) -> None:
         self._manifest["tables"][table.name] = {"rows": rows, "upserts": upserts}
@@ -170,23 +221,6 @@ class Load(Snapshot):
         self.create(table)
         return self._manifest["tables"].setdefault(table.name, self.folders(table))
 
-    def _write(
-        self, table: Table, rows: DataFrame, sorted_by_month: bool = False
-    ) -> tuple[list[str], int]:
-        """Write a new folder. Return it, unless it is empty, and its number of rows."""
-        typed = (f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items())
-        rows = _with_month(rows.selectExpr(*typed), table)
-        if table.month and not sorted_by_month:
-            # Gathers each month into few files, yet splits a large month over many tasks.
-            rows = rows.hint("rebalance", MONTH_COLUMN)
-        folder = self._root.path(f"{table.name}/load={uuid4().hex}")
-        seen = Observation()
-        rows.observe(seen, F.count("*").alias("rows")).write.parquet(
-            folder, partitionBy=MONTH_COLUMN if table.month else None
-        )
-        count = seen.get["rows"]
-        return [folder] if count else [], count
-
 
 class Run(Load):
     """A named load that saves its progress, so that a restart continues where it stopped.
@@ -195,8 +229,8 @@ class Run(Load):
     the meantime, the run starts over.
     """
 
-    def __init__(self, base: Snapshot, name: str, run_time: datetime) -> None:
-        super().__init__(base.spark, base._root, base._manifest, run_time)
+    def __init__(self, base: Snapshot, run_time: datetime, name: str) -> None:
+        super().__init__(base, run_time)
         self.finished_steps: list[str] = []
         self._mark = f"run:{name}"
         self._progress = f"_runs/run-{quote(name, safe='')}/{self.version}"
@@ -223,39 +257,43 @@ class Run(Load):
 
 
 class Warehouse:
-    """A folder of tables, changed by one load at a time."""
+    """A folder of tables, changed by one load at a time.
+
+    A load that is given no run time takes ``fixed_time``, or else the present.
+    """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, fixed_time: datetime | None = None) -> None:
         self.spark = spark
         self.root = Folder(spark, root)
+        self._fixed_time = fixed_time
 
     def snapshot(self) -> Snapshot:
         """The tables as last published."""
-        return Snapshot(self.spark, self.root, self._published())
+        empty = {"version": 0, "tables": {}, "marks": {}}
+        return Snapshot(self.spark, self.root, _last_manifest(self.root, "_versions") or empty)
 
     def read(self, table: Table) -> DataFrame:
         return self.snapshot().read(table)
 
-    def expose(self, *tables: Table) -> None:
-        """Let this session's SQL query the tables by name. The names follow the session's loads."""
-        snapshot = self.snapshot()
-        for table in tables:
-            snapshot.read(table).createOrReplaceTempView(table.name)
-            _exposed.setdefault(self.spark, {})[table.name] = (self.root.uri, table)
-
     @contextmanager
     def load(self, run_time: datetime | None = None) -> Iterator[Load]:
         """A load that is published when the block ends, unless it raises."""
-        load = Load(self.spark, self.root, self._published(), run_time or datetime.now(timezone.utc))
+        load = Load(self.snapshot(), run_time or self._now())
         yield load
         load.publish()
 
-    def run(self, name: str, run_time: datetime) -> Run:
+    def run(self, name: str, run_time: datetime | None = None) -> Run:
         """Start the run of this name, or pick it up from its saved progress."""
-        return Run(self.snapshot(), name, run_time)
+        return Run(self.snapshot(), run_time or self._now(), name)
+
+    def create_view(self, name: str, define: Callable[[Snapshot], DataFrame]) -> DataFrame:
+        """Create or replace a view for the session's SQL. It follows the session's later loads."""
+        define(self.snapshot()).createOrReplaceTempView(name)
+        _views.setdefault(self.spark, {})[name] = (self.root.uri, define)
+        return self.spark.table(name)
 
-    def _published(self) -> dict:
-        return _last_manifest(self.root, "_versions") or {"version": 0, "tables": {}, "marks": {}}
+    def _now(self) -> datetime:
+        return self._fixed_time or datetime.now(timezone.utc)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
@@ -286,7 +324,10 @@ def open_warehouse(
     if not Folder(spark, data_dir).has(""):
         raise FileNotFoundError(f"There is no folder {data_dir}")
     source = Warehouse(spark, data_dir).snapshot()
-    warehouse = Warehouse(spark, warehouse_dir or scratch_path(spark))
+    if warehouse_dir:
+        warehouse = Warehouse(spark, warehouse_dir)
+    else:
+        warehouse = Warehouse(spark, scratch_path(spark), TRIAL_RUN_TIME)
     current = warehouse.snapshot()
     changed = [t for t in inputs if not current.has(t) or current.folders(t) != source.folders(t)]
     absent = [table for table in stored if not current.has(table)]
@@ -303,5 +344,9 @@ def _last_manifest(root: Folder, subfolder: str) -> dict | None:
     return json.loads(root.read_text(f"{subfolder}/{names[-1]}")) if names else None
 
 
+def _typed(columns: Mapping[str, str]) -> list[str]:
+    return [f"CAST({name} AS {kind}) AS {name}" for name, kind in columns.items()]
+
+
 def _with_month(rows: DataFrame, table: Table) -> DataFrame:
     return rows.withColumn(MONTH_COLUMN, table.month()) if table.month else rows

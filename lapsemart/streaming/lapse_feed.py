@@ -6,8 +6,7 @@ results do not depend on arrival order, batch boundaries or restarts.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +22,7 @@ from lapsemart.plans.quality import INVALID_DATES, MISSING_CLIENTS, MISSING_PROD
 from lapsemart.reports.integrity import LATE_AFTER_DAYS, arrival_delay
 from lapsemart.sources.landing import stream_rows
 from lapsemart.sources.warehouse import Load, open_warehouse
-from lapsemart.streaming.sink import Pace, run_stream
+from lapsemart.streaming.sink import Pace, run_stream, state_on_disk
 from lapsemart.tables import (
     ARRIVAL_CHECKS,
     DAILY_LAPSE_TOTALS,
@@ -37,9 +36,6 @@ from lapsemart.tables import (
     Table,
 )
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def unseen_lapses(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """The distinct rows of a batch that are not stored yet, null equalling null.
@@ -180,23 +176,10 @@ def stream_policy_status(
     """
     warehouse = open_warehouse(spark, data_dir, warehouse_dir, stored=[POLICY_STATES])
     changes = policy_states(stream_rows(spark, data_dir, RAW_LAPSES, **pace.source_options))
-    with _state_on_disk(spark):
+    with state_on_disk(spark):
         run_stream(changes, warehouse, "policy_status", _store_policy_states, pace)
     return warehouse.read(POLICY_STATES)
 
 
 def _store_policy_states(load: Load, changed: DataFrame) -> None:
     load.upsert(POLICY_STATES, changed)
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Have streams keep state in RocksDB, not the heap, unless the session has made its choice."""
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
