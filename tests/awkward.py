@@ -97,7 +97,7 @@ def tables(seed: int = 0) -> dict[str, list[tuple]]:
     return {
         "client_files": files(CLIENT_FILES),
         "product_files": files(PRODUCT_FILES),
-        "raw_lapses": lapses + [copy] * 200,
+        "raw_lapses": lapses + [copy] * 200 + [(*[None] * 6, instant) for instant in INSTANTS[:4]],
         "stg_clients": numbered(rows(400, ids, NAMES, incomes, PROVINCES, DAYS[:4])),
         "stg_products": numbered(rows(80, codes, NAMES, TIERS, PRODUCT_STATUSES, DAYS[:4])),
         "dim_clients": clients,

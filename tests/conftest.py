@@ -59,3 +59,11 @@ def warehouse_dir(tmp_path) -> str:
 def as_on_a_cluster(spark):
     with cluster_like(spark):
         yield
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
+def any_dir(request) -> str:
+    """Each data folder in turn; the awkward one with the settings of a cluster."""
+    if request.param == "awkward_dir":
+        request.getfixturevalue("as_on_a_cluster")
+    return request.getfixturevalue(request.param)
