@@ -41,10 +41,13 @@ def fit_linear_predictor(
         label.cast("double").alias("label"),
         (F.lit(1) if weight is None else weight).cast("double").alias("weight"),
     )
-    estimator = GeneralizedLinearRegression(family=family, regParam=_RIDGE, weightCol="weight", tol=1e-4)
+    estimator = GeneralizedLinearRegression(
+        family=family, regParam=_RIDGE, weightCol="weight", tol=1e-4
+    )
     model = estimator.fit(examples)
-    terms = zip(features, model.coefficients.toArray().tolist())
-    return sum((feature.cast("double") * factor for feature, factor in terms), F.lit(model.intercept))
+    factors = model.coefficients.toArray().tolist()
+    terms = (feature.cast("double") * factor for feature, factor in zip(features, factors))
+    return sum(terms, F.lit(model.intercept))
 
 
 def report_scores(warehouse: Warehouse, model: str, scores: Mapping[str, float | None]) -> None:

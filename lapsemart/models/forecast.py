@@ -52,7 +52,8 @@ def forecast_daily_counts(daily: DataFrame, first_day: date, last_day: date) ->
 
     tiers = past.groupBy("tier").agg(F.sum("count").alias("past_lapses"))
     days = F.explode(F.sequence(F.lit(first_day), F.lit(last_day)))
-    return tiers.withColumn("full_date", days).join(daily, ["tier", "full_date"], "left").select(
+    horizon = tiers.withColumn("full_date", days).join(daily, ["tier", "full_date"], "left")
+    return horizon.select(
         "tier",
         "full_date",
         F.coalesce("count", F.lit(0)).alias("actual_count"),

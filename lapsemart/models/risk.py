@@ -49,7 +49,8 @@ def score_lapse_risk(facts: DataFrame, clients: DataFrame, day: date = SCORING_D
     """
     today = F.lit(day)
     earlier = F.add_months(today, -HORIZON_MONTHS)
-    histories = dated_facts(facts).groupBy("client_key").agg(
+    lapses = dated_facts(facts)
+    histories = lapses.groupBy("client_key").agg(
         _history(earlier).alias("earlier"),
         _history(today).alias("now"),
         F.bool_or(F.col("full_date") >= today).alias("lapsed"),
@@ -75,7 +76,8 @@ def score_lapse_risk(facts: DataFrame, clients: DataFrame, day: date = SCORING_D
 
 def _fit_risk(examples: DataFrame) -> Column:
     """The risk of a ``profile``; the same for all if the examples leave nothing to learn."""
-    profiles, clients, lapsers = examples.agg(F.count("*"), F.sum("clients"), F.sum("lapsers")).first()
+    totals = examples.agg(F.count("*"), F.sum("clients"), F.sum("lapsers"))
+    profiles, clients, lapsers = totals.first()
     if profiles < 2 or lapsers in (0, clients):
         return F.lit(lapsers / clients if clients else 0.0)
     rate, quiet_days = F.col("profile.rate"), F.col("profile.quiet_days")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,14 +10,10 @@ from pyspark.sql import functions as F
 
 from lapsemart.models.fitting import feature_vector
 from lapsemart.plans.cleaning import known_income
-from lapsemart.session import in_parallel
 from lapsemart.sources.scratch import materialize_counting
 from lapsemart.sources.warehouse import read_tables
 from lapsemart.tables import DIM_CLIENTS, FCT_LAPSES
 
-# K-means finds a local optimum, so it is started from this many seeds and the best fit is kept.
-_STARTS = 3
-
 
 def standardized(rows: DataFrame, measures: Sequence[Column]) -> list[Column]:
     """The measures, scaled to mean 0 and variance 1 over the rows. A constant one becomes 0."""
@@ -37,7 +32,8 @@ def client_segments(spark: SparkSession, data_dir: str, *, segments: int = 5) ->
     Only clients with a known income above 0 take part, and only lapses with a premium above 0.
     """
     facts, clients = read_tables(spark, data_dir, FCT_LAPSES, DIM_CLIENTS)
-    lapses = facts.where("premium_amount > 0").groupBy("client_key").agg(
+    priced = facts.where("premium_amount > 0")
+    lapses = priced.groupBy("client_key").agg(
         F.count("*").alias("lapse_count"),
         (F.sum("premium_amount").cast("double") / F.count("*")).alias("mean_premium"),
     )
@@ -48,9 +44,5 @@ def client_segments(spark: SparkSession, data_dir: str, *, segments: int = 5) ->
 
     measures = [F.log(name) for name in ("income", "lapse_count", "mean_premium")]
     points = rows.withColumn("features", feature_vector(standardized(rows, measures)))
-    fits = (
-        partial(KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, predictionCol="segment").fit, points)
-        for seed in range(_STARTS)
-    )
-    best = min(in_parallel(spark, *fits), key=lambda model: model.summary.trainingCost)
-    return best.transform(points).drop("features")
+    clustering = KMeans(k=segments, seed=0, maxIter=100, tol=0.01, predictionCol="segment")
+    return clustering.fit(points).transform(points).drop("features")

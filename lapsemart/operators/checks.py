@@ -1,4 +1,4 @@
-"""Data-quality checks. Each count is one row with the column ``rows_affected``, even for no input."""
+"""Data-quality checks. A count is always one row, with the column ``rows_affected``."""
 
 from __future__ import annotations
 
@@ -22,12 +22,12 @@ class Check:
     def result(self, count: DataFrame) -> DataFrame:
         """Turn a count into the row that is logged for it."""
         affected = F.col("rows_affected")
-        message = F.when(affected == 0, self.passed).otherwise(F.format_string(self.failed, affected))
+        failure = F.format_string(self.failed, affected)
         return count.select(
             F.lit(self.name).alias("check_name"),
             check_status(affected).alias("status"),
             affected,
-            message.alias("description"),
+            F.when(affected == 0, self.passed).otherwise(failure).alias("description"),
         )
 
 

@@ -38,12 +38,12 @@ def clip_outliers(
     for number in count(1):
         remaining = lookup(counts, fences, ["_group"], "inner").where("_value BETWEEN low AND high")
         fences, narrowed = materialize_counting(_narrow(remaining, deviations, min_rows))
-        history.append(fences.select("_group", F.struct(F.lit(number).alias("number"), "low", "high")))
+        history.append(fences.withColumn("number", F.lit(number)))
         if not narrowed:
             break
 
-    passes = reduce(DataFrame.union, history).toDF("_group", "fence")
-    passes = passes.groupBy("_group").agg(F.collect_list("fence").alias("_fences"))
+    all_fences = F.collect_list(F.struct("number", "low", "high")).alias("_fences")
+    passes = reduce(DataFrame.union, history).groupBy("_group").agg(all_fences)
     crossed = F.filter("_fences", lambda fence: ~F.col("_value").between(fence.low, fence.high))
     return lookup(keyed, passes, ["_group"]).select(
         *rows.columns, F.array_min(crossed)["number"].alias("removed_in_round")
@@ -65,8 +65,9 @@ def _narrow(remaining: DataFrame, deviations: float, min_rows: int) -> DataFrame
     )
     low = F.greatest("least", F.col("centre") - F.col("reach"))
     high = F.least("greatest", F.col("centre") + F.col("reach"))
+    takes_part = (F.col("size") >= min_rows) & (F.col("least") < F.col("greatest"))
     loses_a_value = (low > F.col("least")) | (high < F.col("greatest"))
-    return groups.where((F.col("size") >= min_rows) & F.expr("least < greatest") & loses_a_value).select(
+    return groups.where(takes_part & loses_a_value).select(
         "_group", low.alias("low"), high.alias("high"), "centre"
     )
 

@@ -47,9 +47,10 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 def _forms_stars(links: DataFrame) -> bool:
     """Whether every node has one root, and no root has a root of its own."""
-    roles = links.select("node", F.lit(True).alias("is_leaf")).union(links.select("root", F.lit(False)))
-    nodes = roles.groupBy("node").agg(F.bool_or("is_leaf").alias("is_leaf"), F.count("*").alias("links"))
-    return nodes.where("is_leaf AND links > 1").isEmpty()
+    leaves = links.select("node", F.lit(True).alias("is_leaf"))
+    ends = leaves.union(links.select("root", F.lit(False)))
+    is_unsettled = F.bool_or("is_leaf") & (F.count("*") > 1)
+    return ends.groupBy("node").agg(is_unsettled.alias("unsettled")).where("unsettled").isEmpty()
 
 
 def _contract_batches(links: DataFrame) -> DataFrame:
@@ -60,7 +61,8 @@ def _contract_batches(links: DataFrame) -> DataFrame:
 
         def find(parents, node):
             while (parent := parents.get(node, node)) != node:
-                parents[node] = node = parents.get(parent, parent)
+                parents[node] = parents.get(parent, parent)
+                node = parents[node]
             return node
 
         for batch in batches:

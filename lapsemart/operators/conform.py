@@ -19,7 +19,7 @@ def normalize_column_names(rows: DataFrame) -> DataFrame:
 
 def conform_columns(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Select these columns with these types; absent ones become null and others are dropped."""
-    present = {name: f"`{name}`" for name in rows.columns}
+    sources = {name: f"`{name}`" if name in rows.columns else "NULL" for name in columns}
     return rows.selectExpr(
-        *(f"CAST({present.get(name, 'NULL')} AS {kind}) AS `{name}`" for name, kind in columns.items())
+        *(f"CAST({sources[name]} AS {kind}) AS `{name}`" for name, kind in columns.items())
     )

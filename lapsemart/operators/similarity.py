@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lapsemart.operators.dedup import duplicate_keys
 from lapsemart.operators.skew import lookup
+from lapsemart.session import shuffle_partitions
 from lapsemart.sources.scratch import materialize
 
 # Rows that share a spelling are paired in tiles of about this many, so that no task gets them all.
@@ -39,9 +40,14 @@ def pairs_within_one_edit(
 
     tile = F.pmod(F.xxhash64(f"row.{key}"), F.col("tiles"))
     tiled = lookup(members, spellings, ["spelling"], "inner").select("id", tile, "row")
+    # Few rows can stand for many pairs here, so the number of tasks must not follow their size.
+    tasks = shuffle_partitions(rows.sparkSession)
     for side in "ab":
-        matches = matches.withColumn(f"tile_{side}", _each_below(f"tiles_{side}")).join(
-            tiled.toDF(f"id_{side}", f"tile_{side}", side), [f"id_{side}", f"tile_{side}"]
+        tile_key = [f"id_{side}", f"tile_{side}"]
+        matches = (
+            matches.withColumn(f"tile_{side}", _each_below(F.col(f"tiles_{side}")))
+            .repartition(tasks, *tile_key)
+            .join(tiled.toDF(*tile_key, side), tile_key)
         )
     return matches.where((F.col("distance") == 1) | (F.col("a") < F.col("b"))).select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "distance"
@@ -76,7 +82,8 @@ def _one_edit_apart(spellings: DataFrame) -> DataFrame:
     )
     first = rests.toDF("id_a", "hash", "at")
     replaced = first.join(rests.toDF("id_b", "hash", "at"), ["hash", "at"]).where("id_a < id_b")
-    inserted = first.join(spellings.select("id", F.xxhash64(block, text)).toDF("id_b", "hash"), "hash")
+    wholes = spellings.select("id", F.xxhash64(block, text))
+    inserted = first.join(wholes.toDF("id_b", "hash"), "hash")
     pairs = replaced.select("id_a", "id_b").union(inserted.select("id_a", "id_b")).distinct()
 
     for side in "ab":
@@ -90,7 +97,6 @@ def _one_edit_apart(spellings: DataFrame) -> DataFrame:
     )
 
 
-def _each_below(limit: Column | str) -> Column:
+def _each_below(limit: Column) -> Column:
     """Generator: the numbers from 0 up to, but without, a positive limit."""
-    limit = F.col(limit) if isinstance(limit, str) else limit
     return F.explode(F.sequence(F.lit(0), limit - 1))

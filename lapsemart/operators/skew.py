@@ -9,6 +9,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lapsemart.session import shuffle_partitions
+
 # A key is hot once it has about this many rows. The session setting overrides the default.
 HOT_KEY_ROWS_SETTING = "spark.lapsemart.hotKeyRows"
 HOT_KEY_ROWS = 100_000
@@ -72,7 +74,7 @@ def lookup(
     if is_small(table):
         table = F.broadcast(table)
     elif (is_hot := hot_key_filter(skew_of or rows, keys)) is not None:
-        salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salts = shuffle_partitions(rows.sparkSession)
         salt = F.pmod(F.hash(row_id) if row_id else F.spark_partition_id(), salts)
         rows = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
         last_salt = F.when(is_hot, salts - 1).otherwise(0)

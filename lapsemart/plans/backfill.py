@@ -44,8 +44,8 @@ def delivery_winners(accepted: DataFrame, stored: DataFrame) -> DataFrame:
     rows = winners.join(latest_per_key(known, ["client_id"], ["client_key"]), "client_id", "left")
     deliveries = Window.partitionBy("client_id").orderBy("batch_date")
     found = F.coalesce(F.lag(values).over(deliveries), "_stored")
-    effect = F.when(found.isNull(), "inserted").when(found == values, "unchanged").otherwise("changed")
-    return rows.withColumn("effect", effect).drop("_stored")
+    effect = F.when(found.isNull(), "inserted").when(found == values, "unchanged")
+    return rows.withColumn("effect", effect.otherwise("changed")).drop("_stored")
 
 
 def delivery_report(winners: DataFrame, rejected: DataFrame, stored: DataFrame) -> DataFrame:
@@ -62,6 +62,7 @@ def delivery_report(winners: DataFrame, rejected: DataFrame, stored: DataFrame)
         F.count_if(effect == "changed").alias("clients_changed"),
         F.count_if(effect == "unchanged").alias("clients_unchanged"),
     )
+    # This window holds one row for each delivery of the load.
     inserted_so_far = F.sum("clients_inserted").over(Window.orderBy("batch_date"))
     return report.withColumn("clients_after", stored.agg(F.count("*")).scalar() + inserted_so_far)
 
@@ -81,7 +82,9 @@ def apply_deliveries(load: Load, days: Sequence[date]) -> None:
     winners = materialize(delivery_winners(accepted, stored))
 
     def upsert_clients() -> int:
-        last = latest_per_key(winners, ["client_id"], ["batch_date"], first_seen=F.min("batch_date"))
+        last = latest_per_key(
+            winners, ["client_id"], ["batch_date"], first_seen=F.min("batch_date")
+        )
         keyed = fill_surrogate_keys(last, stored, "client_key", ["first_seen", "client_id"])
         return load.upsert(DIM_CLIENTS, keyed)
 
@@ -106,9 +109,8 @@ def replay_client_batches(
     the log of applied deliveries are published together after every ``deliveries_per_load``
     deliveries, so a stopped backfill resumes without applying one twice.
     """
-    warehouse = open_warehouse(
-        spark, data_dir, warehouse_dir, inputs=[STG_CLIENTS], stored=[DIM_CLIENTS, CLIENT_DELIVERIES]
-    )
+    stored = [DIM_CLIENTS, CLIENT_DELIVERIES]
+    warehouse = open_warehouse(spark, data_dir, warehouse_dir, inputs=[STG_CLIENTS], stored=stored)
     days = pending_deliveries(warehouse.snapshot())
     for start in range(0, len(days), deliveries_per_load):
         with warehouse.load() as load:

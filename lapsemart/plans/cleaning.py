@@ -133,7 +133,8 @@ def deduplicate_clients(
     warehouse = open_warehouse(spark, data_dir, warehouse_dir, inputs=[STG_CLIENTS])
     with warehouse.load(run_time) as load:
         staged = with_origin(load.read(STG_CLIENTS))
-        identified, anonymous = staged.where(~is_blank("client_id")), staged.where(is_blank("client_id"))
+        identified = staged.where(~is_blank("client_id"))
+        anonymous = staged.where(is_blank("client_id"))
         survivors = materialize(
             latest_per_key(identified, ["client_id"], ["origin"], rows_removed=F.count("*") - 1)
         )

@@ -108,17 +108,20 @@ class Dimension:
         columns = [name for name in self.table.columns if name != self.surrogate_key]
         return latest_per_key(accepted.select(*columns), [self.natural_key], ["origin"])
 
-    def changes(self, accepted: DataFrame, stored: DataFrame, keep_newer: bool = False) -> DataFrame:
+    def changes(
+        self, accepted: DataFrame, stored: DataFrame, keep_newer: bool = False
+    ) -> DataFrame:
         """The dimension rows that these records insert or overwrite.
 
         New natural keys get the next surrogate keys, in text order. With ``keep_newer``, a
         record is ignored if the stored row came from the same or a later record of its feed.
         """
-        known = stored.select(self.natural_key, self.surrogate_key, F.col("origin").alias("_stored"))
+        origin, stored_origin = F.col("origin"), F.col("_stored")
+        known = stored.select(self.natural_key, self.surrogate_key, origin.alias("_stored"))
         rows = self.winners(accepted).join(known, self.natural_key, "left")
         if keep_newer:
-            other_feed = F.isnull("origin.seq") != F.isnull("_stored.seq")
-            rows = rows.where(F.isnull("_stored") | other_feed | (F.col("origin") > F.col("_stored")))
+            other_feed = origin["seq"].isNull() != stored_origin["seq"].isNull()
+            rows = rows.where(stored_origin.isNull() | other_feed | (origin > stored_origin))
         return fill_surrogate_keys(
             rows.drop("_stored"), stored, self.surrogate_key, [self.natural_key]
         )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsemart.operators.numbering import number_rows
+from lapsemart.session import shuffle_partitions
 from lapsemart.sources.exports import write_quoted_csv
 from lapsemart.sources.scratch import scratch_path
 from lapsemart.sources.warehouse import read_table
@@ -26,7 +27,11 @@ def sorted_client_export(
     clients = read_table(spark, data_dir, DIM_CLIENTS).select(*CLIENT_FIELDS)
     order = [F.asc_nulls_last("province"), F.desc_nulls_first("income"), F.asc("client_id")]
     numbered = number_rows(clients, order, "sort_position").select("sort_position", *CLIENT_FIELDS)
-    files = min(int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_SORTED_FILES)
-    ordered = numbered.repartitionByRange(files, "sort_position").sortWithinPartitions("sort_position")
-    write_quoted_csv(ordered.drop("sort_position"), export_dir or scratch_path(spark))
+    files = min(shuffle_partitions(spark), _MAX_SORTED_FILES)
+    ordered = (
+        numbered.repartitionByRange(files, "sort_position")
+        .sortWithinPartitions("sort_position")
+        .select(*CLIENT_FIELDS)
+    )
+    write_quoted_csv(ordered, export_dir or scratch_path(spark))
     return numbered

@@ -40,6 +40,11 @@ _EVENT = ["lapse_date_key", "policy_id"]
 _FACT_VALUES = ["client_key", "product_key", "premium_amount", "lapse_status"]
 
 
+def lapse_month() -> Column:
+    """The first day of a source row's month."""
+    return F.trunc("lapse_date", "month").alias("lapse_month")
+
+
 def with_product_columns(
     lapses: DataFrame, products: DataFrame, how: str = "left", skew_of: DataFrame | None = None
 ) -> DataFrame:
@@ -78,7 +83,11 @@ def lapse_facts(
 
 
 def fact_changes(
-    lapses: DataFrame, stored: DataFrame, clients: DataFrame, products: DataFrame, run_time: datetime
+    lapses: DataFrame,
+    stored: DataFrame,
+    clients: DataFrame,
+    products: DataFrame,
+    run_time: datetime,
 ) -> DataFrame:
     """The facts that source rows add or correct; of an event's rows, the last received counts."""
     precedence = ["received_at", "premium_amount", "lapse_status", "client_id", "product_code"]
@@ -109,7 +118,9 @@ def rebuild_facts(load: Load, source: Table = RAW_LAPSES) -> int:
 
 def merge_facts(load: Load) -> int:
     """Merge the source's rows into the fact table and return the number of facts written."""
-    reasons = broken_rules(MISSING_POLICY=F.isnull("policy_id"), MISSING_DATE=F.isnull("lapse_date"))
+    reasons = broken_rules(
+        MISSING_POLICY=F.isnull("policy_id"), MISSING_DATE=F.isnull("lapse_date")
+    )
     lapses = load.read(RAW_LAPSES)
     no_events = lapses.where("policy_id IS NULL OR lapse_date IS NULL")
     star = [load.read(table) for table in (FCT_LAPSES, DIM_CLIENTS, DIM_PRODUCTS)]
@@ -208,7 +219,7 @@ def refresh_late_lapse_months(
         with warehouse.load() as load:
             append_received_lapses(load, until)
     is_late = F.col("received_at") >= F.lit(late_from)
-    months = load.read(LAPSES_BY_MONTH).groupBy(F.trunc("lapse_date", "month").alias("lapse_month"))
+    months = load.read(LAPSES_BY_MONTH).groupBy(lapse_month())
     return months.agg(
         F.count_if(~is_late).alias("rows_before"),
         F.count_if(is_late).alias("rows_added"),

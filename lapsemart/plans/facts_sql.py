@@ -73,7 +73,7 @@ LATE_LAPSE_MONTHS = f"""
 """
 
 INVALID_LAPSES = f"""
-    SELECT client_id, product_code, lapse_date, policy_id, premium_amount, lapse_status, received_at,
+    SELECT * EXCLUDE (client_key, product_key, lapse_date_key),
            list_filter([
                CASE WHEN coalesce(trim(policy_id, ' '), '') = '' THEN 'MISSING_POLICY' END,
                CASE WHEN client_key IS NULL THEN 'UNKNOWN_CLIENT' END,

@@ -43,7 +43,10 @@ def file_digests(files: DataFrame, feed: str) -> DataFrame:
 def classify_deliveries(manifest: DataFrame) -> DataFrame:
     """Call each file NEW, CHANGED or UNCHANGED against the delivery before it of the same name."""
     ordered = look_back(
-        manifest, ["feed", "file_name"], ["landed_at", "file_id"], previous={"before": F.col("sha256")}
+        manifest,
+        ["feed", "file_name"],
+        ["landed_at", "file_id"],
+        previous={"before": F.col("sha256")},
     )
     delivery = (
         F.when(F.col("before").isNull(), "NEW")
@@ -84,7 +87,7 @@ def client_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_csv_lines(content: Column) -> Column:
-    """A product export as CSV lines: a header in place of the banner, then its well-formed lines."""
+    """A product export as CSV lines: a header for the banner, then its well-formed lines."""
     body = F.filter(lines_of(content), lambda _, index: index > 0)
     records = F.transform(body, lambda line: split_fields(line, PRODUCT_SEPARATOR))
     accepted = F.filter(records, lambda fields: F.size(fields) == len(PRODUCT_FIELDS))

@@ -32,6 +32,6 @@ CONVERTED_PRODUCT_LINES = f"""
     FROM product_files
     UNION ALL
     SELECT file_id, 1 + row_number() OVER (PARTITION BY file_id ORDER BY line_no),
-           array_to_string(list_transform(fields, lambda f: '"' || replace(f, '"', '""') || '"'), ',')
+           array_to_string(['"' || replace(field, '"', '""') || '"' FOR field IN fields], ',')
     FROM ({PRODUCT_RECORDS}) WHERE reason IS NULL
 """

@@ -46,11 +46,15 @@ def check_results(
     facts: DataFrame, clients: DataFrame, products: DataFrame, days: DataFrame
 ) -> DataFrame:
     """One row per check, with its ``place`` from 1 to 5. Each check reads one column per table."""
+
+    def orphans(dimension: DataFrame, key: str) -> DataFrame:
+        return count_orphans(facts.select(key), dimension.select(key))
+
     counts = {
         NULL_INCOMES: count_nulls(clients, "income"),
         DUPLICATE_CLIENTS: count_repeated_keys(clients, ["client_id"]),
-        MISSING_CLIENTS: count_orphans(facts.select("client_key"), clients.select("client_key")),
-        MISSING_PRODUCTS: count_orphans(facts.select("product_key"), products.select("product_key")),
+        MISSING_CLIENTS: orphans(clients, "client_key"),
+        MISSING_PRODUCTS: orphans(products, "product_key"),
         INVALID_DATES: count_orphans(facts.select("lapse_date_key"), days.select("date_key")),
     }
     results = (

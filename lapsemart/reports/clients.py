@@ -122,9 +122,8 @@ def client_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     clients, audit = read_tables(spark, data_dir, DIM_CLIENTS, CLIENT_AUDIT)
     archived = lookup(audit, clients.select("client_id", "client_key"), ["client_id"], "inner")
     columns = ["client_key", *CLIENT_FIELDS]
-    versions = archived.select(*columns, F.col("archived_at").alias("valid_to"), "audit_id").unionByName(
-        clients.select(*columns), allowMissingColumns=True
-    )
+    earlier = archived.select(*columns, F.col("archived_at").alias("valid_to"), "audit_id")
+    versions = earlier.unionByName(clients.select(*columns), allowMissingColumns=True)
     history = look_back(
         versions.withColumn("is_current", F.isnull("audit_id")),
         ["client_id"],
@@ -170,7 +169,8 @@ def lapses_with_client_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     periods = materialize(
         archived_periods(audit)
         .join(clients.select("client_id", "client_key"), "client_id")
-        .select("client_key", "first_day", "last_day", "archived", F.explode(quarters).alias("quarter"))
+        .drop("client_id")
+        .withColumn("quarter", F.explode(quarters))
     )
     quarter = _quarter(F.col("lapse_date_key"))
     matched = lookup(

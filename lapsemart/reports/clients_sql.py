@@ -7,8 +7,9 @@ from lapsemart.plans.views_sql import view_rows
 
 TOP_CLIENTS = f"""
     SELECT year, province,
-           (row_number() OVER (PARTITION BY year, province ORDER BY {PREMIUM_TOTAL} DESC, client_key))
-               ::INTEGER AS premium_rank,
+           row_number() OVER (
+               PARTITION BY year, province ORDER BY {PREMIUM_TOTAL} DESC, client_key
+           )::INTEGER AS premium_rank,
            client_key, client_id, client_name,
            count(*) AS lapse_count, {PREMIUM_TOTAL} AS premium_total
     FROM ({view_rows()})

@@ -37,7 +37,8 @@ def duplicate_client_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_duplicate_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staged product row whose code is repeated in any spelling; a load keeps rank 1."""
-    staged = read_table(spark, data_dir, STG_PRODUCTS).where(~is_blank("product_code")).select(
+    coded = read_table(spark, data_dir, STG_PRODUCTS).where(~is_blank("product_code"))
+    staged = coded.select(
         "seq",
         normalize_code("product_code").alias("product_code"),
         F.col("product_code").alias("raw_code"),
@@ -79,7 +80,8 @@ def province_spelling_map(spark: SparkSession, data_dir: str, *, dominance: int
     spellings = materialize(counted.withColumn("folded", lower(F.trim("province"))))
     names = latest_per_key(spellings, ["folded"], ["client_count"], uses=F.sum("client_count"))
 
-    pairs = pairs_within_one_edit(names.withColumn("everywhere", F.lit(0)), "folded", ["everywhere"], "folded")
+    one_block = names.withColumn("block", F.lit(0))
+    pairs = pairs_within_one_edit(one_block, "folded", ["block"], "folded")
     neighbours = pairs.select("a", "b").union(pairs.select("b", "a"))
     typos = (
         neighbours.where(F.col("b.uses") >= F.col("a.uses") * dominance)
@@ -87,12 +89,16 @@ def province_spelling_map(spark: SparkSession, data_dir: str, *, dominance: int
         .agg(F.max(F.struct("b.uses", "b.province"))["province"].alias("corrected"))
     )
     usual = names.select("folded", F.col("province").alias("usual")).join(typos, "folded", "left")
-    fault = F.when(F.isnotnull("corrected"), "TYPO").when(F.col("province") != F.col("usual"), "CASE")
+    fault = (
+        F.when(F.isnotnull("corrected"), "TYPO")
+        .when(F.col("province") != F.col("usual"), "CASE")
+        .otherwise("NONE")
+    )
     return spellings.join(usual, "folded").select(
         "province",
         "client_count",
         F.coalesce("corrected", "usual").alias("usual_spelling"),
-        fault.otherwise("NONE").alias("fault"),
+        fault.alias("fault"),
     )
 
 
@@ -136,9 +142,10 @@ def linked_client_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("smallest < largest")
     )
     links = lookup(holdings, materialize(shared_policies.drop("largest")), ["policy_id"], "inner")
-    roots = connected_components(links.select("client_id", "smallest")).toDF("client_id", "group_id")
+    roots = connected_components(links.drop("policy_id")).toDF("client_id", "group_id")
 
     members = holdings.select("client_id").distinct().join(roots, "client_id", "left")
     members = members.withColumn("group_id", F.coalesce("group_id", "client_id"))
     sized = lookup(members, roots.groupBy("group_id").count(), ["group_id"], skew_of=roots)
-    return sized.select("client_id", "group_id", (F.coalesce("count", F.lit(0)) + 1).alias("group_size"))
+    size_with_root = F.coalesce("count", F.lit(0)) + 1
+    return sized.select("client_id", "group_id", size_with_root.alias("group_size"))

@@ -9,7 +9,7 @@ from lapsemart.functions.dates import calendar, in_calendar, utc_day
 from lapsemart.functions.money import total
 from lapsemart.operators.sequences import look_back
 from lapsemart.operators.skew import lookup
-from lapsemart.plans.facts import resolve_keys
+from lapsemart.plans.facts import lapse_month, resolve_keys
 from lapsemart.reports.star import Star
 from lapsemart.sources.warehouse import read_table, read_tables
 from lapsemart.tables import DIM_CLIENTS, DIM_PRODUCTS, QUALITY_LOG, RAW_LAPSES
@@ -48,9 +48,9 @@ def reconcile_source_to_view(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.isnull("product_key"), "NO_PRODUCT")
         .otherwise("IN_VIEW")
     )
-    outcomes = lapses.groupBy(
-        F.trunc("lapse_date", "month").alias("lapse_month"), outcome.alias("outcome")
-    ).agg(F.count("*").alias("row_count"), total("premium_amount").alias("premium_total"))
+    outcomes = lapses.groupBy(lapse_month(), outcome.alias("outcome")).agg(
+        F.count("*").alias("row_count"), total("premium_amount").alias("premium_total")
+    )
     month_rows = F.sum("row_count").over(Window.partitionBy("lapse_month"))
     return outcomes.withColumn("row_share", F.col("row_count") / month_rows)
 
@@ -64,7 +64,7 @@ def lapse_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     lapses = read_table(spark, data_dir, RAW_LAPSES).where(in_calendar("lapse_date"))
     month = Window.partitionBy("lapse_month")
     delays = (
-        lapses.groupBy(F.trunc("lapse_date", "month").alias("lapse_month"), arrival_delay().alias("delay"))
+        lapses.groupBy(lapse_month(), arrival_delay().alias("delay"))
         .count()
         .withColumn("size", F.sum("count").over(month))
         .withColumn("through", F.sum("count").over(month.orderBy("delay")))
@@ -91,12 +91,14 @@ def lapse_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the check log into incidents: when a check began to fail, how badly, and its recovery.
 
-    An incident is an unbroken series of one check's failures. It is open if ``recovered_at`` is null.
+    An incident is an unbroken series of one check's failures; an open one has no ``recovered_at``.
     """
     log = read_table(spark, data_dir, QUALITY_LOG).drop("description")
     failed = F.col("status") == "FAIL"
     passed = (~failed).cast("int")
-    counted = look_back(log, ["check_name"], ["check_timestamp", "check_id"], running={"passes": passed})
+    counted = look_back(
+        log, ["check_name"], ["check_timestamp", "check_id"], running={"passes": passed}
+    )
 
     # The failures of an incident and the pass that ends it have the same number of passes before.
     timestamp = F.col("check_timestamp")

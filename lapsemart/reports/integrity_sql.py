@@ -9,7 +9,8 @@ ORPHAN_FACTS = f"""
     SELECT * FROM (
         SELECT lapse_id, policy_id, client_key, product_key, lapse_date_key, premium_amount,
                (client_key IN (SELECT client_key FROM dim_clients)) IS NOT TRUE AS missing_client,
-               (product_key IN (SELECT product_key FROM dim_products)) IS NOT TRUE AS missing_product,
+               (product_key IN (SELECT product_key FROM dim_products)) IS NOT TRUE
+                   AS missing_product,
                (lapse_date_key IN (SELECT date_key FROM ({CALENDAR}))) IS NOT TRUE AS invalid_date
         FROM fct_lapses
     )

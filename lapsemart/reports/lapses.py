@@ -52,8 +52,9 @@ def lapse_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     subtotal from a group whose stored value is null.
     """
     star = Star.read(spark, data_dir)
-    per_client = star.product_lapses("tier").groupBy("client_key", "year", "tier").agg(*lapse_totals())
-    located = lookup(per_client, star.clients.select("client_key", "province"), ["client_key"], "inner", skew_of=star.facts)
+    lapses = star.product_lapses("tier")
+    per_client = lapses.groupBy("client_key", "year", "tier").agg(*lapse_totals())
+    located = per_client.join(star.clients, "client_key")
     totals = located.cube("year", "province", "tier").agg(
         F.grouping_id().cast("int").alias("total_level"),
         F.sum("lapse_count").alias("lapse_count"),
@@ -90,7 +91,8 @@ def product_lapse_share(spark: SparkSession, data_dir: str) -> DataFrame:
     tier = Window.partitionBy("tier")
     ahead = F.sum("count").over(tier.orderBy(F.desc("lapse_count"))) - F.col("count")
     tier_lapses = F.sum(F.col("lapse_count") * F.col("count")).over(tier)
-    standings = products.groupBy("tier", "lapse_count").count().select(
+    equals = products.groupBy("tier", "lapse_count").count()
+    standings = equals.select(
         "tier",
         "lapse_count",
         F.try_divide("lapse_count", tier_lapses).alias("tier_share"),

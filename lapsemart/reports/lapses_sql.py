@@ -30,7 +30,8 @@ PRODUCT_SHARES = f"""
            lapse_count / nullif(sum(lapse_count) OVER (PARTITION BY tier), 0) AS tier_share,
            rank() OVER (PARTITION BY tier ORDER BY lapse_count DESC) AS tier_rank
     FROM dim_products
-    LEFT JOIN (SELECT product_key, lapse_id, premium_amount FROM ({view_rows()})) USING (product_key)
+    LEFT JOIN (SELECT product_key, lapse_id, premium_amount FROM ({view_rows()}))
+        USING (product_key)
     GROUP BY product_key, product_code, tier, is_active
 """
 
@@ -65,7 +66,8 @@ YEAR_OVER_YEAR = f"""
     )
     SELECT product_code, year::SMALLINT AS year, month_number,
            coalesce(later.lapses, 0) AS lapse_count, coalesce(later.premium, 0) AS premium_total,
-           coalesce(earlier.lapses, 0) AS prior_count, coalesce(earlier.premium, 0) AS prior_premium,
+           coalesce(earlier.lapses, 0) AS prior_count,
+           coalesce(earlier.premium, 0) AS prior_premium,
            (lapse_count - prior_count) / earlier.lapses AS count_growth
     FROM monthly AS later
     FULL JOIN (SELECT * REPLACE (year + 1 AS year) FROM monthly) AS earlier

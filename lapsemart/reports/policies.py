@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,10 +24,10 @@ def status_changes(facts: DataFrame) -> DataFrame:
     events = dated_facts(facts).select(
         "policy_id", "full_date", "lapse_id", normalize_code("lapse_status").alias("status")
     )
-    in_time = {"keys": ["policy_id"], "order": ["full_date", "lapse_id"], "skew_of": facts}
-    events = look_back(events.where("status != ''"), previous={"from_status": F.col("status")}, **in_time)
+    in_time = partial(look_back, keys=["policy_id"], order=["full_date", "lapse_id"], skew_of=facts)
+    events = in_time(events.where("status != ''"), previous={"from_status": F.col("status")})
     changes = events.where(~F.col("from_status").eqNullSafe(F.col("status")))
-    return look_back(changes, previous={"from_date": F.col("full_date")}, **in_time)
+    return in_time(changes, previous={"from_date": F.col("full_date")})
 
 
 def policy_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

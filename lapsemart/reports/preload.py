@@ -34,13 +34,14 @@ def staging_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     clients, products, lapses, stored_clients, stored_products = read_tables(
         spark, data_dir, STG_CLIENTS, STG_PRODUCTS, RAW_LAPSES, DIM_CLIENTS, DIM_PRODUCTS
     )
-    client_id, code, rows = F.col("client_id"), normalize_code("product_code"), F.col("count")
+    client_id, code = F.col("client_id"), normalize_code("product_code")
     known_ids = stored_clients.select(client_id).union(clients.select(client_id))
     known_codes = stored_products.select("product_code").union(products.select(code))
     per_client = clients.groupBy(client_id).count()
+    is_repeated = ~is_blank(client_id) & (F.col("count") > 1)
     counts = {
         "blank_income": clients.agg(F.count_if(is_blank("income")), F.count("*")),
-        "duplicate_clients": per_client.agg(F.count_if(~is_blank(client_id) & (rows > 1)), F.sum(rows)),
+        "duplicate_clients": per_client.agg(F.count_if(is_repeated), F.sum("count")),
         "unknown_client": _count_unknown(lapses, client_id, known_ids),
         "unknown_product": _count_unknown(lapses, code, known_codes),
         "invalid_date": lapses.agg(F.count_if(~in_calendar("lapse_date")), F.count("*")),
@@ -54,7 +55,8 @@ def staging_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 def _count_unknown(lapses: DataFrame, key: Column, known_keys: DataFrame) -> DataFrame:
     """One row: the lapses whose key is blank or not known, and all lapses."""
     uses = lapses.select(key.alias("key"), F.lit(False).alias("is_known"))
-    per_key = uses.union(known_keys.withColumn("is_known", F.lit(True))).groupBy("key").agg(
+    mentions = uses.union(known_keys.withColumn("is_known", F.lit(True)))
+    per_key = mentions.groupBy("key").agg(
         F.bool_or("is_known").alias("is_known"), F.count_if(~F.col("is_known")).alias("lapses")
     )
     is_unknown = is_blank("key") | ~F.col("is_known")
@@ -112,8 +114,9 @@ def pending_overwrites(
         )
         for name in fields
     )
-    compared = stored.alias("old").join(winners.alias("new"), dimension.natural_key)
-    values = compared.select(dimension.natural_key, F.inline(F.array(*comparisons)), "new.origin.seq")
+    key = dimension.natural_key
+    compared = stored.alias("old").join(winners.alias("new"), key)
+    values = compared.select(key, F.inline(F.array(*comparisons)), "new.origin.seq")
     return values.where("old_value IS DISTINCT FROM new_value")
 
 
@@ -133,9 +136,8 @@ def product_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     staged, stored, facts = read_tables(spark, data_dir, STG_PRODUCTS, DIM_PRODUCTS, FCT_LAPSES)
     changes = pending_overwrites(PRODUCTS, staged, stored, ["product_name", "tier", "is_active"])
-    usage = stored.join(facts.groupBy("product_key").count(), "product_key", "left")
-    counts = usage.groupBy("product_code").agg(F.coalesce(F.sum("count"), F.lit(0)).alias("lapse_count"))
-    return changes.join(counts, "product_code")
+    usage = _with_lapse_count(stored, facts, "product_key").select("product_code", "lapse_count")
+    return changes.join(usage, "product_code")
 
 
 def clients_missing_from_staging(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,9 +147,13 @@ def clients_missing_from_staging(spark: SparkSession, data_dir: str) -> DataFram
     """
     stored, staged, facts = read_tables(spark, data_dir, DIM_CLIENTS, STG_CLIENTS, FCT_LAPSES)
     missing = absent_rows(stored, staged.select("client_id").distinct(), ["client_id"])
-    return missing.join(facts.groupBy("client_key").count(), "client_key", "left").select(
-        "client_key", "client_id", "name", "province", F.coalesce("count", F.lit(0)).alias("lapse_count")
-    )
+    details = missing.select("client_key", "client_id", "name", "province")
+    return _with_lapse_count(details, facts, "client_key")
+
+
+def _with_lapse_count(dimension: DataFrame, facts: DataFrame, key: str) -> DataFrame:
+    counts = facts.groupBy(key).agg(F.count("*").alias("lapse_count"))
+    return dimension.join(counts, key, "left").fillna({"lapse_count": 0})
 
 
 def late_arriving_clients(spark: SparkSession, data_dir: str) -> DataFrame:

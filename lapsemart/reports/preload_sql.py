@@ -11,7 +11,8 @@ STAGING_CHECKS = f"""
         SELECT 'blank_income', count(*) FILTER (coalesce(trim(income, ' '), '') = ''), count(*)
         FROM stg_clients
         UNION ALL
-        SELECT 'duplicate_clients', count(*) FILTER (copy = 2 AND trim(client_id, ' ') <> ''), count(*)
+        SELECT 'duplicate_clients',
+               count(*) FILTER (copy = 2 AND trim(client_id, ' ') <> ''), count(*)
         FROM (SELECT client_id, row_number() OVER (PARTITION BY client_id) AS copy FROM stg_clients)
         UNION ALL
         SELECT 'unknown_client', count(*) - count(*) FILTER (
@@ -72,7 +73,8 @@ PRODUCT_CHANGES = f"""
                unnest([stored.product_name, stored.tier, stored.is_active::VARCHAR]) AS old_value,
                unnest([winner.product_name, winner.tier, winner.is_active::VARCHAR]) AS new_value,
                seq,
-               (SELECT count(*) FROM fct_lapses WHERE product_key = stored.product_key) AS lapse_count
+               (SELECT count(*) FROM fct_lapses WHERE product_key = stored.product_key)
+                   AS lapse_count
         FROM dim_products AS stored JOIN ({product_winners()}) AS winner USING (product_code)
     )
     WHERE old_value IS DISTINCT FROM new_value
@@ -95,7 +97,8 @@ LATE_CLIENTS = f"""
     FROM raw_lapses
     ANTI JOIN dim_clients USING (client_id)
     LEFT JOIN (
-        SELECT client_id, min(batch_date) AS first_batch_date FROM ({accepted_clients()}) GROUP BY ALL
+        SELECT client_id, min(batch_date) AS first_batch_date
+        FROM ({accepted_clients()}) GROUP BY ALL
     ) USING (client_id)
     WHERE trim(client_id, ' ') <> ''
     GROUP BY client_id, first_batch_date

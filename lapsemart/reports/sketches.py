@@ -13,6 +13,8 @@ from lapsemart.reports.star import dated_facts
 from lapsemart.sources.warehouse import open_warehouse, read_table
 from lapsemart.tables import DIM_CLIENTS, FCT_LAPSES, MONTHLY_SKETCHES, RAW_LAPSES
 
+_QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+
 # The rank error of a quantile is at most the inverse of this.
 QUANTILE_ACCURACY = 1_000
 
@@ -26,9 +28,9 @@ def approx_income_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = known.rollup("province").agg(
         F.when(F.grouping("province") == 1, "NATIONAL").otherwise("PROVINCE").alias("scope"),
         F.count("*").alias("known_count"),
-        F.percentile_approx("income", [0.25, 0.5, 0.75], QUANTILE_ACCURACY).alias("quartiles"),
+        F.percentile_approx("income", [*_QUARTILES.values()], QUANTILE_ACCURACY).alias("quartiles"),
     )
-    quartiles = (F.col("quartiles")[at].alias(name) for at, name in enumerate(("p25", "p50", "p75")))
+    quartiles = (F.col("quartiles")[at].alias(name) for at, name in enumerate(_QUARTILES))
     return groups.select("scope", "province", "known_count", *quartiles)
 
 
@@ -36,7 +38,8 @@ def monthly_sketches(facts: DataFrame) -> DataFrame:
     """Per calendar month: the number of facts and sketches of their clients and policies."""
     # The sketch skips empty text, which is a policy id like any other; its hash is not skipped.
     policy = F.when(F.isnotnull("policy_id"), F.xxhash64("policy_id"))
-    return dated_facts(facts).groupBy("year", "month_number").agg(
+    months = dated_facts(facts).groupBy("year", "month_number")
+    return months.agg(
         F.count("*").alias("lapse_count"),
         F.hll_sketch_agg("client_key", HLL_BITS).alias("clients"),
         F.hll_sketch_agg(policy, HLL_BITS).alias("policies"),
@@ -50,8 +53,9 @@ def distinct_counts_by_period(sketches: DataFrame) -> DataFrame:
         return F.hll_sketch_estimate(F.hll_union_agg(sketch))
 
     month = F.format_string("%s-%s", "year", F.lpad(F.col("month_number").cast("string"), 2, "0"))
-    periods = F.explode(F.array(month, F.col("year").cast("string"), F.lit("ALL")))
-    return sketches.withColumn("period", periods).groupBy("period").agg(
+    periods = F.array(month, F.col("year").cast("string"), F.lit("ALL"))
+    contributions = sketches.withColumn("period", F.explode(periods))
+    return contributions.groupBy("period").agg(
         F.sum("lapse_count").alias("lapse_count"),
         estimate("clients").alias("approx_clients"),
         estimate("policies").alias("approx_policies"),
@@ -70,13 +74,16 @@ def approx_distinct_lapsed_clients(
     return distinct_counts_by_period(load.read(MONTHLY_SKETCHES))
 
 
-def approx_heavy_lapse_keys(spark: SparkSession, data_dir: str, *, share: float = 0.01) -> DataFrame:
+def approx_heavy_lapse_keys(
+    spark: SparkSession, data_dir: str, *, share: float = 0.01
+) -> DataFrame:
     """The clients and products that dominate a lapse delivery.
 
     Every key with more than ``share`` of the rows is listed, and none with less than half of that.
     """
-    # A sketch of k items miscounts by at most 3.5 / k of the rows: here a quarter of the share.
-    tracked, listed, threshold = math.ceil(14 / share) + 1, math.ceil(2 / share) + 1, 0.75 * share
+    # A sketch of k items miscounts by at most 3.5 / k of the rows.
+    error = share / 4
+    tracked, listed = math.ceil(3.5 / error), math.ceil(2 / share)
 
     def most_frequent(key: Column) -> Column:
         return F.call_function("approx_top_k", key, F.lit(listed), F.lit(tracked))
@@ -89,4 +96,5 @@ def approx_heavy_lapse_keys(spark: SparkSession, data_dir: str, *, share: float
     keys = summary.unpivot("total_rows", ["client", "product"], "key_type", "keys").select(
         "key_type", F.inline("keys").alias("key_value", "approx_count"), "total_rows"
     )
-    return keys.where(F.isnotnull("key_value") & (F.col("approx_count") > F.col("total_rows") * threshold))
+    is_heavy = F.col("approx_count") > F.col("total_rows") * (share - error)
+    return keys.where(F.isnotnull("key_value") & is_heavy)

@@ -17,7 +17,8 @@ from lapsemart.tables import DIM_CLIENTS, DIM_PRODUCTS, FCT_LAPSES
 def dated_facts(facts: DataFrame) -> DataFrame:
     """The facts that fall on a day of the calendar, with that day's columns."""
     days = calendar(facts.sparkSession).withColumnRenamed("date_key", "lapse_date_key")
-    in_range = F.col("lapse_date_key").between(date_key(F.lit(FIRST_DAY)), date_key(F.lit(LAST_DAY)))
+    first_key, last_key = (date_key(F.lit(day)) for day in (FIRST_DAY, LAST_DAY))
+    in_range = F.col("lapse_date_key").between(first_key, last_key)
     # The calendar has one row per day, whatever the size of the data.
     return facts.where(in_range).join(F.broadcast(days), "lapse_date_key")
 
@@ -42,4 +43,5 @@ class Star(NamedTuple):
     def product_lapses(self, *product: str) -> DataFrame:
         """``lapses`` before clients are joined, for reports that first reduce to one per client."""
         products = self.products.select("product_key", *product)
-        return lookup(dated_facts(self.facts), products, ["product_key"], "inner", skew_of=self.facts)
+        rows = dated_facts(self.facts)
+        return lookup(rows, products, ["product_key"], "inner", skew_of=self.facts)

@@ -83,14 +83,15 @@ def split_lines(files: DataFrame, read_header: HeaderReader | None = None) -> Da
             .transform(read_header)
         )
     starts = F.sequence(F.lit(1), F.size("_lines"), F.lit(_CHUNK_LINES))
-    chunks = F.transform(starts, lambda start: F.struct(start, F.slice("_lines", start, _CHUNK_LINES)))
+    chunks = F.transform(starts, lambda at: F.struct(at, F.slice("_lines", at, _CHUNK_LINES)))
     lines = (
         files.select("*", F.inline(chunks).alias("_start", "_chunk"))
         .drop("_lines")
         .repartition("file_id", "_start")
         .select("*", F.posexplode_outer("_chunk").alias("_offset", "line"))
+        .withColumn("line_no", F.col("_start").cast("bigint") + F.col("_offset"))
     )
-    return _data_lines(lines.withColumn("line_no", F.col("_start").cast("bigint") + F.col("_offset")))
+    return _data_lines(lines)
 
 
 def _scan_lines(spark: SparkSession, folder: str, read_header: HeaderReader | None) -> DataFrame:
@@ -111,17 +112,17 @@ def _scan_lines(spark: SparkSession, folder: str, read_header: HeaderReader | No
         .agg(
             F.count("*").alias("_size"),
             F.min("_counter").alias("_first"),
-            F.min(F.when(F.col("line") != "", F.col("_counter"))).alias("_filled"),
+            F.min(F.when(F.col("line") != "", F.struct("_counter", "line"))).alias("_filled"),
         )
-        .select("file_id", "_block", "_filled", (lines_before + 1 - F.col("_first")).alias("_shift"))
+        .withColumn("_shift", lines_before + 1 - F.col("_first"))
     )
     if read_header:
-        first_filled = blocks.where("_filled IS NOT NULL").groupBy("file_id").agg(
-            F.min_by("_filled", "_block").alias("_counter"),
-            F.min(F.col("_filled") + F.col("_shift")).alias("_header_no"),
+        first_filled = F.struct(
+            (F.col("_filled._counter") + F.col("_shift")).alias("_header_no"),
+            F.col("_filled.line").alias("header"),
         )
-        headers = first_filled.join(lines.select("_counter", F.col("line").alias("header")), "_counter")
-        blocks = blocks.join(read_header(headers.drop("_counter")), "file_id")
+        header = F.min(F.when(F.isnotnull("_filled"), first_filled)).over(file)
+        blocks = read_header(blocks.withColumn("_header", header).select("*", "_header.*"))
     numbered = lookup(lines, materialize(blocks), ["file_id", "_block"], "inner")
     return _data_lines(numbered.withColumn("line_no", F.col("_counter") + F.col("_shift")))
 
@@ -177,8 +178,8 @@ def _empty_files(spark: SparkSession, folder: str) -> DataFrame:
         if entry.size == 0 and not re.search(r"/[._]", entry.path.removeprefix(root))
     ]
     schema = "file_path string, file_name string, file_modification_time timestamp"
-    listed = literal_rows(spark, found, schema)
-    return _from_binary_files(listed.select(F.struct("*").alias("_metadata"), F.lit(b"").alias("content")))
+    listed = literal_rows(spark, found, schema).select(F.struct("*").alias("_metadata"))
+    return _from_binary_files(listed.withColumn("content", F.lit(b"")))
 
 
 def _file_identity() -> list[Column]:

@@ -73,7 +73,8 @@ def add_daily_totals(load: Load, batch: DataFrame) -> None:
         total("premium_amount").alias("premium_total"),
         F.count_if(arrival_delay() > LATE_AFTER_DAYS).alias("late_count"),
     )
-    load.replace(DAILY_LAPSE_TOTALS, _added(load, DAILY_LAPSE_TOTALS, totals, ["lapse_date", "tier"]))
+    totals = _added(load, DAILY_LAPSE_TOTALS, totals, ["lapse_date", "tier"])
+    load.replace(DAILY_LAPSE_TOTALS, totals)
 
 
 def add_arrival_checks(load: Load, batch: DataFrame) -> None:

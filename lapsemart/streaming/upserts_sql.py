@@ -1,4 +1,4 @@
-"""The dimensions after their streams, stated in DuckDB SQL. New keys are those of a single batch."""
+"""The dimensions after their streams, stated in DuckDB SQL. New keys are those of one batch."""
 
 from lapsemart.plans.dimensions_sql import (
     UPSERTED_CLIENTS,

@@ -178,7 +178,9 @@ CLIENT_DELIVERIES = Table(
 MODEL_SCORES = Table(
     "model_scores", {**_text("model", "metric"), "value": "double", "scored_at": "timestamp"}
 )
-REMOVED_CLIENT_ROWS = Table("removed_client_rows", {**STG_CLIENTS.columns, "removed_at": "timestamp"})
+REMOVED_CLIENT_ROWS = Table(
+    "removed_client_rows", {**STG_CLIENTS.columns, "removed_at": "timestamp"}
+)
 
 # Quarantine
 

@@ -20,6 +20,7 @@ PROVINCES = ["North"] * 6 + ["South", "north", "North ", "", None, None]
 INCOME_TEXTS = [None, "", "  ", "100", "100.0", " 1.005 ", "-1.005", "1e3", ".5", "7.", "+2"]
 BAD_INCOME_TEXTS = ["NaN", "N/A", "1,000", "1e12", "999999999999.995", "5\t", "."]
 AMOUNTS = [None] + [Decimal(text) for text in "0 1 1 2.01 -2.01 -0.01 9999.99 10000 250000".split()]
+FILL_FLAGS = [False, False, True, None]
 CODES = ["A-1", "a-1", " a-1 ", "A-1\t", "méd", "MÉD", "B", "c", "new", "Unknown"]
 TIERS = ["Entry", "entry", " Plus ", "", None]
 PRODUCT_STATUSES = ["Active", " ACTIVE ", "active\t", "Inactive", "", None]
@@ -40,8 +41,10 @@ CLIENT_FILES = [
     "\n\r\n",
     "\ufeff",
     "client_id,name,income,province",
-    '\ufeff"client_id","name","income","province"\r\n"1","Doe, ""J""","","North"\r\n\r\n9,,N/A,\r\n',
-    '\n Province ,Client ID,Extra,\tINCOME\nNorth,1,x,12.5\nNorth,10\nNorth,9,x,1,2\n"cut,9,x,1\n \n',
+    '\ufeff"client_id","name","income","province"\r\n'
+    '"1","Doe, ""J""","","North"\r\n\r\n9,,N/A,\r\n',
+    '\n Province ,Client ID,Extra,\tINCOME\n'
+    'North,1,x,12.5\nNorth,10\nNorth,9,x,1,2\n"cut,9,x,1\n \n',
     "client_id,name,Client ID\n1,a,1\n\n2\n",
     'client_id,name\n1,5" tall\n10,"open, to the end\n"é"x,"a""\n,nobody\n" ",blank',
     "client_id,,\n1,,\n",
@@ -61,12 +64,12 @@ def tables(seed: int = 0) -> dict[str, list[tuple]]:
     """The rows of all source tables."""
     generator = random.Random(seed)
 
+    def draw(pool: list):
+        """A random value; a third of the time the first one."""
+        return pool[0] if generator.random() < 1 / 3 else generator.choice(pool)
+
     def rows(count: int, *pools: list) -> list[tuple]:
-        """Random rows; each column takes its pool's first value a third of the time."""
-        return [
-            tuple(pool[0] if generator.random() < 1 / 3 else generator.choice(pool) for pool in pools)
-            for _ in range(count)
-        ]
+        return [tuple(draw(pool) for pool in pools) for _ in range(count)]
 
     def numbered(values: list[tuple]) -> list[tuple]:
         """The rows with unique ids in no order and with gaps."""
@@ -78,7 +81,7 @@ def tables(seed: int = 0) -> dict[str, list[tuple]]:
         return numbered([(*delivery, text) for delivery, text in zip(deliveries, contents * 2)])
 
     stored_ids = CLIENT_IDS[:1] + CLIENT_IDS[3:4] + CLIENT_IDS[11:130]
-    details = rows(len(stored_ids), NAMES[::-1], AMOUNTS[::-1], PROVINCES, [False, False, True, None])
+    details = rows(len(stored_ids), NAMES[::-1], AMOUNTS[::-1], PROVINCES, FILL_FLAGS)
     clients = numbered([(client, *row) for client, row in zip(stored_ids, details)])
     stored_codes = ["A-1", "MÉD", "B", "c", "OLD", "IDLE"]
     details = rows(len(stored_codes), NAMES, TIERS, [True, False])
@@ -92,7 +95,9 @@ def tables(seed: int = 0) -> dict[str, list[tuple]]:
     lapses = rows(400, ids, codes, DAYS + NO_DAYS, policies, AMOUNTS, LAPSE_STATUSES, INSTANTS)
     copy = ("1", "a-1", DAYS[0], policies[0], AMOUNTS[2], "Lapsed", INSTANTS[0])
     incomes = INCOME_TEXTS[::-1] * 3 + BAD_INCOME_TEXTS
-    facts = rows(600, policies, client_keys, product_keys, date_keys, AMOUNTS, LAPSE_STATUSES, INSTANTS)
+    facts = rows(
+        600, policies, client_keys, product_keys, date_keys, AMOUNTS, LAPSE_STATUSES, INSTANTS
+    )
     checks = rows(90, ["a", "A", "b"], INSTANTS[:9], ["FAIL", "PASS", "fail"], [0, 1, 7], ["text"])
     return {
         "client_files": files(CLIENT_FILES),

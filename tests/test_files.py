@@ -64,8 +64,11 @@ def landing_dir(awkward_dir, tmp_path_factory) -> str:
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
-def test_real_files_read_in_blocks_equal_their_bundle(spark, landing_dir, awkward_dir, job, statement):
-    small_blocks = {"spark.sql.files.maxPartitionBytes": "64", "spark.sql.files.openCostInBytes": "0"}
+def test_files_read_in_blocks_equal_their_bundle(spark, landing_dir, awkward_dir, job, statement):
+    small_blocks = {
+        "spark.sql.files.maxPartitionBytes": "64",
+        "spark.sql.files.openCostInBytes": "0",
+    }
     with session_settings(spark, small_blocks):
         assert_matches_sql(job(spark, landing_dir), awkward_dir, statement)
 
@@ -102,7 +105,7 @@ def test_a_missing_feed_fails_before_any_write(spark, landing_dir, warehouse_dir
     assert not Path(warehouse_dir).exists()
 
 
-def test_lapse_columns_bind_by_name_and_a_collision_keeps_the_old_table(spark, tmp_path, warehouse_dir):
+def test_lapses_bind_by_name_and_a_collision_keeps_the_old_table(spark, tmp_path, warehouse_dir):
     def load(columns: dict) -> list[tuple]:
         pq.write_table(pa.table(columns), tmp_path / "raw_lapses.parquet")
         return tuples(load_lapse_file(spark, str(tmp_path), warehouse_dir))
@@ -125,7 +128,8 @@ def test_a_repeat_is_recognised_after_the_first_delivery_has_gone(spark, tmp_pat
 
 def test_converted_files_read_back_as_the_staged_rows(spark, awkward_dir, tmp_path, warehouse_dir):
     export = tmp_path / "converted files"
-    lines = sorted(tuples(convert_product_files(spark, awkward_dir, warehouse_dir, export_dir=str(export))))
+    result = convert_product_files(spark, awkward_dir, warehouse_dir, export_dir=str(export))
+    lines = sorted(tuples(result))
     read_back = Counter()
     for file in source_rows(awkward_dir, "product_files"):
         (converted,) = export.glob(f"{file['file_id']}_*.csv")
@@ -148,7 +152,8 @@ def test_a_file_name_cannot_lead_out_of_the_export_folder(spark, tmp_path):
 
 
 def test_exported_files_in_name_order_hold_the_sorted_rows(spark, awkward_dir, tmp_path):
-    clients = sorted(tuples(sorted_client_export(spark, awkward_dir, export_dir=str(tmp_path / "out"))))
+    result = sorted_client_export(spark, awkward_dir, export_dir=str(tmp_path / "out"))
+    clients = sorted(tuples(result))
     files = [path.read_text("utf-8").splitlines() for path in sorted(tmp_path.glob("out/*.csv"))]
     assert len(files) > 1
     assert {lines[0] for lines in files} == {'"client_id","name","income","province"'}

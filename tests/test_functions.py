@@ -100,7 +100,8 @@ def test_only_lf_and_crlf_end_a_line(spark):
 def test_trimming_removes_spaces_but_not_tabs(spark):
     texts = [None, "", "  ", "\t", " méd ", " ACTIVE", "active\t"]
     assert evaluate(spark, is_blank, texts) == [True] * 3 + [False] * 4
-    assert evaluate(spark, normalize_code, texts) == [None, "", "", "\t", "MÉD", "ACTIVE", "ACTIVE\t"]
+    codes = evaluate(spark, normalize_code, texts)
+    assert codes == [None, "", "", "\t", "MÉD", "ACTIVE", "ACTIVE\t"]
     assert evaluate(spark, status_to_flag, texts) == [False] * 5 + [True, False]
 
 

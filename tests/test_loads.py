@@ -74,8 +74,8 @@ def test_no_dimension_is_published_if_one_fails(spark, awkward_dir, warehouse_di
     monkeypatch.setattr(dimensions, "complete_calendar", fail)
     with pytest.raises(OSError, match="disk full"):
         dimensions.populate_dimensions(spark, awkward_dir, warehouse_dir)
-    stored = read_table(spark, awkward_dir, DIM_CLIENTS)
-    assert bag(read_table(spark, warehouse_dir, DIM_CLIENTS).drop("origin")) == bag(stored.drop("origin"))
+    clients = read_table(spark, warehouse_dir, DIM_CLIENTS).drop("origin")
+    assert bag(clients) == Counter(awkward.tables()["dim_clients"])
 
 
 def test_the_calendar_takes_its_bounds_as_parameters(spark, empty_dir):
@@ -100,8 +100,11 @@ def test_a_rejected_row_is_quarantined_and_an_older_one_wins(spark, tmp_path, wa
         dimensions.populate_dimensions(spark, data_dir, warehouse_dir)
     clients = read_table(spark, warehouse_dir, DIM_CLIENTS).drop("origin")
     assert tuples(clients) == [(5, "1", None, Decimal("1.01"), "South", False)]
-    rejected = read_table(spark, warehouse_dir, REJECTED_CLIENTS).select("origin.seq", "income", "reason")
-    assert sorted(tuples(rejected)) == [(2, "N/A", "INVALID_INCOME"), (3, "1", "MISSING_CLIENT_ID")]
+    rejected = read_table(spark, warehouse_dir, REJECTED_CLIENTS)
+    assert sorted(tuples(rejected.select("origin.seq", "income", "reason"))) == [
+        (2, "N/A", "INVALID_INCOME"),
+        (3, "1", "MISSING_CLIENT_ID"),
+    ]
     rejected = read_table(spark, warehouse_dir, REJECTED_PRODUCTS).select("product_name", "reason")
     assert tuples(rejected) == [(" Plan ", "MISSING_PRODUCT_CODE")]
 
@@ -111,8 +114,9 @@ def test_deduplication_accounts_for_every_staged_row(spark, awkward_dir, warehou
     kept = bag(read_table(spark, warehouse_dir, STG_CLIENTS).select("seq"))
     removed = bag(read_table(spark, warehouse_dir, REMOVED_CLIENT_ROWS).select("seq"))
     rejected = bag(read_table(spark, warehouse_dir, REJECTED_CLIENTS).select("origin.seq"))
+    staged = bag(read_table(spark, awkward_dir, STG_CLIENTS).select("seq"))
     assert kept == bag(survivors.select("seq"))
-    assert kept + removed + rejected == bag(read_table(spark, awkward_dir, STG_CLIENTS).select("seq"))
+    assert kept + removed + rejected == staged
 
 
 def test_validation_accounts_for_every_lapse(spark, awkward_dir, warehouse_dir):
@@ -121,11 +125,12 @@ def test_validation_accounts_for_every_lapse(spark, awkward_dir, warehouse_dir):
     assert bag(valid) + bag(invalid) == Counter(awkward.tables()["raw_lapses"])
 
 
-def test_fact_ids_do_not_depend_on_the_order_of_the_source(spark, awkward_dir, tmp_path, warehouse_dir):
+def test_fact_ids_do_not_depend_on_the_source_order(spark, awkward_dir, tmp_path, warehouse_dir):
     tables = awkward.tables()
     random.Random(4).shuffle(tables["raw_lapses"])
+    shuffled_dir = write_tables(tmp_path, **tables)
     with cluster_like(spark):
-        shuffled = bag(facts.build_lapse_fact(spark, write_tables(tmp_path, **tables), run_time=NOON))
+        shuffled = bag(facts.build_lapse_fact(spark, shuffled_dir, run_time=NOON))
     assert bag(facts.build_lapse_fact(spark, awkward_dir, warehouse_dir, run_time=NOON)) == shuffled
     assert list(Path(warehouse_dir).glob("fct_lapses/load=*/month_key=202402/*.parquet"))
 
@@ -136,7 +141,8 @@ def test_a_client_stored_twice_fails_a_check_but_doubles_no_fact(spark, tmp_path
         dim_clients=[(key, "1", None, Decimal(1), None, False) for key in (4, 9, 2)],
         raw_lapses=[("1", "A", DAY, "P", Decimal(1), "Lapsed", NOON)],
     )
-    assert tuples(facts.build_lapse_fact(spark, data_dir, warehouse_dir).select("client_key")) == [(9,)]
+    built = facts.build_lapse_fact(spark, data_dir, warehouse_dir)
+    assert tuples(built.select("client_key")) == [(9,)]
     failed = run_quality_checks(spark, data_dir, warehouse_dir).where("status = 'FAIL'")
     assert sorted(tuples(failed.select("description"))) == [
         ("Found 1 duplicate client records",),
@@ -163,7 +169,7 @@ def test_an_increment_leaves_stored_files_alone(spark, tiny_dir, warehouse_dir):
     assert stored + bag(warehouse.read(UNDATED_LAPSES)) == bag(warehouse.read(RAW_LAPSES))
 
 
-def test_a_backfill_equals_loading_each_delivery_in_turn(spark, awkward_dir, tmp_path, warehouse_dir):
+def test_a_backfill_equals_one_load_per_delivery(spark, awkward_dir, tmp_path, warehouse_dir):
     stepwise = open_warehouse(spark, awkward_dir, str(tmp_path / "stepwise"), stored=[DIM_CLIENTS])
     staged = read_table(spark, awkward_dir, STG_CLIENTS)
     for (day,) in sorted(set(tuples(staged.select("batch_date")))):
@@ -174,7 +180,7 @@ def test_a_backfill_equals_loading_each_delivery_in_turn(spark, awkward_dir, tmp
     assert bag(replayed.drop("origin")) == bag(stepwise.read(DIM_CLIENTS).drop("origin"))
 
 
-def test_a_stopped_backfill_applies_no_delivery_twice(spark, awkward_dir, warehouse_dir, monkeypatch):
+def test_a_stopped_backfill_repeats_no_delivery(spark, awkward_dir, warehouse_dir, monkeypatch):
     attempts, apply_deliveries = [], backfill.apply_deliveries
 
     def fail_once(load, days):

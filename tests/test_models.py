@@ -5,7 +5,6 @@ from __future__ import annotations
 from decimal import Decimal
 
 import numpy as np
-import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
@@ -48,10 +47,13 @@ def test_incomes_are_predicted_for_held_out_and_missing_clients(spark, any_dir):
 def test_learned_incomes_beat_the_median_rule(spark, sample_dir, warehouse_dir):
     predictions = learned_income_imputation(spark, sample_dir, warehouse_dir)
     held_out = predictions.where("role = 'HOLDOUT'").collect()
-    training = "(SELECT * REPLACE (if(client_key % 5 = 0, NULL, income) AS income) FROM dim_clients)"
-    rule = dict(tuples(run_sql(sample_dir, f"SELECT client_key, income FROM ({filled_clients(training)})")))
-    rule_error = np.median([abs(float(rule[row.client_key] - row.actual_income)) for row in held_out])
-    model_error = np.median([abs(row.predicted_income - float(row.actual_income)) for row in held_out])
+    filled = filled_clients(
+        "(SELECT * REPLACE (if(client_key % 5 = 0, NULL, income) AS income) FROM dim_clients)"
+    )
+    rule = dict(tuples(run_sql(sample_dir, f"SELECT client_key, income::DOUBLE FROM ({filled})")))
+    actual = np.array([float(row.actual_income) for row in held_out])
+    rule_error = np.median(abs(actual - [rule[row.client_key] for row in held_out]))
+    model_error = np.median(abs(actual - [row.predicted_income for row in held_out]))
     assert model_error <= 0.9 * rule_error
     assert scores(spark, warehouse_dir) == pytest.approx(
         {"model_median_error": model_error, "median_rule_median_error": rule_error}, rel=0.02
@@ -64,7 +66,7 @@ def test_held_out_incomes_and_earlier_fills_change_no_prediction(spark, tiny_dir
         FROM dim_clients
     """
     before, after = (
-        dict(tuples(learned_income_imputation(spark, data).select("client_key", "predicted_income")))
+        {key: income for key, *_, income in tuples(learned_income_imputation(spark, data))}
         for data in (tiny_dir, altered(tiny_dir, tmp_path, dim_clients=clients))
     )
     assert after == pytest.approx(before, rel=1e-9)
@@ -75,7 +77,10 @@ def test_held_out_incomes_and_earlier_fills_change_no_prediction(spark, tiny_dir
     [([], None, None), ([-5, 0, 0], 0, 0), ([40], 40, 40), ([10, 1000], 10, 1000)],
 )
 def test_incomes_with_little_to_learn_from(spark, tmp_path, incomes, low, high):
-    clients = [(key, str(key), None, Decimal(n), "North", False) for key, n in enumerate(incomes, 1)]
+    clients = [
+        (key, str(key), None, Decimal(income), "North", False)
+        for key, income in enumerate(incomes, start=1)
+    ]
     clients.append((9, "9", None, None, None, None))
     data_dir = write_tables(tmp_path, dim_clients=clients, dim_products=[], fct_lapses=[])
     ((*_, predicted),) = tuples(learned_income_imputation(spark, data_dir))
@@ -103,7 +108,8 @@ def test_risks_rank_and_are_calibrated(spark, sample_dir, warehouse_dir):
 
 
 def test_later_facts_change_no_risk(spark, tiny_dir, tmp_path):
-    shortened = altered(tiny_dir, tmp_path, fct_lapses="FROM fct_lapses WHERE lapse_date_key < 20260701")
+    earlier_facts = "FROM fct_lapses WHERE lapse_date_key < 20260701"
+    shortened = altered(tiny_dir, tmp_path, fct_lapses=earlier_facts)
     before, after = (
         dict(tuples(client_lapse_risk(spark, data).select("client_key", "risk")))
         for data in (tiny_dir, shortened)
@@ -113,7 +119,8 @@ def test_later_facts_change_no_risk(spark, tiny_dir, tmp_path):
 
 def test_segments_cover_clients_with_incomes_and_premiums(spark, any_dir):
     expected = f"""
-        SELECT client_key, income, count(*) AS lapse_count, avg(premium_amount)::DOUBLE AS mean_premium
+        SELECT client_key, income, count(*) AS lapse_count,
+               avg(premium_amount)::DOUBLE AS mean_premium
         FROM dim_clients JOIN fct_lapses USING (client_key)
         WHERE {KNOWN_INCOME} > 0 AND premium_amount > 0 GROUP BY ALL
     """
@@ -123,8 +130,8 @@ def test_segments_cover_clients_with_incomes_and_premiums(spark, any_dir):
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
 def test_segments_are_tight_and_stable(spark, sample_root, scale):
     clients = client_segments(spark, str(sample_root / scale)).toArrow()
-    measures = (pc.cast(clients[name], "double") for name in ("income", "lapse_count", "mean_premium"))
-    points = np.log(np.column_stack(list(measures)))
+    measures = ("income", "lapse_count", "mean_premium")
+    points = np.log(np.column_stack([clients[name].cast("double") for name in measures]))
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     segment = clients["segment"].to_numpy()
     assert set(segment) == set(range(5))
@@ -135,12 +142,12 @@ def test_segments_are_tight_and_stable(spark, sample_root, scale):
 
 
 def test_models_cope_with_identical_clients_and_a_single_day(spark, tmp_path):
-    keys = range(1, 4)
+    keys, loaded_at = range(1, 4), utc(2027, 1, 1)
     data_dir = write_tables(
         tmp_path,
         dim_clients=[(key, str(key), None, Decimal(7), None, False) for key in keys],
         dim_products=[(1, "A", None, "Entry", True)],
-        fct_lapses=[(key, "P", key, 1, 20260930, Decimal(3), None, utc(2027, 1, 1)) for key in keys],
+        fct_lapses=[(key, "P", key, 1, 20260930, Decimal(3), None, loaded_at) for key in keys],
     )
     assert len({segment for *_, segment in tuples(client_segments(spark, data_dir))}) == 1
     assert {risk for *_, risk in tuples(client_lapse_risk(spark, data_dir))} == {0}
@@ -169,5 +176,6 @@ def test_the_forecast_beats_the_mean_without_seeing_its_quarter(spark, sample_di
     assert actual.sum() >= 1000
     assert abs(forecast - actual).sum() <= 0.9 * abs(baseline - actual).sum()
 
-    past = altered(sample_dir, tmp_path, fct_lapses="FROM fct_lapses WHERE lapse_date_key < 20261001")
+    earlier_facts = "FROM fct_lapses WHERE lapse_date_key < 20261001"
+    past = altered(sample_dir, tmp_path, fct_lapses=earlier_facts)
     assert [row[-1] for row in sorted(tuples(lapse_volume_forecast(spark, past)))] == list(forecast)

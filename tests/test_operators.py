@@ -115,7 +115,7 @@ def test_an_upsert_writes_nulls_keeps_other_rows_and_numbers_new_ones(spark):
     target = spark.createDataFrame([(3, "a", "old"), (7, "b", "kept")], schema)
     batch = spark.createDataFrame([(3, "a", None), (None, "9", "x"), (None, "10", "y")], schema)
     merged = upsert(target, fill_surrogate_keys(batch, target, "id", ["code"]), ["id"])
-    assert sorted(tuples(merged)) == [(3, "a", None), (7, "b", "kept"), (8, "10", "y"), (9, "9", "x")]
+    assert bag(merged) == Counter([(3, "a", None), (7, "b", "kept"), (8, "10", "y"), (9, "9", "x")])
 
 
 def test_medians_are_exact_to_the_cent(spark):
@@ -175,7 +175,8 @@ def test_components_of_chains_hubs_and_random_links(spark, as_on_a_cluster):
     expected = [
         (node, min(nodes)) for nodes in brute_force.components(edges) for node in sorted(nodes)[1:]
     ]
-    assert bag(connected_components(spark.createDataFrame(edges, "a int, b int"))) == Counter(expected)
+    roots = connected_components(spark.createDataFrame(edges, "a int, b int"))
+    assert bag(roots) == Counter(expected)
 
 
 def test_all_pairs_within_one_edit_are_found_once(spark, as_on_a_cluster):

@@ -54,7 +54,8 @@ def test_each_task_keeps_only_its_leaders_before_the_ranking(spark, tiny_dir, pl
 
 
 def test_both_windows_over_a_policy_share_one_shuffle(spark, tiny_dir, plan_of):
-    assert plan_of(policy_status_transitions(spark, tiny_dir)).count("hashpartitioning(policy_id") == 1
+    plan = plan_of(policy_status_transitions(spark, tiny_dir))
+    assert plan.count("hashpartitioning(policy_id") == 1
 
 
 def test_filters_on_the_salted_view_reach_the_tables(spark, tiny_dir, plan_of, as_on_a_cluster):

@@ -28,7 +28,9 @@ def fail(*_, **__):
 @pytest.fixture
 def warehouse(spark, awkward_dir, warehouse_dir):
     inputs = [STG_CLIENTS, STG_PRODUCTS, RAW_LAPSES]
-    return open_warehouse(spark, awkward_dir, warehouse_dir, inputs=inputs, stored=runs.WAREHOUSE_TABLES)
+    return open_warehouse(
+        spark, awkward_dir, warehouse_dir, inputs=inputs, stored=runs.WAREHOUSE_TABLES
+    )
 
 
 @pytest.mark.parametrize(

@@ -34,11 +34,14 @@ def clients_in(tmp_path, incomes: dict[str | None, list]) -> str:
 
 
 def test_near_duplicates(spark, any_dir):
-    clients = [c for c in stated_clients(any_dir) if c["province"] is not None and trimmed(c["name"])]
+    clients = stated_clients(any_dir)
     ids = {client["client_key"]: client["client_id"] for client in clients}
-    pairs = brute_force.close_pairs(
-        [(c["client_key"], (c["province"], c["income"]), trimmed(c["name"]).lower()) for c in clients]
-    )
+    names = [
+        (row["client_key"], (row["province"], row["income"]), trimmed(row["name"]).lower())
+        for row in clients
+        if row["province"] is not None and trimmed(row["name"])
+    ]
+    pairs = brute_force.close_pairs(names)
     expected = Counter((a, b, ids[a], ids[b], distance) for a, b, distance in pairs)
     assert bag(duplicates.near_duplicate_clients(spark, any_dir)) == expected
 
@@ -90,7 +93,8 @@ def test_outliers_at_the_edges_of_the_rule(spark, tmp_path, as_on_a_cluster):
 
 
 def test_province_spellings(spark, tmp_path):
-    counts = {"North": 18, "NORTH ": 2, "Nrth": 1, "nrth": 1, "Forth": 3, "Nroth": 1, " ": 4, None: 1}
+    counts = {"North": 18, "NORTH ": 2, "Nrth": 1, "nrth": 1, "Forth": 3, "Nroth": 1}
+    counts |= {" ": 4, None: 1}
     data_dir = clients_in(tmp_path, {province: [1] * n for province, n in counts.items()})
     assert sorted(tuples(duplicates.province_spelling_map(spark, data_dir))) == [
         ("Forth", 3, "Forth", "NONE"),
