@@ -6,15 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsemart.operators.numbering import number_rows
-from lapsemart.session import shuffle_partitions
-from lapsemart.sources.exports import write_quoted_csv
+from lapsemart.session import in_parallel
+from lapsemart.sources.exports import write_sorted_csv
 from lapsemart.sources.scratch import scratch_path
 from lapsemart.sources.warehouse import read_table
 from lapsemart.tables import CLIENT_FIELDS, DIM_CLIENTS
 
-# Spark numbers its output files with five digits; with more files, name order would break.
-_MAX_SORTED_FILES = 100_000
-
 
 def sorted_client_export(
     spark: SparkSession, data_dir: str, *, export_dir: str | None = None
@@ -25,13 +22,10 @@ def sorted_client_export(
     in name order, hold the rows in that order. Returns the rows with their positions.
     """
     clients = read_table(spark, data_dir, DIM_CLIENTS).select(*CLIENT_FIELDS)
-    order = [F.asc_nulls_last("province"), F.desc_nulls_first("income"), F.asc("client_id")]
-    numbered = number_rows(clients, order, "sort_position").select("sort_position", *CLIENT_FIELDS)
-    files = min(shuffle_partitions(spark), _MAX_SORTED_FILES)
-    ordered = (
-        numbered.repartitionByRange(files, "sort_position")
-        .sortWithinPartitions("sort_position")
-        .select(*CLIENT_FIELDS)
+    order = [F.asc_nulls_last("province"), F.desc_nulls_first("income"), "client_id", "name"]
+    numbered, _ = in_parallel(
+        spark,
+        lambda: number_rows(clients, order, "sort_position"),
+        lambda: write_sorted_csv(clients, order, export_dir or scratch_path(spark)),
     )
-    write_quoted_csv(ordered, export_dir or scratch_path(spark))
-    return numbered
+    return numbered.select("sort_position", *CLIENT_FIELDS)

@@ -2,14 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
 
+from pyspark.sql import Column, DataFrame
+
+from lapsemart.session import shuffle_partitions
 from lapsemart.sources.filesystem import Folder
 
+# Spark numbers its output files with five digits; with more files, name order would break.
+_MAX_SORTED_FILES = 100_000
+
 
-def write_quoted_csv(rows: DataFrame, folder: str) -> None:
-    """Write one CSV file per partition, with a header and every field quoted and untrimmed."""
-    rows.write.csv(
+def write_sorted_csv(rows: DataFrame, order: Sequence[Column | str], folder: str) -> None:
+    """Write CSV files that hold the sorted rows when taken in name order.
+
+    Each file has a header, and every field is quoted and untrimmed. Null is written as empty.
+    """
+    if shuffle_partitions(rows.sparkSession) > _MAX_SORTED_FILES:
+        ranges = rows.repartitionByRange(_MAX_SORTED_FILES, *order)
+    else:
+        ranges = rows.repartitionByRange(*order)
+    ranges.sortWithinPartitions(*order).write.csv(
         folder,
         header=True,
         quoteAll=True,

@@ -50,16 +50,23 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(self.path(name))
 
-    def create_temporary(self, prefix: str) -> str:
-        """Make a new subfolder that lasts until the Spark application exits."""
-        name = f"{prefix}-{uuid4().hex}"
-        self._fs.mkdirs(self._child(name))
-        self._fs.deleteOnExit(self._child(name))
-        return self.path(name)
-
     def in_arrow(self) -> tuple[FileSystem, str]:
         """The folder as an Arrow file system and a path in it, which tasks can use too."""
         return FileSystem.from_uri(quote(self.uri.replace("s3a://", "s3://"), safe=":/@"))
 
     def _child(self, name: str):
         return self._to_path(self.path(name))
+
+
+class TemporaryFolder(Folder):
+    """A new folder with a random name, which goes when the application exits at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, f"{parent}/lapsemart-{uuid4().hex}")
+        self._made = self._to_path(self.uri)
+        self._fs.mkdirs(self._made)
+        self._fs.deleteOnExit(self._made)
+
+    def discard(self) -> None:
+        self._fs.delete(self._made, True)
+        self._fs.cancelDeleteOnExit(self._made)

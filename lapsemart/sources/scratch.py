@@ -3,36 +3,40 @@
 from __future__ import annotations
 
 import tempfile
-from functools import cache
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from lapsemart.sources.filesystem import Folder
+from lapsemart.sources.filesystem import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_application_folders: dict[str, TemporaryFolder] = {}
+_block_folder: ContextVar[TemporaryFolder | None] = ContextVar("block_folder", default=None)
 
-def scratch_path(spark: SparkSession) -> str:
-    """An unused path under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    return f"{_application_folder(spark, _shared_root(spark))}/{uuid4().hex}"
 
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path under ``spark.checkpoint.dir``.
 
-def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if root:
-        return root
-    if not context.master.startswith("local"):
-        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="lapsemart-"))
-    return context.getCheckpointDir()
+    It lasts as long as the application, or as the ``short_lived_scratch`` block around the call.
+    """
+    return (_block_folder.get() or _application_folder(spark)).path(uuid4().hex)
 
 
-@cache
-def _application_folder(spark: SparkSession, root: str) -> str:
-    return Folder(spark, root).create_temporary("lapsemart")
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Discard a block's intermediate results when it ends, as an endless stream must."""
+    folder = TemporaryFolder(spark, _shared_root(spark))
+    token = _block_folder.set(folder)
+    try:
+        yield
+    finally:
+        _block_folder.reset(token)
+        folder.discard()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -51,3 +55,22 @@ def materialize_counting(rows: DataFrame) -> tuple[DataFrame, int]:
     seen = Observation()
     stored = materialize(rows.observe(seen, F.count("*").alias("rows")))
     return stored, seen.get["rows"]
+
+
+def _application_folder(spark: SparkSession) -> TemporaryFolder:
+    root = _shared_root(spark)
+    if root not in _application_folders:
+        _application_folders[root] = TemporaryFolder(spark, root)
+    return _application_folders[root]
+
+
+def _shared_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session may fall back on its own disk."""
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if root:
+        return root
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="lapsemart-"))
+    return context.getCheckpointDir()

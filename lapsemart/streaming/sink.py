@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from lapsemart.sources.scratch import short_lived_scratch
 from lapsemart.sources.warehouse import Load, Warehouse
 
 _ROCKSDB_SETTINGS = {
@@ -51,7 +52,7 @@ def batch_writer(
             # A stream saves its own state only when its batch is read to the end.
             batch.write.format("noop").mode("append").save()
             return
-        with warehouse.load() as load:
+        with short_lived_scratch(warehouse.spark), warehouse.load() as load:
             apply_batch(load, batch)
             load.marks[mark] = number
 

@@ -151,7 +151,7 @@ def test_a_file_name_cannot_lead_out_of_the_export_folder(spark, tmp_path):
     assert [path.name for path in tmp_path.glob("export/*.csv")] == ["1_______x.csv"]
 
 
-def test_exported_files_in_name_order_hold_the_sorted_rows(spark, awkward_dir, tmp_path):
+def test_exported_files_are_sorted_in_name_order(spark, awkward_dir, tmp_path, as_on_a_cluster):
     result = sorted_client_export(spark, awkward_dir, export_dir=str(tmp_path / "out"))
     clients = sorted(tuples(result))
     files = [path.read_text("utf-8").splitlines() for path in sorted(tmp_path.glob("out/*.csv"))]

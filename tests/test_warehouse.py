@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from lapsemart.session import in_parallel
 from lapsemart.sources import warehouse as storage
-from lapsemart.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_path
+from lapsemart.sources.scratch import (
+    CHECKPOINT_SETTING,
+    materialize,
+    scratch_path,
+    short_lived_scratch,
+)
 from lapsemart.sources.warehouse import ConcurrentLoadError, Warehouse, open_warehouse
 from lapsemart.tables import DIM_CLIENTS, QUALITY_LOG, STG_CLIENTS, Table
 from tests.support import session_settings, tuples, write_tables
@@ -117,6 +125,17 @@ def test_intermediate_results_go_to_the_sessions_checkpoint_folder(spark, tmp_pa
     assert files and all(file.startswith(tmp_path.as_uri()) for file in files)
 
 
+def test_short_lived_scratch_removes_its_own_results_only(spark):
+    def folder_of(rows) -> Path:
+        return Path(urlparse(rows.inputFiles()[0]).path).parent
+
+    lasting = folder_of(materialize(spark.range(1)))
+    with short_lived_scratch(spark):
+        (passing,) = in_parallel(spark, lambda: folder_of(materialize(spark.range(1))))
+        assert passing.exists()
+    assert lasting.exists() and not passing.exists()
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
