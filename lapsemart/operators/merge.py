@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsemart.operators.numbering import highest, number_rows
+from lapsemart.operators.skew import is_small
 
 
 def absent_rows(batch: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -15,6 +16,17 @@ def absent_rows(batch: DataFrame, target: DataFrame, keys: Sequence[str]) -> Dat
     return batch.join(target.select(*keys), list(keys), "left_anti").select(*batch.columns)
 
 
+def within_reach(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``target``, or at least all of its rows whose key is in ``batch``.
+
+    A small batch filters a large table where it lies, so that a join to it shuffles few rows.
+    """
+    wanted = batch.select(*keys)
+    if is_small(target) or not is_small(wanted):
+        return target
+    return target.join(F.broadcast(wanted), list(keys), "left_semi")
+
+
 def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The table after ``batch`` has added its new keys and overwritten the others, nulls too."""
     return absent_rows(target, batch, keys).unionByName(batch)

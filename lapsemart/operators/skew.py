@@ -13,13 +13,13 @@ from lapsemart.session import shuffle_partitions
 
 # A key is hot once it has about this many rows. The session setting overrides the default.
 HOT_KEY_ROWS_SETTING = "spark.lapsemart.hotKeyRows"
-HOT_KEY_ROWS = 100_000
+HOT_KEY_ROWS = 10_000
 
 # Only the largest keys are split. Each other one then holds under a thousandth of the rows, and
 # takes the ordinary path with the same result.
 MAX_HOT_KEYS = 1_000
 
-_SAMPLED_ROWS_PER_HOT_KEY = 50
+_SAMPLED_ROWS_PER_HOT_KEY = 30
 
 
 def is_small(rows: DataFrame) -> bool:

@@ -20,7 +20,7 @@ from lapsemart.functions.evaluation import once
 from lapsemart.functions.money import parse_money
 from lapsemart.functions.text import is_blank, normalize_code, status_to_flag
 from lapsemart.operators.dedup import latest_per_key
-from lapsemart.operators.merge import absent_rows, fill_surrogate_keys, surrogate_keys
+from lapsemart.operators.merge import absent_rows, fill_surrogate_keys, surrogate_keys, within_reach
 from lapsemart.operators.numbering import highest, number_rows
 from lapsemart.session import in_parallel
 from lapsemart.sources.literals import literal_rows
@@ -118,6 +118,7 @@ class Dimension:
         """
         origin, stored_origin = F.col("origin"), F.col("_stored")
         known = stored.select(self.natural_key, self.surrogate_key, origin.alias("_stored"))
+        known = within_reach(known, accepted, [self.natural_key])
         rows = self.winners(accepted).join(known, self.natural_key, "left")
         if keep_newer:
             other_feed = origin["seq"].isNull() != stored_origin["seq"].isNull()

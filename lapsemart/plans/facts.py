@@ -7,7 +7,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsemart.functions.dates import date_key, in_calendar
+from lapsemart.functions.dates import date_key, in_calendar, month_key
 from lapsemart.functions.money import total
 from lapsemart.functions.text import is_blank, normalize_code
 from lapsemart.operators.dedup import latest_per_key
@@ -22,6 +22,7 @@ from lapsemart.tables import (
     FCT_LAPSES,
     INVALID_LAPSES,
     LAPSES_BY_MONTH,
+    MONTH_COLUMN,
     RAW_LAPSES,
     UNDATED_LAPSES,
     UNMERGED_LAPSES,
@@ -45,6 +46,14 @@ def lapse_month() -> Column:
     return F.trunc("lapse_date", "month").alias("lapse_month")
 
 
+def in_months_of(lapses: DataFrame, stored: DataFrame) -> DataFrame:
+    """Limit a table that is stored by month to the months in which these source rows fall."""
+    found = lapses.select(month_key(date_key("lapse_date"))).distinct()
+    months = [month for (month,) in found.collect()]
+    month = F.col(MONTH_COLUMN)
+    return stored.where(month.isin(months) | (month.isNull() & F.lit(None in months)))
+
+
 def with_product_columns(
     lapses: DataFrame, products: DataFrame, how: str = "left", skew_of: DataFrame | None = None
 ) -> DataFrame:
@@ -94,8 +103,9 @@ def fact_changes(
     events = lapses.withColumn("lapse_date_key", date_key("lapse_date"))
     events = events.where("policy_id IS NOT NULL AND lapse_date_key IS NOT NULL")
     winners = latest_per_key(events, _EVENT, precedence)
-    corrected = lookup(stored.select("lapse_id", *_EVENT), winners, _EVENT, "inner")
-    added = absent_rows(winners, stored.select(*_EVENT).distinct(), _EVENT)
+    known = in_months_of(lapses, stored).select("lapse_id", *_EVENT)
+    corrected = lookup(known, winners, _EVENT, "inner")
+    added = absent_rows(winners, known.select(*_EVENT).distinct(), _EVENT)
     changes = corrected.unionByName(added, allowMissingColumns=True)
     facts = resolve_keys(changes, clients, products, skew_of=lapses)
     facts = facts.select("lapse_id", *_EVENT, *_FACT_VALUES)

@@ -1 +1 @@
-"""Read-only reports. Each takes a warehouse, or a folder of Parquet tables, as ``data_dir``."""
+"""Reports on a warehouse, or on a folder of Parquet tables, which is given as ``data_dir``."""

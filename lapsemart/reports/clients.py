@@ -10,8 +10,7 @@ from lapsemart.functions.money import or_zero, total
 from lapsemart.operators.sequences import look_back
 from lapsemart.operators.skew import lookup
 from lapsemart.plans.cleaning import with_filled_incomes
-from lapsemart.reports.lapses import lapse_totals
-from lapsemart.reports.star import Star, dated_facts
+from lapsemart.reports.star import Star, dated_facts, lapse_totals
 from lapsemart.sources.scratch import materialize
 from lapsemart.sources.warehouse import read_tables
 from lapsemart.tables import CLIENT_AUDIT, CLIENT_FIELDS, DIM_CLIENTS, FCT_LAPSES

@@ -6,7 +6,7 @@ taken as stored, null being one of them, and a missing premium counts as 0.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapsemart.functions.dates import FIRST_DAY, LAST_DAY, is_weekend
@@ -14,17 +14,12 @@ from lapsemart.functions.money import or_zero, total
 from lapsemart.operators.medians import exact_medians
 from lapsemart.operators.skew import lookup
 from lapsemart.plans.cleaning import known_income
-from lapsemart.reports.star import Star
+from lapsemart.reports.star import Star, lapse_totals
 from lapsemart.sources.scratch import materialize
 from lapsemart.sources.warehouse import open_warehouse
 from lapsemart.tables import MONTHLY_LAPSE_MART
 
 
-def lapse_totals() -> list[Column]:
-    """The aggregates that most reports share: ``lapse_count`` and ``premium_total``."""
-    return [F.count("*").alias("lapse_count"), total("premium_amount").alias("premium_total")]
-
-
 def monthly_lapse_mart(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

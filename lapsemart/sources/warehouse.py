@@ -17,6 +17,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from copy import deepcopy
 from datetime import datetime, timezone
 from functools import reduce
 from itertools import groupby
@@ -33,6 +34,7 @@ from pyspark.sql import functions as F
 from lapsemart.operators.conform import conform_columns
 from lapsemart.operators.dedup import latest_per_key
 from lapsemart.operators.merge import upsert
+from lapsemart.operators.skew import is_small
 from lapsemart.sources.filesystem import Folder
 from lapsemart.sources.scratch import scratch_path
 from lapsemart.tables import MONTH_COLUMN, Table
@@ -40,7 +42,7 @@ from lapsemart.tables import MONTH_COLUMN, Table
 # Trial runs stamp their rows with this time instead of the present, so that they repeat exactly.
 TRIAL_RUN_TIME = datetime(2027, 1, 5, tzinfo=timezone.utc)
 
-# An upsert stores only the changed rows. After this many, the table is rewritten in one piece.
+# The number of upserts that may wait beside a table before they are folded into it.
 MAX_PENDING_UPSERTS = 8
 
 # Each session's views by name, with the root of their warehouse and their definition.
@@ -54,13 +56,9 @@ class ConcurrentLoadError(RuntimeError):
 class Written(NamedTuple):
     """Rows that are stored, but are not part of a table yet."""
 
-    folder: str
+    folders: list[str]
     rows: int
 
-    @property
-    def folders(self) -> list[str]:
-        return [self.folder] if self.rows else []
-
 
 class Snapshot:
     """The tables of a warehouse as one manifest describes them."""
@@ -84,31 +82,34 @@ class Snapshot:
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows. The DataFrame keeps showing them whatever is loaded later."""
-        folders = self.folders(table)
-        rows = self._scan(table, folders["rows"])
-        changes = [
-            self._scan(table, [folder]).withColumn("_upsert", F.lit(number))
-            for number, folder in enumerate(folders["upserts"])
-        ]
-        if len(changes) > 1:
-            changes = [latest_per_key(reduce(DataFrame.union, changes), table.key, ["_upsert"])]
-        return upsert(rows, changes[0].drop("_upsert"), table.key) if changes else rows
-
-    def folders(self, table: Table) -> dict[str, list[str]]:
-        """Where the table's ``rows`` and its pending ``upserts`` are stored."""
+        return self._read(table, **self.folders(table))
+
+    def folders(self, table: Table) -> dict[str, list]:
+        """The folders of the table's ``rows``, and those of each of its pending ``upserts``."""
         if not self.has(table):
             raise FileNotFoundError(f"There is no table {table.name} in {self._root.uri}")
         plain = {"rows": [self._root.path(f"{table.name}.parquet")], "upserts": []}
-        entry = self._manifest["tables"].get(table.name, plain)
-        return {kind: list(folders) for kind, folders in entry.items()}
+        return deepcopy(self._manifest["tables"].get(table.name, plain))
+
+    def _read(self, table: Table, rows: list[str], upserts: list[list[str]]) -> DataFrame:
+        stored = self._scan(table, rows)
+        return upsert(stored, self._changes(table, upserts), table.key) if upserts else stored
+
+    def _changes(self, table: Table, upserts: list[list[str]]) -> DataFrame:
+        """Each upserted key's last row."""
+        scans = [self._scan(table, folders) for folders in upserts]
+        if len(scans) == 1:
+            return scans[0]
+        numbered = (scan.withColumn("_upsert", F.lit(number)) for number, scan in enumerate(scans))
+        changes = reduce(DataFrame.union, numbered)
+        return latest_per_key(changes, table.key, ["_upsert"]).drop("_upsert")
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         scans = []
-        for parent, siblings in groupby(folders, dirname):
-            paths = list(siblings)
-            if table.month and basename(paths[0]).startswith("load="):
+        for table_folder, paths in groupby(folders, _above_months):
+            if table_folder:
                 reader = self.spark.read.schema(f"{table.schema}, load string, {MONTH_COLUMN} int")
-                scans.append(reader.option("basePath", parent).parquet(*paths).drop("load"))
+                scans.append(reader.option("basePath", table_folder).parquet(*paths).drop("load"))
             else:
                 reader = self.spark.read.schema(table.schema)
                 scans.append(_with_month(reader.parquet(*paths), table))
@@ -126,6 +127,7 @@ class Load(Snapshot):
     def __init__(self, base: Snapshot, run_time: datetime) -> None:
         super().__init__(base.spark, base._root, base._manifest)
         self.run_time = run_time
+        self.defers_upserts = False
         self._lock = Lock()
 
     def create(self, *tables: Table) -> None:
@@ -152,13 +154,20 @@ class Load(Snapshot):
         return written.rows
 
     def upsert(self, table: Table, rows: DataFrame | Written) -> int:
-        """Insert or overwrite rows, which must be unique by the table's key."""
+        """Insert or overwrite rows, which must be unique by the table's key and keep their month.
+
+        The rows stay pending beside the table, for readers to apply, while they are few enough to
+        broadcast. Beyond that they are folded in, unless the load ``defers_upserts``.
+        """
         written = self._stored(table, rows)
         with self._lock:
             entry = self._entry(table)
-            entry["upserts" if entry["rows"] else "rows"].extend(written.folders)
-            if len(entry["upserts"]) > MAX_PENDING_UPSERTS:
-                self.compact(table)
+            if not entry["rows"]:
+                entry["rows"].extend(written.folders)
+            elif written.folders:
+                entry["upserts"].append(written.folders)
+                if self._are_due(table, entry["upserts"]):
+                    self._fold(table, **entry)
         return written.rows
 
     def compact(self, table: Table) -> None:
@@ -171,11 +180,11 @@ class Load(Snapshot):
         if table.month and not sorted_by_month:
             # Gathers each month into few files, yet splits a large month over many tasks.
             rows = rows.hint("rebalance", MONTH_COLUMN)
-        folder, seen = self._new_folder(table), Observation()
+        folder, seen = _new_folder(table), Observation()
         rows.observe(seen, F.count("*").alias("rows")).write.parquet(
-            folder, partitionBy=MONTH_COLUMN if table.month else None
+            self._root.path(folder), partitionBy=MONTH_COLUMN if table.month else None
         )
-        return Written(folder, seen.get["rows"])
+        return self._written(table, folder, seen.get["rows"])
 
     def write_split(
         self, table: Table, quarantine: Table, rows: DataFrame, is_rejected: Column
@@ -188,12 +197,12 @@ class Load(Snapshot):
         for own, other, wanted in ((table, quarantine, ~rejected), (quarantine, table, rejected)):
             unshared = (name for name in own.columns if name not in other.columns)
             rows = rows.withColumns({name: F.when(wanted, F.col(name)) for name in unshared})
-        folder, seen = self._new_folder(table), Observation()
+        folder, seen = _new_folder(table), Observation()
         counts = F.count_if(~rejected).alias("false"), F.count_if(rejected).alias("true")
-        rows.observe(seen, *counts).write.parquet(folder, partitionBy="rejected")
+        rows.observe(seen, *counts).write.parquet(self._root.path(folder), partitionBy="rejected")
         return (
-            Written(f"{folder}/rejected=false", seen.get["false"]),
-            Written(f"{folder}/rejected=true", seen.get["true"]),
+            self._written(table, f"{folder}/rejected=false", seen.get["false"]),
+            self._written(quarantine, f"{folder}/rejected=true", seen.get["true"]),
         )
 
     def publish(self) -> None:
@@ -211,8 +220,26 @@ class Load(Snapshot):
     def _stored(self, table: Table, rows: DataFrame | Written) -> Written:
         return rows if isinstance(rows, Written) else self.write(table, rows)
 
-    def _new_folder(self, table: Table) -> str:
-        return self._root.path(f"{table.name}/load={uuid4().hex}")
+    def _written(self, table: Table, folder: str, rows: int) -> Written:
+        """Months are named one by one, so that they can be replaced one by one."""
+        path = self._root.path(folder)
+        if table.month:
+            return Written([f"{path}/{month}" for month in self._root.names(folder)], rows)
+        return Written([path] if rows else [], rows)
+
+    def _are_due(self, table: Table, upserts: list[list[str]]) -> bool:
+        if len(upserts) > MAX_PENDING_UPSERTS:
+            return True
+        if self.defers_upserts:
+            return False
+        return not is_small(self._changes(table, upserts).select(*table.key))
+
+    def _fold(self, table: Table, rows: list[str], upserts: list[list[str]]) -> None:
+        """Rewrite the table with its upserts applied; of months, only those that they touch."""
+        touched = {basename(folder) for folders in upserts for folder in folders}
+        stale = [path for path in rows if not _above_months(path) or basename(path) in touched]
+        written = self.write(table, self._read(table, stale, upserts))
+        self._point(table, rows=sorted(set(rows) - set(stale)) + written.folders, upserts=[])
 
     def _point(self, table: Table, rows: list[str], upserts: list[str]) -> None:
         self._manifest["tables"][table.name] = {"rows": rows, "upserts": upserts}
@@ -344,6 +371,15 @@ def _last_manifest(root: Folder, subfolder: str) -> dict | None:
     return json.loads(root.read_text(f"{subfolder}/{names[-1]}")) if names else None
 
 
+def _new_folder(table: Table) -> str:
+    return f"{table.name}/load={uuid4().hex}"
+
+
+def _above_months(folder: str) -> str | None:
+    """The folder of the whole table if this folder holds one month of one load, else None."""
+    return dirname(dirname(folder)) if basename(folder).startswith(f"{MONTH_COLUMN}=") else None
+
+
 def _typed(columns: Mapping[str, str]) -> list[str]:
     return [f"CAST({name} AS {kind}) AS {name}" for name, kind in columns.items()]
 

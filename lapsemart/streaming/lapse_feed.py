@@ -16,8 +16,8 @@ from lapsemart.functions.money import total
 from lapsemart.functions.text import is_blank, normalize_code
 from lapsemart.operators.checks import check_status
 from lapsemart.operators.dedup import latest_per_key
-from lapsemart.operators.skew import is_small
-from lapsemart.plans.facts import resolve_keys, with_product_columns
+from lapsemart.operators.merge import absent_rows, within_reach
+from lapsemart.plans.facts import in_months_of, resolve_keys, with_product_columns
 from lapsemart.plans.quality import INVALID_DATES, MISSING_CLIENTS, MISSING_PRODUCTS
 from lapsemart.reports.integrity import LATE_AFTER_DAYS, arrival_delay
 from lapsemart.sources.landing import stream_rows
@@ -30,7 +30,6 @@ from lapsemart.tables import (
     DIM_PRODUCTS,
     INGESTED_LAPSES,
     LAPSE_FIELDS,
-    MONTH_COLUMN,
     POLICY_STATES,
     RAW_LAPSES,
     Table,
@@ -40,20 +39,14 @@ from lapsemart.tables import (
 def unseen_lapses(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """The distinct rows of a batch that are not stored yet, null equalling null.
 
-    The stored table is the stream's memory. Only the batch's months are read from it, and for a
-    small batch they are filtered where they lie instead of being shuffled.
+    The stored table is the stream's memory. Only the batch's months are read from it.
     """
-    rows = batch.select(*LAPSE_FIELDS)
-    if stored.isEmpty():
-        return rows.distinct()
-    months = [month for (month,) in batch.select(INGESTED_LAPSES.month()).distinct().collect()]
-    month = F.col(MONTH_COLUMN)
-    seen = stored.where(month.isin(months) | (month.isNull() & F.lit(None in months)))
-    seen = seen.select(F.struct(*LAPSE_FIELDS).alias("row"))
-    rows = rows.distinct().select(F.struct(*LAPSE_FIELDS).alias("row"))
-    if is_small(rows):
-        seen = seen.join(F.broadcast(rows), "row", "left_semi")
-    return rows.join(seen, "row", "left_anti").select("row.*")
+    whole_row = F.struct(*LAPSE_FIELDS).alias("row")
+    rows = batch.select(*LAPSE_FIELDS).distinct().select(whole_row)
+    if not stored.isEmpty():
+        seen = within_reach(in_months_of(batch, stored).select(whole_row), rows, ["row"])
+        rows = absent_rows(rows, seen, ["row"])
+    return rows.select("row.*")
 
 
 def ingest_lapses(load: Load, batch: DataFrame) -> int:

@@ -53,6 +53,7 @@ def batch_writer(
             batch.write.format("noop").mode("append").save()
             return
         with short_lived_scratch(warehouse.spark), warehouse.load() as load:
+            load.defers_upserts = True
             apply_batch(load, batch)
             load.marks[mark] = number
 

@@ -61,6 +61,23 @@ def test_a_second_merge_changes_nothing(spark, awkward_dir, warehouse_dir):
     assert ("MISSING_POLICY", "MISSING_DATE") in {row[-1] for row in tuples(rejected)}
 
 
+def test_a_large_merge_rewrites_only_its_months(spark, tmp_path, warehouse_dir, as_on_a_cluster):
+    def deliver(name: str, *lapses: tuple) -> str:
+        rows = [(None, None, day, "P", Decimal(premium), None, NOON) for day, premium in lapses]
+        return write_tables(tmp_path / name, raw_lapses=rows)
+
+    january, february = date(2026, 1, 1), date(2026, 2, 1)
+    first = deliver("first", (january, 1), (DAY, 2), (february, 3), (None, 4))
+    before = set(facts.build_lapse_fact(spark, first, warehouse_dir).inputFiles())
+    second = deliver("second", (DAY, 5), (date(2026, 3, 1), 6))
+    merged = facts.merge_lapse_fact(spark, second, warehouse_dir)
+
+    kept = {Path(file).parent.name for file in before & set(merged.inputFiles())}
+    assert kept == {"month_key=202602", "month_key=__HIVE_DEFAULT_PARTITION__"}
+    premiums = sorted(tuples(merged.select("lapse_id", "premium_amount")))
+    assert premiums == [(1, 4), (2, 1), (3, 5), (4, 3), (5, 6)]
+
+
 def test_populating_again_inserts_nothing(spark, awkward_dir, warehouse_dir):
     dimensions.populate_dimensions(spark, awkward_dir, warehouse_dir)
     again = dimensions.populate_dimensions(spark, awkward_dir, warehouse_dir).collect()

@@ -18,7 +18,7 @@ from lapsemart.operators.conform import conform_columns, normalize_column_names
 from lapsemart.operators.dedup import latest_per_key, superseded_rows
 from lapsemart.operators.impute import impute_group_median
 from lapsemart.operators.medians import exact_medians
-from lapsemart.operators.merge import fill_surrogate_keys, upsert
+from lapsemart.operators.merge import fill_surrogate_keys, upsert, within_reach
 from lapsemart.operators.numbering import number_rows
 from lapsemart.operators.sequences import look_back
 from lapsemart.operators.similarity import pairs_within_one_edit
@@ -118,6 +118,12 @@ def test_an_upsert_writes_nulls_keeps_other_rows_and_numbers_new_ones(spark):
     assert bag(merged) == Counter([(3, "a", None), (7, "b", "kept"), (8, "10", "y"), (9, "9", "x")])
 
 
+def test_only_a_small_batch_is_broadcast_to_narrow_a_table(spark):
+    table = spark.range(2_000_000)
+    assert sorted(tuples(within_reach(table, spark.range(-1, 2), ["id"]))) == [(0,), (1,)]
+    assert within_reach(table, spark.range(1, 2_000_000), ["id"]) is table
+
+
 def test_medians_are_exact_to_the_cent(spark):
     generator = random.Random(1)
     cents = {None: [100, 201], 0: [-100, -201], 1: [10**14 - 1] * 2, 2: [1 - 10**14, 10**14 - 2]}
