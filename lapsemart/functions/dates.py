@@ -42,18 +42,19 @@ def is_weekend(day: Column | str) -> Column:
 
 
 def calendar(
-    spark: SparkSession, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
+    spark: SparkSession, first_day: date = FIRST_DAY, last_day: date = LAST_DAY, pad: bool = True
 ) -> DataFrame:
-    """One row of the date dimension per day. Month names are padded to nine characters."""
+    """One row of the date dimension per day. ``pad`` fills month names up to nine characters."""
     if first_day > last_day:
         raise ValueError(f"The first day, {first_day}, is after the last day, {last_day}")
     offsets = spark.range((last_day - first_day).days + 1, numPartitions=1)
     days = offsets.select(F.date_add(F.lit(first_day), F.col("id").cast("int")).alias("full_date"))
+    month_name = F.date_format("full_date", "MMMM")
     return days.select(
         date_key("full_date").alias("date_key"),
         "full_date",
         F.year("full_date").cast("smallint").alias("year"),
         F.month("full_date").cast("smallint").alias("month_number"),
-        F.rpad(F.date_format("full_date", "MMMM"), 9, " ").alias("month_name"),
+        (F.rpad(month_name, 9, " ") if pad else month_name).alias("month_name"),
         is_weekend("full_date").alias("is_weekend"),
     )

@@ -21,7 +21,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    links = materialize(_contract_batches(links.where("node != root").distinct()))
+    links = materialize(_stars_per_batch(links.where("node != root").distinct()))
     while not _forms_stars(links):
         links = materialize(_small_star(materialize(_large_star(links))))
     return links
@@ -53,10 +53,10 @@ def _forms_stars(links: DataFrame) -> bool:
     return ends.groupBy("node").agg(is_unsettled.alias("unsettled")).where("unsettled").isEmpty()
 
 
-def _contract_batches(links: DataFrame) -> DataFrame:
+def _stars_per_batch(links: DataFrame) -> DataFrame:
     """Turn each Arrow batch of links into stars, as a combiner that saves distributed passes."""
 
-    def contract(batches):
+    def to_stars(batches):
         import pyarrow as pa
 
         def find(parents, node):
@@ -74,4 +74,4 @@ def _contract_batches(links: DataFrame) -> DataFrame:
             nodes = list(parents)
             yield pa.record_batch([nodes, [find(parents, n) for n in nodes]], schema=batch.schema)
 
-    return links.mapInArrow(contract, links.schema)
+    return links.mapInArrow(to_stars, links.schema)

@@ -147,9 +147,11 @@ CLIENTS = Dimension(DIM_CLIENTS, "client_id", STG_CLIENTS, REJECTED_CLIENTS, scr
 PRODUCTS = Dimension(DIM_PRODUCTS, "product_code", STG_PRODUCTS, REJECTED_PRODUCTS, screen_products)
 
 
-def complete_calendar(load: Load, first_day: date = FIRST_DAY, last_day: date = LAST_DAY) -> int:
+def complete_calendar(
+    load: Load, first_day: date = FIRST_DAY, last_day: date = LAST_DAY, pad: bool = True
+) -> int:
     """Insert the days that the stored calendar lacks and return their number."""
-    days = calendar(load.spark, first_day, last_day)
+    days = calendar(load.spark, first_day, last_day, pad)
     return load.append(DIM_DATE, absent_rows(days, load.read(DIM_DATE), DIM_DATE.key))
 
 
@@ -165,10 +167,14 @@ def build_dim_date(
     *,
     first_day: date = FIRST_DAY,
     last_day: date = LAST_DAY,
+    pad: bool = True,
 ) -> DataFrame:
-    """Complete the calendar dimension. Stored days stay as they are, hand corrections included."""
+    """Complete the calendar dimension. Stored days stay as they are, hand corrections included.
+
+    With ``pad``, the new days' month names are filled up with spaces to nine characters.
+    """
     with open_warehouse(spark, data_dir, warehouse_dir, stored=[DIM_DATE]).load() as load:
-        complete_calendar(load, first_day, last_day)
+        complete_calendar(load, first_day, last_day, pad)
     return load.read(DIM_DATE)
 
 

@@ -50,10 +50,13 @@ def has_repeats(names: Column) -> Column:
     return F.size(F.array_distinct(names)) < F.size(names)
 
 
-def client_records(spark: SparkSession, landing_dir: str) -> DataFrame:
+def client_records(
+    spark: SparkSession, landing_dir: str, null_tokens: Sequence[str] = ()
+) -> DataFrame:
     """Every data line of the client files, with its fields bound by its own file's header.
 
-    ``reason`` says why a line cannot be staged, and is null if it can.
+    ``reason`` says why a line cannot be staged, and is null if it can. A field is null if it is
+    empty or one of the ``null_tokens``.
     """
     lines = landed_lines(spark, landing_dir, CLIENT_FILES, _read_client_header)
     header = F.col("header")
@@ -61,7 +64,8 @@ def client_records(spark: SparkSession, landing_dir: str) -> DataFrame:
         _field_count_fault(header["width"])
     )
     positions = {name: header[name] for name in CLIENT_FIELDS}
-    return _records(lines, "clients", CLIENT_SEPARATOR, positions, reason)
+    records = _records(lines, "clients", CLIENT_SEPARATOR, positions, reason)
+    return records.replace(list(null_tokens), None, list(CLIENT_FIELDS)) if null_tokens else records
 
 
 def product_records(lines: DataFrame) -> DataFrame:
@@ -115,9 +119,9 @@ def quarantine_lines(load: Load, records: DataFrame) -> int:
     return load.upsert(REJECTED_LINES, records.where("reason IS NOT NULL"))
 
 
-def stage_clients(load: Load, landing_dir: str) -> StagedCounts:
+def stage_clients(load: Load, landing_dir: str, null_tokens: Sequence[str] = ()) -> StagedCounts:
     """Replace the client staging table with the landed files' rows."""
-    return _stage_records(load, STG_CLIENTS, client_records(load.spark, landing_dir))
+    return _stage_records(load, STG_CLIENTS, client_records(load.spark, landing_dir, null_tokens))
 
 
 def stage_products(load: Load, landing_dir: str) -> StagedCounts:
@@ -169,16 +173,21 @@ def stage_feeds(
 
 
 def load_client_files(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    null_tokens: Sequence[str] = (),
 ) -> DataFrame:
     """Load the landed client CSV files, whose headers differ, into the client staging table.
 
     Columns bind by normalised name: absent ones are null and extra ones are dropped. Values
-    stay untrimmed text, and only empty fields become null. Lines with the wrong number of
-    fields, and files that name a column twice, go to quarantine. Returns the staged rows.
+    stay untrimmed text. Only empty fields become null, and any ``null_tokens`` such as "N/A".
+    Lines with the wrong number of fields, and files that name a column twice, go to quarantine.
+    Returns the staged rows.
     """
     with open_warehouse(spark, data_dir, warehouse_dir).load() as load:
-        stage_clients(load, data_dir)
+        stage_clients(load, data_dir, null_tokens)
     return load.read(STG_CLIENTS).select("file_id", *CLIENT_FIELDS)
 
 

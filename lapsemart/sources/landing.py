@@ -77,8 +77,10 @@ def split_lines(files: DataFrame, read_header: HeaderReader | None = None) -> Da
     files = files.select("file_id", "landed_at", lines_of(F.col("content")).alias("_lines"))
     if read_header:
         is_filled = F.transform("_lines", lambda line: line != "")
+        # Were this nullable, Spark would split every file a second time to test it for null.
+        header_no = F.coalesce(F.array_position(is_filled, True).cast("int"), F.lit(0))
         files = (
-            files.withColumn("_header_no", F.array_position(is_filled, True).cast("int"))
+            files.withColumn("_header_no", header_no)
             .withColumn("header", F.get("_lines", F.col("_header_no") - 1))
             .transform(read_header)
         )

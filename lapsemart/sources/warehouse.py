@@ -175,7 +175,10 @@ class Load(Snapshot):
         self.replace(table, self.read(table))
 
     def write(self, table: Table, rows: DataFrame, *, sorted_by_month: bool = False) -> Written:
-        """Store the table's columns of these rows in a new folder."""
+        """Store the table's columns of these rows in a new folder.
+
+        Rows that are already ``sorted_by_month`` need no shuffle to be stored by month.
+        """
         rows = _with_month(rows.selectExpr(*_typed(table.columns)), table)
         if table.month and not sorted_by_month:
             # Gathers each month into few files, yet splits a large month over many tasks.
@@ -241,10 +244,10 @@ class Load(Snapshot):
         written = self.write(table, self._read(table, stale, upserts))
         self._point(table, rows=sorted(set(rows) - set(stale)) + written.folders, upserts=[])
 
-    def _point(self, table: Table, rows: list[str], upserts: list[str]) -> None:
+    def _point(self, table: Table, rows: list[str], upserts: list[list[str]]) -> None:
         self._manifest["tables"][table.name] = {"rows": rows, "upserts": upserts}
 
-    def _entry(self, table: Table) -> dict[str, list[str]]:
+    def _entry(self, table: Table) -> dict[str, list]:
         self.create(table)
         return self._manifest["tables"].setdefault(table.name, self.folders(table))
 

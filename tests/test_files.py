@@ -88,6 +88,13 @@ def test_files_without_a_stated_id_get_distinct_and_stable_ones(spark, tmp_path)
     assert bag(load_client_files(spark, str(tmp_path))) == staged
 
 
+def test_words_for_a_missing_value_are_null_only_on_request(spark, tmp_path):
+    content = "client_id,name,income\n1,NaN,N/A\n"
+    data_dir = write_tables(tmp_path, client_files=[(7, "a.csv", utc(2026, 1, 1), content)])
+    staged = load_client_files(spark, data_dir, null_tokens=["N/A"])
+    assert tuples(staged) == [(7, "1", "NaN", None, None)]
+
+
 def test_loading_again_doubles_nothing(spark, awkward_dir, warehouse_dir):
     def load() -> list[Counter]:
         report = load_all_staging(spark, awkward_dir, warehouse_dir)

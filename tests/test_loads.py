@@ -95,11 +95,12 @@ def test_no_dimension_is_published_if_one_fails(spark, awkward_dir, warehouse_di
     assert bag(clients) == Counter(awkward.tables()["dim_clients"])
 
 
-def test_the_calendar_takes_its_bounds_as_parameters(spark, empty_dir):
+def test_the_calendar_takes_its_bounds_and_padding_as_parameters(spark, empty_dir):
     days = dimensions.build_dim_date(
-        spark, empty_dir, first_day=date(2027, 12, 31), last_day=date(2028, 1, 1)
+        spark, empty_dir, first_day=date(2027, 12, 31), last_day=date(2028, 1, 1), pad=False
     )
-    assert sorted(tuples(days.select("date_key"))) == [(20271231,), (20280101,)]
+    months = sorted(tuples(days.select("date_key", "month_name")))
+    assert months == [(20271231, "December"), (20280101, "January")]
 
 
 def test_a_rejected_row_is_quarantined_and_an_older_one_wins(spark, tmp_path, warehouse_dir):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -44,6 +46,28 @@ def test_a_second_run_logs_its_checks_and_leaves_the_view(spark, awkward_dir, wa
     assert [status for (status,) in tuples(log)] == ["PASS", "PASS", "FAIL", "FAIL", "FAIL"] * 2
 
 
+def test_from_three_plain_files_to_the_view(spark, tmp_path, warehouse_dir):
+    # Made-up clients. Counting the repeated one twice would give a median of 250, not 300.
+    files = {
+        "client_files/members.csv": "client_id,name,income,province\n"
+        "1,A,100.0,North\n1,A,100.0,North\n2,B,200.0,North\n3,C,300.0,South\n"
+        "4,D,400.0,South\n5,E,500.0,South\n6,F,,North\n",
+        "product_files/plans.txt": "weekly export\nplan_1|Basic|Entry|Inactive\n",
+    }
+    for name, content in files.items():
+        (tmp_path / name).parent.mkdir()
+        (tmp_path / name).write_text(content)
+    lapse = ("Plan_1", date(2025, 5, 3), "P", Decimal(10), "Lapsed", TRIAL_RUN_TIME)
+    write_tables(tmp_path, raw_lapses=[("6", *lapse), ("7", *lapse)])
+
+    view = runs.warehouse_run_from_files(spark, str(tmp_path), warehouse_dir)
+    shown = view.select("client_name", "income", "income_imputed", "product_code", "is_active")
+    assert tuples(shown) == [("F", Decimal(300), True, "PLAN_1", False)]
+    failed = spark.sql("SELECT description FROM vw_quality_summary WHERE status = 'FAIL'")
+    assert tuples(failed) == [("Found 1 facts with invalid client_key",)]
+    assert tuples(Warehouse(spark, warehouse_dir).read(CLIENT_AUDIT).select("name")) == [("A",)]
+
+
 def test_a_paused_run_is_invisible_and_repeats_no_step(warehouse, awkward_dir, warehouse_dir):
     def writes(table) -> int:
         return len(list(Path(warehouse_dir, table.name).glob("load=*")))
