@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta, timezone
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,8 +33,7 @@ from lapsemart.tables import (
 # Rows received from this instant on form the late increment, unless a job is told otherwise.
 LATE_FROM = datetime(2026, 12, 1, tzinfo=timezone.utc)
 
-_EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
-_RECEIVED_UNTIL = f"{LAPSES_BY_MONTH.name}:received_until"
+_LAST_ARRIVAL = f"{LAPSES_BY_MONTH.name}:last_arrival"
 
 # One policy on one day is one event. The day leads, so rows in this order are sorted by month.
 _EVENT = ["lapse_date_key", "policy_id"]
@@ -101,12 +100,15 @@ def fact_changes(
     """The facts that source rows add or correct; of an event's rows, the last received counts."""
     precedence = ["received_at", "premium_amount", "lapse_status", "client_id", "product_code"]
     events = lapses.withColumn("lapse_date_key", date_key("lapse_date"))
+    # The filter is the one that the inner join implies, so both joins share the winners' shuffle.
     events = events.where("policy_id IS NOT NULL AND lapse_date_key IS NOT NULL")
     winners = latest_per_key(events, _EVENT, precedence)
+
     known = in_months_of(lapses, stored).select("lapse_id", *_EVENT)
     corrected = lookup(known, winners, _EVENT, "inner")
     added = absent_rows(winners, known.select(*_EVENT).distinct(), _EVENT)
     changes = corrected.unionByName(added, allowMissingColumns=True)
+
     facts = resolve_keys(changes, clients, products, skew_of=lapses)
     facts = facts.select("lapse_id", *_EVENT, *_FACT_VALUES)
     numbered = fill_surrogate_keys(facts, stored, "lapse_id", _EVENT)
@@ -148,21 +150,19 @@ def merge_facts(load: Load) -> int:
 def append_received_lapses(load: Load, until: datetime | None = None) -> int:
     """Add the source rows received since the last call, and before ``until``, to their months.
 
-    The load records how far it has read, so repeating it adds nothing. Stored files are never
-    touched. Rows dated outside the calendar go to quarantine. Returns the number of rows added.
+    The load records the last arrival that it took, so repeating it adds nothing; rows that land
+    afterwards must carry a later ``received_at``. Stored files are never touched. Rows dated
+    outside the calendar go to quarantine. Returns the number of rows added.
     """
-    lapses = load.read(RAW_LAPSES)
-    if until is None:
-        end = lapses.agg(F.unix_micros(F.max("received_at")) + 1).first()[0]
-    else:
-        end = (until - _EPOCH) // timedelta(microseconds=1)
-    start = load.marks.get(_RECEIVED_UNTIL)
-    if end is None or (start is not None and end <= start):
+    lapses, received_at = load.read(RAW_LAPSES), F.col("received_at")
+    if _LAST_ARRIVAL in load.marks:
+        lapses = lapses.where(received_at > F.timestamp_micros(F.lit(load.marks[_LAST_ARRIVAL])))
+    if until:
+        lapses = lapses.where(received_at < F.lit(until))
+    (last_arrival,) = lapses.agg(F.unix_micros(F.max(received_at))).first()
+    if last_arrival is None:
         return 0
-    load.marks[_RECEIVED_UNTIL] = end
-    lapses = lapses.where(F.col("received_at") < F.timestamp_micros(F.lit(end)))
-    if start is not None:
-        lapses = lapses.where(F.col("received_at") >= F.timestamp_micros(F.lit(start)))
+    load.marks[_LAST_ARRIVAL] = last_arrival
     return in_parallel(
         load.spark,
         lambda: load.append(LAPSES_BY_MONTH, lapses.where(in_calendar("lapse_date"))),

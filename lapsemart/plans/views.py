@@ -22,6 +22,7 @@ _DAY_COLUMNS = ("full_date", "year", "month_number", "month_name", "is_weekend")
 _CLIENT_COLUMNS = ("client_id", "client_name", "income", "province", "income_imputed")
 _PRODUCT_COLUMNS = ("product_code", "product_name", "tier", "is_active")
 
+ANALYTICAL_COLUMNS = (*_FACT_COLUMNS, *_DAY_COLUMNS, *_CLIENT_COLUMNS, *_PRODUCT_COLUMNS)
 SUMMARY_COLUMNS = ("check_name", "status", "rows_affected", "description", "check_timestamp")
 
 
@@ -40,7 +41,7 @@ def analytical_lapses(snapshot: Snapshot) -> DataFrame:
     ):
         table = dimension.select(*keys, *columns)
         rows = lookup(rows, table, keys, "inner", skew_of=facts, row_id="lapse_id")
-    return rows.select(*_FACT_COLUMNS, *_DAY_COLUMNS, *_CLIENT_COLUMNS, *_PRODUCT_COLUMNS)
+    return rows.select(*ANALYTICAL_COLUMNS)
 
 
 def newest_checks(snapshot: Snapshot, results: int = 5) -> DataFrame:

@@ -167,9 +167,22 @@ class Load(Snapshot):
             elif written.folders:
                 entry["upserts"].append(written.folders)
                 if self._are_due(table, entry["upserts"]):
-                    self._fold(table, **entry)
+                    self.fold_upserts(table)
         return written.rows
 
+    def fold_upserts(self, table: Table) -> None:
+        """Rewrite a table with its pending upserts applied; of months, only those they touch."""
+        folders = self.folders(table)
+        touched = {basename(path) for paths in folders["upserts"] for path in paths}
+        if not touched:
+            return
+        kept, stale = [], []
+        for path in folders["rows"]:
+            is_untouched_month = _above_months(path) and basename(path) not in touched
+            (kept if is_untouched_month else stale).append(path)
+        written = self.write(table, self._read(table, stale, folders["upserts"]))
+        self._point(table, rows=kept + written.folders, upserts=[])
+
     def compact(self, table: Table) -> None:
         """Rewrite a table that has grown by many appends or upserts into one folder."""
         self.replace(table, self.read(table))
@@ -237,13 +250,6 @@ class Load(Snapshot):
             return False
         return not is_small(self._changes(table, upserts).select(*table.key))
 
-    def _fold(self, table: Table, rows: list[str], upserts: list[list[str]]) -> None:
-        """Rewrite the table with its upserts applied; of months, only those that they touch."""
-        touched = {basename(folder) for folders in upserts for folder in folders}
-        stale = [path for path in rows if not _above_months(path) or basename(path) in touched]
-        written = self.write(table, self._read(table, stale, upserts))
-        self._point(table, rows=sorted(set(rows) - set(stale)) + written.folders, upserts=[])
-
     def _point(self, table: Table, rows: list[str], upserts: list[list[str]]) -> None:
         self._manifest["tables"][table.name] = {"rows": rows, "upserts": upserts}
 

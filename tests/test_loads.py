@@ -187,6 +187,15 @@ def test_an_increment_leaves_stored_files_alone(spark, tiny_dir, warehouse_dir):
     assert stored + bag(warehouse.read(UNDATED_LAPSES)) == bag(warehouse.read(RAW_LAPSES))
 
 
+def test_rows_that_land_between_two_refreshes_are_added(spark, tmp_path, warehouse_dir):
+    lapses = []
+    for hour in (1, 2):
+        lapses.append((None, None, DAY, "P", Decimal(hour), None, utc(2026, 1, 6, hour)))
+        data_dir = write_tables(tmp_path / "data", raw_lapses=lapses)
+        months = facts.refresh_late_lapse_months(spark, data_dir, warehouse_dir)
+    assert tuples(months) == [(date(2026, 1, 1), 2, 0, False, Decimal(3))]
+
+
 def test_a_backfill_equals_one_load_per_delivery(spark, awkward_dir, tmp_path, warehouse_dir):
     stepwise = open_warehouse(spark, awkward_dir, str(tmp_path / "stepwise"), stored=[DIM_CLIENTS])
     staged = read_table(spark, awkward_dir, STG_CLIENTS)

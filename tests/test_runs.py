@@ -9,7 +9,8 @@ from pathlib import Path
 import pytest
 
 from lapsemart.plans import runs, runs_sql
-from lapsemart.plans.views import ANALYTICAL_VIEW
+from lapsemart.plans.catalog import publish_to_catalog
+from lapsemart.plans.views import ANALYTICAL_VIEW, SUMMARY_VIEW, publish_views
 from lapsemart.sources.warehouse import TRIAL_RUN_TIME, Warehouse, open_warehouse
 from lapsemart.tables import (
     CLIENT_AUDIT,
@@ -95,6 +96,18 @@ def test_a_run_that_fails_beside_the_audit_write_archives_once(warehouse, awkwar
     assert_matches_sql(totals, awkward_dir, runs_sql.CONTROL_TOTALS_AFTER_RUN)
 
 
+def test_other_sessions_query_the_views_in_the_catalog(spark, warehouse, tmp_path):
+    spark.sql(f"CREATE DATABASE insurance LOCATION '{tmp_path}/catalog'")
+    publish_to_catalog(warehouse, "insurance")
+    runs.run_warehouse(warehouse)
+    publish_to_catalog(warehouse, "insurance")
+    publish_views(warehouse)
+    for view in (ANALYTICAL_VIEW, SUMMARY_VIEW):
+        lasting = spark.newSession().sql(f"SELECT * FROM insurance.{view}")
+        assert lasting.dtypes == spark.table(view).dtypes
+        assert bag(lasting) == bag(spark.table(view))
+
+
 def test_an_unknown_step_is_refused(warehouse):
     with pytest.raises(ValueError, match="no step archive"):
         runs.run_warehouse(warehouse, stop_after="archive")
