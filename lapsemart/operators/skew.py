@@ -66,8 +66,7 @@ def lookup(
 
     ``how`` is inner, left, left_semi or left_anti, and ``condition`` narrows the match further.
     ``skew_of`` is a cheaper frame with the same keys as ``rows``, in which to find the hot ones.
-    Rows are salted by the unique column ``row_id``, which lets Spark push later filters through
-    the join, or else by their partition. Unlike a random number, both survive a task's retry.
+    Naming a unique column of ``rows`` as ``row_id`` lets Spark push later filters through the join.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join")
@@ -75,7 +74,7 @@ def lookup(
         table = F.broadcast(table)
     elif (is_hot := hot_key_filter(skew_of or rows, keys)) is not None:
         salts = shuffle_partitions(rows.sparkSession)
-        salt = F.pmod(F.hash(row_id) if row_id else F.spark_partition_id(), salts)
+        salt = F.pmod(F.hash(row_id) if row_id else _scatter(rows, keys), salts)
         rows = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
         last_salt = F.when(is_hot, salts - 1).otherwise(0)
         table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
@@ -88,3 +87,12 @@ def lookup(
     ]
     on = reduce(and_, matches if condition is None else [*matches, condition])
     return rows.join(table.withColumnsRenamed(aliases), on, how).drop("_salt", *aliases.values())
+
+
+def _scatter(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A number that varies among a key's rows but, unlike a random one, survives a task's retry.
+
+    One other column spreads the rows of a partition, and the partition spreads identical rows.
+    """
+    other = next((name for name in rows.columns if name not in keys), keys[0])
+    return F.hash(other).cast("bigint") + F.spark_partition_id()

@@ -69,7 +69,9 @@ def test_a_lookup_spreads_a_hot_key_over_tasks(spark, skewed, row_id):
         return largest_share(placed.where("key = 0"), F.col("task"))
 
     assert hot_share(skewed.join(table, "key")) == 1
-    assert hot_share(lookup(skewed, table, ["key"], "inner", row_id=row_id)) < 0.5
+    for rows in (skewed, skewed.coalesce(1)):
+        assert hot_share(lookup(rows, table, ["key"], "inner", row_id=row_id)) < 0.5
+    assert hot_share(lookup(skewed.select("key"), table, ["key"], "inner")) < 0.5
 
 
 def test_a_lookup_refuses_joins_that_salting_would_change(skewed):
