@@ -24,8 +24,8 @@ def pairs_within_one_edit(
     Returns both rows as the structs ``a`` and ``b``, ``a`` having the smaller unique ``key``, and
     their ``distance``, 0 or 1. An edit inserts, deletes or replaces one code point.
 
-    The search runs on distinct spellings and joins only those that do match, so the work grows
-    with the length of the texts and the size of the result, not with the square of a block.
+    The search runs on distinct spellings and joins only those that do match, so the rows that it
+    handles grow with the number of letters and of results, not with the square of a block.
     """
     members = rows.select(
         F.struct(F.struct(*block).alias("block"), F.col(text).alias("text")).alias("spelling"),

@@ -163,7 +163,8 @@ def late_arriving_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     rows have an unreadable income, and UNKNOWN if they are not staged at all.
     """
     lapses, stored, staged = read_tables(spark, data_dir, RAW_LAPSES, DIM_CLIENTS, STG_CLIENTS)
-    per_client = lapses.where(~is_blank("client_id")).groupBy("client_id").agg(
+    identified = lapses.where(~is_blank("client_id"))
+    per_client = identified.groupBy("client_id").agg(
         F.count("*").alias("lapse_count"),
         total("premium_amount").alias("premium_total"),
         F.min("received_at").alias("first_received_at"),

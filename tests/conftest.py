@@ -9,7 +9,7 @@ import pytest
 
 from lapsemart.session import build_session
 from tests import awkward
-from tests.support import SOURCE_COLUMNS, cluster_like, write_tables
+from tests.support import CLUSTER_LIKE, SOURCE_COLUMNS, session_settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -57,7 +57,7 @@ def warehouse_dir(tmp_path) -> str:
 
 @pytest.fixture
 def as_on_a_cluster(spark):
-    with cluster_like(spark):
+    with session_settings(spark, CLUSTER_LIKE):
         yield
 
 

@@ -42,6 +42,14 @@ SOURCE_COLUMNS = {
     "quality_log": "check_id check_name check_timestamp status rows_affected description",
 }
 
+# Makes small data take the paths of large data: no broadcasts, many hot keys and many tasks.
+CLUSTER_LIKE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "4",
+    HOT_KEY_ROWS_SETTING: "5",
+}
+
 
 def utc(*parts: int) -> datetime:
     return datetime(*parts, tzinfo=timezone.utc)
@@ -134,16 +142,3 @@ def session_settings(spark, settings: dict[str, str]):
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
-
-
-def cluster_like(spark):
-    """Make small data take the paths of large data: no broadcasts, many hot keys, many tasks."""
-    return session_settings(
-        spark,
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.execution.arrow.maxRecordsPerBatch": "4",
-            HOT_KEY_ROWS_SETTING: "5",
-        },
-    )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from lapsemart.plans import (
@@ -45,7 +47,7 @@ from lapsemart.reports import (
     preload_sql,
 )
 from lapsemart.streaming import lapse_feed, lapse_feed_sql, upserts, upserts_sql
-from tests.support import assert_matches_sql, session_settings
+from tests.support import CLUSTER_LIKE, assert_matches_sql, session_settings
 
 STATEMENTS = {
     staging.load_client_files: staging_sql.STAGED_CLIENT_FILES,
@@ -116,20 +118,29 @@ STATEMENTS = {
     lapse_feed.stream_policy_status: lapse_feed_sql.POLICY_STATES,
 }
 
-each_job = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
+SETTINGS_BY_DATA = {
+    "sample_dir": {},
+    "awkward_dir": {**CLUSTER_LIKE, "spark.sql.session.timeZone": "Pacific/Auckland"},
+    "empty_dir": {},
+}
 
 
-@each_job
-def test_on_the_sample_warehouse(spark, sample_dir, job):
-    assert_matches_sql(job(spark, sample_dir), sample_dir, STATEMENTS[job])
+@pytest.fixture(scope="module", params=SETTINGS_BY_DATA)
+def comparisons(request, spark):
+    """The selected jobs' comparisons. They run side by side, each in a session of its own."""
+    data_dir = request.getfixturevalue(request.param)
 
+    def compare(job) -> None:
+        session = spark.newSession()
+        with session_settings(session, SETTINGS_BY_DATA[request.param]):
+            assert_matches_sql(job(session, data_dir), data_dir, STATEMENTS[job])
 
-@each_job
-def test_on_awkward_rows_with_hot_keys(spark, awkward_dir, as_on_a_cluster, job):
-    with session_settings(spark, {"spark.sql.session.timeZone": "Pacific/Auckland"}):
-        assert_matches_sql(job(spark, awkward_dir), awkward_dir, STATEMENTS[job])
+    tests = (item for item in request.session.items if item.module is request.module)
+    selected = dict.fromkeys(test.callspec.params["job"] for test in tests)
+    with ThreadPoolExecutor(4) as pool:
+        yield {job: pool.submit(compare, job) for job in selected}
 
 
-@each_job
-def test_on_empty_tables(spark, empty_dir, job):
-    assert_matches_sql(job(spark, empty_dir), empty_dir, STATEMENTS[job])
+@pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
+def test_job_returns_what_its_sql_states(comparisons, job):
+    comparisons[job].result()

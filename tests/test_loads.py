@@ -29,7 +29,15 @@ from lapsemart.tables import (
     VALID_LAPSES,
 )
 from tests import awkward
-from tests.support import assert_matches_sql, bag, cluster_like, tuples, utc, write_tables
+from tests.support import (
+    CLUSTER_LIKE,
+    assert_matches_sql,
+    bag,
+    session_settings,
+    tuples,
+    utc,
+    write_tables,
+)
 
 DAY = date(2026, 1, 5)
 NOON = utc(2026, 1, 5, 12)
@@ -147,7 +155,7 @@ def test_fact_ids_do_not_depend_on_the_source_order(spark, awkward_dir, tmp_path
     tables = awkward.tables()
     random.Random(4).shuffle(tables["raw_lapses"])
     shuffled_dir = write_tables(tmp_path, **tables)
-    with cluster_like(spark):
+    with session_settings(spark, CLUSTER_LIKE):
         shuffled = bag(facts.build_lapse_fact(spark, shuffled_dir, run_time=NOON))
     assert bag(facts.build_lapse_fact(spark, awkward_dir, warehouse_dir, run_time=NOON)) == shuffled
     assert list(Path(warehouse_dir).glob("fct_lapses/load=*/month_key=202402/*.parquet"))
