@@ -21,6 +21,9 @@ QUANTILE_ACCURACY = 1_000
 # 2**15 HyperLogLog registers give a standard error of 0.6%.
 HLL_BITS = 15
 
+# The tasks' sketches are first merged in this many groups, so that no task receives them all.
+_MERGE_GROUPS = 512
+
 
 def approx_income_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles of the known incomes per province and nationally, within 0.1% in rank."""
@@ -85,16 +88,26 @@ def approx_heavy_lapse_keys(
     error = share / 4
     tracked, listed = math.ceil(3.5 / error), math.ceil(2 / share)
 
-    def most_frequent(key: Column) -> Column:
-        return F.call_function("approx_top_k", key, F.lit(listed), F.lit(tracked))
-
-    summary = read_table(spark, data_dir, RAW_LAPSES).agg(
-        F.count("*").alias("total_rows"),
-        most_frequent(F.col("client_id")).alias("client"),
-        most_frequent(normalize_code("product_code")).alias("product"),
-    )
-    keys = summary.unpivot("total_rows", ["client", "product"], "key_type", "keys").select(
-        "key_type", F.inline("keys").alias("key_value", "approx_count"), "total_rows"
+    def sketch(key: Column) -> Column:
+        return F.call_function("approx_top_k_accumulate", key, F.lit(tracked))
+
+    lapses = read_table(spark, data_dir, RAW_LAPSES)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
+    keys = (
+        lapses.withColumn("group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy("group")
+        .agg(
+            F.count("*").alias("rows"),
+            sketch(F.col("client_id")).alias("client"),
+            sketch(normalize_code("product_code")).alias("product"),
+        )
+        .unpivot("rows", ["client", "product"], "key_type", "sketch")
+        .groupBy("key_type")
+        .agg(
+            F.call_function("approx_top_k_estimate", merged, F.lit(listed)).alias("keys"),
+            F.sum("rows").alias("total_rows"),
+        )
+        .select("key_type", F.inline("keys").alias("key_value", "approx_count"), "total_rows")
     )
     is_heavy = F.col("approx_count") > F.col("total_rows") * (share - error)
     return keys.where(F.isnotnull("key_value") & is_heavy)

@@ -154,13 +154,15 @@ def test_distinct_counts_are_within_five_percent(spark, any_dir):
         assert estimate[2:] == pytest.approx(truth[2:], rel=0.05, abs=2)
 
 
-def test_heavy_keys_are_complete_and_close(spark, any_dir):
+def test_heavy_keys_are_complete_and_close(spark, any_dir, tmp_path):
+    in_parts = spark.read.parquet(f"{any_dir}/raw_lapses.parquet").repartition(8)
+    in_parts.write.parquet(str(tmp_path / "raw_lapses.parquet"))
     lapses = source_rows(any_dir, "raw_lapses")
     counts = Counter(("client", row["client_id"]) for row in lapses if row["client_id"] is not None)
     codes = (row["product_code"] for row in lapses if row["product_code"] is not None)
     counts.update(("product", trimmed(code).upper()) for code in codes)
 
-    rows = tuples(sketches.approx_heavy_lapse_keys(spark, any_dir))
+    rows = tuples(sketches.approx_heavy_lapse_keys(spark, str(tmp_path)))
     assert {key for key, n in counts.items() if n > 0.01 * len(lapses)} <= {row[:2] for row in rows}
     for key_type, value, estimate, total_rows in rows:
         assert total_rows == len(lapses)
