@@ -35,9 +35,8 @@ def _parse_scientific(number: Column) -> Column:
     whole, fraction, exponent = (F.regexp_extract(number, _SCIENTIFIC, n) for n in (1, 2, 3))
     digits = F.length(F.ltrim(F.concat(whole, fraction), F.lit("0")))
     whole_digits = digits - F.length(fraction) + exponent.try_cast("double")
-    return F.when((digits == 0) | (whole_digits < -2), F.lit(0).cast(MONEY)).when(
-        whole_digits <= _WHOLE_DIGITS, number.try_cast(MONEY)
-    )
+    is_zero, may_fit = (digits == 0) | (whole_digits < -2), whole_digits <= _WHOLE_DIGITS
+    return F.when(is_zero, F.lit(0).cast(MONEY)).when(may_fit, number.try_cast(MONEY))
 
 
 def or_zero(amount: Column | str) -> Column:

@@ -243,7 +243,8 @@ def validate_raw_lapses(
 ) -> DataFrame:
     """Split the source's lapse rows into a clean table and a quarantine table.
 
-    Returns the quarantined rows, each with every rule that it breaks.
+    A clean row has a policy, a stored client and product, a day of the calendar and a premium,
+    which may be zero or negative. Returns the other rows, each with every rule that it breaks.
     """
     reasons = broken_rules(
         MISSING_POLICY=is_blank("policy_id"),

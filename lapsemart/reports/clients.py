@@ -20,7 +20,10 @@ TOP_INCOME_BAND = 200_000
 
 
 def top_clients_by_premium(spark: SparkSession, data_dir: str, *, top: int = 10) -> DataFrame:
-    """The clients with the most lapsed premium in each province and year, for retention work."""
+    """The clients with the most lapsed premium in each province and year, for retention work.
+
+    Of clients with equal premiums, the one with the lower key ranks first.
+    """
     star = Star.read(spark, data_dir)
     yearly = star.product_lapses().groupBy("client_key", "year").agg(*lapse_totals())
     # Spark applies the limit on the rank in every task before the shuffle, so a large province
@@ -40,7 +43,10 @@ def top_clients_by_premium(spark: SparkSession, data_dir: str, *, top: int = 10)
 
 
 def lapse_rate_by_income_band(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of clients with lapses per income band, filled incomes apart from stated ones."""
+    """The share of clients with lapses per income band, filled incomes apart from stated ones.
+
+    Missing incomes are filled first. The lowest and the top band also take the incomes beyond them.
+    """
     star = Star.read(spark, data_dir)
     per_client = star.product_lapses().groupBy("client_key").agg(*lapse_totals())
     band = F.floor(F.col("income") / INCOME_BAND_WIDTH) * INCOME_BAND_WIDTH
@@ -85,7 +91,10 @@ def client_lapse_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeat_lapse_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow clients from the month of their first lapse: how many lapse in each later month."""
+    """Follow clients from the month of their first lapse: how many lapse in each later month.
+
+    Every cohort has a row for each month up to the end of the calendar, with or without lapses.
+    """
     star = Star.read(spark, data_dir)
     # A client's set of months is bounded by the calendar, however many lapses the client has.
     months = F.collect_set(F.trunc("full_date", "month")).alias("months")

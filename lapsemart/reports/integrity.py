@@ -40,7 +40,11 @@ def orphan_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_source_to_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account, month by month, for every source row and premium: in the view, or lost and why."""
+    """Account, month by month, for every source row and premium: in the view, or lost and why.
+
+    A row with several faults is booked under the first of date, client and product, so that the
+    figures add up to those of the source.
+    """
     lapses = resolve_keys(*read_tables(spark, data_dir, RAW_LAPSES, DIM_CLIENTS, DIM_PRODUCTS))
     outcome = (
         F.when(~in_calendar("lapse_date"), "INVALID_DATE")

@@ -23,7 +23,11 @@ from lapsemart.tables import MONTHLY_LAPSE_MART
 def monthly_lapse_mart(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Rebuild the reporting table of lapses per month, province and tier, and return it."""
+    """Rebuild the reporting table of lapses per month, province and tier, and return it.
+
+    Beside lapses, premiums and the exact numbers of clients and policies, it counts the lapses on
+    weekends, of inactive products, and of clients whose income is missing or filled.
+    """
     lapses = Star.read(spark, data_dir).lapses(
         client=["province", "income", "income_imputed"], product=["tier", "is_active"]
     )

@@ -139,7 +139,11 @@ def stream_lapse_ingest(
 def stream_daily_lapse_totals(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep live lapse counts and premiums per day and tier, corrected as late rows arrive."""
+    """Keep live lapse counts and premiums per day and tier, corrected as late rows arrive.
+
+    Rows need a calendar day and a stored product, and repeats count each time. ``late_count`` is
+    the number that arrived more than a week after their day.
+    """
     stored = [DIM_PRODUCTS, DAILY_LAPSE_TOTALS]
     warehouse = open_warehouse(spark, data_dir, warehouse_dir, stored=stored)
     lapses = stream_rows(spark, data_dir, RAW_LAPSES, **pace.source_options)

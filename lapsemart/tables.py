@@ -59,8 +59,9 @@ LAPSE_FIELDS = {
     "lapse_status": "string",
 }
 
-# Where a staged record came from, most significant part first: of two records, the one with the
-# greater origin is the more recent. Record feeds fill in ``seq`` and file feeds the other three.
+# Where a staged record came from, most significant part first. No two records of a table share an
+# origin, and the one with the greater is the more recent. Record feeds fill in ``seq`` and file
+# feeds the other three.
 ORIGIN_FIELDS = {"seq": "bigint", "landed_at": "timestamp", **_bigints("file_id", "line_no")}
 _ORIGIN = "struct<" + ", ".join(f"{name} {kind}" for name, kind in ORIGIN_FIELDS.items()) + ">"
 
@@ -167,6 +168,7 @@ FILE_MANIFEST = Table(
     },
     key=("feed", "file_id"),
 )
+# The deliveries that a backfill has applied.
 CLIENT_DELIVERIES = Table(
     "client_deliveries",
     {
@@ -178,6 +180,7 @@ CLIENT_DELIVERIES = Table(
 MODEL_SCORES = Table(
     "model_scores", {**_text("model", "metric"), "value": "double", "scored_at": "timestamp"}
 )
+# Staged rows that deduplication removed. Unlike the audit log, it keeps incomes as their raw text.
 REMOVED_CLIENT_ROWS = Table(
     "removed_client_rows", {**STG_CLIENTS.columns, "removed_at": "timestamp"}
 )
@@ -196,6 +199,8 @@ REJECTED_PRODUCTS = Table(
     "rejected_products", {**_text(*PRODUCT_FIELDS, "reason"), "origin": _ORIGIN}, key=("origin",)
 )
 _REJECTED_LAPSE = {**RAW_LAPSES.columns, "reasons": "array<string>"}
+
+# Lapses rejected by validation, by the merge into the facts, and by the table stored by month.
 INVALID_LAPSES = Table("invalid_lapses", _REJECTED_LAPSE)
 UNMERGED_LAPSES = Table("unmerged_lapses", _REJECTED_LAPSE)
 UNDATED_LAPSES = Table("undated_lapses", RAW_LAPSES.columns)
