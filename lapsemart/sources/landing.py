@@ -6,8 +6,8 @@
     <landing>/product_files/...      product exports, at any depth
     <landing>/raw_lapses.parquet     lapses, as one Parquet file or a folder of them
 
-A file landed when it was last modified. Its ``file_id`` comes from a ``file_id=<n>`` folder in
-its path, or else is a hash of its path and landing time.
+A file landed when it was last modified. Its ``file_id`` is a hash of its path and landing time,
+unless the file, or a folder that holds only that file, is named ``file_id=<n>``.
 
 Millions of small files are slow to list and open, so a file feed may instead be a bundle,
 ``<landing>/<feed>.parquet``, with one row per file: file_id, file_name, landed_at and content.
@@ -186,7 +186,7 @@ def _empty_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def _file_identity() -> list[Column]:
     path, landed_at = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
-    stated_id = F.regexp_extract(path, r"/file_id=([0-9]+)/", 1).try_cast("bigint")
+    stated_id = F.regexp_extract(path, r"/file_id=([0-9]+)[/.]", 1).try_cast("bigint")
     hashed_id = F.shiftrightunsigned(F.xxhash64(path, landed_at), 1)
     name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
     return [
