@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from lapsemart.operators.conform import conform_columns
 from lapsemart.operators.dedup import latest_per_key
-from lapsemart.operators.merge import upsert
+from lapsemart.operators.merge import absent_rows, upsert
 from lapsemart.operators.skew import is_small
 from lapsemart.sources.filesystem import Folder
 from lapsemart.sources.scratch import scratch_path
@@ -180,8 +180,10 @@ class Load(Snapshot):
         for path in folders["rows"]:
             is_untouched_month = _above_months(path) and basename(path) not in touched
             (kept if is_untouched_month else stale).append(path)
-        written = self.write(table, self._read(table, stale, folders["upserts"]))
-        self._point(table, rows=kept + written.folders, upserts=[])
+        # Nothing overrides the last upsert, so its files join the table as they are.
+        *earlier, last = folders["upserts"]
+        others = absent_rows(self._read(table, stale, earlier), self._scan(table, last), table.key)
+        self._point(table, rows=kept + self.write(table, others).folders + last, upserts=[])
 
     def compact(self, table: Table) -> None:
         """Rewrite a table that has grown by many appends or upserts into one folder."""
