@@ -44,5 +44,8 @@ def client_segments(spark: SparkSession, data_dir: str, *, segments: int = 5) ->
 
     measures = [F.log(name) for name in ("income", "lapse_count", "mean_premium")]
     points = rows.withColumn("features", feature_vector(standardized(rows, measures)))
-    clustering = KMeans(k=segments, seed=0, maxIter=100, tol=0.01, predictionCol="segment")
+    # Spark's block solver fails when there are fewer distinct points than clusters.
+    clustering = KMeans(
+        k=segments, solver="row", seed=0, maxIter=100, tol=0.01, predictionCol="segment"
+    )
     return clustering.fit(points).transform(points).drop("features")

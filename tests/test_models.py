@@ -141,6 +141,17 @@ def test_segments_are_tight_and_stable(spark, sample_root, scale):
     assert ((points - means[segment]) ** 2).sum() <= 0.5 * (points**2).sum()
 
 
+def test_fewer_points_than_segments_get_one_each(spark, tmp_path):
+    incomes, loaded_at = {1: Decimal(7), 2: Decimal(7), 3: Decimal(90)}, utc(2027, 1, 1)
+    data_dir = write_tables(
+        tmp_path,
+        dim_clients=[(key, str(key), None, income, None, False) for key, income in incomes.items()],
+        fct_lapses=[(key, "P", key, 1, 0, incomes[key], None, loaded_at) for key in incomes],
+    )
+    segment = dict(tuples(client_segments(spark, data_dir).select("client_key", "segment")))
+    assert segment[1] == segment[2] != segment[3]
+
+
 def test_models_cope_with_identical_clients_and_a_single_day(spark, tmp_path):
     keys, loaded_at = range(1, 4), utc(2027, 1, 1)
     data_dir = write_tables(
