@@ -1,3 +1,10 @@
 """A Spark warehouse for insurance policy lapses: from landed files to a checked star schema."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Tasks carry the code that they run, so that executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

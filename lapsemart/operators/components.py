@@ -7,6 +7,9 @@ of passes grows only with the logarithm of a component's size, so long chains ar
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +30,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return links
 
 
+def stars(left: pa.Array, right: pa.Array) -> pa.RecordBatch:
+    """The result of ``connected_components`` for edges that are in memory."""
+    ends = pa.concat_arrays([left, right])
+    nodes = ends.unique().sort()
+    edges = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
+    parents = np.arange(len(nodes), dtype=edges.dtype)
+    while (edges := edges[:, edges[0] != edges[1]]).size:
+        np.minimum.at(parents, edges.max(axis=0), edges.min(axis=0))
+        while not np.array_equal(grandparents := parents[parents], parents):
+            parents = grandparents
+        edges = parents[edges]
+    leaves = np.flatnonzero(parents != np.arange(len(nodes)))
+    return pa.record_batch({"node": nodes.take(leaves), "root": nodes.take(parents[leaves])})
+
+
 def _smallest_neighbours(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(F.min("root").alias("smallest"))
 
@@ -55,23 +73,4 @@ def _forms_stars(links: DataFrame) -> bool:
 
 def _stars_per_batch(links: DataFrame) -> DataFrame:
     """Turn each Arrow batch of links into stars, as a combiner that saves distributed passes."""
-
-    def to_stars(batches):
-        import pyarrow as pa
-
-        def find(parents, node):
-            while (parent := parents.get(node, node)) != node:
-                parents[node] = parents.get(parent, parent)
-                node = parents[node]
-            return node
-
-        for batch in batches:
-            parents = {}
-            for pair in zip(batch["node"].to_pylist(), batch["root"].to_pylist()):
-                low, high = sorted(find(parents, end) for end in pair)
-                if low != high:
-                    parents[high] = low
-            nodes = list(parents)
-            yield pa.record_batch([nodes, [find(parents, n) for n in nodes]], schema=batch.schema)
-
-    return links.mapInArrow(to_stars, links.schema)
+    return links.mapInArrow(lambda batches: (stars(*b.columns) for b in batches), links.schema)
