@@ -85,9 +85,8 @@ def land_file(folder: Path, file: dict) -> None:
 def run_sql(data_dir: str, query: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SOURCE_COLUMNS:
-            if (path := Path(data_dir, f"{name}.parquet")).exists():
-                connection.execute(f"CREATE VIEW {name} AS FROM '{path}'")
+        for path in filter(Path.is_file, Path(data_dir).glob("*.parquet")):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         return pa.table(connection.sql(query))
 
 
