@@ -7,8 +7,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-FIRST_DAY = date(2024, 1, 1)
-LAST_DAY = date(2026, 12, 31)
+# The bounds of the one calendar that loads, views, checks and reports share, as session settings.
+FIRST_DAY_SETTING, FIRST_DAY = "spark.lapsemart.firstDay", "2024-01-01"
+LAST_DAY_SETTING, LAST_DAY = "spark.lapsemart.lastDay", "2026-12-31"
 
 _MICROS_PER_DAY = 86_400_000_000
 
@@ -24,9 +25,16 @@ def month_key(key: Column) -> Column:
     return F.when(month.between(101, 9999_12) & (month % 100).between(1, 12), month.cast("int"))
 
 
-def in_calendar(day: str) -> Column:
+def calendar_bounds(spark: SparkSession) -> tuple[date, date]:
+    """The first and the last day of the warehouse calendar."""
+    first = spark.conf.get(FIRST_DAY_SETTING, FIRST_DAY)
+    last = spark.conf.get(LAST_DAY_SETTING, LAST_DAY)
+    return date.fromisoformat(first), date.fromisoformat(last)
+
+
+def in_calendar(spark: SparkSession, day: str) -> Column:
     """True if the column holds a day of the warehouse calendar; never null."""
-    return F.col(day).isNotNull() & F.col(day).between(FIRST_DAY, LAST_DAY)
+    return F.col(day).isNotNull() & F.col(day).between(*calendar_bounds(spark))
 
 
 def utc_day(instant: Column | str) -> Column:
@@ -42,9 +50,14 @@ def is_weekend(day: Column | str) -> Column:
 
 
 def calendar(
-    spark: SparkSession, first_day: date = FIRST_DAY, last_day: date = LAST_DAY, pad: bool = True
+    spark: SparkSession,
+    first_day: date | None = None,
+    last_day: date | None = None,
+    pad: bool = True,
 ) -> DataFrame:
     """One row of the date dimension per day. ``pad`` fills month names up to nine characters."""
+    usual_first, usual_last = calendar_bounds(spark)
+    first_day, last_day = first_day or usual_first, last_day or usual_last
     if first_day > last_day:
         raise ValueError(f"The first day, {first_day}, is after the last day, {last_day}")
     offsets = spark.range((last_day - first_day).days + 1, numPartitions=1)

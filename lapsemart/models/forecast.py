@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsemart.functions.dates import FIRST_DAY, LAST_DAY, calendar, is_weekend
+from lapsemart.functions.dates import calendar, calendar_bounds, is_weekend
 from lapsemart.models.fitting import fit_linear_predictor
 from lapsemart.operators.skew import lookup
 from lapsemart.reports.star import dated_facts
@@ -22,9 +22,9 @@ FORECAST_FROM = date(2026, 10, 1)
 _MAX_GROWTH = 2
 
 
-def _calendar_features(day: Column) -> list[Column]:
+def _calendar_features(day: Column, start: date) -> list[Column]:
     """A trend, the seasons, quiet weekends and the peak on the first of a month."""
-    years = F.datediff(day, F.lit(FIRST_DAY)) / 365.25
+    years = F.datediff(day, F.lit(start)) / 365.25
     season = years * 2 * math.pi
     return [years, F.sin(season), F.cos(season), is_weekend(day), F.dayofmonth(day) == 1]
 
@@ -35,6 +35,7 @@ def forecast_daily_counts(daily: DataFrame, first_day: date, last_day: date) ->
     One Poisson regression learns the pattern of all tiers together, and each tier takes its share
     of it. A small tier thus borrows a pattern that its own few lapses could not show.
     """
+    start, _ = calendar_bounds(daily.sparkSession)
     is_past = F.col("full_date") < first_day
     past = daily.where(is_past)
     no_lapses = calendar(daily.sparkSession).where(is_past).select("full_date", F.lit(0))
@@ -46,7 +47,7 @@ def forecast_daily_counts(daily: DataFrame, first_day: date, last_day: date) ->
     lapses, busiest = totals.agg(F.sum("count"), F.max("count")).first()
     per_lapse = F.lit(0.0)
     if lapses:
-        features = _calendar_features(F.col("full_date"))
+        features = _calendar_features(F.col("full_date"), start)
         expected = F.exp(fit_linear_predictor(totals, features, F.col("count"), "poisson"))
         per_lapse = F.least(expected, F.lit(_MAX_GROWTH * busiest)) / lapses
 
@@ -57,7 +58,7 @@ def forecast_daily_counts(daily: DataFrame, first_day: date, last_day: date) ->
         "tier",
         "full_date",
         F.coalesce("count", F.lit(0)).alias("actual_count"),
-        (F.col("past_lapses") / (first_day - FIRST_DAY).days).alias("baseline_count"),
+        (F.col("past_lapses") / (first_day - start).days).alias("baseline_count"),
         (F.col("past_lapses") * per_lapse).alias("forecast_count"),
     )
 
@@ -67,11 +68,11 @@ def lapse_volume_forecast(
     data_dir: str,
     *,
     first_day: date = FORECAST_FROM,
-    last_day: date = LAST_DAY,
+    last_day: date | None = None,
 ) -> DataFrame:
     """Forecast daily lapse counts per product tier, beside the actual count and the plain mean."""
     facts, products = read_tables(spark, data_dir, FCT_LAPSES, DIM_PRODUCTS)
     tiers = products.select("product_key", "tier").dropna()
     lapses = lookup(dated_facts(facts), tiers, ["product_key"], "inner", skew_of=facts)
     daily = materialize(lapses.groupBy("tier", "full_date").count())
-    return forecast_daily_counts(daily, first_day, last_day)
+    return forecast_daily_counts(daily, first_day, last_day or calendar_bounds(spark)[1])

@@ -8,7 +8,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsemart.functions.dates import FIRST_DAY
+from lapsemart.functions.dates import calendar_bounds
 from lapsemart.models.fitting import fit_linear_predictor, report_scores
 from lapsemart.reports.star import dated_facts
 from lapsemart.sources.scratch import materialize
@@ -28,13 +28,13 @@ def _history(day: Column) -> Column:
     return F.struct(F.count(earlier_date).alias("lapses"), F.max(earlier_date).alias("last"))
 
 
-def _profile(history: Column, day: Column) -> Column:
+def _profile(history: Column, day: Column, start: date) -> Column:
     """A history in coarse steps. Lapses become a yearly rate, so longer histories compare."""
 
     def steps(value: Column) -> Column:
         return F.coalesce(F.round(F.log1p(value) * _STEPS) / _STEPS, F.lit(0.0))
 
-    years = F.greatest(F.datediff(day, F.lit(FIRST_DAY)), F.lit(1)) / 365
+    years = F.greatest(F.datediff(day, F.lit(start)), F.lit(1)) / 365
     return F.struct(
         steps(history["lapses"] / years).alias("rate"),
         steps(F.datediff(day, history["last"])).alias("quiet_days"),
@@ -47,6 +47,7 @@ def score_lapse_risk(facts: DataFrame, clients: DataFrame, day: date = SCORING_D
     A logistic regression learns the last half year before ``day`` from the history before that,
     and is then applied to the history up to ``day``. Later facts affect only ``lapsed``.
     """
+    start, _ = calendar_bounds(facts.sparkSession)
     today = F.lit(day)
     earlier = F.add_months(today, -HORIZON_MONTHS)
     lapses = dated_facts(facts)
@@ -60,8 +61,8 @@ def score_lapse_risk(facts: DataFrame, clients: DataFrame, day: date = SCORING_D
             "client_key",
             F.coalesce("now.lapses", F.lit(0)).alias("prior_lapses"),
             F.coalesce("lapsed", F.lit(False)).alias("lapsed"),
-            _profile(F.col("now"), today).alias("profile"),
-            _profile(F.col("earlier"), earlier).alias("earlier_profile"),
+            _profile(F.col("now"), today, start).alias("profile"),
+            _profile(F.col("earlier"), earlier, start).alias("earlier_profile"),
             (F.col("now.lapses") > F.col("earlier.lapses")).alias("lapsed_in_between"),
         )
     )

@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsemart.functions.dates import FIRST_DAY, LAST_DAY, calendar
+from lapsemart.functions.dates import calendar, calendar_bounds
 from lapsemart.functions.evaluation import once
 from lapsemart.functions.money import parse_money
 from lapsemart.functions.text import is_blank, normalize_code, status_to_flag
@@ -24,7 +24,7 @@ from lapsemart.operators.merge import absent_rows, fill_surrogate_keys, surrogat
 from lapsemart.operators.numbering import highest, number_rows
 from lapsemart.session import in_parallel
 from lapsemart.sources.literals import literal_rows
-from lapsemart.sources.warehouse import Load, Snapshot, open_warehouse, read_tables
+from lapsemart.sources.warehouse import Load, open_warehouse, read_tables
 from lapsemart.tables import (
     DIM_CLIENTS,
     DIM_DATE,
@@ -148,30 +148,26 @@ PRODUCTS = Dimension(DIM_PRODUCTS, "product_code", STG_PRODUCTS, REJECTED_PRODUC
 
 
 def complete_calendar(
-    load: Load, first_day: date = FIRST_DAY, last_day: date = LAST_DAY, pad: bool = True
+    load: Load, first_day: date | None = None, last_day: date | None = None, pad: bool = True
 ) -> int:
     """Insert the days that the stored calendar lacks and return their number."""
     days = calendar(load.spark, first_day, last_day, pad)
     return load.append(DIM_DATE, absent_rows(days, load.read(DIM_DATE), DIM_DATE.key))
 
 
-def calendar_of(snapshot: Snapshot) -> DataFrame:
-    """The warehouse's date dimension, or the standard calendar if it stores none."""
-    return snapshot.read(DIM_DATE) if snapshot.has(DIM_DATE) else calendar(snapshot.spark)
-
-
 def build_dim_date(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
     *,
-    first_day: date = FIRST_DAY,
-    last_day: date = LAST_DAY,
+    first_day: date | None = None,
+    last_day: date | None = None,
     pad: bool = True,
 ) -> DataFrame:
     """Complete the calendar dimension. Stored days stay as they are, hand corrections included.
 
-    With ``pad``, the new days' month names are filled up with spaces to nine characters.
+    With ``pad``, the new days' month names are filled up with spaces to nine characters. The table
+    is for outside readers: views, checks and reports generate the calendar from its bounds.
     """
     with open_warehouse(spark, data_dir, warehouse_dir, stored=[DIM_DATE]).load() as load:
         complete_calendar(load, first_day, last_day, pad)
@@ -245,7 +241,8 @@ class _Account(NamedTuple):
 
 def _account_for_calendar(load: Load) -> _Account:
     before, inserted = load.read(DIM_DATE).count(), complete_calendar(load)
-    offered = (LAST_DAY - FIRST_DAY).days + 1
+    first_day, last_day = calendar_bounds(load.spark)
+    offered = (last_day - first_day).days + 1
     after = load.read(DIM_DATE).count()
     return _Account(DIM_DATE.name, before, offered, rows_inserted=inserted, rows_after=after)
 

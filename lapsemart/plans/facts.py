@@ -165,8 +165,8 @@ def append_received_lapses(load: Load, until: datetime | None = None) -> int:
     load.marks[_LAST_ARRIVAL] = last_arrival
     return in_parallel(
         load.spark,
-        lambda: load.append(LAPSES_BY_MONTH, lapses.where(in_calendar("lapse_date"))),
-        lambda: load.append(UNDATED_LAPSES, lapses.where(~in_calendar("lapse_date"))),
+        lambda: load.append(LAPSES_BY_MONTH, lapses.where(in_calendar(load.spark, "lapse_date"))),
+        lambda: load.append(UNDATED_LAPSES, lapses.where(~in_calendar(load.spark, "lapse_date"))),
     )[0]
 
 
@@ -250,7 +250,7 @@ def validate_raw_lapses(
         MISSING_POLICY=is_blank("policy_id"),
         UNKNOWN_CLIENT=F.isnull("client_key"),
         UNKNOWN_PRODUCT=F.isnull("product_key"),
-        INVALID_DATE=~in_calendar("lapse_date"),
+        INVALID_DATE=~in_calendar(spark, "lapse_date"),
         MISSING_PREMIUM=F.isnull("premium_amount"),
     )
     warehouse = open_warehouse(

@@ -8,9 +8,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsemart.functions.dates import calendar
 from lapsemart.operators.checks import Check, count_nulls, count_orphans, count_repeated_keys
 from lapsemart.operators.numbering import highest
-from lapsemart.plans.dimensions import calendar_of
 from lapsemart.sources.warehouse import Load, open_warehouse
 from lapsemart.tables import DIM_CLIENTS, DIM_PRODUCTS, FCT_LAPSES, QUALITY_LOG
 
@@ -42,14 +42,13 @@ INVALID_DATES = Check(
 )
 
 
-def check_results(
-    facts: DataFrame, clients: DataFrame, products: DataFrame, days: DataFrame
-) -> DataFrame:
+def check_results(facts: DataFrame, clients: DataFrame, products: DataFrame) -> DataFrame:
     """One row per check, with its ``place`` from 1 to 5. Each check reads one column per table."""
 
     def orphans(dimension: DataFrame, key: str) -> DataFrame:
         return count_orphans(facts.select(key), dimension.select(key))
 
+    days = calendar(facts.sparkSession)
     counts = {
         NULL_INCOMES: count_nulls(clients, "income"),
         DUPLICATE_CLIENTS: count_repeated_keys(clients, ["client_id"]),
@@ -74,7 +73,7 @@ def log_checks(load: Load) -> DataFrame:
         "check_id": highest(load.read(QUALITY_LOG), "check_id") + F.col("place"),
         "check_timestamp": F.lit(load.run_time),
     }
-    logged = load.append(QUALITY_LOG, check_results(*star, calendar_of(load)).withColumns(stamps))
+    logged = load.append(QUALITY_LOG, check_results(*star).withColumns(stamps))
     return load.read(QUALITY_LOG).orderBy(F.desc("check_id")).limit(logged)
 
 

@@ -7,9 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsemart.functions.dates import month_key
+from lapsemart.functions.dates import calendar, month_key
 from lapsemart.operators.skew import lookup
-from lapsemart.plans.dimensions import calendar_of
 from lapsemart.sources.warehouse import Snapshot, Warehouse, open_warehouse
 from lapsemart.tables import DIM_CLIENTS, DIM_PRODUCTS, FCT_LAPSES, MONTH_COLUMN, QUALITY_LOG
 
@@ -30,7 +29,7 @@ def analytical_lapses(snapshot: Snapshot) -> DataFrame:
     """Every fact whose three keys match, with the columns of its day, client and product."""
     facts = snapshot.read(FCT_LAPSES)
     # Joining on the month as well lets a filter on the calendar skip whole months of facts.
-    days = calendar_of(snapshot).withColumnRenamed("date_key", "lapse_date_key")
+    days = calendar(snapshot.spark).withColumnRenamed("date_key", "lapse_date_key")
     days = days.withColumn(MONTH_COLUMN, month_key(F.col("lapse_date_key")))
     clients = snapshot.read(DIM_CLIENTS).withColumnRenamed("name", "client_name")
     rows = facts

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lapsemart.functions.dates import FIRST_DAY, LAST_DAY, date_key, utc_day
+from lapsemart.functions.dates import calendar_bounds, date_key, utc_day
 from lapsemart.functions.money import or_zero, total
 from lapsemart.operators.sequences import look_back
 from lapsemart.operators.skew import lookup
@@ -108,7 +108,8 @@ def repeat_lapse_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     cohorts = active.groupBy("cohort_month").agg(
         F.map_from_entries(F.collect_list(F.struct("month", "count"))).alias("clients")
     )
-    last_offset = F.months_between(F.trunc(F.lit(LAST_DAY), "month"), "cohort_month").cast("int")
+    _, last_day = calendar_bounds(spark)
+    last_offset = F.months_between(F.trunc(F.lit(last_day), "month"), "cohort_month").cast("int")
     size = F.col("clients")[F.col("cohort_month")]
     month = F.add_months("cohort_month", "months_since")
     lapsed = F.coalesce(F.try_element_at("clients", month), F.lit(0))
@@ -149,15 +150,16 @@ def archived_periods(audit: DataFrame) -> DataFrame:
     Records that never held at the start of a day drop out, which leaves a client at most one
     per day of the calendar.
     """
+    earliest, latest = calendar_bounds(audit.sparkSession)
     last_day = utc_day(F.col("archived_at") - F.expr("INTERVAL 1 MICROSECOND"))
     record = F.struct("archived_at", "audit_id", "income", "province")
     periods = (
-        audit.where(last_day >= FIRST_DAY)
-        .groupBy("client_id", F.least(last_day, F.lit(LAST_DAY)).alias("last_day"))
+        audit.where(last_day >= earliest)
+        .groupBy("client_id", F.least(last_day, F.lit(latest)).alias("last_day"))
         .agg(F.min(record).alias("archived"))
     )
     day_before = F.lag("last_day").over(Window.partitionBy("client_id").orderBy("last_day"))
-    return periods.withColumn("first_day", F.coalesce(F.date_add(day_before, 1), F.lit(FIRST_DAY)))
+    return periods.withColumn("first_day", F.coalesce(F.date_add(day_before, 1), F.lit(earliest)))
 
 
 def lapses_with_client_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,7 +47,7 @@ def reconcile_source_to_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lapses = resolve_keys(*read_tables(spark, data_dir, RAW_LAPSES, DIM_CLIENTS, DIM_PRODUCTS))
     outcome = (
-        F.when(~in_calendar("lapse_date"), "INVALID_DATE")
+        F.when(~in_calendar(spark, "lapse_date"), "INVALID_DATE")
         .when(F.isnull("client_key"), "NO_CLIENT")
         .when(F.isnull("product_key"), "NO_PRODUCT")
         .otherwise("IN_VIEW")
@@ -65,7 +65,7 @@ def lapse_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     The median and the 95th percentile are exact. They are read off the number of rows per
     delay, so the window holds one row per day of delay and not the month's lapses.
     """
-    lapses = read_table(spark, data_dir, RAW_LAPSES).where(in_calendar("lapse_date"))
+    lapses = read_table(spark, data_dir, RAW_LAPSES).where(in_calendar(spark, "lapse_date"))
     month = Window.partitionBy("lapse_month")
     delays = (
         lapses.groupBy(lapse_month(), arrival_delay().alias("delay"))

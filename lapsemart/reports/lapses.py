@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lapsemart.functions.dates import FIRST_DAY, LAST_DAY, is_weekend
+from lapsemart.functions.dates import calendar_bounds, is_weekend
 from lapsemart.functions.money import or_zero, total
 from lapsemart.operators.medians import exact_medians
 from lapsemart.operators.skew import lookup
@@ -116,9 +116,10 @@ def daily_lapse_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
     # From here on a province has at most one row per calendar day. Each of those rows also
     # stands in for the empty days up to the next one, and the first for the days before it.
+    first_day, last_day = calendar_bounds(spark)
     days = Window.partitionBy("province").orderBy("full_date")
-    first = F.when(F.row_number().over(days) == 1, FIRST_DAY).otherwise(F.col("full_date"))
-    last = F.coalesce(F.date_sub(F.lead("full_date").over(days), 1), F.lit(LAST_DAY))
+    first = F.when(F.row_number().over(days) == 1, first_day).otherwise(F.col("full_date"))
+    last = F.coalesce(F.date_sub(F.lead("full_date").over(days), 1), F.lit(last_day))
     spans = daily.select("*", first.alias("first"), last.alias("last"))
     is_own_day = F.col("day") == F.col("full_date")
     series = spans.withColumn("day", F.explode(F.sequence("first", "last"))).select(
@@ -143,13 +144,14 @@ def lapse_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lapses = Star.read(spark, data_dir).lapses(product=["product_code"])
     monthly = lapses.groupBy("product_code", "year", "month_number").agg(*lapse_totals())
+    first_day, last_day = calendar_bounds(spark)
 
     # A month counts once for itself and once for the next year, which saves a self-join.
     is_prior = F.col("years_on") == 1
     compared = (
         monthly.withColumn("years_on", F.explode(F.lit([0, 1])))
         .withColumn("year", (F.col("year") + F.col("years_on")).cast("smallint"))
-        .where(F.col("year").between(FIRST_DAY.year + 1, LAST_DAY.year))
+        .where(F.col("year").between(first_day.year + 1, last_day.year))
         .groupBy("product_code", "year", "month_number")
         .agg(
             F.sum(F.when(~is_prior, F.col("lapse_count")).otherwise(0)).alias("lapse_count"),

@@ -44,7 +44,7 @@ def staging_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
         "duplicate_clients": per_client.agg(F.count_if(is_repeated), F.sum("count")),
         "unknown_client": _count_unknown(lapses, client_id, known_ids),
         "unknown_product": _count_unknown(lapses, code, known_codes),
-        "invalid_date": lapses.agg(F.count_if(~in_calendar("lapse_date")), F.count("*")),
+        "invalid_date": lapses.agg(F.count_if(~in_calendar(spark, "lapse_date")), F.count("*")),
     }
     named = (count.select(F.lit(name), "*") for name, count in counts.items())
     checks = reduce(DataFrame.union, named).toDF("check_name", "rows_affected", "rows_checked")

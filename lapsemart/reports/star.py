@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsemart.functions.dates import FIRST_DAY, LAST_DAY, calendar, date_key
+from lapsemart.functions.dates import calendar, calendar_bounds, date_key
 from lapsemart.functions.money import total
 from lapsemart.operators.skew import lookup
 from lapsemart.sources.warehouse import read_tables
@@ -23,7 +23,7 @@ def lapse_totals() -> list[Column]:
 def dated_facts(facts: DataFrame) -> DataFrame:
     """The facts that fall on a day of the calendar, with that day's columns."""
     days = calendar(facts.sparkSession).withColumnRenamed("date_key", "lapse_date_key")
-    first_key, last_key = (date_key(F.lit(day)) for day in (FIRST_DAY, LAST_DAY))
+    first_key, last_key = (date_key(F.lit(day)) for day in calendar_bounds(facts.sparkSession))
     in_range = F.col("lapse_date_key").between(first_key, last_key)
     # The calendar has one row per day, whatever the size of the data.
     return facts.where(in_range).join(F.broadcast(days), "lapse_date_key")

@@ -60,7 +60,8 @@ def add_daily_totals(load: Load, batch: DataFrame) -> None:
     """Add a batch's lapses to the totals of their own day and their product's tier."""
     products = load.read(DIM_PRODUCTS).select("product_code", "product_key", "tier")
     tiers = latest_per_key(products, ["product_code"], ["product_key"])
-    lapses = with_product_columns(batch.where(in_calendar("lapse_date")), tiers, "inner")
+    dated = batch.where(in_calendar(load.spark, "lapse_date"))
+    lapses = with_product_columns(dated, tiers, "inner")
     totals = lapses.groupBy("lapse_date", "tier").agg(
         F.count("*").alias("lapse_count"),
         total("premium_amount").alias("premium_total"),
@@ -79,7 +80,7 @@ def add_arrival_checks(load: Load, batch: DataFrame) -> None:
         F.lit(MISSING_PRODUCTS.name),
         F.count_if(F.isnull("product_key")),
         F.lit(INVALID_DATES.name),
-        F.count_if(~in_calendar("lapse_date")),
+        F.count_if(~in_calendar(load.spark, "lapse_date")),
     )
     days = lapses.groupBy(utc_day("received_at").alias("received_date")).agg(
         failures.alias("failures"), F.count("*").alias("rows_checked")
@@ -103,8 +104,8 @@ def policy_states(lapses: DataFrame) -> DataFrame:
     The latest lapse date counts, then the latest arrival. Rows without a policy, a status or a
     calendar day are ignored.
     """
-    usable = ~is_blank("policy_id") & ~is_blank("lapse_status") & in_calendar("lapse_date")
-    events = lapses.where(usable).select(
+    usable = ~is_blank("policy_id") & ~is_blank("lapse_status")
+    events = lapses.where(usable & in_calendar(lapses.sparkSession, "lapse_date")).select(
         "policy_id",
         F.col("lapse_date").alias("status_date"),
         "received_at",
