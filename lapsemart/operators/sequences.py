@@ -73,9 +73,9 @@ def _over_ranges(
         *(F.lag(name).over(across).alias(name) for name in previous),
         *(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name) for name in running),
     )
-    # Ranges are contiguous, so there are fewer pieces than ranges and hot keys together.
-    starts = F.broadcast(ends.select("_piece", handed_on.alias("_start")))
+    starts = ends.select("_piece", handed_on.alias("_start"))
 
+    # The join needs no shuffle of its own, since the window has grouped the rows by piece.
     within = Window.partitionBy("_piece").orderBy(*order)
     local = _over(pieces, within, {**previous, "_follows": F.lit(True)}, running)
     start = F.col("_start")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_
@@ -15,37 +16,75 @@ from lapsemart.session import shuffle_partitions
 HOT_KEY_ROWS_SETTING = "spark.lapsemart.hotKeyRows"
 HOT_KEY_ROWS = 10_000
 
-# Only the largest keys are split. Each other one then holds under a thousandth of the rows, and
-# takes the ordinary path with the same result.
-MAX_HOT_KEYS = 1_000
+# Keys hash into this many slots, and what is collected is the slots that hold a hot key. That is
+# bounded however many keys are hot. An ordinary key in such a slot is split too, which is harmless.
+_SLOTS = 1 << 20
 
 _SAMPLED_ROWS_PER_HOT_KEY = 30
 
+# A hot key is cut so finely that this many of its pieces make one task's fair share of the rows.
+_PIECES_PER_TASK = 8
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark sizes the rows within ``spark.sql.autoBroadcastJoinThreshold``.
+# The hot slots of recently sampled tables, so that a job's joins on one key share one scan.
+_REMEMBERED_TABLES = 64
+_remembered: dict[tuple, dict[int, list[int]]] = {}
 
-    The size comes from the files that are scanned and takes no credit for filters or grouping.
-    """
-    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
+def size_in_bytes(rows: DataFrame) -> int:
+    """Spark's estimate, which comes from the scanned files and takes no credit for filters."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether the rows are sized within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return size_in_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
-def hot_key_filter(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that holds for the hot keys of ``rows``, null included; None if there are none.
 
-    The keys come from a sample. They decide only how work is divided, never what it returns.
+def key_pieces(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Into how many pieces to cut each key of ``rows``, null included; None if none is hot.
+
+    The figure comes from a sample. It decides only how work is divided, never what it returns.
     """
     if is_small(rows):
         return None
-    hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
     # The casts make a key hash alike in another table that holds it in a different type.
-    key_hash = F.xxhash64(*(F.col(key).try_cast(dict(rows.dtypes)[key]) for key in keys))
-    sampled = rows.select(*keys).sample(fraction, seed=0).groupBy(key_hash.alias("hash")).count()
-    largest = sampled.where(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count"))
-    hashes = [row["hash"] for row in largest.take(MAX_HOT_KEYS)]
-    return key_hash.isin(hashes) if hashes else None
+    typed = ", ".join(f"try_cast(`{key}` AS {dict(rows.dtypes)[key]})" for key in keys)
+    slot = f"pmod(xxhash64({typed}), {_SLOTS})"
+    cases = " ".join(
+        f"WHEN {slot} IN ({', '.join(map(str, slots))}) THEN {pieces}"
+        for pieces, slots in _hot_slots(rows.select(*keys), slot).items()
+    )
+    return F.expr(f"CASE {cases} ELSE 1 END") if cases else None
+
+
+def hot_key_filter(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A condition that holds for every hot key of ``rows``; None if there is none."""
+    pieces = key_pieces(rows, keys)
+    return None if pieces is None else pieces > 1
+
+
+def _hot_slots(keys: DataFrame, slot: str) -> dict[int, list[int]]:
+    """The slots that hold hot keys, by the pieces that the largest key in them needs."""
+    spark = keys.sparkSession
+    hot_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
+    tasks = max(2, shuffle_partitions(spark))
+    table = keys.semanticHash(), size_in_bytes(keys), slot, hot_rows, tasks
+    if (known := _remembered.get(table)) is not None:
+        return known
+
+    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
+    sampled = keys.sample(fraction=fraction, seed=0).groupBy(*keys.columns).count()
+    hot_slot = F.when(F.col("count") >= hot_rows * fraction, F.expr(slot))
+    slots = sampled.groupBy(hot_slot).agg(F.max("count"), F.sum("count")).collect()
+    piece_rows = sum(rows for *_, rows in slots) / (tasks * _PIECES_PER_TASK)
+    found: dict[int, list[int]] = {}
+    for number, largest, _ in sorted(row for row in slots if row[0] is not None):
+        doublings = max(1, math.ceil(math.log2(largest / piece_rows)))
+        found.setdefault(min(tasks, 2**doublings), []).append(number)
+    if len(_remembered) >= _REMEMBERED_TABLES:
+        _remembered.clear()
+    _remembered[table] = found
+    return found
 
 
 def lookup(
@@ -62,7 +101,7 @@ def lookup(
     """Join ``rows``, whose keys may be skewed, to a ``table`` with few rows per key.
 
     A small table is broadcast. Otherwise both sides are shuffled, the rows of each hot key are
-    salted over all shuffle partitions, and only the table's rows for those keys are copied.
+    salted in proportion to their number, and only the table's rows for those keys are copied.
 
     ``how`` is inner, left, left_semi or left_anti, and ``condition`` narrows the match further.
     ``skew_of`` is a cheaper frame with the same keys as ``rows``, in which to find the hot ones.
@@ -72,12 +111,10 @@ def lookup(
         raise ValueError(f"A lookup cannot be a {how} join")
     if is_small(table):
         table = F.broadcast(table)
-    elif (is_hot := hot_key_filter(skew_of or rows, keys)) is not None:
-        salts = shuffle_partitions(rows.sparkSession)
-        salt = F.pmod(F.hash(row_id) if row_id else _scatter(rows, keys), salts)
-        rows = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
-        last_salt = F.when(is_hot, salts - 1).otherwise(0)
-        table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    elif (pieces := key_pieces(skew_of or rows, keys)) is not None:
+        scattered = F.hash(row_id) if row_id else _scatter(rows, keys)
+        rows = rows.withColumn("_salt", F.pmod(scattered, pieces))
+        table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
         keys = [*keys, "_salt"]
 
     aliases = {key: f"_table_{key}" for key in keys}

@@ -8,6 +8,7 @@ from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -141,3 +142,15 @@ def session_settings(spark, settings: dict[str, str]):
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+@contextmanager
+def jobs_started(spark):
+    """A list that holds, once the block has ended, the Spark jobs that it started."""
+    group, jobs = uuid4().hex, []
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    jobs.extend(spark.sparkContext.statusTracker().getJobIdsForGroup(group))

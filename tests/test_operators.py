@@ -22,9 +22,9 @@ from lapsemart.operators.merge import fill_surrogate_keys, upsert, within_reach
 from lapsemart.operators.numbering import number_rows
 from lapsemart.operators.sequences import look_back
 from lapsemart.operators.similarity import pairs_within_one_edit
-from lapsemart.operators.skew import HOT_KEY_ROWS_SETTING, hot_key_filter, lookup
+from lapsemart.operators.skew import HOT_KEY_ROWS_SETTING, hot_key_filter, key_pieces, lookup
 from tests import brute_force
-from tests.support import bag, session_settings, tuples
+from tests.support import bag, jobs_started, session_settings, tuples
 
 ROWS = 9_000
 
@@ -50,6 +50,23 @@ def test_hot_keys_are_found_and_null_is_one(skewed):
     assert hot_key_filter(skewed, ["id"]) is None
 
 
+def test_any_number_of_keys_can_be_hot(spark, as_on_a_cluster):
+    rows = spark.range(15_000).withColumn("key", F.col("id") % 1500)
+    assert rows.where(hot_key_filter(rows, ["key"])).count() == 15_000
+    counted = look_back(rows, ["key"], ["id"], running={"place": F.lit(1)})
+    assert all(place == 1 + number // 1500 for number, _, place in tuples(counted))
+
+
+def test_keys_are_cut_in_proportion_and_sampled_once(spark, as_on_a_cluster):
+    key = F.expr("CASE WHEN id < 5000 THEN -1 WHEN id < 5100 THEN -2 ELSE id END")
+    rows = spark.range(10_000).withColumn("key", key)
+    pieces = dict(tuples(rows.select("key", key_pieces(rows, ["key"]))))
+    assert (pieces[-1], pieces[-2], pieces[9999]) == (8, 2, 1)
+    with jobs_started(spark) as jobs:
+        key_pieces(rows.withColumn("other", F.lit(1)), ["key"])
+    assert jobs == []
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize("match_nulls", [False, True])
 def test_a_salted_lookup_equals_the_plain_join(spark, skewed, how, match_nulls):
