@@ -24,12 +24,18 @@ def feature_vector(features: Sequence[Column]) -> Column:
     return array_to_vector(F.array(*(feature.cast("double") for feature in features)))
 
 
+def finite_exp(exponent: Column) -> Column:
+    """The exponential, kept just far enough below infinity to be multiplied by a count."""
+    return F.exp(F.least(exponent, F.lit(600.0)))
+
+
 def fit_linear_predictor(
     rows: DataFrame,
     features: Sequence[Column],
     label: Column,
     family: str,
     weight: Column | None = None,
+    ridge: float = _RIDGE,
 ) -> Column:
     """Fit a model of this family and return its linear predictor, before the inverse link.
 
@@ -42,7 +48,7 @@ def fit_linear_predictor(
         (F.lit(1) if weight is None else weight).cast("double").alias("weight"),
     )
     estimator = GeneralizedLinearRegression(
-        family=family, regParam=_RIDGE, weightCol="weight", tol=1e-4
+        family=family, regParam=ridge, weightCol="weight", tol=1e-4
     )
     model = estimator.fit(examples)
     factors = model.coefficients.toArray().tolist()

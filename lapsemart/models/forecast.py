@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsemart.functions.dates import calendar, calendar_bounds, is_weekend
-from lapsemart.models.fitting import fit_linear_predictor
+from lapsemart.models.fitting import finite_exp, fit_linear_predictor
 from lapsemart.operators.skew import lookup
 from lapsemart.reports.star import dated_facts
 from lapsemart.sources.scratch import materialize
@@ -18,9 +18,6 @@ from lapsemart.tables import DIM_PRODUCTS, FCT_LAPSES
 
 FORECAST_FROM = date(2026, 10, 1)
 
-# A trend fitted to sparse data can run away, so forecasts stop at this multiple of the busiest day.
-_MAX_GROWTH = 2
-
 
 def _calendar_features(day: Column, start: date) -> list[Column]:
     """A trend, the seasons, quiet weekends and the peak on the first of a month."""
@@ -44,12 +41,14 @@ def forecast_daily_counts(daily: DataFrame, first_day: date, last_day: date) ->
     totals = materialize(
         totals.agg(F.sum("count").alias("count")).repartition(1).sortWithinPartitions("full_date")
     )
-    lapses, busiest = totals.agg(F.sum("count"), F.max("count")).first()
+    (lapses,) = totals.agg(F.sum("count")).first()
     per_lapse = F.lit(0.0)
     if lapses:
         features = _calendar_features(F.col("full_date"), start)
-        expected = F.exp(fit_linear_predictor(totals, features, F.col("count"), "poisson"))
-        per_lapse = F.least(expected, F.lit(_MAX_GROWTH * busiest)) / lapses
+        # This penalty is a unit prior on each coefficient: it calms a trend that rests on a few
+        # lapses, and fades as they become many.
+        fitted = fit_linear_predictor(totals, features, F.col("count"), "poisson", ridge=1 / lapses)
+        per_lapse = finite_exp(fitted) / lapses
 
     tiers = past.groupBy("tier").agg(F.sum("count").alias("past_lapses"))
     days = F.explode(F.sequence(F.lit(first_day), F.lit(last_day)))

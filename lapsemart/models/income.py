@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsemart.functions.text import normalize_code
-from lapsemart.models.fitting import fit_linear_predictor, report_scores
+from lapsemart.models.fitting import finite_exp, fit_linear_predictor, report_scores
 from lapsemart.operators.impute import group_fill_values
 from lapsemart.operators.skew import lookup
 from lapsemart.plans.cleaning import MIN_KNOWN_INCOMES, known_income
@@ -18,21 +18,38 @@ from lapsemart.sources.warehouse import open_warehouse
 # Of the clients with a known income, those whose key divides by this are held out for testing.
 HOLDOUT_MODULUS = 5
 
-# The most common tiers get a feature each; any others share the baseline.
-_TIER_FEATURES = 8
+# A tier's income level is drawn towards the overall one, as if by this many average clients.
+_PRIOR_CLIENTS = 10
 
 
-def policy_profiles(facts: DataFrame, products: DataFrame) -> DataFrame:
-    """Per client with positive premiums: their number, their mean logarithm and the tier mix."""
+def policy_profiles(facts: DataFrame, products: DataFrame, training: DataFrame) -> DataFrame:
+    """Per client with positive premiums: their number, their mean logarithm and a ``tier_level``.
+
+    A tier's level is by how much its holders in ``training`` exceed the mean ``log_income``. A
+    client's own income is left out of it, so that a rare tier cannot give the answer away.
+    """
     tiers = products.select("product_key", normalize_code("tier").alias("tier"))
-    common = tiers.dropna().groupBy("tier").count().orderBy(F.desc("count"), "tier")
-    shares = (
-        F.avg(F.col("tier").eqNullSafe(row.tier).cast("double")).alias(f"tier_share_{place}")
-        for place, row in enumerate(common.take(_TIER_FEATURES))
+    priced = lookup(facts.where("premium_amount > 0"), tiers, ["product_key"], skew_of=facts)
+    excess = F.col("log_income") - training.agg(F.avg("log_income")).scalar()
+    holdings = materialize(
+        priced.groupBy("client_key", "tier")
+        .agg(F.count("*").alias("premiums"), F.sum(F.log("premium_amount")).alias("log_sum"))
+        .join(training.select("client_key", excess.alias("excess")), "client_key", "left")
+    )
+    totals = holdings.groupBy("tier").agg(
+        F.sum("excess").alias("tier_excess"), F.count("excess").alias("holders")
     )
-    priced = lookup(facts.where("premium_amount > 0"), tiers, ["product_key"])
-    return priced.groupBy("client_key").agg(
-        F.count("*").alias("premiums"), F.avg(F.log("premium_amount")).alias("log_premium"), *shares
+    others = F.col("holders") - F.isnotnull("excess").cast("int")
+    level = (F.zeroifnull("tier_excess") - F.zeroifnull("excess")) / (others + _PRIOR_CLIENTS)
+    premiums = F.sum("premiums")
+    return (
+        lookup(holdings, materialize(totals), ["tier"], match_nulls=True)
+        .groupBy("client_key")
+        .agg(
+            premiums.alias("premiums"),
+            (F.sum("log_sum") / premiums).alias("log_premium"),
+            (F.sum(level * F.col("premiums")) / premiums).alias("tier_level"),
+        )
     )
 
 
@@ -52,32 +69,32 @@ def predict_incomes(star: Star) -> DataFrame:
         "client_key", "province", role.alias("role"), known_income().alias("actual_income")
     )
     training_income = F.when(F.col("role") == "TRAIN", F.col("actual_income"))
+    label = F.log("actual_income").alias("log_income")
+    labels = clients.where(training_income > 0).select("client_key", label)
     medians, profiles = in_parallel(
         clients.sparkSession,
         lambda: group_fill_values(clients, "province", training_income, MIN_KNOWN_INCOMES),
-        lambda: policy_profiles(star.facts, star.products),
+        lambda: policy_profiles(star.facts, star.products, labels),
     )
     medians = medians.select("province", F.col("fill_value").cast("double").alias("median_income"))
     clients = lookup(clients, medians, ["province"], match_nulls=True)
     clients = materialize(clients.join(profiles, "client_key", "left").fillna(0, profiles.columns))
 
     training = clients.where(training_income > 0)
-    label = F.log("actual_income")
     lowest, highest = training.agg(F.min(label), F.max(label)).first()
     prediction = F.col("median_income")
     if lowest != highest:
-        fitted = fit_linear_predictor(training, _features(profiles), label, "gaussian")
-        prediction = F.exp(F.greatest(F.lit(lowest), F.least(F.lit(highest), fitted)))
+        fitted = fit_linear_predictor(training, _features(), label, "gaussian")
+        prediction = finite_exp(fitted)
     return clients.select(
         "client_key", "role", "actual_income", "median_income", prediction.alias("predicted_income")
     )
 
 
-def _features(profiles: DataFrame) -> list[Column]:
+def _features() -> list[Column]:
     """The more premiums a client has, the more they can count against the province's level."""
     province_level = F.log(F.greatest("median_income", F.lit(1.0)))
-    tier_shares = (F.col(name) for name in profiles.columns if name.startswith("tier_share"))
-    signals = [F.lit(1), province_level, F.col("log_premium"), *tier_shares]
+    signals = [F.lit(1), province_level, F.col("log_premium"), F.col("tier_level")]
     premiums = F.col("premiums")
     evidence = [F.least(premiums, F.lit(1)), premiums / (premiums + 3)]
     return [province_level, *(signal * weight for weight in evidence for signal in signals)]

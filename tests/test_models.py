@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
 from decimal import Decimal
 
 import numpy as np
@@ -190,3 +191,29 @@ def test_the_forecast_beats_the_mean_without_seeing_its_quarter(spark, sample_di
     earlier_facts = "FROM fct_lapses WHERE lapse_date_key < 20261001"
     past = altered(sample_dir, tmp_path, fct_lapses=earlier_facts)
     assert [row[-1] for row in sorted(tuples(lapse_volume_forecast(spark, past)))] == list(forecast)
+
+
+def test_every_tier_can_change_a_prediction(spark, tmp_path):
+    # Twelve tiers with equal premiums. Only the holders of the last two have unusual incomes.
+    incomes = [1000] * 10 + [100, 10_000]
+    keys, loaded_at = range(1, 721), utc(2026, 1, 1)
+    data_dir = write_tables(
+        tmp_path,
+        dim_clients=[(k, str(k), None, Decimal(incomes[k % 12]), "North", False) for k in keys],
+        dim_products=[(n, f"P{n}", None, f"Tier {n:02}", True) for n in range(12)],
+        fct_lapses=[(k, "P", k, k % 12, 20250101, Decimal(9), None, loaded_at) for k in keys],
+    )
+    for _, _, actual, predicted in tuples(learned_income_imputation(spark, data_dir)):
+        assert predicted == pytest.approx(float(actual), rel=0.1)
+
+
+def test_a_forecast_follows_steep_growth(spark, tmp_path):
+    days = [date(2026, 9, 30) - timedelta(back) for back in range(500)]
+    keys = [int(f"{day:%Y%m%d}") for n, day in enumerate(days) for _ in range(int(80 * 0.988**n))]
+    data_dir = write_tables(
+        tmp_path,
+        dim_products=[(1, "A", None, "Entry", True)],
+        fct_lapses=[(n, "P", 1, 1, key, None, None, utc(2026, 1, 1)) for n, key in enumerate(keys)],
+    )
+    *_, last_forecast = max(tuples(lapse_volume_forecast(spark, data_dir)))
+    assert last_forecast == pytest.approx(80 / 0.988**92, rel=0.25)
