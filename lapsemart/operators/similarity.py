@@ -54,6 +54,19 @@ def pairs_within_one_edit(
     )
 
 
+def pairs_one_swap_apart(rows: DataFrame, text: str) -> DataFrame:
+    """As ``a`` and ``b``, in both orders: rows whose distinct texts differ by a swap of neighbours."""
+    whole, at = F.col(f"a.{text}"), F.col("at")
+    swapped = F.overlay(whole, F.reverse(F.substring(whole, at + 1, 2)), at + 1)
+    variants = (
+        rows.where(F.length(text) > 1)
+        .select(F.struct("*").alias("a"), _each_below(F.length(text) - 1).alias("at"))
+        .where(swapped != whole)
+    )
+    others = rows.select(F.struct("*").alias("b"))
+    return variants.join(others, swapped == F.col(f"b.{text}")).drop("at")
+
+
 def _sharing_a_half(spellings: DataFrame) -> DataFrame:
     """The spellings that may have a match, usually few: one edit leaves one half of a text alone.
 

@@ -10,9 +10,10 @@ from lapsemart.functions.text import is_blank, lower, normalize_code
 from lapsemart.operators.components import connected_components
 from lapsemart.operators.dedup import duplicate_keys, latest_per_key
 from lapsemart.operators.sequences import look_back
-from lapsemart.operators.similarity import pairs_within_one_edit
+from lapsemart.operators.similarity import pairs_one_swap_apart, pairs_within_one_edit
 from lapsemart.operators.skew import lookup
 from lapsemart.plans.cleaning import known_income
+from lapsemart.plans.dimensions import with_origin
 from lapsemart.sources.scratch import materialize
 from lapsemart.sources.warehouse import read_table
 from lapsemart.tables import DIM_CLIENTS, FCT_LAPSES, RAW_LAPSES, STG_CLIENTS, STG_PRODUCTS
@@ -38,7 +39,8 @@ def duplicate_client_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_duplicate_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staged product row whose code is repeated in any spelling; a load keeps rank 1."""
     coded = read_table(spark, data_dir, STG_PRODUCTS).where(~is_blank("product_code"))
-    staged = coded.select(
+    staged = with_origin(coded).select(
+        "origin",
         "seq",
         normalize_code("product_code").alias("product_code"),
         F.col("product_code").alias("raw_code"),
@@ -48,9 +50,9 @@ def rank_duplicate_products(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     code = ["product_code"]
     repeated = lookup(staged, duplicate_keys(staged, code), code, "inner")
-    counted = look_back(repeated, code, ["seq"], running={"age_rank": F.lit(1)}, skew_of=staged)
+    counted = look_back(repeated, code, ["origin"], running={"age_rank": F.lit(1)}, skew_of=staged)
     recency_rank = (F.col("copies") - F.col("age_rank") + 1).alias("recency_rank")
-    return counted.select(*repeated.columns, recency_rank)
+    return counted.select(*repeated.columns, recency_rank).drop("origin")
 
 
 def duplicate_lapse_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,21 +75,15 @@ def province_spelling_map(spark: SparkSession, data_dir: str, *, dominance: int
 
     Variants split a province in every report, and their clients miss its median income. Spellings
     that differ only in case and outer spaces go to the most used of them (``CASE``). Together they
-    go on to a name one edit away that is ``dominance`` times as common, if there is one (``TYPO``).
+    go on to a name one edit or swap away that is ``dominance`` times as common, for as long as there
+    is one (``TYPO``). So every usual spelling maps to itself.
     """
     clients = read_table(spark, data_dir, DIM_CLIENTS).where(~is_blank("province"))
     counted = clients.groupBy("province").agg(F.count("*").alias("client_count"))
     spellings = materialize(counted.withColumn("folded", lower(F.trim("province"))))
     names = latest_per_key(spellings, ["folded"], ["client_count"], uses=F.sum("client_count"))
 
-    one_block = names.withColumn("block", F.lit(0))
-    pairs = pairs_within_one_edit(one_block, "folded", ["block"], "folded")
-    neighbours = pairs.select("a", "b").union(pairs.select("b", "a"))
-    typos = (
-        neighbours.where(F.col("b.uses") >= F.col("a.uses") * dominance)
-        .groupBy("a.folded")
-        .agg(F.max(F.struct("b.uses", "b.province"))["province"].alias("corrected"))
-    )
+    typos = _corrections(names, dominance)
     usual = names.select("folded", F.col("province").alias("usual")).join(typos, "folded", "left")
     fault = (
         F.when(F.isnotnull("corrected"), "TYPO")
@@ -102,6 +98,28 @@ def province_spelling_map(spark: SparkSession, data_dir: str, *, dominance: int
     )
 
 
+def _corrections(names: DataFrame, dominance: int) -> DataFrame:
+    """Each ``folded`` name that is a typo, and the ``corrected`` spelling at the end of its chain."""
+    edits = pairs_within_one_edit(names.withColumn("block", F.lit(0)), "folded", ["block"], "folded")
+    edits = edits.select(*(F.col(side).dropFields("block").alias(side) for side in "ab"))
+    swaps = pairs_one_swap_apart(names.select(*edits.select("a.*").columns), "folded")
+    own, other = (F.struct(f"{side}.uses", f"{side}.province", f"{side}.folded") for side in "ab")
+    steps = materialize(
+        swaps.union(edits)
+        .union(edits.select("b", "a"))
+        .where((F.col("b.uses") >= F.col("a.uses") * dominance) & (other > own))
+        .groupBy("a.folded")
+        .agg(F.max(other).alias("to"))
+    )
+    # Every pass halves the chains, which lead to ever commoner names and so have no loops.
+    while True:
+        onward = steps.toDF("via", "next")
+        longer = steps.join(onward, F.col("to.folded") == F.col("via"), "left")
+        if longer.where(F.isnotnull("next")).isEmpty():
+            return steps.select("folded", F.col("to.province").alias("corrected"))
+        steps = materialize(longer.select("folded", F.coalesce("next", "to").alias("to")))
+
+
 def near_duplicate_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of clients who are probably one person, which deduplication by id cannot see.
 

@@ -100,12 +100,19 @@ def test_province_spellings(spark, tmp_path):
         ("Forth", 3, "Forth", "NONE"),
         ("NORTH ", 2, "North", "CASE"),
         ("North", 18, "North", "NONE"),
-        ("Nroth", 1, "Nroth", "NONE"),
+        ("Nroth", 1, "North", "TYPO"),
         ("Nrth", 1, "North", "TYPO"),
         ("nrth", 1, "North", "TYPO"),
     ]
 
 
+def test_chains_of_typos_are_followed_to_their_end(spark, tmp_path):
+    counts = {"Gauteng": 16, "Gauten": 8, "Gaute": 4, "Gatue": 2, "Gatu": 1}
+    data_dir = clients_in(tmp_path, {province: [1] * n for province, n in counts.items()})
+    mapping = duplicates.province_spelling_map(spark, data_dir, dominance=2)
+    assert bag(mapping.select("usual_spelling")) == {("Gauteng",): 5}
+
+
 def test_every_spelling_maps_to_the_most_used_one_in_reach(spark, any_dir):
     provinces = (client["province"] for client in source_rows(any_dir, "dim_clients"))
     counts = Counter(province for province in provinces if trimmed(province))
@@ -116,8 +123,9 @@ def test_every_spelling_maps_to_the_most_used_one_in_reach(spark, any_dir):
 
     def proposal(own: str) -> str:
         common = (name for name in uses if uses[name] >= 10 * uses[own])
-        near = [name for name in common if brute_force.edit_distance(own, name) == 1]
-        return max((uses[name], usual[name]) for name in [own, *near])[1]
+        swaps = {own[:i] + own[i + 1] + own[i] + own[i + 2 :] for i in range(len(own) - 1)}
+        near = [n for n in common if n in swaps or brute_force.edit_distance(own, n) == 1]
+        return proposal(max(near, key=lambda n: (uses[n], usual[n]))) if near else usual[own]
 
     mapping = duplicates.province_spelling_map(spark, any_dir).drop("fault")
     assert bag(mapping) == Counter((p, n, proposal(trimmed(p).lower())) for p, n in counts.items())
