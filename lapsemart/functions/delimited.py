@@ -19,10 +19,19 @@ _QUOTED = rf'(?s)\A"({_INSIDE_QUOTES})"?(.*)'
 
 def lines_of(content: Column) -> Column:
     """The lines of a UTF-8 file, without a leading byte-order mark and their LF or CRLF."""
+    return F.split(F.replace(_text_of(content), F.lit("\r\n"), F.lit("\n")), "\n")
+
+
+def first_filled_line(content: Column) -> Column:
+    """The first of ``lines_of`` that is not empty, or null. The rest of the file is not split."""
+    line = F.regexp_extract(_text_of(content), r"(?s)\A(?:\r?\n)*+(.*?)(?:\r?\n|\z)", 1)
+    return F.nullif(line, F.lit(""))
+
+
+def _text_of(content: Column) -> Column:
     data = content.cast("binary")
     has_mark = F.substring(data, 1, len(BOM_UTF8)) == F.lit(BOM_UTF8)
-    text = F.substr(data, F.when(has_mark, len(BOM_UTF8) + 1).otherwise(1)).cast("string")
-    return F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
+    return F.substr(data, F.when(has_mark, len(BOM_UTF8) + 1).otherwise(1)).cast("string")
 
 
 def split_fields(line: Column, separator: str) -> Column:

@@ -18,17 +18,24 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     per range is collected. The sorted rows are stored first, so the numbers survive retries.
     If only identical rows tie in ``order``, the result is the same however the input is split.
     """
+    return number_sorted_rows(sorted_ranges(rows, order), name)
+
+
+def sorted_ranges(rows: DataFrame, order: Sequence[Column | str], most: int = 0) -> DataFrame:
+    """The rows in ``order`` across their partitions, of which there are ``most`` if that is set."""
     # The input partition breaks ties, so that a flood of identical rows spans many ranges.
-    ranges = materialize(
+    return (
         rows.withColumn("_input", F.spark_partition_id())
-        .repartitionByRange(*order, "_input")
+        .repartitionByRange(*[most] if most else [], *order, "_input")
         .sortWithinPartitions(*order)
-        .select(
-            *rows.columns,
-            F.spark_partition_id().alias("_range"),
-            F.monotonically_increasing_id().alias("_counter"),
-        )
+        .drop("_input")
     )
+
+
+def number_sorted_rows(rows: DataFrame, name: str) -> DataFrame:
+    """``number_rows`` for the result of ``sorted_ranges``."""
+    places = {"_range": F.spark_partition_id(), "_counter": F.monotonically_increasing_id()}
+    ranges = materialize(rows.withColumns(places))
     sizes = sorted(ranges.groupBy("_range").agg(F.min("_counter"), F.count("*")).collect())
     shifts = [0] * (sizes[-1][0] + 1 if sizes else 1)
     next_number = 1

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsemart.operators.numbering import number_rows
-from lapsemart.session import in_parallel
 from lapsemart.sources.exports import write_sorted_csv
 from lapsemart.sources.scratch import scratch_path
 from lapsemart.sources.warehouse import read_table
@@ -23,9 +21,5 @@ def sorted_client_export(
     """
     clients = read_table(spark, data_dir, DIM_CLIENTS).select(*CLIENT_FIELDS)
     order = [F.asc_nulls_last("province"), F.desc_nulls_first("income"), "client_id", "name"]
-    numbered, _ = in_parallel(
-        spark,
-        lambda: number_rows(clients, order, "sort_position"),
-        lambda: write_sorted_csv(clients, order, export_dir or scratch_path(spark)),
-    )
+    numbered = write_sorted_csv(clients, order, export_dir or scratch_path(spark), "sort_position")
     return numbered.select("sort_position", *CLIENT_FIELDS)

@@ -8,16 +8,18 @@ from pyspark.sql import functions as F
 from lapsemart.functions.delimited import lines_of, quoted_csv_line, split_fields
 from lapsemart.operators.sequences import look_back
 from lapsemart.plans.staging import (
+    FILE_FEEDS,
     PRODUCT_SEPARATOR,
+    field_count_fault,
     has_repeats,
     header_names,
-    product_records,
+    locate_feeds,
     quarantine_lines,
 )
 from lapsemart.session import in_parallel
 from lapsemart.sources.exports import write_files
-from lapsemart.sources.landing import landed_files, split_lines
-from lapsemart.sources.scratch import scratch_path
+from lapsemart.sources.landing import landed_files, landed_headers, locate
+from lapsemart.sources.scratch import materialize, scratch_path
 from lapsemart.sources.warehouse import open_warehouse
 from lapsemart.tables import (
     CLIENT_FIELDS,
@@ -64,8 +66,8 @@ def source_checksums(
     The manifest keeps the files of earlier runs, so a repeat is still recognised after the
     landing folder has been cleared.
     """
-    clients = file_digests(landed_files(spark, data_dir, CLIENT_FILES), "clients")
-    products = file_digests(landed_files(spark, data_dir, PRODUCT_FILES), "products")
+    paths = locate_feeds(spark, data_dir, FILE_FEEDS)
+    clients, products = (file_digests(landed_files(spark, paths[feed]), feed) for feed in paths)
     with open_warehouse(spark, data_dir, warehouse_dir).load() as load:
         load.upsert(FILE_MANIFEST, clients.union(products))
     return classify_deliveries(load.read(FILE_MANIFEST))
@@ -73,9 +75,8 @@ def source_checksums(
 
 def client_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which staging columns each client file lacks, and which of its own a load would drop."""
-    header = F.get(F.array_remove(lines_of(F.col("content")), ""), 0)
-    headers = landed_files(spark, data_dir, CLIENT_FILES).select(
-        "file_id", F.coalesce(header_names(header), F.array()).alias("header_columns")
+    headers = landed_headers(spark, locate(spark, data_dir, CLIENT_FILES)).select(
+        "file_id", F.coalesce(header_names(F.col("header")), F.array()).alias("header_columns")
     )
     names = F.col("header_columns")
     return headers.select(
@@ -86,13 +87,26 @@ def client_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def product_csv_lines(content: Column) -> Column:
-    """A product export as CSV lines: a header for the banner, then its well-formed lines."""
-    body = F.filter(lines_of(content), lambda _, index: index > 0)
-    records = F.transform(body, lambda line: split_fields(line, PRODUCT_SEPARATOR))
-    accepted = F.filter(records, lambda fields: F.size(fields) == len(PRODUCT_FIELDS))
-    header = F.array(F.lit(list(PRODUCT_FIELDS)))
-    return F.transform(F.concat(header, accepted), quoted_csv_line)
+def converted_exports(files: DataFrame) -> DataFrame:
+    """Each product export's digest, its ``csv_lines`` from a header on, and its ``rejected`` lines."""
+
+    def parse(line: Column, index: Column) -> Column:
+        fields = split_fields(line, PRODUCT_SEPARATOR).alias("fields")
+        return F.struct((index + 1).alias("line_no"), line.alias("line"), fields)
+
+    def is_whole(record: Column) -> Column:
+        return F.size(record.fields) == len(PRODUCT_FIELDS)
+
+    lines = F.transform(lines_of(F.col("content")), parse)
+    records = F.filter(lines, lambda record: (record.line_no > 1) & (record.line != ""))
+    rows = F.concat(F.array(F.lit(list(PRODUCT_FIELDS))), F.filter("records", is_whole)["fields"])
+    return files.withColumn("records", records).select(
+        "file_id",
+        "file_name",
+        F.sha2("content", 256).alias("sha256"),
+        F.transform(rows, quoted_csv_line).alias("csv_lines"),
+        F.filter("records", lambda record: ~is_whole(record)).alias("rejected"),
+    )
 
 
 def convert_product_files(
@@ -107,22 +121,24 @@ def convert_product_files(
     ``export_dir`` gets ``<file_id>_<name>.csv`` and ``<file_id>_<name>.sha256`` for every source
     file, and the lines left out go to quarantine. Returns the lines of the converted files.
     """
-    files = landed_files(spark, data_dir, PRODUCT_FILES)
-    csv_lines = product_csv_lines(F.col("content"))
+    exports = landed_files(spark, locate(spark, data_dir, PRODUCT_FILES))
+    files = materialize(converted_exports(exports))
     plain_name = F.regexp_replace(F.regexp_replace("file_name", r"\.\w*\z", ""), r"[^\w-]", "_")
     stem = F.format_string("%s_%.200s", "file_id", plain_name)
     outputs = F.create_map(
         F.concat(stem, F.lit(".csv")),
-        F.concat(F.array_join(csv_lines, "\n"), F.lit("\n")),
+        F.concat(F.array_join("csv_lines", "\n"), F.lit("\n")),
         F.concat(stem, F.lit(".sha256")),
-        F.sha2("content", 256),
+        F.col("sha256"),
     )
     exported = files.select(F.explode(outputs).alias("name", "content"))
+    rejected = files.select(F.lit("products").alias("feed"), "file_id", F.inline("rejected"))
+    reason = field_count_fault("fields", F.lit(len(PRODUCT_FIELDS)))
     with open_warehouse(spark, data_dir, warehouse_dir).load() as load:
         in_parallel(
             spark,
             lambda: write_files(exported, export_dir or scratch_path(spark)),
-            lambda: quarantine_lines(load, product_records(split_lines(files))),
+            lambda: quarantine_lines(load, rejected.withColumn("reason", reason)),
         )
-    lines = files.select("file_id", F.posexplode(csv_lines).alias("line_no", "line"))
+    lines = files.select("file_id", F.posexplode("csv_lines").alias("line_no", "line"))
     return lines.withColumn("line_no", F.col("line_no").cast("bigint") + 1)

@@ -20,7 +20,7 @@ from lapsemart.plans.cleaning import (
 from lapsemart.plans.dimensions import CLIENTS, PRODUCTS, complete_calendar
 from lapsemart.plans.facts import rebuild_facts
 from lapsemart.plans.quality import log_checks
-from lapsemart.plans.staging import require_feeds, stage_feeds
+from lapsemart.plans.staging import FILE_FEEDS, locate_feeds, stage_feeds
 from lapsemart.plans.views import SUMMARY_COLUMNS, publish_views
 from lapsemart.session import in_parallel
 from lapsemart.sources.warehouse import Load, Snapshot, Warehouse, open_warehouse
@@ -44,7 +44,6 @@ Step = Callable[[Load], object]
 WAREHOUSE_TABLES = (DIM_DATE, DIM_CLIENTS, DIM_PRODUCTS, CLIENT_AUDIT, FCT_LAPSES, QUALITY_LOG)
 
 _STAGED_INPUTS = (STG_CLIENTS, STG_PRODUCTS, RAW_LAPSES)
-_DIMENSION_FEEDS = ("clients", "products")
 _DIMENSION_STEPS: Mapping[str, Step] = {
     "calendar": complete_calendar,
     "clients": CLIENTS.load_staged,
@@ -68,7 +67,7 @@ def run_warehouse(
     ``run_name`` does only what is left, and nothing once the run is published. ``stop_after``
     names a step after which to pause the run.
     """
-    phases = _phases(landing_dir)
+    phases = _phases(locate_feeds(warehouse.spark, landing_dir) if landing_dir else None)
     if stop_after and not any(stop_after in steps for steps in phases):
         raise ValueError(f"The run has no step {stop_after}")
     run = warehouse.run(run_name or uuid4().hex, run_time)
@@ -86,10 +85,10 @@ def run_warehouse(
     run.publish()
 
 
-def _phases(landing_dir: str | None) -> Sequence[Mapping[str, Step]]:
+def _phases(paths: Mapping[str, str] | None) -> Sequence[Mapping[str, Step]]:
     """The steps of a run, in groups whose members do not need each other's results."""
-    facts = partial(rebuild_facts, source=STG_LAPSES if landing_dir else RAW_LAPSES)
-    staging = [{"staging": partial(stage_feeds, landing_dir=landing_dir)}] if landing_dir else []
+    facts = partial(rebuild_facts, source=STG_LAPSES if paths else RAW_LAPSES)
+    staging = [{"staging": partial(stage_feeds, paths=paths)}] if paths else []
     return [
         *staging,
         _DIMENSION_STEPS,
@@ -133,7 +132,7 @@ def warehouse_run_from_files(
     Of a client's or product's records, the last line of the file that landed last counts. Give
     a ``run_name`` to be able to restart the run after a failure.
     """
-    require_feeds(spark, data_dir)
+    locate_feeds(spark, data_dir)
     warehouse = open_warehouse(spark, data_dir, warehouse_dir, stored=[DIM_CLIENTS, DIM_PRODUCTS])
     run_warehouse(warehouse, run_time, run_name, landing_dir=data_dir)
     return publish_views(warehouse)
@@ -212,7 +211,7 @@ def create_staging_task(warehouse: Warehouse) -> None:
 def load_staging_task(warehouse: Warehouse, landing_dir: str) -> None:
     """Second task: replace the client and product staging tables from the landed files."""
     with warehouse.load() as load:
-        stage_feeds(load, landing_dir, _DIMENSION_FEEDS)
+        stage_feeds(load, locate_feeds(load.spark, landing_dir, FILE_FEEDS))
 
 
 def build_dimensions_task(warehouse: Warehouse, run_time: datetime | None = None) -> None:
@@ -241,7 +240,7 @@ def refresh_dimensions_from_files(
     The four tasks share data only through tables and each publishes its own work, so a scheduler
     can also run them one by one. Lapses are not loaded.
     """
-    require_feeds(spark, data_dir, _DIMENSION_FEEDS)
+    locate_feeds(spark, data_dir, FILE_FEEDS)
     warehouse = open_warehouse(spark, data_dir, warehouse_dir, stored=[DIM_CLIENTS, DIM_PRODUCTS])
     create_staging_task(warehouse)
     load_staging_task(warehouse, data_dir)

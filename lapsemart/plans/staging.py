@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from lapsemart.functions.delimited import split_fields
 from lapsemart.functions.text import normalize_header_name
-from lapsemart.operators.conform import conform_columns, normalize_column_names
+from lapsemart.operators.conform import conform_columns
 from lapsemart.session import in_parallel
-from lapsemart.sources.landing import landed_lines, locate
+from lapsemart.sources.landing import landed_lines, landed_rows, locate
 from lapsemart.sources.literals import literal_rows
 from lapsemart.sources.warehouse import Load, open_warehouse
 from lapsemart.tables import (
@@ -34,6 +34,7 @@ log = logging.getLogger(__name__)
 
 CLIENT_SEPARATOR = ","
 PRODUCT_SEPARATOR = "|"
+FILE_FEEDS = ("clients", "products")
 
 
 class StagedCounts(NamedTuple):
@@ -51,17 +52,17 @@ def has_repeats(names: Column) -> Column:
 
 
 def client_records(
-    spark: SparkSession, landing_dir: str, null_tokens: Sequence[str] = ()
+    spark: SparkSession, path: str, null_tokens: Sequence[str] = (), only: DataFrame | None = None
 ) -> DataFrame:
     """Every data line of the client files, with its fields bound by its own file's header.
 
     ``reason`` says why a line cannot be staged, and is null if it can. A field is null if it is
     empty or one of the ``null_tokens``.
     """
-    lines = landed_lines(spark, landing_dir, CLIENT_FILES, _read_client_header)
+    lines = landed_lines(spark, path, _read_client_header, only)
     header = F.col("header")
     reason = F.when(header["has_collision"], "HEADER_COLLISION").otherwise(
-        _field_count_fault(header["width"])
+        field_count_fault("_fields", header["width"])
     )
     positions = {name: header[name] for name in CLIENT_FIELDS}
     records = _records(lines, "clients", CLIENT_SEPARATOR, positions, reason)
@@ -74,7 +75,7 @@ def product_records(lines: DataFrame) -> DataFrame:
     ``reason`` says why a line cannot be staged, and is null if it can.
     """
     positions = {name: F.lit(index) for index, name in enumerate(PRODUCT_FIELDS)}
-    reason = _field_count_fault(F.lit(len(PRODUCT_FIELDS)))
+    reason = field_count_fault("_fields", F.lit(len(PRODUCT_FIELDS)))
     return _records(lines.where("line_no > 1"), "products", PRODUCT_SEPARATOR, positions, reason)
 
 
@@ -89,10 +90,11 @@ def _read_client_header(files: DataFrame) -> DataFrame:
     return files.withColumn("header", header_names(F.col("header"))).withColumn("header", layout)
 
 
-def _field_count_fault(expected: Column) -> Column:
+def field_count_fault(fields: str, expected: Column) -> Column:
+    """Why a line with these fields is malformed, or null if it has as many as it should."""
     # A single mention of the fields, so that a filter on the fault splits each line only once.
     faults = F.lit(["TOO_FEW_FIELDS", None, "TOO_MANY_FIELDS"])
-    return F.get(faults, F.signum(F.size("_fields") - expected).cast("int") + 1)
+    return F.get(faults, F.signum(F.size(fields) - expected).cast("int") + 1)
 
 
 def _records(
@@ -119,21 +121,22 @@ def quarantine_lines(load: Load, records: DataFrame) -> int:
     return load.upsert(REJECTED_LINES, records.where("reason IS NOT NULL"))
 
 
-def stage_clients(load: Load, landing_dir: str, null_tokens: Sequence[str] = ()) -> StagedCounts:
-    """Replace the client staging table with the landed files' rows."""
-    return _stage_records(load, STG_CLIENTS, client_records(load.spark, landing_dir, null_tokens))
+def stage_clients(
+    load: Load, path: str, null_tokens: Sequence[str] = (), only: DataFrame | None = None
+) -> StagedCounts:
+    """Replace the client staging table with the rows of all files, or ``only`` of some."""
+    return _stage_records(load, STG_CLIENTS, client_records(load.spark, path, null_tokens, only))
 
 
-def stage_products(load: Load, landing_dir: str) -> StagedCounts:
-    """Replace the product staging table with the landed files' rows."""
-    lines = landed_lines(load.spark, landing_dir, PRODUCT_FILES)
+def stage_products(load: Load, path: str, only: DataFrame | None = None) -> StagedCounts:
+    """Replace the product staging table with the rows of all files, or ``only`` of some."""
+    lines = landed_lines(load.spark, path, only=only)
     return _stage_records(load, STG_PRODUCTS, product_records(lines))
 
 
-def stage_lapses(load: Load, landing_dir: str) -> StagedCounts:
+def stage_lapses(load: Load, path: str) -> StagedCounts:
     """Replace the lapse staging table with the Parquet file's rows, binding columns by name."""
-    source = load.spark.read.parquet(locate(load.spark, landing_dir, RAW_LAPSES))
-    rows = conform_columns(normalize_column_names(source), STG_LAPSES.columns)
+    rows = landed_rows(load.spark, path, STG_LAPSES)
     return _reported(STG_LAPSES, StagedCounts(load.replace(STG_LAPSES, rows), 0))
 
 
@@ -156,20 +159,17 @@ _FEEDS = {
 }
 
 
-def require_feeds(
-    spark: SparkSession, landing_dir: str, feeds: Sequence[str] = tuple(_FEEDS)
-) -> None:
-    """Fail unless all of these feeds have landed."""
-    for feed in feeds:
-        locate(spark, landing_dir, _FEEDS[feed][0])
+def locate_feeds(
+    spark: SparkSession, landing_dir: str, feeds: Sequence[str] = tuple(_FEEDS), **paths: str | None
+) -> dict[str, str]:
+    """The path of each of these feeds, which must all have landed. ``paths`` go by feed."""
+    return {feed: locate(spark, landing_dir, _FEEDS[feed][0], paths.get(feed)) for feed in feeds}
 
 
-def stage_feeds(
-    load: Load, landing_dir: str, feeds: Sequence[str] = tuple(_FEEDS)
-) -> dict[str, StagedCounts]:
-    """Stage several feeds side by side."""
-    steps = (partial(_FEEDS[feed][1], load, landing_dir) for feed in feeds)
-    return dict(zip(feeds, in_parallel(load.spark, *steps)))
+def stage_feeds(load: Load, paths: Mapping[str, str]) -> dict[str, StagedCounts]:
+    """Stage the feeds at these paths side by side."""
+    steps = (partial(_FEEDS[feed][1], load, path) for feed, path in paths.items())
+    return dict(zip(paths, in_parallel(load.spark, *steps)))
 
 
 def load_client_files(
@@ -177,6 +177,7 @@ def load_client_files(
     data_dir: str,
     warehouse_dir: str | None = None,
     *,
+    path: str | None = None,
     null_tokens: Sequence[str] = (),
 ) -> DataFrame:
     """Load the landed client CSV files, whose headers differ, into the client staging table.
@@ -184,38 +185,43 @@ def load_client_files(
     Columns bind by normalised name: absent ones are null and extra ones are dropped. Values
     stay untrimmed text. Only empty fields become null, and any ``null_tokens`` such as "N/A".
     Lines with the wrong number of fields, and files that name a column twice, go to quarantine.
-    Returns the staged rows.
+    ``path`` names a file or folder to load instead of the usual one. Returns the staged rows.
     """
+    path = locate(spark, data_dir, CLIENT_FILES, path)
     with open_warehouse(spark, data_dir, warehouse_dir).load() as load:
-        stage_clients(load, data_dir, null_tokens)
+        stage_clients(load, path, null_tokens)
     return load.read(STG_CLIENTS).select("file_id", *CLIENT_FIELDS)
 
 
 def load_product_files(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, path: str | None = None
 ) -> DataFrame:
     """Load the pipe-delimited product exports into the product staging table.
 
     The first line of a file is a banner and is dropped, whatever it holds. Lines without
-    exactly four fields go to quarantine. Returns the staged rows.
+    exactly four fields go to quarantine. ``path`` names a file or folder to load instead of the
+    usual one. Returns the staged rows.
     """
+    path = locate(spark, data_dir, PRODUCT_FILES, path)
     with open_warehouse(spark, data_dir, warehouse_dir).load() as load:
-        stage_products(load, data_dir)
+        stage_products(load, path)
     return load.read(STG_PRODUCTS).select("file_id", *PRODUCT_FIELDS)
 
 
 def load_lapse_file(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, path: str | None = None
 ) -> DataFrame:
     """Load the Parquet lapse file into the lapse staging table, replacing what was there.
 
     Values are not cleaned or validated. A trial run has no earlier table to replace, so it loads
-    the file twice. Returns the staged rows.
+    the file twice. ``path`` names a file or folder to load instead of the usual one. Returns the
+    staged rows.
     """
+    path = locate(spark, data_dir, RAW_LAPSES, path)
     warehouse = open_warehouse(spark, data_dir, warehouse_dir)
     for _ in range(1 if warehouse_dir else 2):
         with warehouse.load() as load:
-            stage_lapses(load, data_dir)
+            stage_lapses(load, path)
     return warehouse.read(STG_LAPSES)
 
 
@@ -223,9 +229,9 @@ def load_all_staging(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Replace all three staging tables together and report each feed's row counts."""
-    require_feeds(spark, data_dir)
+    paths = locate_feeds(spark, data_dir)
     with open_warehouse(spark, data_dir, warehouse_dir).load() as load:
-        staged = stage_feeds(load, data_dir)
+        staged = stage_feeds(load, paths)
     report = [
         {"feed": feed, "rows_read": sum(counts), **counts._asdict()}
         for feed, counts in staged.items()
@@ -242,8 +248,9 @@ def quarantine_malformed_lines(
 
     Returns the quarantine table. Running again adds no line twice.
     """
-    clients = client_records(spark, data_dir).select(*REJECTED_LINES.columns)
-    products = product_records(landed_lines(spark, data_dir, PRODUCT_FILES))
+    paths = locate_feeds(spark, data_dir, FILE_FEEDS)
+    clients = client_records(spark, paths["clients"]).select(*REJECTED_LINES.columns)
+    products = product_records(landed_lines(spark, paths["products"]))
     with open_warehouse(spark, data_dir, warehouse_dir).load() as load:
         quarantine_lines(load, clients.union(products.select(*REJECTED_LINES.columns)))
     return load.read(REJECTED_LINES)

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 
+from lapsemart.operators.numbering import number_sorted_rows, sorted_ranges
 from lapsemart.session import shuffle_partitions
 from lapsemart.sources.filesystem import Folder
 
@@ -13,24 +14,29 @@ from lapsemart.sources.filesystem import Folder
 _MAX_SORTED_FILES = 100_000
 
 
-def write_sorted_csv(rows: DataFrame, order: Sequence[Column | str], folder: str) -> None:
+def write_sorted_csv(
+    rows: DataFrame, order: Sequence[Column | str], folder: str, position: str
+) -> DataFrame:
     """Write CSV files that hold the sorted rows when taken in name order.
 
     Each file has a header, and every field is quoted and untrimmed. Null is written as empty.
+    Returns the rows with their ``position`` from 1, which the same sort gives.
     """
-    if shuffle_partitions(rows.sparkSession) > _MAX_SORTED_FILES:
-        ranges = rows.repartitionByRange(_MAX_SORTED_FILES, *order)
-    else:
-        ranges = rows.repartitionByRange(*order)
-    ranges.sortWithinPartitions(*order).write.csv(
-        folder,
-        header=True,
-        quoteAll=True,
-        escape='"',
-        emptyValue="",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
+    is_too_many = shuffle_partitions(rows.sparkSession) > _MAX_SORTED_FILES
+    ranges = sorted_ranges(rows, order, _MAX_SORTED_FILES if is_too_many else 0).persist()
+    try:
+        ranges.write.csv(
+            folder,
+            header=True,
+            quoteAll=True,
+            escape='"',
+            emptyValue="",
+            ignoreLeadingWhiteSpace=False,
+            ignoreTrailingWhiteSpace=False,
+        )
+        return number_sorted_rows(ranges, position)
+    finally:
+        ranges.unpersist()
 
 
 def write_files(files: DataFrame, folder: str) -> None:

@@ -24,6 +24,10 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
+    def is_file(self) -> bool:
+        """Whether the path names a lone file and not a folder."""
+        return self.has("") and self._fs.getFileStatus(self._child("")).isFile()
+
     def names(self, subfolder: str) -> list[str]:
         """The sorted names in a subfolder, without hidden ones."""
         if not self.has(subfolder):

@@ -11,61 +11,100 @@ unless the file, or a folder that holds only that file, is named ``file_id=<n>``
 
 Millions of small files are slow to list and open, so a file feed may instead be a bundle,
 ``<landing>/<feed>.parquet``, with one row per file: file_id, file_name, landed_at and content.
+
+A feed may also be given by a path of its own: a lone file of any name, a folder or a bundle.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from codecs import BOM_UTF8
+from collections.abc import Callable, Iterator
+from functools import reduce
 from urllib.parse import quote
 
+import pyarrow as pa
 from pyarrow.fs import FileSelector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lapsemart.functions.delimited import lines_of
+from lapsemart.functions.delimited import first_filled_line, lines_of
+from lapsemart.operators.conform import conform_columns, normalize_column_names
 from lapsemart.operators.skew import lookup
 from lapsemart.sources.filesystem import Folder
 from lapsemart.sources.literals import literal_rows
 from lapsemart.sources.scratch import materialize
-from lapsemart.tables import Table
+from lapsemart.tables import CLIENT_FILES, Table
 
 # Rewrites the column ``header``, in a frame with one row per file, into what the lines need.
 HeaderReader = Callable[[DataFrame], DataFrame]
 
+_BUNDLE_SCHEMA = CLIENT_FILES.schema
 _CHUNK_LINES = 10_000
 
 
-def locate(spark: SparkSession, landing_dir: str, feed: Table) -> str:
-    """The path of a feed: its Parquet form if there is one, else its folder of files."""
-    landing = Folder(spark, landing_dir)
-    for name in (f"{feed.name}.parquet", feed.name):
-        if landing.has(name):
-            return landing.path(name)
-    raise FileNotFoundError(f"The feed {feed.name} is missing from {landing.uri}")
-
+def locate(spark: SparkSession, landing_dir: str, feed: Table, path: str | None = None) -> str:
+    """Where a feed is: at ``path`` if that is given, or else under its name in the landing folder.
 
-def landed_files(spark: SparkSession, landing_dir: str, feed: Table) -> DataFrame:
-    """One row per file: file_id, file_name, landed_at and its ``content`` as bytes (under 2 GB)."""
-    path = locate(spark, landing_dir, feed)
+    A lone file may stand for the landing folder. A feed that is missing, or that would be read
+    only in part, is an error.
+    """
+    place = Folder(spark, path or landing_dir)
+    if place.is_file() and place.uri.rpartition("/")[2].startswith((".", "_")):
+        raise ValueError(f"Spark takes {place.uri} for a hidden file and would read none of it")
+    if place.is_file() or path and place.has(""):
+        return place.uri
+    found = [place.path(name) for name in (f"{feed.name}.parquet", feed.name) if place.has(name)]
+    if not found:
+        raise FileNotFoundError(f"The feed {feed.name} is missing from {place.uri}")
+    if len(found) > 1:
+        raise ValueError(f"Both {' and '.join(found)} hold the feed; give the path of each in turn")
+    return found[0]
+
+
+def landed_files(spark: SparkSession, path: str) -> DataFrame:
+    """One row per file: file_id, file_name, landed_at and its ``content`` as bytes (under 2 GB).
+
+    A query that leaves out the content reads none of it, and then files may be of any size.
+    """
     if _is_bundle(path):
-        return _from_bundle(spark.read.schema(feed.schema).parquet(path))
-    files = _from_binary_files(spark.read.load(path, "binaryFile", recursiveFileLookup=True))
-    return files.union(_empty_files(spark, path))
+        return _from_bundle(spark.read.schema(_BUNDLE_SCHEMA).parquet(_literal(path)))
+    files = spark.read.load(_literal(path), "binaryFile", recursiveFileLookup=True)
+    return _from_binary_files(files).union(_empty_files(spark, path))
+
+
+def landed_rows(spark: SparkSession, path: str, feed: Table) -> DataFrame:
+    """A Parquet feed's rows, bound by normalised name. Absent columns are null, extra ones go."""
+    return conform_columns(normalize_column_names(spark.read.parquet(_literal(path))), feed.columns)
 
 
 def landed_lines(
-    spark: SparkSession, landing_dir: str, feed: Table, read_header: HeaderReader | None = None
+    spark: SparkSession,
+    path: str,
+    read_header: HeaderReader | None = None,
+    only: DataFrame | None = None,
 ) -> DataFrame:
     """The non-empty lines of a feed's files: file_id, landed_at, line_no (from 1) and line.
 
     Lines end with LF or CRLF, and a leading byte-order mark is dropped. With ``read_header``,
     each file's first non-empty line is left out and reaches its other lines as ``header``.
+    ``only`` has the file_id and landed_at of the files to read, if not all are wanted.
     """
-    path = locate(spark, landing_dir, feed)
     if _is_bundle(path):
-        return split_lines(landed_files(spark, landing_dir, feed), read_header)
-    return _scan_lines(spark, path, read_header)
+        return split_lines(_of_files(landed_files(spark, path), only), read_header)
+    return _number_lines(_scan_blocks(spark, path, only), read_header)
+
+
+def landed_headers(spark: SparkSession, path: str) -> DataFrame:
+    """Each file's id and first non-empty line as ``header``, which is null if there is none."""
+    if _is_bundle(path):
+        header = first_filled_line(F.col("content")).alias("header")
+        return landed_files(spark, path).select("file_id", header)
+    lines = _scan_blocks(spark, path).unionByName(
+        _empty_files(spark, path).select("file_id"), allowMissingColumns=True
+    )
+    filled = F.when(F.col("line") != "", F.struct("_block", "_counter", "line"))
+    return lines.groupBy("file_id").agg(F.min(filled)["line"].alias("header"))
 
 
 def split_lines(files: DataFrame, read_header: HeaderReader | None = None) -> DataFrame:
@@ -96,27 +135,51 @@ def split_lines(files: DataFrame, read_header: HeaderReader | None = None) -> Da
     return _data_lines(lines)
 
 
-def _scan_lines(spark: SparkSession, folder: str, read_header: HeaderReader | None) -> DataFrame:
-    """Read files of any size in parallel blocks, and number their lines from the blocks' sizes."""
-    text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
-    lines = materialize(
-        text.select(
-            *_file_identity(),
-            F.col("_metadata.file_block_start").alias("_block"),
-            F.monotonically_increasing_id().alias("_counter"),
-            F.regexp_replace("value", r"\r\z", "").alias("line"),
-        ).drop("file_name")
-    )
+def _of_files(rows: DataFrame, only: DataFrame | None, *added: Column) -> DataFrame:
+    """The rows of the wanted files. Those that landed before the first of them are not opened.
+
+    The ``added`` columns are computed before any shuffle, while the rows are still in file order.
+    """
+    if only is None:
+        return rows.select("*", *added)
+    (earliest,) = only.agg(F.unix_micros(F.min("landed_at"))).first()
+    recent = rows.where(F.col("landed_at") >= F.timestamp_micros(F.lit(earliest).cast("bigint")))
+    return recent.select("*", *added).join(only, "file_id", "left_semi")
+
+
+def _scan_blocks(spark: SparkSession, path: str, only: DataFrame | None = None) -> DataFrame:
+    """Read files of any size in parallel blocks. ``_counter`` rises by one within a block."""
+    text = spark.read.text(_literal(path), lineSep="\n", recursiveFileLookup=True)
+    lines = text.select(
+        *_file_identity(),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.col("_metadata.file_size").alias("_file_bytes"),
+        (F.octet_length("value") + 1).alias("_bytes"),
+        F.col("value").endswith("\r").alias("_had_return"),
+        F.regexp_replace("value", r"\r\z", "").alias("line"),
+    ).drop("file_name")
+    return _of_files(lines, only, F.monotonically_increasing_id().alias("_counter"))
+
+
+def _number_lines(lines: DataFrame, read_header: HeaderReader | None) -> DataFrame:
+    """Number the lines of blocks within their files, from the blocks' sizes."""
+    lines = materialize(lines)
     file = Window.partitionBy("file_id")
     lines_before = F.sum("_size").over(file.orderBy("_block")) - F.col("_size")
+    # Lines were measured with an LF each and without a byte-order mark.
+    missing_bytes = F.sum("_block_bytes").over(file) - F.col("_all_bytes")
+    lacks_last_feed = missing_bytes.isin(1, 1 - len(BOM_UTF8))
     blocks = (
         lines.groupBy("file_id", "_block")
         .agg(
             F.count("*").alias("_size"),
+            F.sum("_bytes").alias("_block_bytes"),
+            F.max("_file_bytes").alias("_all_bytes"),
             F.min("_counter").alias("_first"),
             F.min(F.when(F.col("line") != "", F.struct("_counter", "line"))).alias("_filled"),
         )
         .withColumn("_shift", lines_before + 1 - F.col("_first"))
+        .withColumn("_unended", F.when(lacks_last_feed, F.sum("_size").over(file)))
     )
     if read_header:
         first_filled = F.struct(
@@ -126,7 +189,11 @@ def _scan_lines(spark: SparkSession, folder: str, read_header: HeaderReader | No
         header = F.min(F.when(F.isnotnull("_filled"), first_filled)).over(file)
         blocks = read_header(blocks.withColumn("_header", header).select("*", "_header.*"))
     numbered = lookup(lines, materialize(blocks), ["file_id", "_block"], "inner")
-    return _data_lines(numbered.withColumn("line_no", F.col("_counter") + F.col("_shift")))
+    line_no = F.col("_counter") + F.col("_shift")
+    # A CR that no LF follows ends no line, and so belongs to the last value.
+    keeps_return = F.col("_had_return") & (line_no == F.col("_unended"))
+    line = F.when(keeps_return, F.concat("line", F.lit("\r"))).otherwise(F.col("line"))
+    return _data_lines(numbered.withColumns({"line_no": line_no, "line": line}))
 
 
 def _data_lines(lines: DataFrame) -> DataFrame:
@@ -155,6 +222,11 @@ def stream_files(spark: SparkSession, landing_dir: str, feed: Table, **options:
     return _from_binary_files(files)
 
 
+def _literal(path: str) -> str:
+    """The path in a form in which Spark's readers take none of its characters for a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def _is_bundle(path: str) -> bool:
     return path.endswith(".parquet")
 
@@ -167,21 +239,34 @@ def _from_binary_files(files: DataFrame) -> DataFrame:
     return files.select(*_file_identity(), "content")
 
 
-def _empty_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files without a single byte, which Spark's scans pass over."""
-    filesystem, root = Folder(spark, folder).in_arrow()
-    found = [
-        {
-            "file_path": entry.path,
-            "file_name": quote(entry.base_name),
-            "file_modification_time": entry.mtime.isoformat(),
-        }
-        for entry in filesystem.get_file_info(FileSelector(root, recursive=True))
-        if entry.size == 0 and not re.search(r"/[._]", entry.path.removeprefix(root))
-    ]
-    schema = "file_path string, file_name string, file_modification_time timestamp"
-    listed = literal_rows(spark, found, schema).select(F.struct("*").alias("_metadata"))
-    return _from_binary_files(listed.withColumn("content", F.lit(b"")))
+def _empty_files(spark: SparkSession, path: str) -> DataFrame:
+    """The files without a single byte, which Spark's scans pass over.
+
+    Tasks list the folders, one level of the tree at a time.
+    """
+    filesystem, root = Folder(spark, path).in_arrow()
+    names = ["file_path", "file_name", "file_modification_time", "is_file"]
+
+    def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for place in filesystem.get_file_info(batch["file_path"].to_pylist()):
+                inside = [place] if place.is_file else filesystem.get_file_info(FileSelector(place.path))
+                found = [
+                    (entry.path, quote(entry.base_name), (entry.mtime_ns or 0) // 10**6, entry.is_file)
+                    for entry in inside
+                    if not entry.size and not entry.base_name.startswith((".", "_"))
+                ]
+                if found:
+                    yield pa.record_batch(list(zip(*found)), names=names)
+
+    schema = "file_path string, file_name string, file_modification_time bigint, is_file boolean"
+    folders, levels = literal_rows(spark, [{"file_path": root}], "file_path string"), []
+    while not levels or not folders.isEmpty():
+        levels.append(materialize(folders.repartition("file_path").mapInArrow(list_entries, schema)))
+        folders = levels[-1].where("NOT is_file")
+    files = reduce(DataFrame.union, levels).where("is_file")
+    files = files.withColumn("file_modification_time", F.timestamp_millis("file_modification_time"))
+    return _from_binary_files(files.select(F.struct("*").alias("_metadata"), F.lit(b"").alias("content")))
 
 
 def _file_identity() -> list[Column]:

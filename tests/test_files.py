@@ -167,3 +167,40 @@ def test_exported_files_are_sorted_in_name_order(spark, awkward_dir, tmp_path, a
     assert [line for lines in files for line in lines[1:]] == [
         ",".join('""' if value is None else f'"{value}"' for value in row[1:]) for row in clients
     ]
+
+
+def test_a_bundle_beside_a_folder_is_refused(spark, tmp_path):
+    (tmp_path / "client_files").mkdir()
+    with pytest.raises(ValueError, match="Both"):
+        load_client_files(spark, write_tables(tmp_path, client_files=[]))
+
+
+def test_each_loader_takes_a_lone_file_or_a_folder_of_any_name(spark, tmp_path):
+    (folder := tmp_path / "from [the] office").mkdir()
+    (clients := folder / "members {new}.dat").write_text("client_id,name\n1,A\n")
+    (products := tmp_path / "plans").write_text("banner\nP|Basic|Entry|Active\n")
+    pq.write_table(pa.table({"policy_id": ["X"]}), lapses := tmp_path / "lapses.bin")
+
+    expected = [("1", "A", None, None)]
+    assert tuples(load_client_files(spark, str(clients)).drop("file_id")) == expected
+    by_folder = load_client_files(spark, str(tmp_path), path=str(folder))
+    assert tuples(by_folder.drop("file_id")) == expected
+    assert load_product_files(spark, str(tmp_path), path=str(products)).first().tier == "Entry"
+    assert load_lapse_file(spark, str(lapses)).first().policy_id == "X"
+    with pytest.raises(FileNotFoundError):
+        load_client_files(spark, str(tmp_path), path=str(tmp_path / "mistyped"))
+    (hidden := tmp_path / "_members.csv").write_text("client_id\n1\n")
+    with pytest.raises(ValueError, match="hidden"):
+        load_client_files(spark, str(hidden))
+
+
+def test_both_readers_keep_a_last_return_without_a_line_feed(spark, tmp_path):
+    endings = ["\r", "\r\n", "", "\n\r", "\r\r\n"]
+    contents = [f"{mark}client_id\r\n3{ending}" for mark in ("", "\ufeff") for ending in endings]
+    bundle = [(n, "a.csv", utc(2026, 1, 1), content) for n, content in enumerate(contents)]
+    bundle_dir = write_tables(tmp_path / "bundle", client_files=bundle)
+    for file in source_rows(bundle_dir, "client_files"):
+        land_file(tmp_path / "client_files", file)
+    staged = bag(load_client_files(spark, str(tmp_path)))
+    assert staged == bag(load_client_files(spark, bundle_dir))
+    assert staged[0, "3\r", None, None, None] == staged[1, "3", None, None, None] == 1
