@@ -11,9 +11,10 @@ from lapsemart.functions.dates import date_key, in_calendar, month_key
 from lapsemart.functions.money import total
 from lapsemart.functions.text import is_blank, normalize_code
 from lapsemart.operators.dedup import latest_per_key
-from lapsemart.operators.merge import absent_rows, fill_surrogate_keys, surrogate_keys
-from lapsemart.operators.numbering import number_rows
-from lapsemart.operators.skew import lookup
+from lapsemart.operators.merge import absent_rows, surrogate_keys
+from lapsemart.operators.numbering import highest
+from lapsemart.operators.row_ids import fill_row_ids, with_row_ids
+from lapsemart.operators.skew import hot_key_filter, lookup, size_in_bytes
 from lapsemart.session import in_parallel
 from lapsemart.sources.warehouse import Load, open_warehouse
 from lapsemart.tables import (
@@ -35,7 +36,7 @@ LATE_FROM = datetime(2026, 12, 1, tzinfo=timezone.utc)
 
 _LAST_ARRIVAL = f"{LAPSES_BY_MONTH.name}:last_arrival"
 
-# One policy on one day is one event. The day leads, so rows in this order are sorted by month.
+# One policy on one day is one event.
 _EVENT = ["lapse_date_key", "policy_id"]
 _FACT_VALUES = ["client_key", "product_key", "premium_amount", "lapse_status"]
 
@@ -85,9 +86,10 @@ def resolve_keys(
 def lapse_facts(
     lapses: DataFrame, clients: DataFrame, products: DataFrame, run_time: datetime
 ) -> DataFrame:
-    """One fact per source row, numbered by day and then by all other values."""
+    """One fact per source row, with an id that follows from the rows' values."""
     facts = resolve_keys(lapses, clients, products).select(*_EVENT, *_FACT_VALUES)
-    return number_rows(facts, facts.columns, "lapse_id").withColumn("loaded_at", F.lit(run_time))
+    numbered = with_row_ids(facts, "lapse_id", FCT_LAPSES.month(), size_in_bytes(lapses))
+    return numbered.withColumn("loaded_at", F.lit(run_time))
 
 
 def fact_changes(
@@ -100,18 +102,31 @@ def fact_changes(
     """The facts that source rows add or correct; of an event's rows, the last received counts."""
     precedence = ["received_at", "premium_amount", "lapse_status", "client_id", "product_code"]
     events = lapses.withColumn("lapse_date_key", date_key("lapse_date"))
-    # The filter is the one that the inner join implies, so both joins share the winners' shuffle.
     events = events.where("policy_id IS NOT NULL AND lapse_date_key IS NOT NULL")
     winners = latest_per_key(events, _EVENT, precedence)
 
     known = in_months_of(lapses, stored).select("lapse_id", *_EVENT)
-    corrected = lookup(known, winners, _EVENT, "inner")
-    added = absent_rows(winners, known.select(*_EVENT).distinct(), _EVENT)
-    changes = corrected.unionByName(added, allowMissingColumns=True)
+    if (is_hot := hot_key_filter(known, _EVENT)) is None:
+        changes = winners.join(known, _EVENT, "left")
+    else:
+        # An outer join cannot be salted, so events with very many stored facts join apart.
+        hot_winners, hot_facts = winners.where(is_hot), known.where(is_hot)
+        added = absent_rows(hot_winners, hot_facts.select(*_EVENT).distinct(), _EVENT)
+        changes = (
+            winners.where(~is_hot)
+            .join(known.where(~is_hot), _EVENT, "left")
+            .unionByName(lookup(hot_facts, hot_winners, _EVENT, "inner", skew_of=known))
+            .unionByName(added, allowMissingColumns=True)
+        )
 
     facts = resolve_keys(changes, clients, products, skew_of=lapses)
-    facts = facts.select("lapse_id", *_EVENT, *_FACT_VALUES)
-    numbered = fill_surrogate_keys(facts, stored, "lapse_id", _EVENT)
+    numbered = fill_row_ids(
+        facts.select("lapse_id", *_EVENT, *_FACT_VALUES),
+        "lapse_id",
+        highest(stored, "lapse_id"),
+        FCT_LAPSES.month(),
+        size_in_bytes(lapses) + (0 if is_hot is None else size_in_bytes(known)),
+    )
     return numbered.withColumn("loaded_at", F.lit(run_time))
 
 
@@ -125,7 +140,7 @@ def rebuild_facts(load: Load, source: Table = RAW_LAPSES) -> int:
     """Replace the fact table with the source's rows and return their number."""
     clients, products = load.read(DIM_CLIENTS), load.read(DIM_PRODUCTS)
     facts = lapse_facts(load.read(source), clients, products, load.run_time)
-    return load.replace(FCT_LAPSES, load.write(FCT_LAPSES, facts, sorted_by_month=True))
+    return load.replace(FCT_LAPSES, load.write(FCT_LAPSES, facts, grouped_by_month=True))
 
 
 def merge_facts(load: Load) -> int:
@@ -139,7 +154,7 @@ def merge_facts(load: Load) -> int:
 
     def merge() -> int:
         changes = fact_changes(lapses, *star, load.run_time)
-        return load.upsert(FCT_LAPSES, load.write(FCT_LAPSES, changes, sorted_by_month=True))
+        return load.upsert(FCT_LAPSES, load.write(FCT_LAPSES, changes, grouped_by_month=True))
 
     def quarantine() -> int:
         return load.replace(UNMERGED_LAPSES, no_events.withColumn("reasons", reasons))

@@ -28,38 +28,34 @@ def keyed_lapses(
 
 
 def rebuilt_facts(clients: str = "dim_clients", products: str = "dim_products") -> str:
-    """The fact table after a rebuild."""
+    """The fact table after a rebuild. New ids come from a hash that SQL lacks, and are null here."""
     return f"""
-        SELECT row_number() OVER (
-                   ORDER BY lapse_date_key NULLS FIRST, policy_id NULLS FIRST,
-                            client_key NULLS FIRST, product_key NULLS FIRST,
-                            premium_amount NULLS FIRST, lapse_status NULLS FIRST
-               ) AS lapse_id,
-               {_FACT_VALUES}
+        SELECT NULL::BIGINT AS lapse_id, {_FACT_VALUES}
         FROM ({keyed_lapses("raw_lapses", clients, products)})
     """
 
 
+def merged_facts(stored: str = "fct_lapses", *sources: str) -> str:
+    """The fact table after a merge of ``keyed_lapses(*sources)``, with null for the new ids."""
+    return f"""
+        WITH winners AS (
+            SELECT {_FACT_VALUES} FROM ({keyed_lapses(*sources)})
+            WHERE policy_id IS NOT NULL AND lapse_date IS NOT NULL
+            QUALIFY 1 = row_number() OVER (
+                PARTITION BY policy_id, lapse_date
+                ORDER BY received_at DESC, premium_amount DESC NULLS LAST,
+                         lapse_status DESC NULLS LAST, client_id DESC NULLS LAST,
+                         product_code DESC NULLS LAST)
+        )
+        SELECT * FROM {stored} ANTI JOIN winners USING (policy_id, lapse_date_key)
+        UNION ALL
+        SELECT lapse_id, winners.* FROM winners JOIN {stored} USING (policy_id, lapse_date_key)
+    """
+
+
 REBUILT_FACTS = rebuilt_facts()
 
-MERGED_FACTS = f"""
-    WITH winners AS (
-        SELECT {_FACT_VALUES} FROM ({keyed_lapses()})
-        WHERE policy_id IS NOT NULL AND lapse_date IS NOT NULL
-        QUALIFY 1 = row_number() OVER (
-            PARTITION BY policy_id, lapse_date
-            ORDER BY received_at DESC, premium_amount DESC NULLS LAST, lapse_status DESC NULLS LAST,
-                     client_id DESC NULLS LAST, product_code DESC NULLS LAST)
-    )
-    SELECT * FROM fct_lapses ANTI JOIN winners USING (policy_id, lapse_date_key)
-    UNION ALL
-    SELECT lapse_id, winners.* FROM winners JOIN fct_lapses USING (policy_id, lapse_date_key)
-    UNION ALL
-    SELECT (SELECT coalesce(max(lapse_id), 0) FROM fct_lapses)
-               + row_number() OVER (ORDER BY lapse_date_key, policy_id),
-           *
-    FROM winners ANTI JOIN fct_lapses USING (policy_id, lapse_date_key)
-"""
+MERGED_FACTS = merged_facts()
 
 LATE_LAPSE_MONTHS = f"""
     SELECT date_trunc('month', lapse_date)::DATE AS lapse_month,

@@ -189,13 +189,13 @@ class Load(Snapshot):
         """Rewrite a table that has grown by many appends or upserts into one folder."""
         self.replace(table, self.read(table))
 
-    def write(self, table: Table, rows: DataFrame, *, sorted_by_month: bool = False) -> Written:
+    def write(self, table: Table, rows: DataFrame, *, grouped_by_month: bool = False) -> Written:
         """Store the table's columns of these rows in a new folder.
 
-        Rows that are already ``sorted_by_month`` need no shuffle to be stored by month.
+        Rows that are already ``grouped_by_month`` need no shuffle to be stored by month.
         """
         rows = _with_month(rows.selectExpr(*_typed(table.columns)), table)
-        if table.month and not sorted_by_month:
+        if table.month and not grouped_by_month:
             # Gathers each month into few files, yet splits a large month over many tasks.
             rows = rows.hint("rebalance", MONTH_COLUMN)
         folder, seen = _new_folder(table), Observation()

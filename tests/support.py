@@ -13,6 +13,7 @@ from uuid import uuid4
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from lapsemart.operators.skew import HOT_KEY_ROWS_SETTING
 
@@ -116,6 +117,15 @@ def assert_matches_sql(frame, data_dir: str, query: str) -> None:
         assert all(map(_same, ours, theirs)), f"{ours} != {theirs}"
 
 
+def without_new_ids(facts, data_dir: str, keeps_stored: bool):
+    """Check that fact ids are distinct, and turn those above the stored ones, or 0, into null."""
+    ids = [lapse_id for (lapse_id,) in tuples(facts.select("lapse_id"))]
+    assert len(set(ids) - {None}) == len(ids)
+    stored = source_rows(data_dir, "fct_lapses") if keeps_stored else []
+    highest = max((row["lapse_id"] for row in stored), default=0)
+    return facts.withColumn("lapse_id", F.when(facts.lapse_id <= highest, facts.lapse_id))
+
+
 def _signature(table: pa.Table) -> list[tuple[str, str]]:
     def plain(kind: pa.DataType) -> str:
         return f"list of {kind.value_type}" if pa.types.is_list(kind) else str(kind)

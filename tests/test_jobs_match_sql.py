@@ -47,7 +47,7 @@ from lapsemart.reports import (
     preload_sql,
 )
 from lapsemart.streaming import lapse_feed, lapse_feed_sql, upserts, upserts_sql
-from tests.support import CLUSTER_LIKE, assert_matches_sql, session_settings
+from tests.support import CLUSTER_LIKE, assert_matches_sql, session_settings, without_new_ids
 
 STATEMENTS = {
     staging.load_client_files: staging_sql.STAGED_CLIENT_FILES,
@@ -118,6 +118,13 @@ STATEMENTS = {
     lapse_feed.stream_policy_status: lapse_feed_sql.POLICY_STATES,
 }
 
+NUMBERING_JOBS = (
+    facts.build_lapse_fact,
+    facts.merge_lapse_fact,
+    runs.warehouse_first_load,
+    runs.warehouse_run_from_files,
+)
+
 SETTINGS_BY_DATA = {
     "sample_dir": {},
     "awkward_dir": {**CLUSTER_LIKE, "spark.sql.session.timeZone": "Pacific/Auckland"},
@@ -133,7 +140,10 @@ def comparisons(request, spark):
     def compare(job) -> None:
         session = spark.newSession()
         with session_settings(session, SETTINGS_BY_DATA[request.param]):
-            assert_matches_sql(job(session, data_dir), data_dir, STATEMENTS[job])
+            result = job(session, data_dir)
+            if job in NUMBERING_JOBS:
+                result = without_new_ids(result, data_dir, job is facts.merge_lapse_fact)
+            assert_matches_sql(result, data_dir, STATEMENTS[job])
 
     tests = (item for item in request.session.items if item.module is request.module)
     selected = dict.fromkeys(test.callspec.params["job"] for test in tests)

@@ -10,10 +10,12 @@ from pathlib import Path
 
 import pytest
 
+from lapsemart.operators import row_ids
 from lapsemart.plans import backfill, cleaning, dimensions, facts
 from lapsemart.plans.backfill_sql import DELIVERY_REPORT
 from lapsemart.plans.quality import run_quality_checks
 from lapsemart.plans.views import quality_summary
+from lapsemart.sources import scratch
 from lapsemart.sources.warehouse import open_warehouse, read_table
 from lapsemart.tables import (
     DIM_CLIENTS,
@@ -76,14 +78,30 @@ def test_a_large_merge_rewrites_only_its_months(spark, tmp_path, warehouse_dir,
 
     january, february = date(2026, 1, 1), date(2026, 2, 1)
     first = deliver("first", (january, 1), (DAY, 2), (february, 3), (None, 4))
-    before = set(facts.build_lapse_fact(spark, first, warehouse_dir).inputFiles())
+    built = facts.build_lapse_fact(spark, first, warehouse_dir)
+    before, ids = set(built.inputFiles()), dict(tuples(built.select("premium_amount", "lapse_id")))
     second = deliver("second", (DAY, 5), (date(2026, 3, 1), 6))
     merged = facts.merge_lapse_fact(spark, second, warehouse_dir)
 
     kept = {Path(file).parent.name for file in before & set(merged.inputFiles())}
     assert kept == {"month_key=202602", "month_key=__HIVE_DEFAULT_PARTITION__"}
-    premiums = sorted(tuples(merged.select("lapse_id", "premium_amount")))
-    assert premiums == [(1, 4), (2, 1), (3, 5), (4, 3), (5, 6)]
+    *stored, (_, added) = sorted(tuples(merged.select("lapse_id", "premium_amount")))
+    assert (dict(stored), added) == ({ids[1]: 1, ids[2]: 5, ids[3]: 3, ids[4]: 4}, 6)
+
+
+def test_a_flood_of_identical_rows_is_spread_and_written_once(
+    spark, tmp_path, warehouse_dir, as_on_a_cluster, monkeypatch
+):
+    monkeypatch.setattr(row_ids, "_COPIES_PER_LOT", 70)
+    data_dir = write_tables(tmp_path, raw_lapses=[("1", "A", DAY, "P", None, None, NOON)] * 3000)
+    ids = bag(facts.build_lapse_fact(spark, data_dir).select("lapse_id"))
+    assert len(ids) == 3000 and min(ids) > (0,)
+
+    monkeypatch.setattr(row_ids, "_BYTES_PER_SLICE", 50)
+    monkeypatch.setattr(scratch, "scratch_path", None)
+    spread = facts.build_lapse_fact(spark, data_dir, warehouse_dir)
+    assert bag(spread.select("lapse_id")) == ids and len(spread.inputFiles()) > 4
+    assert bag(facts.merge_lapse_fact(spark, data_dir, warehouse_dir).select("lapse_id")) == ids
 
 
 def test_populating_again_inserts_nothing(spark, awkward_dir, warehouse_dir):
