@@ -13,9 +13,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lapsemart.functions.dates import utc_day
 from lapsemart.operators.dedup import latest_per_key
 from lapsemart.operators.merge import absent_rows, fill_surrogate_keys
-from lapsemart.plans.dimensions import screen_clients
+from lapsemart.plans.dimensions import screen_clients, with_origin
 from lapsemart.session import in_parallel
 from lapsemart.sources.scratch import materialize
 from lapsemart.sources.warehouse import Load, Snapshot, open_warehouse
@@ -24,6 +25,7 @@ from lapsemart.tables import (
     CLIENT_FIELDS,
     DIM_CLIENTS,
     REJECTED_CLIENTS,
+    REPLAYED_CLIENT_ROWS,
     STG_CLIENTS,
 )
 
@@ -67,17 +69,32 @@ def delivery_report(winners: DataFrame, rejected: DataFrame, stored: DataFrame)
     return report.withColumn("clients_after", stored.agg(F.count("*")).scalar() + inserted_so_far)
 
 
-def pending_deliveries(snapshot: Snapshot) -> list[date]:
-    """The days of the staged deliveries that have not been applied, oldest first."""
-    staged = snapshot.read(STG_CLIENTS).select("batch_date").dropna().distinct()
-    pending = absent_rows(staged, snapshot.read(CLIENT_DELIVERIES), ["batch_date"])
-    return sorted(row.batch_date for row in pending.collect())
+def unreplayed_rows(snapshot: Snapshot) -> DataFrame:
+    """The staged rows that no backfill has taken. A file's delivery is the UTC day it landed."""
+    day = F.coalesce("batch_date", utc_day("landed_at"))
+    staged = with_origin(snapshot.read(STG_CLIENTS)).withColumn("batch_date", day)
+    return absent_rows(staged, snapshot.read(REPLAYED_CLIENT_ROWS), ["origin"])
+
+
+def pending_deliveries(snapshot: Snapshot) -> tuple[list[date], DataFrame | None]:
+    """The days still to apply, oldest first, and the rows that it is too late for, if any.
+
+    Those would overwrite newer deliveries, or belong to none. They come with their ``reason``.
+    """
+    rows, day = unreplayed_rows(snapshot), F.col("batch_date")
+    last = snapshot.read(CLIENT_DELIVERIES).agg(F.max(day)).first()[0] or date.min
+    days = [row.batch_date for row in rows.select(day).distinct().collect()]
+    pending = sorted(found for found in days if found and found > last)
+    if len(pending) == len(days):
+        return pending, None
+    reason = F.when(day.isNull(), "MISSING_DELIVERY_DATE").when(day <= last, "LATE_DELIVERY")
+    return pending, rows.withColumn("reason", reason).where(F.isnotnull("reason"))
 
 
 def apply_deliveries(load: Load, days: Sequence[date]) -> None:
     """Apply these deliveries in date order, and log them in the same load."""
     stored = load.read(DIM_CLIENTS)
-    staged = load.read(STG_CLIENTS).where(F.col("batch_date").isin(list(days)))
+    staged = unreplayed_rows(load).where(F.col("batch_date").isin(list(days)))
     accepted, rejected = screen_clients(staged)
     winners = materialize(delivery_winners(accepted, stored))
 
@@ -92,6 +109,7 @@ def apply_deliveries(load: Load, days: Sequence[date]) -> None:
         load.spark,
         upsert_clients,
         lambda: load.upsert(REJECTED_CLIENTS, rejected),
+        lambda: load.append(REPLAYED_CLIENT_ROWS, staged),
         lambda: load.append(CLIENT_DELIVERIES, delivery_report(winners, rejected, stored)),
     )
 
@@ -107,11 +125,16 @@ def replay_client_batches(
 
     A later delivery overwrites an earlier one, whatever its record numbers. The dimension and
     the log of applied deliveries are published together after every ``deliveries_per_load``
-    deliveries, so a stopped backfill resumes without applying one twice.
+    deliveries, so a stopped backfill resumes without applying one twice. Rows that turn up for a
+    day which the backfill has passed go to quarantine.
     """
-    stored = [DIM_CLIENTS, CLIENT_DELIVERIES]
+    stored = [DIM_CLIENTS, CLIENT_DELIVERIES, REPLAYED_CLIENT_ROWS]
     warehouse = open_warehouse(spark, data_dir, warehouse_dir, inputs=[STG_CLIENTS], stored=stored)
-    days = pending_deliveries(warehouse.snapshot())
+    days, stragglers = pending_deliveries(warehouse.snapshot())
+    if stragglers:
+        with warehouse.load() as load:
+            load.upsert(REJECTED_CLIENTS, stragglers)
+            load.append(REPLAYED_CLIENT_ROWS, stragglers)
     for start in range(0, len(days), deliveries_per_load):
         with warehouse.load() as load:
             apply_deliveries(load, days[start : start + deliveries_per_load])

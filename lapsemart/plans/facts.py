@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,8 +35,6 @@ from lapsemart.tables import (
 # Rows received from this instant on form the late increment, unless a job is told otherwise.
 LATE_FROM = datetime(2026, 12, 1, tzinfo=timezone.utc)
 
-_LAST_ARRIVAL = f"{LAPSES_BY_MONTH.name}:last_arrival"
-
 # One policy on one day is one event.
 _EVENT = ["lapse_date_key", "policy_id"]
 _FACT_VALUES = ["client_key", "product_key", "premium_amount", "lapse_status"]
@@ -143,45 +142,53 @@ def rebuild_facts(load: Load, source: Table = RAW_LAPSES) -> int:
     return load.replace(FCT_LAPSES, load.write(FCT_LAPSES, facts, grouped_by_month=True))
 
 
+def unmergeable(lapses: DataFrame) -> DataFrame:
+    """The source rows that name no event, with their ``reasons``."""
+    no_policy, no_date = F.isnull("policy_id"), F.isnull("lapse_date")
+    reasons = broken_rules(MISSING_POLICY=no_policy, MISSING_DATE=no_date)
+    return lapses.where(no_policy | no_date).withColumn("reasons", reasons)
+
+
 def merge_facts(load: Load) -> int:
     """Merge the source's rows into the fact table and return the number of facts written."""
-    reasons = broken_rules(
-        MISSING_POLICY=F.isnull("policy_id"), MISSING_DATE=F.isnull("lapse_date")
-    )
-    lapses = load.read(RAW_LAPSES)
-    no_events = lapses.where("policy_id IS NULL OR lapse_date IS NULL")
-    star = [load.read(table) for table in (FCT_LAPSES, DIM_CLIENTS, DIM_PRODUCTS)]
+    tables = (load.read(table) for table in (RAW_LAPSES, FCT_LAPSES, DIM_CLIENTS, DIM_PRODUCTS))
+    changes = fact_changes(*tables, load.run_time)
+    return load.upsert(FCT_LAPSES, load.write(FCT_LAPSES, changes, grouped_by_month=True))
+
 
-    def merge() -> int:
-        changes = fact_changes(lapses, *star, load.run_time)
-        return load.upsert(FCT_LAPSES, load.write(FCT_LAPSES, changes, grouped_by_month=True))
+def unstored_lapses(lapses: DataFrame, stored: DataFrame) -> DataFrame:
+    """The source rows that ``stored`` lacks. A row that is there twice accounts for two of them.
+
+    Of the stored rows, only those received in the same period as the source's are read.
+    """
+    if stored.isEmpty():
+        return lapses
+    received = F.col("received_at")
+    period = lapses.agg(*(F.unix_micros(end(received)) for end in (F.min, F.max))).first()
+    first, last = (F.timestamp_micros(F.lit(end).cast("bigint")) for end in period)
+    comparable = stored.where(received.between(first, last) | received.isNull())
+    return lapses.exceptAll(comparable.select(*lapses.columns))
 
-    def quarantine() -> int:
-        return load.replace(UNMERGED_LAPSES, no_events.withColumn("reasons", reasons))
 
-    return in_parallel(load.spark, merge, quarantine)[0]
+def append_unstored(load: Load, table: Table, lapses: DataFrame) -> int:
+    """Append what the table lacks of these source rows, and return how many that is."""
+    return load.append(table, unstored_lapses(lapses, load.read(table, or_empty=True)))
 
 
 def append_received_lapses(load: Load, until: datetime | None = None) -> int:
-    """Add the source rows received since the last call, and before ``until``, to their months.
+    """Add the source rows that were received before ``until`` and are not stored yet.
 
-    The load records the last arrival that it took, so repeating it adds nothing; rows that land
-    afterwards must carry a later ``received_at``. Stored files are never touched. Rows dated
-    outside the calendar go to quarantine. Returns the number of rows added.
+    Rows are compared, not their times, so one that lands late with an old ``received_at`` is still
+    added, and repeating the load adds nothing. Stored files are never touched. Rows dated outside
+    the calendar go to quarantine. Returns the number of rows added.
     """
-    lapses, received_at = load.read(RAW_LAPSES), F.col("received_at")
-    if _LAST_ARRIVAL in load.marks:
-        lapses = lapses.where(received_at > F.timestamp_micros(F.lit(load.marks[_LAST_ARRIVAL])))
+    lapses, is_dated = load.read(RAW_LAPSES), in_calendar(load.spark, "lapse_date")
     if until:
-        lapses = lapses.where(received_at < F.lit(until))
-    (last_arrival,) = lapses.agg(F.unix_micros(F.max(received_at))).first()
-    if last_arrival is None:
-        return 0
-    load.marks[_LAST_ARRIVAL] = last_arrival
+        lapses = lapses.where(F.col("received_at") < F.lit(until))
     return in_parallel(
         load.spark,
-        lambda: load.append(LAPSES_BY_MONTH, lapses.where(in_calendar(load.spark, "lapse_date"))),
-        lambda: load.append(UNDATED_LAPSES, lapses.where(~in_calendar(load.spark, "lapse_date"))),
+        lambda: append_unstored(load, LAPSES_BY_MONTH, lapses.where(is_dated)),
+        lambda: append_unstored(load, UNDATED_LAPSES, lapses.where(~is_dated)),
     )[0]
 
 
@@ -221,7 +228,9 @@ def merge_lapse_fact(
     stored = [FCT_LAPSES, DIM_CLIENTS, DIM_PRODUCTS]
     warehouse = open_warehouse(spark, data_dir, warehouse_dir, inputs=[RAW_LAPSES], stored=stored)
     with warehouse.load(run_time) as load:
-        merge_facts(load)
+        rejected = unmergeable(load.read(RAW_LAPSES))
+        quarantine = partial(append_unstored, load, UNMERGED_LAPSES, rejected)
+        in_parallel(spark, partial(merge_facts, load), quarantine)
     return load.read(FCT_LAPSES).select(*FCT_LAPSES.columns)
 
 

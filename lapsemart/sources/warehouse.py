@@ -80,8 +80,10 @@ class Snapshot:
     def has(self, table: Table) -> bool:
         return table.name in self._manifest["tables"] or self._root.has(f"{table.name}.parquet")
 
-    def read(self, table: Table) -> DataFrame:
+    def read(self, table: Table, *, or_empty: bool = False) -> DataFrame:
         """The table's rows. The DataFrame keeps showing them whatever is loaded later."""
+        if or_empty and not self.has(table):
+            return self._scan(table, [])
         return self._read(table, **self.folders(table))
 
     def folders(self, table: Table) -> dict[str, list]:

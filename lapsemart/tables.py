@@ -177,6 +177,8 @@ CLIENT_DELIVERIES = Table(
         **_bigints("clients_inserted", "clients_changed", "clients_unchanged", "clients_after"),
     },
 )
+# The staged rows that a backfill has applied or quarantined.
+REPLAYED_CLIENT_ROWS = Table("replayed_client_rows", {"origin": _ORIGIN})
 MODEL_SCORES = Table(
     "model_scores", {**_text("model", "metric"), "value": "double", "scored_at": "timestamp"}
 )
