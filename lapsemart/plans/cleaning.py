@@ -46,17 +46,17 @@ def with_filled_incomes(clients: DataFrame, min_known: int = MIN_KNOWN_INCOMES)
     return impute_group_median(clients, "income", "province", "income_imputed", min_known)
 
 
-def audit_entries(staged: DataFrame, audit_log: DataFrame, run_time: datetime) -> DataFrame:
-    """A new log entry for every accepted client row that loses to a more recent one."""
-    accepted = screen_clients(staged).accepted.select(*CLIENT_FIELDS, "origin")
-    losers = number_rows(superseded_rows(accepted, ["client_id"], "origin"), ["origin"], "place")
-    return losers.select(
-        (highest(audit_log, "audit_id") + F.col("place")).alias("audit_id"),
-        *CLIENT_FIELDS,
-        F.lit(AUDIT_ACTION).alias("action"),
-        F.lit(AUDIT_REASON).alias("reason"),
-        F.lit(run_time).alias("archived_at"),
+def archive_clients(load: Load, records: DataFrame, order: str) -> int:
+    """Append client records to the audit log, with ids that rise with a unique column of theirs."""
+    entries = number_rows(records, [order], "place").withColumns(
+        {
+            "audit_id": highest(load.read(CLIENT_AUDIT), "audit_id") + F.col("place"),
+            "action": F.lit(AUDIT_ACTION),
+            "reason": F.lit(AUDIT_REASON),
+            "archived_at": F.lit(load.run_time),
+        }
     )
+    return load.append(CLIENT_AUDIT, entries)
 
 
 def normalize_product_staging(load: Load) -> int:
@@ -64,10 +64,15 @@ def normalize_product_staging(load: Load) -> int:
     return load.replace(STG_PRODUCTS, normalize_products(load.read(STG_PRODUCTS)))
 
 
-def archive_superseded_clients(load: Load) -> int:
-    """Append the superseded staged client rows to the audit log and return their number."""
-    entries = audit_entries(load.read(STG_CLIENTS), load.read(CLIENT_AUDIT), load.run_time)
-    return load.append(CLIENT_AUDIT, entries)
+def archive_superseded_clients(load: Load, accepted: DataFrame | None = None) -> int:
+    """Archive the accepted client rows that lose to a more recent one, and return their number.
+
+    The log remembers where each record came from, so staging one again does not archive it again.
+    """
+    accepted = accepted or screen_clients(load.read(STG_CLIENTS)).accepted
+    losers = superseded_rows(accepted.select(*CLIENT_FIELDS, "origin"), ["client_id"], "origin")
+    archived = load.read(CLIENT_AUDIT).where(F.isnotnull("origin"))
+    return archive_clients(load, absent_rows(losers, archived, ["origin", "client_id"]), "origin")
 
 
 def fill_incomes(load: Load, min_known: int = MIN_KNOWN_INCOMES) -> int:
@@ -108,14 +113,14 @@ def archive_duplicate_clients(
     """Append every superseded client record to the compliance audit log, and return the log.
 
     Exact copies of the surviving record are archived too, so that survivors and archived rows
-    together are all accepted rows.
+    together are all accepted rows. A record is archived once, however often it is staged.
     """
     warehouse = open_warehouse(
         spark, data_dir, warehouse_dir, inputs=[STG_CLIENTS], stored=[CLIENT_AUDIT]
     )
     with warehouse.load(run_time) as load:
         archive_superseded_clients(load)
-    return load.read(CLIENT_AUDIT)
+    return load.read(CLIENT_AUDIT).drop("origin")
 
 
 def deduplicate_clients(
@@ -139,6 +144,8 @@ def deduplicate_clients(
             latest_per_key(identified, ["client_id"], ["origin"], rows_removed=F.count("*") - 1)
         )
         removed = absent_rows(identified, survivors, ["origin"])
+        earlier = with_origin(load.read(REMOVED_CLIENT_ROWS, or_empty=True))
+        removed = absent_rows(removed, earlier, ["origin", "client_id"])
         removed = removed.withColumn("removed_at", F.lit(load.run_time))
         in_parallel(
             spark,

@@ -55,15 +55,25 @@ def with_origin(staged: DataFrame) -> DataFrame:
     return staged.withColumn("origin", F.struct(*ORIGIN_FIELDS))
 
 
+def judged_clients(staged: DataFrame) -> DataFrame:
+    """Add each row's income as an ``amount``, and the ``reason`` to reject the row, if any."""
+    unreadable = F.col("amount").isNull() & ~is_blank("income")
+    reason = F.when(is_blank("client_id"), "MISSING_CLIENT_ID").when(unreadable, "INVALID_INCOME")
+    rows = with_origin(staged).withColumn("amount", once(parse_money("income")))
+    return rows.withColumn("reason", reason)
+
+
+def typed_clients(accepted: DataFrame) -> DataFrame:
+    """Accepted rows of ``judged_clients`` as records of the dimension."""
+    typed = {"income": F.col("amount"), "income_imputed": F.lit(False)}
+    return accepted.withColumns(typed).drop("amount", "reason")
+
+
 def screen_clients(staged: DataFrame) -> Screened:
     """Accept client rows that have an id and an income that is blank or an amount of money."""
-    unreadable = F.col("_amount").isNull() & ~is_blank("income")
-    reason = F.when(is_blank("client_id"), "MISSING_CLIENT_ID").when(unreadable, "INVALID_INCOME")
-    rows = with_origin(staged).withColumn("_amount", once(parse_money("income")))
-    typed = {"income": F.col("_amount"), "income_imputed": F.lit(False)}
+    rows = judged_clients(staged)
     return Screened(
-        rows.where(reason.isNull()).withColumns(typed).drop("_amount"),
-        rows.where(reason.isNotNull()).withColumn("reason", reason).drop("_amount"),
+        typed_clients(rows.where("reason IS NULL")), rows.where("reason IS NOT NULL").drop("amount")
     )
 
 
@@ -108,39 +118,44 @@ class Dimension:
         columns = [name for name in self.table.columns if name != self.surrogate_key]
         return latest_per_key(accepted.select(*columns), [self.natural_key], ["origin"])
 
-    def changes(
-        self, accepted: DataFrame, stored: DataFrame, keep_newer: bool = False
-    ) -> DataFrame:
-        """The dimension rows that these records insert or overwrite.
-
-        New natural keys get the next surrogate keys, in text order. With ``keep_newer``, a
-        record is ignored if the stored row came from the same or a later record of its feed.
+    def upsert(
+        self,
+        load: Load,
+        accepted: DataFrame,
+        keep_newer: bool = False,
+        facts: DataFrame | None = None,
+    ) -> int:
+        """Insert or overwrite the dimension's rows from these records; return the rows written.
+
+        New natural keys get the next surrogate keys, in text order. Those also lie above all keys
+        in ``facts``, so that no orphan finds a stranger. With ``keep_newer``, a record is ignored
+        if the stored row came from the same or a later record of its feed.
         """
+        stored, key = load.read(self.table), self.surrogate_key
         origin, stored_origin = F.col("origin"), F.col("_stored")
-        known = stored.select(self.natural_key, self.surrogate_key, origin.alias("_stored"))
+        known = stored.select(self.natural_key, key, origin.alias("_stored"))
         known = within_reach(known, accepted, [self.natural_key])
         rows = self.winners(accepted).join(known, self.natural_key, "left")
         if keep_newer:
             other_feed = origin["seq"].isNull() != stored_origin["seq"].isNull()
             rows = rows.where(stored_origin.isNull() | other_feed | (origin > stored_origin))
-        return fill_surrogate_keys(
-            rows.drop("_stored"), stored, self.surrogate_key, [self.natural_key]
-        )
+        used = stored.select(key).union(facts.select(key)) if facts else stored
+        keyed = fill_surrogate_keys(rows.drop("_stored"), used, key, [self.natural_key])
+        return load.upsert(self.table, keyed)
 
-    def apply(self, load: Load, staged: DataFrame, keep_newer: bool = False) -> LoadedCounts:
-        """Upsert staged rows into the stored dimension and quarantine the rejected ones."""
+    def apply(self, load: Load, staged: DataFrame, **options) -> LoadedCounts:
+        """``upsert`` the staged rows that are acceptable, and quarantine the others."""
         accepted, rejected = self.screen(staged)
-        stored = load.read(self.table)
         counts = in_parallel(
             load.spark,
-            lambda: load.upsert(self.table, self.changes(accepted, stored, keep_newer)),
+            lambda: self.upsert(load, accepted, **options),
             lambda: load.upsert(self.quarantine, rejected),
         )
         return LoadedCounts(*counts)
 
-    def load_staged(self, load: Load) -> LoadedCounts:
+    def load_staged(self, load: Load, **options) -> LoadedCounts:
         """Apply the dimension's staging table."""
-        return self.apply(load, load.read(self.staging))
+        return self.apply(load, load.read(self.staging), **options)
 
 
 CLIENTS = Dimension(DIM_CLIENTS, "client_id", STG_CLIENTS, REJECTED_CLIENTS, screen_clients)
@@ -248,10 +263,12 @@ def _account_for_calendar(load: Load) -> _Account:
 
 
 def _account_for(dimension: Dimension, load: Load) -> _Account:
-    before, offered, (written, rejected) = in_parallel(
+    staged = load.read(dimension.staging)
+    before, offered, winners, (written, rejected) = in_parallel(
         load.spark,
         load.read(dimension.table).count,
-        load.read(dimension.staging).count,
+        staged.count,
+        dimension.screen(staged).accepted.select(dimension.natural_key).distinct().count,
         partial(dimension.load_staged, load),
     )
     after = load.read(dimension.table).count()
@@ -260,7 +277,7 @@ def _account_for(dimension: Dimension, load: Load) -> _Account:
         before,
         offered,
         rows_rejected=rejected,
-        rows_superseded=offered - rejected - written,
+        rows_superseded=offered - rejected - winners,
         rows_inserted=after - before,
         rows_overwritten=written - (after - before),
         rows_after=after,

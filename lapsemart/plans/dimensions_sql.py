@@ -71,11 +71,13 @@ def upserted_products(staged: str = "stg_products", stored: str = "dim_products"
 def _account(dimension: str, staged: str, accepted: str, winners: str, natural_key: str) -> str:
     return f"""
         SELECT '{dimension}', stored, offered, offered - accepted, accepted - winners,
-               inserted, winners - inserted, stored + inserted
+               inserted, overwritten, stored + inserted
         FROM (
             SELECT (SELECT count(*) FROM {dimension}) AS stored,
                    (SELECT count(*) FROM {staged}) AS offered,
                    (SELECT count(*) FROM ({accepted})) AS accepted,
+                   (SELECT count(*) FROM {dimension} SEMI JOIN ({winners}) USING ({natural_key}))
+                       AS overwritten,
                    count(*) AS winners,
                    count(*) FILTER ({natural_key} NOT IN (SELECT {natural_key} FROM {dimension}))
                        AS inserted

@@ -17,14 +17,22 @@ from lapsemart.plans.cleaning import (
     fill_incomes,
     normalize_product_staging,
 )
-from lapsemart.plans.dimensions import CLIENTS, PRODUCTS, complete_calendar
+from lapsemart.plans.dimensions import (
+    CLIENTS,
+    PRODUCTS,
+    complete_calendar,
+    judged_clients,
+    typed_clients,
+)
 from lapsemart.plans.facts import rebuild_facts
 from lapsemart.plans.quality import log_checks
 from lapsemart.plans.staging import FILE_FEEDS, locate_feeds, stage_feeds
 from lapsemart.plans.views import SUMMARY_COLUMNS, publish_views
 from lapsemart.session import in_parallel
+from lapsemart.sources.scratch import short_lived_scratch
 from lapsemart.sources.warehouse import Load, Snapshot, Warehouse, open_warehouse
 from lapsemart.tables import (
+    ACCEPTED_CLIENTS,
     CLIENT_AUDIT,
     DIM_CLIENTS,
     DIM_DATE,
@@ -32,6 +40,7 @@ from lapsemart.tables import (
     FCT_LAPSES,
     QUALITY_LOG,
     RAW_LAPSES,
+    REJECTED_CLIENTS,
     STG_CLIENTS,
     STG_LAPSES,
     STG_PRODUCTS,
@@ -44,11 +53,29 @@ Step = Callable[[Load], object]
 WAREHOUSE_TABLES = (DIM_DATE, DIM_CLIENTS, DIM_PRODUCTS, CLIENT_AUDIT, FCT_LAPSES, QUALITY_LOG)
 
 _STAGED_INPUTS = (STG_CLIENTS, STG_PRODUCTS, RAW_LAPSES)
+
+
+def screen_staged_clients(load: Load) -> None:
+    """Parse the staged clients once, for the upsert, the audit log and the quarantine."""
+    rows, is_rejected = judged_clients(load.read(STG_CLIENTS)), F.isnotnull("reason")
+    accepted, rejected = load.write_split(ACCEPTED_CLIENTS, REJECTED_CLIENTS, rows, is_rejected)
+    load.replace(ACCEPTED_CLIENTS, accepted)
+    load.upsert(REJECTED_CLIENTS, rejected)
+
+
+def upsert_screened_clients(load: Load, facts: DataFrame | None = None) -> int:
+    return CLIENTS.upsert(load, typed_clients(load.read(ACCEPTED_CLIENTS)), facts=facts)
+
+
+def archive_screened_clients(load: Load) -> int:
+    return archive_superseded_clients(load, typed_clients(load.read(ACCEPTED_CLIENTS)))
+
+
 _DIMENSION_STEPS: Mapping[str, Step] = {
     "calendar": complete_calendar,
-    "clients": CLIENTS.load_staged,
+    "clients": upsert_screened_clients,
     "products": PRODUCTS.load_staged,
-    "audit": archive_superseded_clients,
+    "audit": archive_screened_clients,
 }
 
 
@@ -77,7 +104,7 @@ def run_warehouse(
     for steps in phases:
         pending = {name: step for name, step in steps.items() if name not in run.finished_steps}
         if pending:
-            _side_by_side(run, *pending.values())
+            side_by_side(run, *pending.values())
             run.save_progress(pending)
             log.info("Finished %s", ", ".join(pending))
         if stop_after in steps:
@@ -91,14 +118,17 @@ def _phases(paths: Mapping[str, str] | None) -> Sequence[Mapping[str, Step]]:
     staging = [{"staging": partial(stage_feeds, paths=paths)}] if paths else []
     return [
         *staging,
+        {"screening": screen_staged_clients},
         _DIMENSION_STEPS,
         {"incomes": fill_incomes, "facts": facts},
         {"checks": log_checks},
     ]
 
 
-def _side_by_side(load: Load, *steps: Step) -> None:
-    in_parallel(load.spark, *(partial(step, load) for step in steps))
+def side_by_side(load: Load, *steps: Step) -> None:
+    """Run steps that store all of their results in the load, and then free their scratch space."""
+    with short_lived_scratch(load.spark):
+        in_parallel(load.spark, *(partial(step, load) for step in steps))
 
 
 def warehouse_first_load(
@@ -196,7 +226,7 @@ def clean_and_check_warehouse(
         stored=[DIM_CLIENTS, DIM_PRODUCTS, FCT_LAPSES, CLIENT_AUDIT, QUALITY_LOG],
     )
     with warehouse.load(run_time) as load:
-        _side_by_side(load, normalize_product_staging, archive_superseded_clients, fill_incomes)
+        side_by_side(load, normalize_product_staging, archive_superseded_clients, fill_incomes)
         results = log_checks(load)
     publish_views(warehouse)
     return results.select(*SUMMARY_COLUMNS)
@@ -217,13 +247,14 @@ def load_staging_task(warehouse: Warehouse, landing_dir: str) -> None:
 def build_dimensions_task(warehouse: Warehouse, run_time: datetime | None = None) -> None:
     """Third task: load the three dimensions and archive the superseded client rows."""
     with warehouse.load(run_time) as load:
-        _side_by_side(load, *_DIMENSION_STEPS.values())
+        screen_staged_clients(load)
+        side_by_side(load, *_DIMENSION_STEPS.values())
 
 
 def clean_and_check_task(warehouse: Warehouse, run_time: datetime | None = None) -> None:
     """Fourth task: normalise staged products, fill incomes, log the checks, publish the views."""
     with warehouse.load(run_time) as load:
-        _side_by_side(load, normalize_product_staging, fill_incomes)
+        side_by_side(load, normalize_product_staging, fill_incomes)
         log_checks(load)
     publish_views(warehouse)
 

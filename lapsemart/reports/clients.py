@@ -127,6 +127,9 @@ def client_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each stored client gets one numbered version per archived record and one for the current row.
     A version held from ``valid_from`` up to ``valid_to``, a null bound being open.
+
+    The log holds the records that lost to a duplicate. It does not hold stored rows that a load
+    overwrote, so those are missing here; ``client_change_report`` shows them before the load.
     """
     clients, audit = read_tables(spark, data_dir, DIM_CLIENTS, CLIENT_AUDIT)
     archived = lookup(audit, clients.select("client_id", "client_key"), ["client_id"], "inner")

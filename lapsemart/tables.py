@@ -80,6 +80,10 @@ STG_PRODUCTS = Table(
     {**_text(*PRODUCT_FIELDS), "is_active": "boolean", "batch_date": "date", **ORIGIN_FIELDS},
 )
 STG_LAPSES = Table("stg_lapses", LAPSE_FIELDS)
+# The staged client rows that the last run accepted, with their incomes read as an ``amount``.
+ACCEPTED_CLIENTS = Table(
+    "accepted_clients", {**_text("client_id", "name", "province"), "amount": MONEY, "origin": _ORIGIN}
+)
 
 # Star schema
 
@@ -143,6 +147,7 @@ CLIENT_AUDIT = Table(
         "income": MONEY,
         **_text("province", "action", "reason"),
         "archived_at": "timestamp",
+        "origin": _ORIGIN,
     },
 )
 QUALITY_LOG = Table(
