@@ -45,12 +45,15 @@ def lapse_month() -> Column:
     return F.trunc("lapse_date", "month").alias("lapse_month")
 
 
-def in_months_of(lapses: DataFrame, stored: DataFrame) -> DataFrame:
-    """Limit a table that is stored by month to the months in which these source rows fall."""
-    found = lapses.select(month_key(date_key("lapse_date"))).distinct()
-    months = [month for (month,) in found.collect()]
-    month = F.col(MONTH_COLUMN)
-    return stored.where(month.isin(months) | (month.isNull() & F.lit(None in months)))
+def on_days_of(lapses: DataFrame, stored: DataFrame) -> DataFrame:
+    """Limit facts that are stored by month to the days on which these source rows fall."""
+    key = date_key("lapse_date")
+    found = lapses.select(key, month_key(key)).distinct().collect()
+    for place, name in enumerate(["lapse_date_key", MONTH_COLUMN]):
+        values = {row[place] for row in found}
+        listed = ", ".join(map(str, values - {None})) or "NULL"
+        stored = stored.where(f"{name} IN ({listed}) OR {name} IS NULL AND {None in values}")
+    return stored
 
 
 def with_product_columns(
@@ -104,7 +107,7 @@ def fact_changes(
     events = events.where("policy_id IS NOT NULL AND lapse_date_key IS NOT NULL")
     winners = latest_per_key(events, _EVENT, precedence)
 
-    known = in_months_of(lapses, stored).select("lapse_id", *_EVENT)
+    known = on_days_of(lapses, stored).select("lapse_id", *_EVENT)
     if (is_hot := hot_key_filter(known, _EVENT)) is None:
         changes = winners.join(known, _EVENT, "left")
     else:

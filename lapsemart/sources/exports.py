@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from lapsemart.operators.numbering import number_sorted_rows, sorted_ranges
 from lapsemart.session import shuffle_partitions
 from lapsemart.sources.filesystem import Folder
+from lapsemart.sources.scratch import persisted
 
 # Spark numbers its output files with five digits; with more files, name order would break.
 _MAX_SORTED_FILES = 100_000
@@ -23,8 +24,7 @@ def write_sorted_csv(
     Returns the rows with their ``position`` from 1, which the same sort gives.
     """
     is_too_many = shuffle_partitions(rows.sparkSession) > _MAX_SORTED_FILES
-    ranges = sorted_ranges(rows, order, _MAX_SORTED_FILES if is_too_many else 0).persist()
-    try:
+    with persisted(sorted_ranges(rows, order, _MAX_SORTED_FILES if is_too_many else 0)) as ranges:
         ranges.write.csv(
             folder,
             header=True,
@@ -35,8 +35,6 @@ def write_sorted_csv(
             ignoreTrailingWhiteSpace=False,
         )
         return number_sorted_rows(ranges, position)
-    finally:
-        ranges.unpersist()
 
 
 def write_files(files: DataFrame, folder: str) -> None:

@@ -57,6 +57,15 @@ def materialize_counting(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, seen.get["rows"]
 
 
+@contextmanager
+def persisted(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache rows for a block that reads them several times. Lost parts are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def _application_folder(spark: SparkSession) -> TemporaryFolder:
     root = _shared_root(spark)
     if root not in _application_folders:

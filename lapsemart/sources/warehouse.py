@@ -42,7 +42,7 @@ from lapsemart.tables import MONTH_COLUMN, Table
 # Trial runs stamp their rows with this time instead of the present, so that they repeat exactly.
 TRIAL_RUN_TIME = datetime(2027, 1, 5, tzinfo=timezone.utc)
 
-# The number of upserts that may wait beside a table before they are folded into it.
+# The number of upserts that may wait beside a table before they are merged with each other.
 MAX_PENDING_UPSERTS = 8
 
 # Each session's views by name, with the root of their warehouse and their definition.
@@ -159,7 +159,8 @@ class Load(Snapshot):
         """Insert or overwrite rows, which must be unique by the table's key and keep their month.
 
         The rows stay pending beside the table, for readers to apply, while they are few enough to
-        broadcast. Beyond that they are folded in, unless the load ``defers_upserts``.
+        broadcast. Beyond that they are folded in, unless the load ``defers_upserts``, as a stream's
+        does: then only ``compact`` rewrites the table.
         """
         written = self._stored(table, rows)
         with self._lock:
@@ -168,8 +169,11 @@ class Load(Snapshot):
                 entry["rows"].extend(written.folders)
             elif written.folders:
                 entry["upserts"].append(written.folders)
-                if self._are_due(table, entry["upserts"]):
+                changes = self._changes(table, entry["upserts"])
+                if not (self.defers_upserts or is_small(changes.select(*table.key))):
                     self.fold_upserts(table)
+                elif len(entry["upserts"]) > MAX_PENDING_UPSERTS:
+                    entry["upserts"] = [self.write(table, changes).folders]
         return written.rows
 
     def fold_upserts(self, table: Table) -> None:
@@ -200,6 +204,8 @@ class Load(Snapshot):
         if table.month and not grouped_by_month:
             # Gathers each month into few files, yet splits a large month over many tasks.
             rows = rows.hint("rebalance", MONTH_COLUMN)
+        if table.order:
+            rows = rows.sortWithinPartitions(MONTH_COLUMN, *table.order)
         folder, seen = _new_folder(table), Observation()
         rows.observe(seen, F.count("*").alias("rows")).write.parquet(
             self._root.path(folder), partitionBy=MONTH_COLUMN if table.month else None
@@ -247,13 +253,6 @@ class Load(Snapshot):
             return Written([f"{path}/{month}" for month in self._root.names(folder)], rows)
         return Written([path] if rows else [], rows)
 
-    def _are_due(self, table: Table, upserts: list[list[str]]) -> bool:
-        if len(upserts) > MAX_PENDING_UPSERTS:
-            return True
-        if self.defers_upserts:
-            return False
-        return not is_small(self._changes(table, upserts).select(*table.key))
-
     def _point(self, table: Table, rows: list[str], upserts: list[list[str]]) -> None:
         self._manifest["tables"][table.name] = {"rows": rows, "upserts": upserts}
 

@@ -17,10 +17,11 @@ from lapsemart.functions.text import is_blank, normalize_code
 from lapsemart.operators.checks import check_status
 from lapsemart.operators.dedup import latest_per_key
 from lapsemart.operators.merge import absent_rows, within_reach
-from lapsemart.plans.facts import in_months_of, resolve_keys, with_product_columns
+from lapsemart.plans.facts import on_days_of, resolve_keys, with_product_columns
 from lapsemart.plans.quality import INVALID_DATES, MISSING_CLIENTS, MISSING_PRODUCTS
 from lapsemart.reports.integrity import LATE_AFTER_DAYS, arrival_delay
 from lapsemart.sources.landing import stream_rows
+from lapsemart.sources.scratch import persisted
 from lapsemart.sources.warehouse import Load, open_warehouse
 from lapsemart.streaming.sink import Pace, run_stream, state_on_disk
 from lapsemart.tables import (
@@ -39,21 +40,22 @@ from lapsemart.tables import (
 def unseen_lapses(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """The distinct rows of a batch that are not stored yet, null equalling null.
 
-    The stored table is the stream's memory. Only the batch's months are read from it.
+    The stored table is the stream's memory. Only the batch's days are read from it.
     """
     whole_row = F.struct(*LAPSE_FIELDS).alias("row")
     rows = batch.select(*LAPSE_FIELDS).distinct().select(whole_row)
     if not stored.isEmpty():
-        seen = within_reach(in_months_of(batch, stored).select(whole_row), rows, ["row"])
+        seen = within_reach(on_days_of(batch, stored).select(whole_row), rows, ["row"])
         rows = absent_rows(rows, seen, ["row"])
     return rows.select("row.*")
 
 
 def ingest_lapses(load: Load, batch: DataFrame) -> int:
     """Append the batch's new rows with their dimension keys, and return their number."""
-    rows = unseen_lapses(batch, load.read(INGESTED_LAPSES))
-    keyed = resolve_keys(rows, load.read(DIM_CLIENTS), load.read(DIM_PRODUCTS), skew_of=batch)
-    return load.append(INGESTED_LAPSES, keyed)
+    with persisted(batch):
+        rows = unseen_lapses(batch, load.read(INGESTED_LAPSES))
+        keyed = resolve_keys(rows, load.read(DIM_CLIENTS), load.read(DIM_PRODUCTS), skew_of=batch)
+        return load.append(INGESTED_LAPSES, keyed)
 
 
 def add_daily_totals(load: Load, batch: DataFrame) -> None:

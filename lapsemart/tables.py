@@ -19,13 +19,15 @@ class Table:
     """A table's name and its columns with their Spark SQL types.
 
     ``key`` identifies a row for upserts. A table with a ``month`` expression is stored in one
-    folder per month and shows that month, as yyyymm, in the extra column ``month_key``.
+    folder per month and shows that month, as yyyymm, in the extra column ``month_key``. Its files
+    are sorted in ``order``, so that a filter on those columns skips most of each.
     """
 
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
     month: Callable[[], Column] | None = None
+    order: tuple[str, ...] = ()
 
     @property
     def schema(self) -> str:
@@ -244,6 +246,7 @@ INGESTED_LAPSES = Table(
     "ingested_lapses",
     {**LAPSE_FIELDS, **_bigints("client_key", "product_key", "lapse_date_key")},
     month=_month_of_lapse_date,
+    order=("lapse_date_key",),
 )
 DAILY_LAPSE_TOTALS = Table(
     "daily_lapse_totals",

@@ -19,6 +19,7 @@ from lapsemart.sources.scratch import (
     short_lived_scratch,
 )
 from lapsemart.sources.warehouse import ConcurrentLoadError, Warehouse, open_warehouse
+from lapsemart.streaming.sink import batch_writer
 from lapsemart.tables import DIM_CLIENTS, QUALITY_LOG, STG_CLIENTS, Table
 from tests.support import session_settings, tuples, write_tables
 
@@ -72,7 +73,22 @@ def test_upserts_apply_in_order_and_are_compacted(spark, warehouse, monkeypatch)
         expected |= dict.fromkeys(range(start, start + 3), label)
         assert sorted(tuples(warehouse.read(NUMBERS))) == sorted(expected.items())
         pending.append(len(load.folders(NUMBERS)["upserts"]))
-    assert pending == [0, 1, 2, 0, 1]
+    assert pending == [0, 1, 2, 1, 2]
+    with warehouse.load() as load:
+        load.compact(NUMBERS)
+    assert load.folders(NUMBERS)["upserts"] == []
+    assert sorted(tuples(warehouse.read(NUMBERS))) == sorted(expected.items())
+
+
+def test_twenty_small_batches_rewrite_no_stored_file(spark, warehouse, as_on_a_cluster):
+    write = batch_writer(warehouse, "numbers", lambda load, batch: load.upsert(NUMBERS, batch))
+    write(numbers(spark, range(100), "stored"), 0)
+    stored = warehouse.snapshot().folders(NUMBERS)["rows"]
+    for batch in range(1, 21):
+        write(numbers(spark, range(batch, batch + 2), str(batch)).coalesce(1), batch)
+    assert warehouse.snapshot().folders(NUMBERS)["rows"] == stored
+    labels = [label for _, label in sorted(tuples(warehouse.read(NUMBERS)))]
+    assert labels == ["stored", *map(str, range(1, 21)), "20", *["stored"] * 78]
 
 
 def test_a_split_sends_each_row_to_one_of_two_tables(spark, warehouse):
