@@ -1,52 +1,125 @@
-"""Lasting views in Spark's catalog, for SQL users who do not run this library."""
+"""The warehouse in Spark's catalog, for SQL users who do not run this library."""
 
 from __future__ import annotations
 
-from itertools import groupby
-from posixpath import basename, dirname
+from dataclasses import replace
+from datetime import datetime
+from uuid import uuid4
 
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lapsemart.functions.dates import calendar_bounds
+from lapsemart.functions.money import total
+from lapsemart.plans.cleaning import impute_client_income
+from lapsemart.plans.facts import merge_lapse_fact
+from lapsemart.plans.quality import run_quality_checks
 from lapsemart.plans.views import ANALYTICAL_COLUMNS, ANALYTICAL_VIEW, SUMMARY_COLUMNS, SUMMARY_VIEW
-from lapsemart.sources.warehouse import Snapshot, Warehouse
-from lapsemart.tables import DIM_CLIENTS, DIM_DATE, DIM_PRODUCTS, FCT_LAPSES, QUALITY_LOG, Table
+from lapsemart.session import sibling_session
+from lapsemart.sources.catalog import quoted
+from lapsemart.sources.warehouse import Warehouse, existing_warehouse, open_warehouse
+from lapsemart.tables import DIM_CLIENTS, DIM_PRODUCTS, FCT_LAPSES, QUALITY_LOG, WAREHOUSE_TABLES
+
+_ANALYTICAL_SQL = f"""
+    SELECT {", ".join(ANALYTICAL_COLUMNS)}
+    FROM fct_lapses
+    JOIN (
+        SELECT full_date,
+               bigint(date_format(full_date, 'yyyyMMdd')) AS lapse_date_key,
+               smallint(year(full_date)) AS year,
+               smallint(month(full_date)) AS month_number,
+               rpad(date_format(full_date, 'MMMM'), 9) AS month_name,
+               weekday(full_date) >= 5 AS is_weekend
+        FROM explode(sequence(DATE '{{}}', DATE '{{}}')) AS days(full_date)
+    ) USING (lapse_date_key)
+    JOIN dim_products USING (product_key)
+    JOIN (SELECT *, name AS client_name FROM dim_clients) USING (client_key)
+"""
 
-_TABLES = (FCT_LAPSES, DIM_DATE, DIM_CLIENTS, DIM_PRODUCTS, QUALITY_LOG)
+_SUMMARY_SQL = f"""
+    SELECT {", ".join(SUMMARY_COLUMNS)}
+    FROM quality_log
+    ORDER BY check_timestamp DESC, check_id DESC
+    LIMIT 5
+"""
+
+# Per view: the amount to sum, the condition to count and the time to report.
+_FIGURES = {
+    ANALYTICAL_VIEW: ("premium_amount", "income_imputed", "loaded_at"),
+    SUMMARY_VIEW: ("rows_affected", "status = 'FAIL'", "check_timestamp"),
+}
 
 
 def publish_to_catalog(warehouse: Warehouse, database: str) -> None:
-    """Create or replace both views in an existing database, over the warehouse as it is now.
+    """Show the warehouse's tables and both views in a database, now and after every later load.
 
-    A view names the files of all its tables, so its readers move from one load to the next in a
-    single step. It carries no salts: adaptive execution splits the hot keys of its plain joins.
+    The database is created if it is absent. The views carry no salts: adaptive execution splits
+    the hot keys of their plain joins.
     """
-    with warehouse.load() as load:
-        for table in _TABLES:
-            load.fold_upserts(table)
-    facts, days, clients, products, log = (_files_of(load, table) for table in _TABLES)
-    definitions = {
-        ANALYTICAL_VIEW: f"""
-            SELECT {", ".join(ANALYTICAL_COLUMNS)}
-            FROM {facts}
-            JOIN {days} ON date_key = lapse_date_key
-            JOIN {products} USING (product_key)
-            JOIN (SELECT *, name AS client_name FROM {clients}) USING (client_key)
-        """,
-        SUMMARY_VIEW: f"""
-            SELECT {", ".join(SUMMARY_COLUMNS)}
-            FROM {log}
-            ORDER BY check_timestamp DESC, check_id DESC
-            LIMIT 5
-        """,
+    spark = warehouse.spark
+    location = warehouse.root.path(f"_catalog/{uuid4().hex}").replace("'", r"\'")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION '{location}'")
+    views = {
+        ANALYTICAL_VIEW: _ANALYTICAL_SQL.format(*calendar_bounds(spark)),
+        SUMMARY_VIEW: _SUMMARY_SQL,
     }
-    for name, query in definitions.items():
-        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {query}")
-
-
-def _files_of(snapshot: Snapshot, table: Table) -> str:
-    """A subquery over a table's files, with one scan for folders that lie side by side."""
-    columns = {name: kind for name, kind in table.columns.items() if name != "origin"}
-    nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items())
-    selects = [f"SELECT {nulls} WHERE false"]
-    for parent, folders in groupby(snapshot.folders(table)["rows"], dirname):
-        pattern = "{" + ",".join(map(basename, folders)) + "}"
-        selects.append(f"SELECT {', '.join(columns)} FROM parquet.`{parent}/{pattern}`")
-    return f"({' UNION ALL '.join(selects)})"
+    shown = [
+        replace(table, columns={n: kind for n, kind in table.columns.items() if n != "origin"})
+        for table in WAREHOUSE_TABLES
+    ]
+    with warehouse.load() as load:
+        load.create(*WAREHOUSE_TABLES)
+        load.keep_in_catalog(database, shown, views)
+
+
+def publish_catalog(spark: SparkSession, data_dir: str, *, database: str = "lapsemart") -> DataFrame:
+    """Publish the warehouse in ``data_dir`` in a catalog database, and list what it now holds.
+
+    The names last as long as the catalog does, so configure a metastore to keep them for good.
+    """
+    publish_to_catalog(existing_warehouse(spark, data_dir), database)
+    return spark.sql(f"SHOW VIEWS IN {quoted(database)}").where("NOT isTemporary")
+
+
+def publish_warehouse_catalog(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    database: str | None = None,
+    run_time: datetime | None = None,
+) -> DataFrame:
+    """Publish a warehouse in the catalog, and show that another session's loads reach its readers.
+
+    One session reads both views by name BEFORE and AFTER a second one fills incomes, merges the
+    source's lapses and logs the checks. Returns the size and totals of what it read each time.
+    """
+    stored = [DIM_CLIENTS, DIM_PRODUCTS, FCT_LAPSES, QUALITY_LOG]
+    warehouse = open_warehouse(spark, data_dir, warehouse_dir, stored=stored)
+    database = database or ("lapsemart" if warehouse_dir else f"lapsemart_trial_{uuid4().hex}")
+    publish_to_catalog(warehouse, database)
+
+    reader, loader = sibling_session(spark), sibling_session(spark)
+    before = _read_views(reader, database, "BEFORE")
+    place, run_time = (loader, data_dir, warehouse.root.uri), run_time or warehouse.now()
+    impute_client_income(*place)
+    merge_lapse_fact(*place, run_time=run_time)
+    run_quality_checks(*place, run_time=run_time)
+    return spark.createDataFrame(pa.concat_tables([before, _read_views(reader, database, "AFTER")]))
+
+
+def _read_views(reader: SparkSession, database: str, phase: str) -> pa.Table:
+    """One row of figures for each of the two views."""
+    analytical, summary = (
+        reader.table(f"{quoted(database)}.{view}").agg(
+            F.lit(phase).alias("phase"),
+            F.lit(view).alias("view_name"),
+            F.count("*").alias("row_count"),
+            total(amount).alias("amount_total"),
+            F.count_if(F.expr(flag)).alias("flagged_count"),
+            F.max(time).alias("latest_at"),
+        )
+        for view, (amount, flag, time) in _FIGURES.items()
+    )
+    return analytical.union(summary).toArrow()

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsemart.functions.money import MONEY_TOTAL
+from lapsemart.plans.catalog import publish_to_catalog
 from lapsemart.plans.cleaning import (
     archive_superseded_clients,
     fill_incomes,
@@ -35,7 +36,6 @@ from lapsemart.tables import (
     ACCEPTED_CLIENTS,
     CLIENT_AUDIT,
     DIM_CLIENTS,
-    DIM_DATE,
     DIM_PRODUCTS,
     FCT_LAPSES,
     QUALITY_LOG,
@@ -44,14 +44,13 @@ from lapsemart.tables import (
     STG_CLIENTS,
     STG_LAPSES,
     STG_PRODUCTS,
+    WAREHOUSE_TABLES,
 )
 
 log = logging.getLogger(__name__)
 
 Step = Callable[[Load], object]
 
-WAREHOUSE_TABLES = (DIM_DATE, DIM_CLIENTS, DIM_PRODUCTS, CLIENT_AUDIT, FCT_LAPSES, QUALITY_LOG)
-
 _STAGED_INPUTS = (STG_CLIENTS, STG_PRODUCTS, RAW_LAPSES)
 
 
@@ -131,6 +130,13 @@ def side_by_side(load: Load, *steps: Step) -> None:
         in_parallel(load.spark, *(partial(step, load) for step in steps))
 
 
+def show_warehouse(warehouse: Warehouse, database: str | None) -> DataFrame:
+    """Publish the session's views, and lasting ones if a database is named; return the analytical."""
+    if database:
+        publish_to_catalog(warehouse, database)
+    return publish_views(warehouse)
+
+
 def warehouse_first_load(
     spark: SparkSession,
     data_dir: str,
@@ -138,15 +144,17 @@ def warehouse_first_load(
     *,
     run_time: datetime | None = None,
     run_name: str | None = None,
+    database: str | None = None,
 ) -> DataFrame:
     """Build the whole star schema from staged rows, and return the analytical view.
 
     Only the staged clients, products and lapses are taken from ``data_dir``. Give a
-    ``run_name`` to be able to restart the run after a failure.
+    ``run_name`` to be able to restart the run after a failure, and a catalog ``database``
+    for views that outlast the job.
     """
     warehouse = open_warehouse(spark, data_dir, warehouse_dir, inputs=_STAGED_INPUTS)
     run_warehouse(warehouse, run_time, run_name)
-    return publish_views(warehouse)
+    return show_warehouse(warehouse, database)
 
 
 def warehouse_run_from_files(
@@ -156,16 +164,18 @@ def warehouse_run_from_files(
     *,
     run_time: datetime | None = None,
     run_name: str | None = None,
+    database: str | None = None,
 ) -> DataFrame:
     """Run everything from the landed files to the analytical view, on the stored dimensions.
 
     Of a client's or product's records, the last line of the file that landed last counts. Give
-    a ``run_name`` to be able to restart the run after a failure.
+    a ``run_name`` to be able to restart the run after a failure, and a catalog ``database``
+    for views that outlast the job.
     """
     locate_feeds(spark, data_dir)
     warehouse = open_warehouse(spark, data_dir, warehouse_dir, stored=[DIM_CLIENTS, DIM_PRODUCTS])
     run_warehouse(warehouse, run_time, run_name, landing_dir=data_dir)
-    return publish_views(warehouse)
+    return show_warehouse(warehouse, database)
 
 
 def resume_warehouse_run(

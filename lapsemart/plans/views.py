@@ -1,4 +1,7 @@
-"""The two views that SQL users query. They store no rows and follow their tables."""
+"""The two views that SQL users query. They store no rows and follow their tables.
+
+These belong to a session. ``plans.catalog`` has the same two as views that outlast it.
+"""
 
 from __future__ import annotations
 
@@ -9,8 +12,8 @@ from pyspark.sql import functions as F
 
 from lapsemart.functions.dates import calendar, month_key
 from lapsemart.operators.skew import lookup
-from lapsemart.sources.warehouse import Snapshot, Warehouse, open_warehouse
-from lapsemart.tables import DIM_CLIENTS, DIM_PRODUCTS, FCT_LAPSES, MONTH_COLUMN, QUALITY_LOG
+from lapsemart.sources.warehouse import Snapshot, Warehouse, existing_warehouse, open_warehouse
+from lapsemart.tables import DIM_CLIENTS, DIM_PRODUCTS, FCT_LAPSES, MONTH_COLUMN, QUALITY_LOG, Table
 
 ANALYTICAL_VIEW = "vw_analytical_lapses"
 SUMMARY_VIEW = "vw_quality_summary"
@@ -27,15 +30,16 @@ SUMMARY_COLUMNS = ("check_name", "status", "rows_affected", "description", "chec
 
 def analytical_lapses(snapshot: Snapshot) -> DataFrame:
     """Every fact whose three keys match, with the columns of its day, client and product."""
-    facts = snapshot.read(FCT_LAPSES)
+    read = partial(snapshot.read, or_empty=True)
+    facts = read(FCT_LAPSES)
     # Joining on the month as well lets a filter on the calendar skip whole months of facts.
     days = calendar(snapshot.spark).withColumnRenamed("date_key", "lapse_date_key")
     days = days.withColumn(MONTH_COLUMN, month_key(F.col("lapse_date_key")))
-    clients = snapshot.read(DIM_CLIENTS).withColumnRenamed("name", "client_name")
+    clients = read(DIM_CLIENTS).withColumnRenamed("name", "client_name")
     rows = facts
     for dimension, keys, columns in (
         (days, ["lapse_date_key", MONTH_COLUMN], _DAY_COLUMNS),
-        (snapshot.read(DIM_PRODUCTS), ["product_key"], _PRODUCT_COLUMNS),
+        (read(DIM_PRODUCTS), ["product_key"], _PRODUCT_COLUMNS),
         (clients, ["client_key"], _CLIENT_COLUMNS),
     ):
         table = dimension.select(*keys, *columns)
@@ -45,8 +49,9 @@ def analytical_lapses(snapshot: Snapshot) -> DataFrame:
 
 def newest_checks(snapshot: Snapshot, results: int = 5) -> DataFrame:
     """The newest rows of the check log. Within a run, the check logged last is the newest."""
-    log = snapshot.read(QUALITY_LOG).orderBy(F.desc("check_timestamp"), F.desc("check_id"))
-    return log.limit(results).select(*SUMMARY_COLUMNS)
+    log = snapshot.read(QUALITY_LOG, or_empty=True)
+    newest_first = log.orderBy(F.desc("check_timestamp"), F.desc("check_id"))
+    return newest_first.limit(results).select(*SUMMARY_COLUMNS)
 
 
 def publish_views(warehouse: Warehouse) -> DataFrame:
@@ -62,8 +67,7 @@ def analytical_lapses_view(
 
     A fact with any null or unmatched key is left out; ``orphan_fact_rows`` lists those.
     """
-    stored = [FCT_LAPSES, DIM_CLIENTS, DIM_PRODUCTS]
-    warehouse = open_warehouse(spark, data_dir, warehouse_dir, stored=stored)
+    warehouse = _viewed(spark, data_dir, warehouse_dir, FCT_LAPSES, DIM_CLIENTS, DIM_PRODUCTS)
     return warehouse.create_view(ANALYTICAL_VIEW, analytical_lapses)
 
 
@@ -71,5 +75,14 @@ def quality_summary(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, results: int = 5
 ) -> DataFrame:
     """Publish ``vw_quality_summary``: the newest results in the check log."""
-    warehouse = open_warehouse(spark, data_dir, warehouse_dir, stored=[QUALITY_LOG])
+    warehouse = _viewed(spark, data_dir, warehouse_dir, QUALITY_LOG)
     return warehouse.create_view(SUMMARY_VIEW, partial(newest_checks, results=results))
+
+
+def _viewed(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None, *tables: Table
+) -> Warehouse:
+    """A view writes nothing, so without a warehouse it looks at the data folder itself."""
+    if warehouse_dir:
+        return open_warehouse(spark, data_dir, warehouse_dir, stored=tables)
+    return existing_warehouse(spark, data_dir)

@@ -31,6 +31,15 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def sibling_session(spark: SparkSession) -> SparkSession:
+    """A new session with the same catalog and settings, but none of this one's temporary views."""
+    sibling = spark.newSession()
+    for name, value in spark.conf.getAll.items() - sibling.conf.getAll.items():
+        if name.startswith("spark.lapsemart.") or spark.conf.isModifiable(name):
+            sibling.conf.set(name, value)
+    return sibling
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks into which the session divides a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -15,6 +15,7 @@ tables can be read as a warehouse.
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from copy import deepcopy
@@ -35,10 +36,13 @@ from lapsemart.operators.conform import conform_columns
 from lapsemart.operators.dedup import latest_per_key
 from lapsemart.operators.merge import absent_rows, upsert
 from lapsemart.operators.skew import is_small
+from lapsemart.sources import catalog
 from lapsemart.sources.filesystem import Folder
 from lapsemart.sources.scratch import scratch_path
 from lapsemart.tables import MONTH_COLUMN, Table
 
+log = logging.getLogger(__name__)
+
 # Trial runs stamp their rows with this time instead of the present, so that they repeat exactly.
 TRIAL_RUN_TIME = datetime(2027, 1, 5, tzinfo=timezone.utc)
 
@@ -239,9 +243,28 @@ class Load(Snapshot):
         except FileExistsError as taken:
             raise ConcurrentLoadError(f"Another load has published {taken}") from taken
         self._manifest = published
-        for name, (root, define) in list(_views.get(self.spark, {}).items()):
-            if root == self._root.uri:
-                define(self).createOrReplaceTempView(name)
+        self._refresh_views()
+
+    def keep_in_catalog(
+        self, database: str, tables: Iterable[Table], views: Mapping[str, str]
+    ) -> None:
+        """Have this load and all later ones show these tables and SQL views in a database."""
+        described = [[table.name, table.columns, table.key] for table in tables]
+        self._manifest.setdefault("catalog", {})[database] = {"tables": described, "views": views}
+
+    def _refresh_views(self) -> None:
+        for database, kept in self._manifest.get("catalog", {}).items():
+            if self.spark.catalog.databaseExists(catalog.quoted(database)):
+                tables = (Table(*described) for described in kept["tables"])
+                queries = {t.name: catalog.table_query(t, **self.folders(t)) for t in tables}
+                catalog.replace_views(self.spark, database, queries, kept["views"])
+            else:
+                log.warning("This session's catalog has no database %s to keep current", database)
+        for session, views in list(_views.items()):
+            for name, (root, define) in list(views.items()):
+                if root == self._root.uri and session.sparkContext is self.spark.sparkContext:
+                    snapshot = Snapshot(session, self._root, self._manifest)
+                    define(snapshot).createOrReplaceTempView(name)
 
     def _stored(self, table: Table, rows: DataFrame | Written) -> Written:
         return rows if isinstance(rows, Written) else self.write(table, rows)
@@ -317,21 +340,22 @@ class Warehouse:
     @contextmanager
     def load(self, run_time: datetime | None = None) -> Iterator[Load]:
         """A load that is published when the block ends, unless it raises."""
-        load = Load(self.snapshot(), run_time or self._now())
+        load = Load(self.snapshot(), run_time or self.now())
         yield load
         load.publish()
 
     def run(self, name: str, run_time: datetime | None = None) -> Run:
         """Start the run of this name, or pick it up from its saved progress."""
-        return Run(self.snapshot(), run_time or self._now(), name)
+        return Run(self.snapshot(), run_time or self.now(), name)
 
     def create_view(self, name: str, define: Callable[[Snapshot], DataFrame]) -> DataFrame:
-        """Create or replace a view for the session's SQL. It follows the session's later loads."""
+        """Create or replace a view for the session's SQL. It follows the application's loads."""
         define(self.snapshot()).createOrReplaceTempView(name)
         _views.setdefault(self.spark, {})[name] = (self.root.uri, define)
         return self.spark.table(name)
 
-    def _now(self) -> datetime:
+    def now(self) -> datetime:
+        """The time with which a load is stamped unless it is given one."""
         return self._fixed_time or datetime.now(timezone.utc)
 
 
@@ -346,6 +370,14 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return Warehouse(spark, data_dir).read(table)
 
 
+def existing_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    """The warehouse, or the folder of Parquet tables, at a path that must exist."""
+    warehouse = Warehouse(spark, data_dir)
+    if not warehouse.root.has(""):
+        raise FileNotFoundError(f"There is no folder {data_dir}")
+    return warehouse
+
+
 def open_warehouse(
     spark: SparkSession,
     data_dir: str,
@@ -360,9 +392,7 @@ def open_warehouse(
     rows that the warehouse has; if it lacks one, the table starts from the rows in ``data_dir``,
     or else empty. Without ``warehouse_dir`` the job is a trial run in a scratch warehouse.
     """
-    if not Folder(spark, data_dir).has(""):
-        raise FileNotFoundError(f"There is no folder {data_dir}")
-    source = Warehouse(spark, data_dir).snapshot()
+    source = existing_warehouse(spark, data_dir).snapshot()
     if warehouse_dir:
         warehouse = Warehouse(spark, warehouse_dir)
     else:

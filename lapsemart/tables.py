@@ -163,6 +163,10 @@ QUALITY_LOG = Table(
         "description": "string",
     },
 )
+
+# The tables that a run keeps and that readers see in a catalog.
+WAREHOUSE_TABLES = (DIM_DATE, DIM_CLIENTS, DIM_PRODUCTS, CLIENT_AUDIT, FCT_LAPSES, QUALITY_LOG)
+
 FILE_MANIFEST = Table(
     "file_manifest",
     {
