@@ -50,8 +50,9 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     if kind == "Pace":
         command.add_argument("--files-per-batch", type=int, default=Pace.files_per_batch)
         command.add_argument("--interval", help="keep looking for files, such as every '1 minute'")
-    elif kind == "Sequence[str]":
-        command.add_argument(flag, nargs="*", default=parameter.default)
+    elif kind.startswith("Sequence["):
+        convert = _CONVERTERS[kind.removeprefix("Sequence[").removesuffix("]")]
+        command.add_argument(flag, nargs="*", type=convert, default=parameter.default)
     elif kind == "bool":
         command.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
     else:

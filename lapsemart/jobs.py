@@ -3,15 +3,19 @@
 from lapsemart.models import forecast, income, risk, segments
 from lapsemart.plans import (
     backfill,
+    catalog,
     cleaning,
     dimensions,
     exports,
     facts,
     files,
+    incremental,
     publishing,
     quality,
+    repair,
     runs,
     staging,
+    validation,
     views,
 )
 from lapsemart.reports import (
@@ -48,7 +52,12 @@ _JOBS = (
     facts.build_lapse_fact,
     facts.merge_lapse_fact,
     facts.refresh_late_lapse_months,
-    facts.validate_raw_lapses,
+    validation.validate_raw_lapses,
+    validation.retry_quarantined_lapses,
+    validation.release_quarantined_lapses,
+    repair.repair_client_dimension,
+    catalog.publish_catalog,
+    catalog.publish_warehouse_catalog,
     views.analytical_lapses_view,
     views.quality_summary,
     quality.run_quality_checks,
@@ -57,6 +66,8 @@ _JOBS = (
     runs.refresh_dimensions_from_files,
     runs.clean_and_check_warehouse,
     runs.resume_warehouse_run,
+    incremental.load_new_input,
+    incremental.incremental_warehouse_runs,
     backfill.replay_client_batches,
     exports.sorted_client_export,
     publishing.publish_to_database,
@@ -91,6 +102,7 @@ _JOBS = (
     clients.repeat_lapse_cohorts,
     clients.client_versions,
     policies.policy_status_transitions,
+    policies.policy_month_end_snapshot,
     sketches.approx_income_quantiles,
     sketches.approx_distinct_lapsed_clients,
     sketches.approx_heavy_lapse_keys,

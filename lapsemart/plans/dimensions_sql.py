@@ -44,28 +44,35 @@ def product_winners(staged: str = "stg_products") -> str:
     """
 
 
-def _upserted(winners: str, stored: str, key: str, natural_key: str, values: str) -> str:
+def _upserted(
+    winners: str, stored: str, key: str, natural_key: str, values: str, facts: str | None
+) -> str:
+    used = f"(SELECT {key} FROM {stored} UNION ALL SELECT {key} FROM {facts})" if facts else stored
     return f"""
         WITH winners AS ({winners})
         SELECT * FROM {stored} ANTI JOIN winners USING ({natural_key})
         UNION ALL
-        SELECT coalesce({key}, (SELECT coalesce(max({key}), 0) FROM {stored})
+        SELECT coalesce({key}, (SELECT coalesce(max({key}), 0) FROM {used})
                    + row_number() OVER (PARTITION BY {key} IS NULL ORDER BY {natural_key})),
                {natural_key}, {values}
         FROM winners LEFT JOIN (SELECT {key}, {natural_key} FROM {stored}) USING ({natural_key})
     """
 
 
-def upserted_clients(staged: str = "stg_clients", stored: str = "dim_clients") -> str:
-    """The client dimension after a load."""
+def upserted_clients(
+    staged: str = "stg_clients", stored: str = "dim_clients", facts: str | None = None
+) -> str:
+    """The client dimension after a load whose new keys also lie above those in ``facts``."""
     values = "name, income, province, false"
-    return _upserted(client_winners(staged), stored, "client_key", "client_id", values)
+    return _upserted(client_winners(staged), stored, "client_key", "client_id", values, facts)
 
 
-def upserted_products(staged: str = "stg_products", stored: str = "dim_products") -> str:
-    """The product dimension after a load."""
+def upserted_products(
+    staged: str = "stg_products", stored: str = "dim_products", facts: str | None = None
+) -> str:
+    """The product dimension after a load whose new keys also lie above those in ``facts``."""
     values = "product_name, tier, is_active"
-    return _upserted(product_winners(staged), stored, "product_key", "product_code", values)
+    return _upserted(product_winners(staged), stored, "product_key", "product_code", values, facts)
 
 
 def _account(dimension: str, staged: str, accepted: str, winners: str, natural_key: str) -> str:

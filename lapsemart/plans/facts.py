@@ -1,4 +1,4 @@
-"""Turning the source's lapse rows into facts: validating, rebuilding, merging and appending."""
+"""Turning the source's lapse rows into facts: rebuilding, merging and appending."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lapsemart.functions.dates import date_key, in_calendar, month_key
 from lapsemart.functions.money import total
-from lapsemart.functions.text import is_blank, normalize_code
+from lapsemart.functions.text import normalize_code
 from lapsemart.operators.dedup import latest_per_key
 from lapsemart.operators.merge import absent_rows, surrogate_keys
 from lapsemart.operators.numbering import highest
@@ -22,13 +22,11 @@ from lapsemart.tables import (
     DIM_CLIENTS,
     DIM_PRODUCTS,
     FCT_LAPSES,
-    INVALID_LAPSES,
     LAPSES_BY_MONTH,
     MONTH_COLUMN,
     RAW_LAPSES,
     UNDATED_LAPSES,
     UNMERGED_LAPSES,
-    VALID_LAPSES,
     Table,
 )
 
@@ -263,31 +261,3 @@ def refresh_late_lapse_months(
         F.bool_or(is_late).alias("touched"),
         total("premium_amount").alias("premium_total"),
     )
-
-
-def validate_raw_lapses(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
-) -> DataFrame:
-    """Split the source's lapse rows into a clean table and a quarantine table.
-
-    A clean row has a policy, a stored client and product, a day of the calendar and a premium,
-    which may be zero or negative. Returns the other rows, each with every rule that it breaks.
-    """
-    reasons = broken_rules(
-        MISSING_POLICY=is_blank("policy_id"),
-        UNKNOWN_CLIENT=F.isnull("client_key"),
-        UNKNOWN_PRODUCT=F.isnull("product_key"),
-        INVALID_DATE=~in_calendar(spark, "lapse_date"),
-        MISSING_PREMIUM=F.isnull("premium_amount"),
-    )
-    warehouse = open_warehouse(
-        spark, data_dir, warehouse_dir, inputs=[RAW_LAPSES], stored=[DIM_CLIENTS, DIM_PRODUCTS]
-    )
-    with warehouse.load() as load:
-        tables = (load.read(table) for table in (RAW_LAPSES, DIM_CLIENTS, DIM_PRODUCTS))
-        checked = resolve_keys(*tables).withColumn("reasons", reasons)
-        is_invalid = F.size("reasons") > 0
-        valid, invalid = load.write_split(VALID_LAPSES, INVALID_LAPSES, checked, is_invalid)
-        load.replace(VALID_LAPSES, valid)
-        load.replace(INVALID_LAPSES, invalid)
-    return load.read(INVALID_LAPSES)

@@ -67,16 +67,3 @@ LATE_LAPSE_MONTHS = f"""
     WHERE {IN_CALENDAR}
     GROUP BY lapse_month
 """
-
-INVALID_LAPSES = f"""
-    SELECT * EXCLUDE (client_key, product_key, lapse_date_key),
-           list_filter([
-               CASE WHEN coalesce(trim(policy_id, ' '), '') = '' THEN 'MISSING_POLICY' END,
-               CASE WHEN client_key IS NULL THEN 'UNKNOWN_CLIENT' END,
-               CASE WHEN product_key IS NULL THEN 'UNKNOWN_PRODUCT' END,
-               CASE WHEN NOT {IN_CALENDAR} THEN 'INVALID_DATE' END,
-               CASE WHEN premium_amount IS NULL THEN 'MISSING_PREMIUM' END
-           ], lambda reason: reason IS NOT NULL) AS reasons
-    FROM ({keyed_lapses()})
-    WHERE len(reasons) > 0
-"""

@@ -4,28 +4,35 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lapsemart.functions.dates import calendar_bounds
+from lapsemart.functions.money import or_zero
 from lapsemart.functions.text import normalize_code
+from lapsemart.operators.dedup import latest_per_key
 from lapsemart.operators.sequences import look_back
 from lapsemart.reports.star import dated_facts
-from lapsemart.sources.warehouse import read_table
-from lapsemart.tables import FCT_LAPSES
+from lapsemart.sources.warehouse import open_warehouse, read_table
+from lapsemart.tables import FCT_LAPSES, POLICY_MONTH_ENDS
+
+
+def status_events(facts: DataFrame) -> DataFrame:
+    """The facts with a policy, a calendar day and a ``status``, which is trimmed and upper-cased."""
+    status = normalize_code("lapse_status").alias("status")
+    events = dated_facts(facts).select("policy_id", "full_date", "lapse_id", "premium_amount", status)
+    return events.where("policy_id IS NOT NULL AND status != ''")
 
 
 def status_changes(facts: DataFrame) -> DataFrame:
-    """The facts at which a policy's ``status`` changes, with ``from_status`` and ``from_date``.
+    """The events at which a policy's ``status`` changes, with ``from_status`` and ``from_date``.
 
-    Both are null for a policy's first status. Statuses are trimmed and upper-cased, and facts
-    without a policy, a calendar day or a status are ignored.
+    Both are null for a policy's first status.
     """
     facts = facts.where(F.isnotnull("policy_id"))
-    events = dated_facts(facts).select(
-        "policy_id", "full_date", "lapse_id", normalize_code("lapse_status").alias("status")
-    )
     in_time = partial(look_back, keys=["policy_id"], order=["full_date", "lapse_id"], skew_of=facts)
-    events = in_time(events.where("status != ''"), previous={"from_status": F.col("status")})
+    events = status_events(facts).drop("premium_amount")
+    events = in_time(events, previous={"from_status": F.col("status")})
     changes = events.where(~F.col("from_status").eqNullSafe(F.col("status")))
     return in_time(changes, previous={"from_date": F.col("full_date")})
 
@@ -57,3 +64,66 @@ def policy_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     leaving = F.sum("transition_count").over(Window.partitionBy("from_status"))
     share = (F.col("transition_count") / leaving).alias("share")
     return transitions.select("from_status", "to_status", "transition_count", share, "mean_days")
+
+
+def month_end_states(facts: DataFrame) -> DataFrame:
+    """Each policy's status and premium at every month's end from its first event on.
+
+    A policy is reduced to its last event of each month first, so its window is never large.
+    """
+    events = status_events(facts).withColumn("month", F.trunc("full_date", "month"))
+    monthly = latest_per_key(events, ["policy_id", "month"], ["full_date", "lapse_id"])
+    months = Window.partitionBy("policy_id").orderBy("month")
+    last_day = F.lit(calendar_bounds(facts.sparkSession)[1])
+    spans = monthly.withColumns(
+        {
+            "through": F.coalesce(F.date_sub(F.lead("month").over(months), 1), last_day),
+            "changed": ~F.lag("status").over(months).eqNullSafe(F.col("status")),
+        }
+    )
+    return spans.withColumn("month_end", _month_ends(F.col("month"), F.col("through"))).select(
+        "month_end",
+        "policy_id",
+        F.col("status").alias("lapse_status"),
+        "premium_amount",
+        (F.col("changed") & (F.col("month_end") == F.last_day("month"))).alias("is_new_status"),
+    )
+
+
+def policy_month_end_snapshot(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Store every policy's state at each month's end, and roll each status forward by month.
+
+    The snapshot replaces the earlier one. Returns, for every month and status, the policies at the
+    opening, those that entered and left, those at the closing and their premium.
+    """
+    facts = read_table(spark, data_dir, FCT_LAPSES)
+    with open_warehouse(spark, data_dir, warehouse_dir).load() as load:
+        load.replace(POLICY_MONTH_ENDS, month_end_states(facts))
+    keys = ["month_end", "lapse_status"]
+    closings = load.read(POLICY_MONTH_ENDS).groupBy(*keys)
+    closings = closings.agg(
+        F.count("*").alias("closing_count"),
+        F.count_if("is_new_status").alias("entered_count"),
+        F.sum("premium_amount").alias("premium"),
+    )
+    statuses = status_events(facts).select(F.col("status").alias("lapse_status")).distinct()
+    grid = statuses.withColumn("month_end", _month_ends(*map(F.lit, calendar_bounds(spark))))
+    months = grid.join(closings, keys, "left").fillna(0, ["closing_count", "entered_count"])
+    opening = F.lag("closing_count", 1, 0).over(Window.partitionBy(keys[1]).orderBy(keys[0]))
+    return months.select(
+        *keys,
+        opening.alias("opening_count"),
+        "entered_count",
+        (opening + F.col("entered_count") - F.col("closing_count")).alias("left_count"),
+        "closing_count",
+        or_zero("premium").alias("closing_premium"),
+    )
+
+
+def _month_ends(first_day: Column, last_day: Column) -> Column:
+    """Generator: the last day of every month from that of one day to that of another."""
+    later = F.months_between(F.last_day(last_day), F.last_day(first_day)).cast("int")
+    ends = F.transform(F.sequence(F.lit(0), later), lambda n: F.last_day(F.add_months(first_day, n)))
+    return F.explode(ends)

@@ -149,7 +149,7 @@ class Load(Snapshot):
     def replace(self, table: Table, rows: DataFrame | Written) -> int:
         """Make these the table's only rows."""
         written = self._stored(table, rows)
-        self._point(table, rows=written.folders, upserts=[])
+        self._point(table, rows=list(written.folders), upserts=[])
         return written.rows
 
     def append(self, table: Table, rows: DataFrame | Written) -> int:

@@ -179,6 +179,28 @@ FILE_MANIFEST = Table(
     },
     key=("feed", "file_id"),
 )
+# What incremental runs have taken, and what each of them left behind.
+TAKEN_FILES = Table(
+    "taken_files",
+    {
+        **_text("feed", "file_name"),
+        "file_id": "bigint",
+        "landed_at": "timestamp",
+        "taken_at": "timestamp",
+    },
+)
+TAKEN_LAPSES = Table("taken_lapses", RAW_LAPSES.columns)
+RUN_LOG = Table(
+    "run_log",
+    {
+        "run_time": "timestamp",
+        **_bigints("files_taken", "lapse_rows_taken", "client_count", "product_count"),
+        **_bigints("fact_count", "audit_count", "check_count"),
+        "income_total": MONEY_TOTAL,
+        "view_count": "bigint",
+        "view_premium": MONEY_TOTAL,
+    },
+)
 # The deliveries that a backfill has applied.
 CLIENT_DELIVERIES = Table(
     "client_deliveries",
@@ -233,6 +255,16 @@ MONTHLY_LAPSE_MART = Table(
         **_bigints("weekend_count", "inactive_count", "unknown_income_count"),
     },
 )
+POLICY_MONTH_ENDS = Table(
+    "policy_month_ends",
+    {
+        "month_end": "date",
+        **_text("policy_id", "lapse_status"),
+        "premium_amount": MONEY,
+        "is_new_status": "boolean",
+    },
+    month=lambda: month_key(date_key("month_end")),
+)
 MONTHLY_SKETCHES = Table(
     "monthly_sketches",
     {

@@ -19,6 +19,8 @@ from lapsemart.plans import (
     facts_sql,
     files,
     files_sql,
+    incremental,
+    incremental_sql,
     publishing,
     publishing_sql,
     quality,
@@ -27,6 +29,8 @@ from lapsemart.plans import (
     runs_sql,
     staging,
     staging_sql,
+    validation,
+    validation_sql,
     views,
     views_sql,
 )
@@ -71,7 +75,9 @@ STATEMENTS = {
     facts.build_lapse_fact: facts_sql.REBUILT_FACTS,
     facts.merge_lapse_fact: facts_sql.MERGED_FACTS,
     facts.refresh_late_lapse_months: facts_sql.LATE_LAPSE_MONTHS,
-    facts.validate_raw_lapses: facts_sql.INVALID_LAPSES,
+    validation.validate_raw_lapses: validation_sql.INVALID_LAPSES,
+    validation.release_quarantined_lapses: validation_sql.RETRIED_LAPSES,
+    incremental.incremental_warehouse_runs: incremental_sql.RUN_LOG_AFTER_CATCHING_UP,
     views.analytical_lapses_view: views_sql.ANALYTICAL_LAPSES,
     views.quality_summary: views_sql.NEWEST_CHECKS,
     quality.run_quality_checks: quality_sql.CHECK_RESULTS,
@@ -110,6 +116,7 @@ STATEMENTS = {
     clients.client_versions: clients_sql.CLIENT_VERSIONS,
     clients.lapses_with_client_as_of: clients_sql.LAPSES_WITH_CLIENT_AS_OF,
     policies.policy_status_transitions: policies_sql.STATUS_TRANSITIONS,
+    policies.policy_month_end_snapshot: policies_sql.MONTH_END_BALANCES,
     upserts.stream_client_upsert: upserts_sql.STREAMED_CLIENTS,
     upserts.stream_product_files: upserts_sql.STREAMED_PRODUCTS,
     lapse_feed.stream_lapse_ingest: lapse_feed_sql.INGESTED_LAPSES,

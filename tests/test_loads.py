@@ -11,7 +11,7 @@ from pathlib import Path
 import pytest
 
 from lapsemart.operators import row_ids
-from lapsemart.plans import backfill, cleaning, dimensions, facts
+from lapsemart.plans import backfill, cleaning, dimensions, facts, validation
 from lapsemart.plans.backfill_sql import DELIVERY_REPORT
 from lapsemart.plans.quality import run_quality_checks
 from lapsemart.plans.views import quality_summary
@@ -164,7 +164,7 @@ def test_deduplication_accounts_for_every_staged_row(spark, awkward_dir, warehou
 
 
 def test_validation_accounts_for_every_lapse(spark, awkward_dir, warehouse_dir):
-    invalid = facts.validate_raw_lapses(spark, awkward_dir, warehouse_dir).drop("reasons")
+    invalid = validation.validate_raw_lapses(spark, awkward_dir, warehouse_dir).drop("reasons")
     valid = read_table(spark, warehouse_dir, VALID_LAPSES)
     assert bag(valid) + bag(invalid) == Counter(awkward.tables()["raw_lapses"])
 
