@@ -96,7 +96,7 @@ def is_repetitive(measures: Text | DataFrame) -> Column:
 
 def _has_few_letters(text: Text) -> Column:
     without_letters = F.filter(text.words, lambda word: ~word.rlike(r"\p{L}"))
-    return F.size(without_letters) > 0.3 * text.n_words
+    return 10 * F.size(without_letters) > 3 * text.n_words
 
 
 BASE_RULES = (Rule("too_short", is_too_short), Rule("repetitive", is_repetitive))
