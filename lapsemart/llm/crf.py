@@ -6,6 +6,8 @@ line first, so that each step of Viterbi or forward-backward is a few numpy oper
 
 from __future__ import annotations
 
+from collections import deque
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -84,30 +86,54 @@ class ChainModel:
 
 
 def fit(
-    tokens: Tokens, labels: np.ndarray, label_count: int, epochs: int = 80, penalty: float = 0.02
+    tokens: Tokens, labels: np.ndarray, label_count: int, steps: int = 80, penalty: float = 0.1
 ) -> ChainModel:
-    """Maximize the labels' conditional likelihood, less an L2 penalty, by full-batch Adam."""
+    """Maximize the labels' conditional log-likelihood, less an L2 penalty."""
     chains = _Chains(tokens)
-    features = np.unique(chains.features)
-    weights = np.zeros((len(features), len(_OFFSETS), label_count))
-    model = ChainModel(features, weights, np.zeros((label_count, label_count)))
-    truth = np.eye(label_count)[labels[chains.tokens]]
-    parameters = model.weights, model.transitions
-    moments = [np.zeros((2, *values.shape)) for values in parameters]
-    for epoch in range(1, epochs + 1):
-        slopes = _gradient(model, chains, truth)
-        for values, slope, (mean, square) in zip(parameters, slopes, moments):
-            slope -= penalty * values
-            mean += 0.1 * (slope - mean)
-            square += 0.1 * (slope**2 - square)
-            values += 0.2 * (1 - epoch / (epochs + 1)) * mean / (np.sqrt(square) + 1e-8)
-    return ChainModel(features, *(values.astype(np.float32) for values in parameters))
-
-
-def _gradient(model: ChainModel, chains: _Chains, truth: np.ndarray) -> list[np.ndarray]:
-    """Observed less expected counts of features and transitions, by scaled forward-backward."""
+    features, truth = np.unique(chains.features), np.eye(label_count)[labels[chains.tokens]]
+
+    def model_of(parameters: np.ndarray) -> ChainModel:
+        rows = parameters.reshape(-1, label_count)
+        weights = rows[label_count:].reshape(len(features), len(_OFFSETS), label_count)
+        return ChainModel(features, weights, rows[:label_count])
+
+    def loss(parameters: np.ndarray) -> tuple[float, np.ndarray]:
+        likelihood, *slopes = _likelihood(model_of(parameters), chains, truth)
+        slope = np.concatenate(slopes, axis=None)
+        return penalty * parameters @ parameters / 2 - likelihood, penalty * parameters - slope
+
+    start = np.zeros((label_count + len(features) * len(_OFFSETS)) * label_count)
+    return model_of(_minimize(loss, start, steps).astype(np.float32))
+
+
+def _minimize(loss: Callable, point: np.ndarray, steps: int) -> np.ndarray:
+    """L-BFGS with a backtracking line search, for a strictly convex loss that gives its slope."""
+    value, slope = loss(point)
+    history = deque(maxlen=10)
+    for _ in range(steps):
+        if np.linalg.norm(slope) < 1e-4:
+            break
+        direction, shares = -slope, []
+        for move, change in reversed(history):
+            shares.append(move @ direction / (move @ change))
+            direction -= shares[-1] * change
+        move, change = history[-1] if history else (slope / np.linalg.norm(slope), slope)
+        direction *= move @ change / (change @ change)
+        for (move, change), share in zip(history, reversed(shares)):
+            direction += (share - change @ direction / (move @ change)) * move
+
+        while not (reached := loss(point + direction))[0] <= value + 1e-4 * slope @ direction:
+            direction /= 2
+        history.append((direction, reached[1] - slope))
+        point, (value, slope) = point + direction, reached
+    return point
+
+
+def _likelihood(model: ChainModel, chains: _Chains, truth: np.ndarray) -> tuple:
+    """The log-likelihood and its slopes by transitions and weights, by scaled forward-backward."""
     scores = model._emissions(chains)
-    fits, moves = np.exp(scores - scores.max(axis=1, keepdims=True)), np.exp(model.transitions)
+    scores -= scores.max(axis=1, keepdims=True)
+    fits, moves = np.exp(scores), np.exp(model.transitions)
     scale = fits.sum(axis=1, keepdims=True)
     forward, backward = fits / scale, np.ones_like(fits)
     for before, own in chains.links():
@@ -115,11 +141,13 @@ def _gradient(model: ChainModel, chains: _Chains, truth: np.ndarray) -> list[np.
         scale[own] = arriving.sum(axis=1, keepdims=True)
         forward[own] = arriving / scale[own]
 
-    by_move = np.zeros_like(moves)
+    observed, expected = np.zeros((2, *moves.shape))
     for before, own in reversed(chains.links()):
         onward = fits[own] * backward[own] / scale[own]
         backward[before] = onward @ moves.T
-        by_move += truth[before].T @ truth[own] - forward[before].T @ onward * moves
+        observed += truth[before].T @ truth[own]
+        expected += forward[before].T @ onward * moves
+    likelihood = np.vdot(scores, truth) + np.vdot(observed, model.transitions) - np.log(scale).sum()
 
     by_shape = np.zeros((len(chains.features), *model.weights.shape[1:]))
     for label, errors in enumerate(np.ascontiguousarray((truth - forward * backward).T)):
@@ -127,4 +155,4 @@ def _gradient(model: ChainModel, chains: _Chains, truth: np.ndarray) -> list[np.
             by_shape[:, offset, label] = np.bincount(shapes, errors, len(by_shape))
     by_feature = np.zeros_like(model.weights)
     np.add.at(by_feature, np.searchsorted(model.features, chains.features), by_shape[:, None])
-    return [by_feature, by_move]
+    return likelihood, observed - expected, by_feature

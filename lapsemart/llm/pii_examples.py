@@ -33,15 +33,18 @@ _HARMLESS = (
     *("#### ####", "####, ####, ####", "Version #.#", "version #.#.#", "#.##.#", "order " + "#" * 10),
     *("ISBN ###-#-###-#####-#", "#" * 13, "&" * 32, '* = "' + "&" * 40 + '"', "*://*.*.*/*", "*.*"),
     *("@*", "* @ *", "(*)", "[#]", "^ ^", "^ ^ ^", "^. ^", "^: ^", "*-*", "^-^ #.#", "*#", "*_*"),
+    *("*.*", "*.^", "^.*", "*.*.*", "*/*", "*:*", "*-*-*"),
     *("at", "at *", "At *", "at ^", "dot", "the name of", "Dear *", "card", "call *", "security"),
 )
 _ENDINGS = (*[""] * 20, *",,,...", "?", "!!", ";", ":", " |", "***", "###", "%%%", "$$$", '"')
 
 
-def labelled_examples(spark: SparkSession, lines: int = 1200, seed: int = 0) -> DataFrame:
+def labelled_examples(spark: SparkSession, lines: int = 3000, seed: int = 0) -> DataFrame:
     """Lines of ``text``, each with the ``spans`` of its personal data as (kind, start, end)."""
     random = Random(seed)
-    rows = pa.Table.from_pylist([_line(random) for _ in range(lines)])
+    span = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})
+    schema = pa.schema({"text": pa.string(), "spans": pa.list_(span)})
+    rows = pa.Table.from_pylist([_line(random) for _ in range(lines)], schema)
     return spark.createDataFrame(rows)
 
 
@@ -55,7 +58,8 @@ def _line(random: Random) -> dict:
             value = _fill(random.choice(formats), random)
             spans.append({"kind": kind, "start": len(text), "end": len(text) + len(value)})
         else:
-            value = _fill(random.choice(_HARMLESS if draw < 0.4 else "****^"), random)
+            layout = random.choice(_HARMLESS if draw < 0.4 else "****^")
+            value = _fill(" ".join([layout] * (6 if draw < 0.18 else 1)), random)
         text += value + random.choice(_ENDINGS) + " "
     has_name = any(span["kind"] == "person" for span in spans)
     shouts = random.random() < 0.1 and not has_name
