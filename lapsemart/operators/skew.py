@@ -68,7 +68,8 @@ def _hot_slots(keys: DataFrame, slot: str) -> dict[int, list[int]]:
     spark = keys.sparkSession
     hot_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
     tasks = max(2, shuffle_partitions(spark))
-    table = keys.semanticHash(), size_in_bytes(keys), slot, hot_rows, tasks
+    plan = keys._jdf.queryExecution().optimizedPlan()
+    table = plan.semanticHash(), size_in_bytes(keys), slot, hot_rows, tasks
     if (known := _remembered.get(table)) is not None:
         return known
 

@@ -100,9 +100,8 @@ def landed_headers(spark: SparkSession, path: str) -> DataFrame:
     if _is_bundle(path):
         header = first_filled_line(F.col("content")).alias("header")
         return landed_files(spark, path).select("file_id", header)
-    lines = _scan_blocks(spark, path).unionByName(
-        _empty_files(spark, path).select("file_id"), allowMissingColumns=True
-    )
+    files = landed_files(spark, path).select("file_id")
+    lines = _scan_blocks(spark, path).unionByName(files, allowMissingColumns=True)
     filled = F.when(F.col("line") != "", F.struct("_block", "_counter", "line"))
     return lines.groupBy("file_id").agg(F.min(filled)["line"].alias("header"))
 
