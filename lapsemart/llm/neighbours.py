@@ -214,12 +214,13 @@ def _tiles(rows: DataFrame, queries: DataFrame, max_rows: int) -> list[GroupedDa
 
 
 def _best_in_tile(rows: pa.Table, queries: pa.Table, k: int) -> pa.Table:
-    """Score the rows in each query's buckets, and keep its best ``k``."""
+    """Score the rows in each query's buckets, and keep its best ``k`` distinct ids."""
     if not (rows.num_rows and queries.num_rows):
         return _FOUND.empty_table()
     rows = rows.sort_by("bucket")
     ids, buckets = rows["vec_id"].to_numpy(), rows["bucket"].to_numpy()
     vectors, found = _matrix(rows["embedding"]), []
+    depth = k + len(ids) - len(np.unique(ids))
     asking = queries["vec_id"].to_numpy(), _matrix(queries["embedding"]), queries["buckets"]
     for query_id, query, probes in zip(*asking):
         probes = probes.values.to_numpy()
@@ -228,9 +229,11 @@ def _best_in_tile(rows: pa.Table, queries: pa.Table, k: int) -> pa.Table:
         met = met[ids[met] != query_id]
         # Unlike a BLAS product, this sums every row in the same order, so equal vectors tie.
         scores = np.einsum("ij,j->i", vectors.take(met, axis=0), query)
-        if len(met) > k:
-            is_close = scores >= np.partition(scores, -k)[-k]
+        if len(met) > depth:
+            is_close = scores >= np.partition(scores, -depth)[-depth]
             met, scores = met[is_close], scores[is_close]
-        best = np.lexsort([ids[met], -scores])[:k]
+        best = np.lexsort([ids[met], -scores])[:depth]
+        if depth > k:
+            best = best[np.sort(np.unique(ids[met[best]], return_index=True)[1])[:k]]
         found.append((np.full(len(best), query_id), ids[met[best]], scores[best]))
     return pa.table([np.concatenate(column) for column in zip(*found)], schema=_FOUND)

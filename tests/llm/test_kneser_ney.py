@@ -102,7 +102,7 @@ def test_the_sample_matches_the_plain_model_and_beats_the_baseline(spark, tiny_d
 def test_odd_rows_in_many_shards_match_the_plain_model(spark, order, as_on_a_cluster, monkeypatch):
     monkeypatch.setattr(ngram_counts, "_NGRAMS_BEFORE_SUMMING", 50)
     training = [*odd_rows(), (20, "the hot pair " * 4000)]
-    model = train_model(frame(spark, training, clashing=True), order, shard_entries=1500)
+    model = train_model(frame(spark, training, clashing=True), order, shard_entries=600)
     assert model.vocabulary.shards > 1
     rows = [*training, (30, prose(30)), (31, "never seen, the hot")]
     scored = score_documents(frame(spark, rows, clashing=True), model)

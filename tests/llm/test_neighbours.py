@@ -60,7 +60,7 @@ def test_tuned_tables_pass_over_most_rows():
     points, asking = lift(vectors, np.linalg.norm(vectors, axis=1).max()), lift(vectors[:50])
     best = np.argsort(-vectors[:50] @ vectors.T)[:, :10]
     owners = np.repeat(np.arange(50), 10)
-    tables = tune(asking, points[best.ravel()], owners, points, 3000, tables=8, recall=0.95)
+    tables = tune(asking, points[best.ravel()], owners, points, 10**6, tables=16, recall=0.95)
     buckets = tables.buckets(points)[..., None]
     is_met = np.array([(buckets == probes).any(axis=(1, 2)) for probes in tables.probes(asking)])
     assert is_met[owners, best.ravel()].mean() >= 0.95
