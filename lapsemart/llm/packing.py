@@ -118,16 +118,12 @@ def place(demands: np.ndarray, limits: Sequence[int]) -> tuple[np.ndarray, np.nd
 def _pieces(
     batches: Iterator[pa.RecordBatch], encoder: Encoder, limits: Limits, end_id: int
 ) -> Iterator[_Piece]:
-    def encoded(texts: pa.Array) -> list[np.ndarray]:
-        ids, bounds = encoder.encode(texts)
-        return np.split(ids, bounds[1:-1])
-
     end = np.array([end_id], dtype=np.uint32)
     for batch in batches:
         sizes = pc.add(pc.binary_length(batch["prompt"]), pc.binary_length(batch["text"]))
         for rows in bounded_slices(sizes.to_numpy(), _TEXT_BYTES_IN_MEMORY):
-            doc_ids, prompts, texts = batch[rows].columns
-            for doc_id, prompt, text in zip(doc_ids.to_pylist(), encoded(prompts), encoded(texts)):
+            doc_ids, *parts = batch[rows].columns
+            for doc_id, prompt, text in zip(doc_ids.to_pylist(), *map(encoder.encode, parts)):
                 ids = np.concatenate([prompt, text, end], dtype="<u4")
                 yield from _cut(doc_id, ids, len(prompt), limits)
 

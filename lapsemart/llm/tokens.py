@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 import json
-from itertools import batched, chain, pairwise
+import os
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from lapsemart.llm.batches import offsets_of
+from lapsemart.llm.batches import offsets_of, ranges, text_slices
 
 # The bytes with which a white space character of Unicode can begin in UTF-8.
 _SPACE_LEADS = (*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3)
 _WORDS_PER_TEXT = 512
-_TEXTS_PER_CALL = 64
+_BYTES_PER_CHUNK = 1 << 18
 
 
 class Encoder:
@@ -37,42 +39,53 @@ class Encoder:
         added_leads = (token["content"].encode()[0] for token in settings["added_tokens"])
         self._begins_word[[*_SPACE_LEADS, *added_leads]] = False
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and the offsets of the texts among them."""
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """Each text's ids. The more texts come at once, the more words they share."""
         if not self._by_words:
-            return self._encode_whole(texts.to_pylist())
+            yield from self._encode_whole(text.as_py() for text in texts)
+        elif len(texts):
+            chunks, word_bounds = zip(*map(self._words, text_slices(texts, _BYTES_PER_CHUNK)))
+            words = pa.chunked_array(chunks).dictionary_encode().chunks
+            ids, offsets = self._encode_words(words[0].dictionary)
+            for chunk, bounds in zip(words, word_bounds):
+                codes = chunk.indices.to_numpy()
+                starts = offsets.take(codes)
+                lengths = offsets.take(codes + 1) - starts
+                spelled = ids.take(ranges(starts, lengths))
+                yield from np.split(spelled, offsets_of(lengths)[bounds[1:-1]])
+
+    def _words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The words of the texts, which share their bytes, and the texts' offsets among them."""
         data, text_bounds = _bytes_and_bounds(texts)
         is_cut = self._cuts(data)
         is_cut[text_bounds] = True
-        cuts = np.flatnonzero(is_cut)
+        # An empty last word keeps Arrow from dropping a chunk that has no other.
+        cuts = np.append(np.flatnonzero(is_cut), len(data)).astype(np.int32)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-        ids = self._encode_words(words.dictionary).take(words.indices)
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)]
+        words = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers)
+        return words, np.searchsorted(cuts, text_bounds)
 
     def _cuts(self, data: np.ndarray) -> np.ndarray:
         """For each offset up to the end, whether a space and then a word follow it."""
         is_cut = np.zeros(len(data) + 1, dtype=bool)
-        is_cut[:-2] = (data[:-1] == ord(" ")) & self._begins_word[data[1:]]
+        is_cut[:-2] = (data[:-1] == ord(" ")) & self._begins_word.take(data[1:])
         return is_cut
 
-    def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Encode many words as one text, and tell their ids apart by the bytes that they cover."""
         data, bounds = _bytes_and_bounds(words)
         begins_text = np.append(~self._cuts(data)[bounds[:-1]] | (np.diff(bounds) < 2), True)
         begins_text[::_WORDS_PER_TEXT] = True
-        texts = [str(data[start:end], "utf-8") for start, end in pairwise(bounds[begins_text])]
-        ids, _ = self._encode_whole(texts)
-        covered = offsets_of(self._token_bytes[ids])
-        return pa.LargeListArray.from_arrays(np.searchsorted(covered, bounds), ids)
-
-    def _encode_whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        encodings = chain.from_iterable(
-            self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            for some in batched(texts, _TEXTS_PER_CALL)
-        )
-        ids = [np.array(encoding.ids, dtype=np.uint32) for encoding in encodings]
-        return np.concatenate([np.empty(0, np.uint32), *ids]), offsets_of(list(map(len, ids)))
+        texts = (str(data[start:end], "utf-8") for start, end in pairwise(bounds[begins_text]))
+        ids = np.concatenate([np.empty(0, np.uint32), *self._encode_whole(texts)])
+        return ids, np.searchsorted(offsets_of(self._token_bytes.take(ids)), bounds)
+
+    def _encode_whole(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
+        # A task has one core, and the library would start threads and caches for all of them.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        for text in texts:
+            (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+            yield np.array(encoding.ids, dtype=np.uint32)
 
 
 def _is_plain_byte_level(settings: dict) -> bool:

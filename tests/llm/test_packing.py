@@ -58,8 +58,7 @@ PARTS = [*" \n\t\u00a0\u0085\u2003\u3000\x1c<.é語😀7", " ", "  ", "'s", " th
 @given(st.lists(st.lists(st.sampled_from(PARTS), max_size=20).map("".join), max_size=8))
 def test_the_encoder_gives_the_tokenizers_ids(encoders, texts):
     encoder, tokenizer = encoders
-    ids, bounds = encoder.encode(pa.array(["skipped", *texts])[1:])
-    found = [ids[start:end].tolist() for start, end in zip(bounds, bounds[1:])]
+    found = [ids.tolist() for ids in encoder.encode(pa.array(["skipped", *texts])[1:])]
     assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
