@@ -9,6 +9,8 @@ import pytest
 from lapsemart.plans import (
     backfill,
     backfill_sql,
+    catalog,
+    catalog_sql,
     cleaning,
     cleaning_sql,
     dimensions,
@@ -79,6 +81,7 @@ STATEMENTS = {
     validation.release_quarantined_lapses: validation_sql.RETRIED_LAPSES,
     incremental.incremental_warehouse_runs: incremental_sql.RUN_LOG_AFTER_CATCHING_UP,
     views.analytical_lapses_view: views_sql.ANALYTICAL_LAPSES,
+    catalog.publish_warehouse_catalog: catalog_sql.VIEWS_BEFORE_AND_AFTER_A_LOAD,
     views.quality_summary: views_sql.NEWEST_CHECKS,
     quality.run_quality_checks: quality_sql.CHECK_RESULTS,
     runs.warehouse_first_load: runs_sql.VIEW_AFTER_FIRST_LOAD,
