@@ -44,7 +44,7 @@ def fill_row_ids(
 
 
 def _with_first_ids(rows: DataFrame, wanted: Column, month: Column, input_bytes: int) -> DataFrame:
-    """Add ``_id``, the first of the ids that each distinct row wants. They lie ``_GROUPS`` apart."""
+    """Add ``_id``, the first of the ids that a distinct row wants. They lie ``_GROUPS`` apart."""
     slices = min(_BUCKETS, max(1, ceil(input_bytes / _BYTES_PER_SLICE)))
     groups = {
         "_month": F.coalesce(F.pmod(month, _MONTHS), F.lit(0)),

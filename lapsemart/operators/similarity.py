@@ -55,7 +55,7 @@ def pairs_within_one_edit(
 
 
 def pairs_one_swap_apart(rows: DataFrame, text: str) -> DataFrame:
-    """As ``a`` and ``b``, in both orders: rows whose distinct texts differ by a swap of neighbours."""
+    """As ``a`` and ``b``, in both orders: rows whose distinct texts differ by one adjacent swap."""
     whole, at = F.col(f"a.{text}"), F.col("at")
     swapped = F.overlay(whole, F.reverse(F.substring(whole, at + 1, 2)), at + 1)
     variants = (

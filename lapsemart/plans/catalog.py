@@ -73,7 +73,9 @@ def publish_to_catalog(warehouse: Warehouse, database: str) -> None:
         load.keep_in_catalog(database, shown, views)
 
 
-def publish_catalog(spark: SparkSession, data_dir: str, *, database: str = "lapsemart") -> DataFrame:
+def publish_catalog(
+    spark: SparkSession, data_dir: str, *, database: str = "lapsemart"
+) -> DataFrame:
     """Publish the warehouse in ``data_dir`` in a catalog database, and list what it now holds.
 
     The names last as long as the catalog does, so configure a metastore to keep them for good.

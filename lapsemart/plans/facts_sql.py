@@ -28,7 +28,7 @@ def keyed_lapses(
 
 
 def rebuilt_facts(clients: str = "dim_clients", products: str = "dim_products") -> str:
-    """The fact table after a rebuild. New ids come from a hash that SQL lacks, and are null here."""
+    """The fact table after a rebuild. New ids need a hash that SQL lacks, and are null here."""
     return f"""
         SELECT NULL::BIGINT AS lapse_id, {_FACT_VALUES}
         FROM ({keyed_lapses("raw_lapses", clients, products)})

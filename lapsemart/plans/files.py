@@ -88,7 +88,7 @@ def client_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def converted_exports(files: DataFrame) -> DataFrame:
-    """Each product export's digest, its ``csv_lines`` from a header on, and its ``rejected`` lines."""
+    """Each export's digest, its ``csv_lines`` from a header on, and its ``rejected`` lines."""
 
     def parse(line: Column, index: Column) -> Column:
         fields = split_fields(line, PRODUCT_SEPARATOR).alias("fields")

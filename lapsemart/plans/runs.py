@@ -131,7 +131,7 @@ def side_by_side(load: Load, *steps: Step) -> None:
 
 
 def show_warehouse(warehouse: Warehouse, database: str | None) -> DataFrame:
-    """Publish the session's views, and lasting ones if a database is named; return the analytical."""
+    """Publish the session's views, and lasting ones if a database is named."""
     if database:
         publish_to_catalog(warehouse, database)
     return publish_views(warehouse)

@@ -75,8 +75,8 @@ def province_spelling_map(spark: SparkSession, data_dir: str, *, dominance: int
 
     Variants split a province in every report, and their clients miss its median income. Spellings
     that differ only in case and outer spaces go to the most used of them (``CASE``). Together they
-    go on to a name one edit or swap away that is ``dominance`` times as common, for as long as there
-    is one (``TYPO``). So every usual spelling maps to itself.
+    go on to a name one edit or swap away that is ``dominance`` times as common, for as long as
+    there is one (``TYPO``). So every usual spelling maps to itself.
     """
     clients = read_table(spark, data_dir, DIM_CLIENTS).where(~is_blank("province"))
     counted = clients.groupBy("province").agg(F.count("*").alias("client_count"))
@@ -99,10 +99,10 @@ def province_spelling_map(spark: SparkSession, data_dir: str, *, dominance: int
 
 
 def _corrections(names: DataFrame, dominance: int) -> DataFrame:
-    """Each ``folded`` name that is a typo, and the ``corrected`` spelling at the end of its chain."""
-    edits = pairs_within_one_edit(names.withColumn("block", F.lit(0)), "folded", ["block"], "folded")
-    edits = edits.select(*(F.col(side).dropFields("block").alias(side) for side in "ab"))
-    swaps = pairs_one_swap_apart(names.select(*edits.select("a.*").columns), "folded")
+    """Each ``folded`` name that is a typo, and the ``corrected`` one at the end of its chain."""
+    names = names.select("folded", "province", "uses", F.lit(0).alias("block"))
+    edits = pairs_within_one_edit(names, "folded", ["block"], "folded").select("a", "b")
+    swaps = pairs_one_swap_apart(names, "folded")
     own, other = (F.struct(f"{side}.uses", f"{side}.province", f"{side}.folded") for side in "ab")
     steps = materialize(
         swaps.union(edits)

@@ -18,9 +18,10 @@ from lapsemart.tables import FCT_LAPSES, POLICY_MONTH_ENDS
 
 
 def status_events(facts: DataFrame) -> DataFrame:
-    """The facts with a policy, a calendar day and a ``status``, which is trimmed and upper-cased."""
+    """The facts with a policy, a calendar day and a ``status``, trimmed and upper-cased."""
     status = normalize_code("lapse_status").alias("status")
-    events = dated_facts(facts).select("policy_id", "full_date", "lapse_id", "premium_amount", status)
+    columns = "policy_id", "full_date", "lapse_id", "premium_amount"
+    events = dated_facts(facts).select(*columns, status)
     return events.where("policy_id IS NOT NULL AND status != ''")
 
 
@@ -125,5 +126,5 @@ def policy_month_end_snapshot(
 def _month_ends(first_day: Column, last_day: Column) -> Column:
     """Generator: the last day of every month from that of one day to that of another."""
     later = F.months_between(F.last_day(last_day), F.last_day(first_day)).cast("int")
-    ends = F.transform(F.sequence(F.lit(0), later), lambda n: F.last_day(F.add_months(first_day, n)))
-    return F.explode(ends)
+    months = F.sequence(F.lit(0), later)
+    return F.explode(F.transform(months, lambda n: F.last_day(F.add_months(first_day, n))))

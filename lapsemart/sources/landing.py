@@ -20,11 +20,11 @@ from __future__ import annotations
 import re
 from codecs import BOM_UTF8
 from collections.abc import Callable, Iterator
-from functools import reduce
+from functools import partial, reduce
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -244,28 +244,34 @@ def _empty_files(spark: SparkSession, path: str) -> DataFrame:
     Tasks list the folders, one level of the tree at a time.
     """
     filesystem, root = Folder(spark, path).in_arrow()
-    names = ["file_path", "file_name", "file_modification_time", "is_file"]
-
-    def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for place in filesystem.get_file_info(batch["file_path"].to_pylist()):
-                inside = [place] if place.is_file else filesystem.get_file_info(FileSelector(place.path))
-                found = [
-                    (entry.path, quote(entry.base_name), (entry.mtime_ns or 0) // 10**6, entry.is_file)
-                    for entry in inside
-                    if not entry.size and not entry.base_name.startswith((".", "_"))
-                ]
-                if found:
-                    yield pa.record_batch(list(zip(*found)), names=names)
-
-    schema = "file_path string, file_name string, file_modification_time bigint, is_file boolean"
+    schema = "file_path string, file_name string, millis bigint, is_file boolean"
     folders, levels = literal_rows(spark, [{"file_path": root}], "file_path string"), []
     while not levels or not folders.isEmpty():
-        levels.append(materialize(folders.repartition("file_path").mapInArrow(list_entries, schema)))
+        listed = folders.repartition("file_path").mapInArrow(partial(_list, filesystem), schema)
+        levels.append(materialize(listed))
         folders = levels[-1].where("NOT is_file")
+    modified = F.timestamp_millis("millis").alias("file_modification_time")
+    as_scanned = {"_metadata": F.struct("file_path", "file_name", modified), "content": F.lit(b"")}
     files = reduce(DataFrame.union, levels).where("is_file")
-    files = files.withColumn("file_modification_time", F.timestamp_millis("file_modification_time"))
-    return _from_binary_files(files.select(F.struct("*").alias("_metadata"), F.lit(b"").alias("content")))
+    return _from_binary_files(files.withColumns(as_scanned))
+
+
+def _list(filesystem: FileSystem, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The subfolders and empty files that lie directly in each folder, hidden ones aside."""
+    for path in (path for batch in batches for path in batch["file_path"].to_pylist()):
+        place = filesystem.get_file_info(path)
+        found = [
+            {
+                "file_path": entry.path,
+                "file_name": quote(entry.base_name),
+                "millis": (entry.mtime_ns or 0) // 1_000_000,
+                "is_file": entry.is_file,
+            }
+            for entry in filesystem.get_file_info([path] if place.is_file else FileSelector(path))
+            if not entry.size and not entry.base_name.startswith((".", "_"))
+        ]
+        if found:
+            yield pa.RecordBatch.from_pylist(found)
 
 
 def _file_identity() -> list[Column]:

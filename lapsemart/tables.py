@@ -84,7 +84,8 @@ STG_PRODUCTS = Table(
 STG_LAPSES = Table("stg_lapses", LAPSE_FIELDS)
 # The staged client rows that the last run accepted, with their incomes read as an ``amount``.
 ACCEPTED_CLIENTS = Table(
-    "accepted_clients", {**_text("client_id", "name", "province"), "amount": MONEY, "origin": _ORIGIN}
+    "accepted_clients",
+    {**_text("client_id", "name", "province"), "amount": MONEY, "origin": _ORIGIN},
 )
 
 # Star schema

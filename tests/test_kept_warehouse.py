@@ -21,7 +21,7 @@ from lapsemart.plans.staging import load_client_files, load_product_files
 from lapsemart.plans.views import ANALYTICAL_VIEW, analytical_lapses_view
 from lapsemart.reports.duplicates import rank_duplicate_products
 from lapsemart.reports.integrity import orphan_fact_rows
-from lapsemart.sources.warehouse import TRIAL_RUN_TIME, Warehouse, open_warehouse, read_table
+from lapsemart.sources.warehouse import TRIAL_RUN_TIME, open_warehouse, read_table
 from lapsemart.tables import (
     CLIENT_AUDIT,
     DIM_CLIENTS,
@@ -39,7 +39,6 @@ from lapsemart.tables import (
     VALID_LAPSES,
     WAREHOUSE_TABLES,
 )
-from tests import awkward
 from tests.support import arrow_table, bag, session_settings, tuples, utc, write_tables
 
 DAY = date(2026, 1, 5)
@@ -59,7 +58,7 @@ def affected(spark, data_dir: str, warehouse_dir: str) -> dict[str, int]:
     return dict(tuples(results.select("check_name", "rows_affected")))
 
 
-def test_rows_that_land_late_with_old_times_are_added_once(spark, tiny_dir, tmp_path, warehouse_dir):
+def test_late_rows_with_old_times_are_added_once(spark, tiny_dir, tmp_path, warehouse_dir):
     lapses = tuples(read_table(spark, tiny_dir, RAW_LAPSES))
     everything = lapses + lapses[:40]
     for number, rows in enumerate([lapses[1::2], everything, everything]):
@@ -198,7 +197,8 @@ def test_a_repair_passes_the_check_and_orphans_nothing(
 
 
 def test_released_lapses_reach_the_clean_table_once(spark, tiny_dir, warehouse_dir):
-    assert validation.release_quarantined_lapses(spark, tiny_dir, warehouse_dir).where("released").count()
+    first = validation.release_quarantined_lapses(spark, tiny_dir, warehouse_dir)
+    assert first.where("released").count() > 0
     again = validation.retry_quarantined_lapses(spark, warehouse_dir, warehouse_dir)
     assert again.where("released OR reasons_before != reasons_after").count() == 0
     waiting = bag(read_table(spark, warehouse_dir, INVALID_LAPSES).drop("reasons"))
@@ -206,7 +206,7 @@ def test_released_lapses_reach_the_clean_table_once(spark, tiny_dir, warehouse_d
     assert clean + waiting == bag(read_table(spark, tiny_dir, RAW_LAPSES))
 
 
-def test_incremental_runs_take_late_files_and_rows_once(spark, tmp_path, warehouse_dir, monkeypatch):
+def test_runs_take_late_files_and_rows_once(spark, tmp_path, warehouse_dir, monkeypatch):
     paths = {name: tmp_path / f"our {name}" for name in ("clients", "products", "lapses")}
     paths["products"].write_text("banner\nA|Basic|Entry|Active\n")
 
@@ -245,7 +245,7 @@ def test_incremental_runs_take_late_files_and_rows_once(spark, tmp_path, warehou
     assert run(3)[2:] == [(0, 0, 2, 1, 2, 1, 15)]
 
 
-def test_cleaning_publishes_nothing_if_its_checks_break(spark, awkward_dir, warehouse_dir, monkeypatch):
+def test_broken_cleaning_publishes_nothing(spark, awkward_dir, warehouse_dir, monkeypatch):
     monkeypatch.setattr(runs, "log_checks", fail)
     with pytest.raises(OSError, match="executor lost"):
         runs.clean_and_check_warehouse(spark, awkward_dir, warehouse_dir)

@@ -145,8 +145,8 @@ def test_the_trend_averages_over_the_days_that_there_are(spark, star_dir):
     trend = lapses.daily_lapse_trend(spark, star_dir).where("province = 'North'")
     days = sorted(tuples(trend.select("full_date", "avg_count_28d", "premium_ytd")))
     assert len(days) == 1096
-    means = {number: days[number - 1][1] for number in (1, 2, 6, 27, 28, 29, 30, 34)}
-    assert means == {1: 0, 2: 1 / 2, 6: 2 / 6, 27: 2 / 27, 28: 2 / 28, 29: 2 / 28, 30: 1 / 28, 34: 0}
+    means = {1: 0, 2: 1 / 2, 6: 2 / 6, 27: 2 / 27, 28: 2 / 28, 29: 2 / 28, 30: 1 / 28, 34: 0}
+    assert {number: days[number - 1][1] for number in means} == means
     assert [days[number - 1][2] for number in (1, 5, 366, 367)] == [0, 10, 30, 0]
 
 
