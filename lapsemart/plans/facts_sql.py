@@ -49,7 +49,7 @@ def merged_facts(stored: str = "fct_lapses", *sources: str) -> str:
         )
         SELECT * FROM {stored} ANTI JOIN winners USING (policy_id, lapse_date_key)
         UNION ALL
-        SELECT lapse_id, winners.* FROM winners JOIN {stored} USING (policy_id, lapse_date_key)
+        SELECT lapse_id, winners.* FROM winners LEFT JOIN {stored} USING (policy_id, lapse_date_key)
     """
 
 

@@ -218,7 +218,8 @@ def test_runs_take_late_files_and_rows_once(spark, tmp_path, warehouse_dir, monk
         pq.write_table(arrow_table("raw_lapses", lapses), paths["lapses"] / name)
 
     def run(day: int) -> list[tuple]:
-        options = {name: str(path) for name, path in paths.items()} | {"run_time": utc(2026, 2, day)}
+        options = {name: str(path) for name, path in paths.items()}
+        options["run_time"] = utc(2026, 2, day)
         log = incremental.load_new_input(spark, str(tmp_path), warehouse_dir, **options)
         return [row[1:8] for row in sorted(tuples(log))]
 
