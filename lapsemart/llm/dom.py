@@ -107,7 +107,8 @@ class _Builder:
 
     def end_run(self) -> None:
         if text := " ".join("".join(self._run).split()):
-            node, is_links = self.nodes[-1], 2 * self._linked > len(text)
+            node = self.nodes[-1]
+            is_links = 2 * self._linked > len(text) and self._tags[-1] != "h1"
             if node[1] or node[2] or is_links:
                 node[2].append([LINKS if is_links else "", text, []])
             else:
@@ -128,7 +129,10 @@ class _Builder:
         if not self._has_content and (role == MAIN or tag == "h1" and "article" in self._tags):
             # What holds the page's main content frames the page, whatever its class says.
             self._has_content = True
-            for frame in self.nodes[: -1 if role == MAIN else self._tags.index("article")]:
+            depth = len(self.nodes) if role == MAIN else self._tags.index("article") + 1
+            *frames, content = self.nodes[:depth]
+            content[0] = content[0].replace(FURNITURE, ARTICLE)
+            for frame in frames:
                 frame[0] = frame[0].removesuffix(FURNITURE)
 
     def _close(self) -> str:

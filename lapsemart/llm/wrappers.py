@@ -14,8 +14,9 @@ from __future__ import annotations
 import json
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -31,6 +32,9 @@ _COHORTS_PER_SHARE = 8
 # In an alignment, a text that the slot has held before outweighs this many merely equal tags.
 _SAME_TEXT_WEIGHT = 100
 
+# An unmarked article is the smallest slot around the headline with this share of all varying text.
+_MAIN_SLOT_SHARE = 1 / 3
+
 # Longer lists of siblings are aligned half against half, which keeps huge pages affordable.
 _MAX_TABLE_CELLS = 4096
 
@@ -41,7 +45,8 @@ def extract_main_text(
     """Each row's ``page_id``, ``url`` and the main ``text`` of its whole ``html``.
 
     The text is the content blocks in page order, a line each. Where the page marks an article or a
-    main part, content lies within it; elsewhere, blocks made mostly of links are not content.
+    main part, content lies within it. Without an article, blocks made mostly of links are not
+    content, and nor are slots away from the one around the headline.
 
     A block is template if ``template_share`` of its cohort's pages, and at least ``min_pages``,
     have the same text in its slot. Copies of a page count once, so they keep their article, and
@@ -64,9 +69,9 @@ def extract_main_text(
         schema = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.string()})
         rows = (row for batch in batches for row in batch.to_pylist())
         for (host, _), share in groupby(rows, itemgetter("host", "share")):
-            for cohort in _cohorts(share, cohort_pages):
+            for cohort in _cohorts(share, cohort_pages if host else 1):
                 trees = [json.loads(page["tree"]) for page in cohort]
-                texts = main_texts(trees, template_share, min_pages if host else len(trees) + 1)
+                texts = main_texts(trees, template_share, min_pages)
                 found = [page | {"text": text} for page, text in zip(cohort, texts)]
                 yield pa.RecordBatch.from_pylist(found, schema)
 
@@ -85,30 +90,41 @@ def extract_main_text(
 def main_texts(trees: Sequence[list], template_share: float, min_pages: int) -> list[str]:
     """Induce one wrapper from these trees, and return the text that it extracts from each."""
     candidates = [_candidates(tree) for tree in trees]
-    contents = [tuple(node[1] for node in nodes) for nodes in candidates]
-    examples = {content: number for number, content in enumerate(contents)}
-    needed = max(min_pages, template_share * len(examples))
-    if len(examples) < needed:
-        return ["\n".join(content) for content in contents]
-
+    contents = [tuple(block.text for block in blocks) for blocks in candidates]
+    examples = {content: page for page, content in enumerate(contents)}
     wrapper, slot_of = Slot(""), {}
     # With the short pages first, the wrapper stays small for as long as it can.
     for content in sorted(examples, key=len):
         tree = trees[examples[content]]
         wrapper.absorb(tree, wrapper.match(tree)[1], slot_of)
-    texts = {
-        content: "\n".join(n[1] for n in candidates[page] if slot_of[id(n)].texts[n[1]] < needed)
+
+    needed = max(min_pages, template_share * len(examples))
+    varying = {
+        content: [b for b in candidates[page] if slot_of[b.path[-1]].texts[b.text] < needed]
         for content, page in examples.items()
     }
+    for block in chain.from_iterable(varying.values()):
+        for node in block.path:
+            slot_of[node].varying_chars += len(block.text)
+    texts = {content: _article(blocks, slot_of) for content, blocks in varying.items()}
     return [texts[content] for content in contents]
 
 
+class _Block(NamedTuple):
+    """A text, with the identities of the nodes from the root down to its own."""
+
+    text: str
+    path: tuple[int, ...]
+    is_unmarked_headline: bool
+
+
 class Slot:
     """A node of the wrapper, with how many of the aligned pages had each text there."""
 
     def __init__(self, label: str) -> None:
         self.label = label
         self.texts: Counter[str] = Counter()
+        self.varying_chars = 0
         self.children: list[Slot] = []
 
     def match(self, node: list) -> tuple[int, list[tuple]]:
@@ -160,30 +176,42 @@ class Slot:
                         best = diagonal[0] + weight, (diagonal[1], (i, j, below))
                 row.append(best)
             above = row
-        (weight, chain), pairs = above[-1], []
-        while chain:
-            chain, pair = chain
+        (weight, linked), pairs = above[-1], []
+        while linked:
+            linked, pair = linked
             pairs.append(pair)
         return weight, pairs[::-1]
 
 
-def _candidates(tree: list) -> list[list]:
-    """The nodes whose text is content unless it proves to be template, in page order."""
+def _candidates(tree: list) -> list[_Block]:
+    """The blocks that the page's own markup does not rule out as content, in page order."""
     zones = {dom.ARTICLE: [], dom.MAIN: [], "": []}
 
-    def visit(node: list, zone: str) -> None:
+    def visit(node: list, path: tuple[int, ...], zone: str) -> None:
         label, text, children = node
         if label.endswith(dom.FURNITURE) or label == dom.LINKS and zone != dom.ARTICLE:
             return
         if label.endswith((dom.ARTICLE, dom.MAIN)) and zone != dom.ARTICLE:
             zone = label[label.index(":") :]
+        path = (*path, id(node))
         if text:
-            zones[zone].append(node)
+            zones[zone].append(_Block(text, path, label == "h1" and zone != dom.ARTICLE))
         for child in children:
-            visit(child, zone)
+            visit(child, path, zone)
+
+    visit(tree, (), "")
+    return next((blocks for blocks in zones.values() if blocks), [])
+
 
-    visit(tree, "")
-    return next((nodes for nodes in zones.values() if nodes), [])
+def _article(blocks: list[_Block], slot_of: dict[int, Slot]) -> str:
+    """A page's varying text; around an unmarked headline, only that of the wrapper's main slot."""
+    headlines = [block.path for block in blocks if block.is_unmarked_headline]
+    if len(headlines) == 1:
+        *ancestors, _ = headlines[0]
+        enough = _MAIN_SLOT_SHARE * slot_of[ancestors[0]].varying_chars
+        *_, region = (node for node in ancestors if slot_of[node].varying_chars >= enough)
+        blocks = [block for block in blocks if region in block.path]
+    return "\n".join(block.text for block in blocks)
 
 
 def _cohorts(pages: Iterable[dict], size: int) -> Iterator[list[dict]]:

@@ -56,8 +56,9 @@ def test_the_sample_gives_each_pages_article(spark, sample_root):
         ("<form><div class='layout sidebar'><main>x</main><p>y</p></div></form>", "x"),
         ("<div class='has-sidebar'><p>x</p><p hidden>y</p></div>", "x"),
         ("<p>a <span class=ad>b <span>c</span> d</span><button>e</button>f</p>", "a f"),
-        ("<div><a href=/>Home</a> | <a href=/a>About</a></div><p>see <a>it</a> here", "see it here"),
+        ("<div><a href=/>Home</a> | <a>About</a></div><p>see <a>it</a> here", "see it here"),
         ("<table><tr><td>a<td>b<tr><td>c</table>", "a\nb\nc"),
+        ("<article class='post comments-open'><h1><a>T</a></h1><p>x</article>y", "T\nx"),
         ("<nav>only a menu</nav>", ""),
     ],
 )
@@ -73,6 +74,18 @@ def test_constant_nodes_are_template_and_varying_slots_content():
     assert extracted(*map(unmarked_page, texts)) == texts
 
 
+def test_unmarked_adverts_and_comments_lie_outside_the_main_slot():
+    # The first article is shorter than its comments, so only the other pages can show its slot.
+    texts = [f"Title {seed}\n{prose(seed, 1 + 40 * seed)}" for seed in range(6)]
+    pages = [
+        f"<div><h1>The Daily Made-Up</h1></div><div><div>Buy {number} now!</div>"
+        f"<div><h1>{text.replace('\n', '</h1><p>', 1).replace('\n', '<p>')}</div>"
+        f"<div><div><p>{prose(-number, 20)}</div><div><p>I agree, {number} times.</div></div></div>"
+        for number, text in enumerate(texts)
+    ]
+    assert extracted(*pages) == texts
+
+
 def test_copies_of_a_page_keep_their_article():
     texts = [prose(0)] * 30 + [prose(seed) for seed in range(1, 4)]
     assert extracted(*map(unmarked_page, texts)) == texts
