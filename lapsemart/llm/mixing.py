@@ -67,13 +67,14 @@ def plan_mix(
     )
 
 
-def mix_documents(
-    documents: DataFrame, weights: DataFrame, budget_share: float, max_passes: int, seed: int = 0
-) -> DataFrame:
-    """Each document with all its columns, as many times as ``plan_mix`` takes it, in no order."""
-    plan = plan_mix(documents, weights, budget_share, max_passes, seed).select("key", "offsets")
-    taken = fetch_documents(documents, document_key("source"), plan)
-    return taken.select("document", F.explode("offsets")).select("document.*")
+def mix_documents(documents: DataFrame, plan: DataFrame, in_order: bool = False) -> DataFrame:
+    """Each document with all its columns, as many times as its ``plan_mix`` takes it.
+
+    Putting the rows ``in_order`` of the mix shuffles their texts a second time.
+    """
+    taken = fetch_documents(documents, document_key("source"), plan.select("key", "offsets"))
+    copies = taken.select("document", F.explode("offsets").alias("offset"))
+    return (copies.orderBy("offset") if in_order else copies).select("document.*")
 
 
 def _targets(

@@ -78,14 +78,14 @@ def test_every_stretch_of_the_mix_is_in_proportion(spark, as_on_a_cluster):
         assert max(copies) - min(copies) == 1
 
 
-def test_documents_are_repeated_as_planned(spark):
-    documents = frame(spark, odd_rows(), clashing=True)
-    mixed = mix_documents(documents, cycled_weights(documents, (5, 2, 1)), 1.5, 2)
+def test_documents_are_repeated_and_ordered_as_planned(spark):
+    documents = frame(spark, odd_rows()[3:], clashing=True)
+    plan = plan_mix(documents, cycled_weights(documents, (5, 2, 1)), 1.5, 2)
+    mixed = mix_documents(documents, plan, in_order=True)
     assert mixed.dtypes == documents.dtypes
     assert bag(mixed).keys() <= bag(documents).keys()
-    plan = tuples(planned(documents).select("doc_id", "source", "offsets"))
-    expected = Counter((doc_id, source) for doc_id, source, offsets in plan for _ in offsets)
-    assert bag(mixed.select("doc_id", "source")) == expected
+    places = {at: (row["doc_id"], row["source"]) for row in records(plan) for at in row["offsets"]}
+    assert tuples(mixed.select("doc_id", "source")) == [places[at] for at in sorted(places)]
 
 
 def test_an_empty_table_gives_an_empty_mix(spark):
