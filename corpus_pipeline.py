@@ -35,7 +35,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave documents out or take them twice, under the same id, to meet the sources' targets."""
     weights = mixing.cycled_weights(docs, queries.SOURCE_WEIGHTS)
-    return mixing.mix_documents(docs, weights, queries.BUDGET_SHARE, queries.MAX_PASSES)
+    plan = mixing.plan_mix(docs, weights, queries.BUDGET_SHARE, queries.MAX_PASSES)
+    return mixing.mix_documents(docs, plan)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
