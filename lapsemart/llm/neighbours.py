@@ -90,10 +90,8 @@ class _Index:
 
     def search(self, queries: DataFrame, k: int) -> DataFrame:
         cells = max(1, ceil(self.count / self.cell_rows))
-        homes = _homes(self.tables, self.max_norm, cells)
-        rows = materialize(self.rows.withColumn("places", homes))
-        queries = materialize(queries.withColumn("places", _visits(self.tables, cells)))
-        rows, queries = (t.select("vec_id", "embedding", F.inline("places")) for t in (rows, queries))
+        rows = _placed(self.rows, _homes(self.tables, self.max_norm, cells))
+        queries = _placed(queries, _visits(self.tables, cells))
 
         def best_in_tile(held: pa.Table, asking: pa.Table) -> pa.Table:
             return _best_in_tile(held, asking, k)
@@ -107,6 +105,12 @@ class _Index:
         return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
+def _placed(vectors: DataFrame, places: Column) -> DataFrame:
+    """A row for each cell that a vector goes to. The vector is hashed and stored only once."""
+    stored = materialize(vectors.withColumn("places", places))
+    return stored.select("vec_id", "embedding", F.inline("places"))
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     squares = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
     rows = vectors.select(F.col("vec_id").cast("long"), "embedding", F.sqrt(squares).alias("norm"))
@@ -130,11 +134,12 @@ def _tuned(exact: _Index, queries: DataFrame, k: int, settings: SearchSettings)
     wanted = F.broadcast(queries.sparkSession.createDataFrame(pairs.select(["vec_id"])))
     near = one_per_id(exact.rows.join(wanted, "vec_id", "left_semi")).toArrow().sort_by("vec_id")
     asked = asking.toArrow().sort_by("vec_id")
+    typical = sample(exact.rows, settings.sample_rows).toArrow()
     tables = tune(
         lift(_matrix(asked["embedding"])),
-        lift(_matrix(near["embedding"]), exact.max_norm)[_places(pairs["vec_id"], near)],
-        _places(pairs["query_id"], asked),
-        lift(_matrix(sample(exact.rows, settings.sample_rows).toArrow()["embedding"]), exact.max_norm),
+        lift(_matrix(near["embedding"]), exact.max_norm)[_positions(pairs["vec_id"], near)],
+        _positions(pairs["query_id"], asked),
+        lift(_matrix(typical["embedding"]), exact.max_norm),
         exact.count,
         settings.tables,
         settings.recall,
@@ -142,7 +147,7 @@ def _tuned(exact: _Index, queries: DataFrame, k: int, settings: SearchSettings)
     return replace(exact, tables=tables)
 
 
-def _places(ids: pa.ChunkedArray, table: pa.Table) -> np.ndarray:
+def _positions(ids: pa.ChunkedArray, table: pa.Table) -> np.ndarray:
     return np.searchsorted(table["vec_id"].to_numpy(), ids.to_numpy())
 
 
@@ -199,8 +204,8 @@ def _tiles(rows: DataFrame, queries: DataFrame, max_rows: int) -> list[GroupedDa
     def stripes(side: DataFrame, most: int, name: str) -> DataFrame:
         return side.groupBy("cell").agg(F.ceil(F.count("*") / most).alias(name))
 
-    sizes = stripes(rows, max_rows, "across").join(stripes(queries, _QUERIES_PER_TILE, "down"), "cell")
-    sizes = materialize(sizes)
+    across, down = stripes(rows, max_rows, "across"), stripes(queries, _QUERIES_PER_TILE, "down")
+    sizes = materialize(across.join(down, "cell"))
 
     def tiled(side: DataFrame, own: str, other: str) -> GroupedData:
         return (

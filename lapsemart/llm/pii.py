@@ -23,14 +23,16 @@ from lapsemart.llm.corpus import text_of
 from lapsemart.llm.word_shapes import Shaper, Tokens
 
 _BYTES_IN_MEMORY = 2 << 20
-_SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "valid": pa.bool_()})
+_SPAN = pa.struct(
+    {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "valid": pa.bool_()}
+)
 
 Span = tuple[str, int, int]
 
 
 @dataclass(frozen=True)
 class Tagger:
-    """A fitted model. Label 0 is outside any span; kind k begins at 2k + 1 and goes on at 2k + 2."""
+    """A fitted model. Label 0 is outside any span; 2k + 1 begins kind k and 2k + 2 goes on."""
 
     kinds: tuple[str, ...]
     model: crf.ChainModel
@@ -74,7 +76,7 @@ def find_personal_data(documents: DataFrame, tagger: Tagger) -> DataFrame:
     """Add ``spans``: the kind, start and end of the personal data in each whole ``text``.
 
     A span is ``valid`` if it is one of ``validated_spans``. The tagger's spans are added, except
-    for those that lie within valid ones. The order is by kind, the strict ones first, then by start.
+    for those that lie within valid ones. The order is by kind, strict ones first, then by start.
 
     A null or empty text has no spans. Each row is read alone, so nulls in other columns, repeated
     rows and an empty table pass through. An existing ``spans`` column is replaced.

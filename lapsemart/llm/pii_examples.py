@@ -22,7 +22,7 @@ _PERSONAL = (
     ("card", ("#### ###### #####", "#" * 15), ("Amex ", "card: ")),
     ("phone", ("+# (###) ###-####", "(###) ###-####", "###-###-####", "###.###.####"), ("",)),
     ("phone", ("+## ## #### ####", "+" + "#" * 11, "+#-###-###-####"), ("", "", "call ")),
-    ("phone", ("###-####", "#" * 10, "### ### ####", "##### ######"), ("phone: ", "Tel. ", "call ")),
+    ("phone", ("###-####", "#" * 10, "### ### ####", "##### ######"), ("fax: ", "Tel. ", "call ")),
     ("national_id", ("###-##-####",), ("", "SSN ", "social security number ")),
     ("person", ("^", "^ ^", "^ ^-^"), ("Mr. ", "Mrs ", "Dr. ", "Frau ")),
     ("person", ("^ ^",), ("Dear ", "Name: ", "my name is ")),
@@ -30,10 +30,10 @@ _PERSONAL = (
 _HARMLESS = (
     *("#", "##", "###", "####", "#####", "######", "########", "#.#", "##.##", "#,###,###", "##%"),
     *("####-##-##", "##/##/####", "##.##.####", "##:##", "##:##:##", "####-####", "(####)", "+#"),
-    *("#### ####", "####, ####, ####", "Version #.#", "version #.#.#", "#.##.#", "order " + "#" * 10),
+    *("#### ####", "####, ####, ####", "Version #.#", "version #.#.#", "#.##.#"),
     *("ISBN ###-#-###-#####-#", "#" * 13, "&" * 32, '* = "' + "&" * 40 + '"', "*://*.*.*/*", "*.*"),
     *("@*", "* @ *", "(*)", "[#]", "^ ^", "^ ^ ^", "^. ^", "^: ^", "*-*", "^-^ #.#", "*#", "*_*"),
-    *("*.*", "*.^", "^.*", "*.*.*", "*/*", "*:*", "*-*-*"),
+    *("*.*", "*.^", "^.*", "*.*.*", "*/*", "*:*", "*-*-*", "order " + "#" * 10),
     *("at", "at *", "At *", "at ^", "dot", "the name of", "Dear *", "card", "call *", "security"),
 )
 _ENDINGS = (*[""] * 20, *",,,...", "?", "!!", ";", ":", " |", "***", "###", "%%%", "$$$", '"')

@@ -11,7 +11,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsemart.llm import kneser_ney, mixing, packing, pii, quality, secret_scan, simhash, url_filter
+from lapsemart.llm import (
+    kneser_ney,
+    mixing,
+    packing,
+    pii,
+    quality,
+    secret_scan,
+    simhash,
+    url_filter,
+)
 from lapsemart.llm.corpus import read_corpus
 from lapsemart.llm.neighbours import nearest_neighbours
 from lapsemart.llm.pii_examples import labelled_examples
@@ -145,3 +154,20 @@ def _span_report(found: DataFrame, kinds: Sequence[str], base: Column) -> DataFr
         F.sha2(format_spans(base), 256).alias("base_sha256"),
         format_spans(F.col("spans")).alias("spans"),
     )
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        simhash_groups,
+        secret_findings,
+        quality_verdicts,
+        url_verdicts,
+        personal_data_findings,
+        embedding_neighbours,
+        source_mix,
+        page_texts,
+        language_model_scores,
+        packed_documents,
+    )
+}

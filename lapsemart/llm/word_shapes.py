@@ -34,9 +34,12 @@ _CUES = (
 )
 _CUE_BYTES = 8
 
-_KINDS, _CAPITAL, _DIGITS, _JOINS, _SINGLE, _CUE = (
-    (1 << bits) - 1 << shift for shift, bits in ((0, 16), (16, 1), (17, 5), (22, 3), (25, 1), (26, 4))
-)
+_KINDS = 0xFFFF
+_CAPITAL = 0b1 << 16
+_DIGITS = 0b11111 << 17
+_JOINS = 0b111 << 22
+_SINGLE = 0b1 << 25
+_CUE = 0b1111 << 26
 
 # Each feature of a token is its shape seen through one of these masks, from exact to coarse.
 FEATURE_MASKS = (

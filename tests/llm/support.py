@@ -10,7 +10,7 @@ import pyarrow as pa
 
 SCHEMA = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "source": pa.string()})
 
-_VOCABULARY = ["".join(parts) for parts in product("bdfklmnprst", "aeiou", "lnrs", ("a", "en", "é"))]
+_VOCABULARY = list(map("".join, product("bdfklmnprst", "aeiou", "lnrs", ("a", "en", "é"))))
 
 # Names that the operators use for working columns and results, and one that needs quoting.
 CLASHING_COLUMNS = (

@@ -38,7 +38,7 @@ def recall_of(found, vectors: dict[int, list], k: int) -> float:
         del scores[query]
         assert [rank for rank, _, _ in rows] == list(range(1, k + 1))
         assert rows == sorted(rows, key=lambda row: (-row[2], row[1]))
-        assert [score for *_, score in rows] == pytest.approx([scores[i] for _, i, _ in rows], 1e-12)
+        assert all(score == pytest.approx(scores[i], 1e-12) for _, i, score in rows)
         best = sorted(scores, key=lambda i: (-scores[i], i))[:k]
         hits += len({i for _, i, _ in rows} & set(best))
     return hits / (k * len(by_query))

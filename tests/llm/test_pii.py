@@ -26,15 +26,15 @@ def digits(value: str) -> str:
     return re.sub(r"\D", "", value)
 
 
-def passes_luhn(number: str) -> bool:
+def is_card_number(number: str) -> bool:
     scaled = (int(digit) * (1 + place % 2) for place, digit in enumerate(reversed(number)))
-    return sum(sum(divmod(value, 10)) for value in scaled) % 10 == 0
+    return 16 <= len(number) <= 19 and sum(sum(divmod(value, 10)) for value in scaled) % 10 == 0
 
 
 PLAIN_FORMATS = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
     "ip": (r"[0-9]+(\.[0-9]+){3}", lambda v: max(map(int, v.split("."))) <= 255),
-    "card": (r"[0-9]([ -]?[0-9])+", lambda v: 16 <= len(digits(v)) <= 19 and passes_luhn(digits(v))),
+    "card": (r"[0-9]([ -]?[0-9])+", lambda v: is_card_number(digits(v))),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda v: 8 <= len(digits(v)) <= 15),
 }
 
@@ -97,7 +97,8 @@ def test_held_out_lines_are_tagged_accurately(spark, tagger, shaper):
     ("text", "expected"),
     [
         ("😀 we met Dr. Zoë Okafor on Monday", [("person", "Zoë Okafor")]),
-        ("ring (555) 010-4477 or 555-010-4478", [("phone", "(555) 010-4477"), ("phone", "555-010-4478")]),
+        ("ring (555) 010-4477 after six", [("phone", "(555) 010-4477")]),
+        ("or 555-010-4478", [("phone", "555-010-4478")]),
         ("it was 1234 5678 1234 5671, she said", [("card", "1234 5678 1234 5671")]),
         ("write to kim [at] example [dot] org today", [("email", "kim [at] example [dot] org")]),
         ("filed under 000-12-3456.", [("national_id", "000-12-3456")]),
