@@ -113,8 +113,7 @@ def _bounded_cells(fingerprints: DataFrame, max_distance: int, cell_size: int) -
     """Place fingerprints in cells, dividing the crowded ones by new pivots until none is left."""
     settled, pending = [], fingerprints.withColumn("cell", F.lit(0))
     for level in count():
-        cells = F.explode(_subcells(max_distance, seed=level))
-        placed = pending.select("fingerprint", cells.alias("cell"))
+        placed = _subdivide(pending, max_distance, seed=level)
         sizes = placed.groupBy("cell").count()
         crowded, found = materialize_counting(sizes.where(F.col("count") > cell_size))
         if not found:
@@ -123,8 +122,8 @@ def _bounded_cells(fingerprints: DataFrame, max_distance: int, cell_size: int) -
         pending = materialize(lookup(placed, crowded, ["cell"], "left_semi"))
 
 
-def _subcells(max_distance: int, seed: int) -> Column:
-    """The parts of its ``cell`` that a fingerprint belongs to; near ones share at least one.
+def _subdivide(cells: DataFrame, max_distance: int, seed: int) -> DataFrame:
+    """Place each fingerprint in several parts of its ``cell``; near ones share at least one.
 
     The 32 pivots have two bits each and no bit in common. Measured against the distance to zero,
     a flipped bit therefore moves one coordinate only. With the coordinates in ``max_distance + 2``
@@ -136,9 +135,14 @@ def _subcells(max_distance: int, seed: int) -> Column:
         F.bit_count(value.bitwiseXOR(F.lit(pivot).cast("long"))) - F.bit_count(value)
         for pivot in (np.int64(1) << bits).sum(axis=1).tolist()
     ]
-    groups = [coordinates[first :: max_distance + 2] for first in range(max_distance + 2)]
+    # A coordinate is -2, 0 or 2, so a group's coordinates are the digits of one ternary number.
+    groups = {
+        f"group{first}": reduce(lambda a, b: 3 * a + b, coordinates[first :: max_distance + 2])
+        for first in range(max_distance + 2)
+    }
     pairs = enumerate(combinations(groups, 2))
-    return F.array(*(F.xxhash64("cell", F.lit(table), *one, *two) for table, (one, two) in pairs))
+    parts = F.array(*(F.xxhash64("cell", F.lit(table), *pair) for table, pair in pairs))
+    return cells.withColumns(groups).select("fingerprint", F.explode(parts).alias("cell"))
 
 
 def _link_cells(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
