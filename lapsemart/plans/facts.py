@@ -150,9 +150,9 @@ def unmergeable(lapses: DataFrame) -> DataFrame:
     return lapses.where(no_policy | no_date).withColumn("reasons", reasons)
 
 
-def merge_facts(load: Load) -> int:
+def merge_facts(load: Load, source: Table = RAW_LAPSES) -> int:
     """Merge the source's rows into the fact table and return the number of facts written."""
-    tables = (load.read(table) for table in (RAW_LAPSES, FCT_LAPSES, DIM_CLIENTS, DIM_PRODUCTS))
+    tables = (load.read(table) for table in (source, FCT_LAPSES, DIM_CLIENTS, DIM_PRODUCTS))
     changes = fact_changes(*tables, load.run_time)
     return load.upsert(FCT_LAPSES, load.write(FCT_LAPSES, changes, grouped_by_month=True))
 

@@ -18,7 +18,7 @@ from lapsemart.functions.money import total
 from lapsemart.operators.merge import absent_rows
 from lapsemart.plans import runs
 from lapsemart.plans.cleaning import fill_incomes
-from lapsemart.plans.dimensions import PRODUCTS
+from lapsemart.plans.dimensions import PRODUCTS, complete_calendar
 from lapsemart.plans.facts import merge_facts, unmergeable, unstored_lapses
 from lapsemart.plans.quality import log_checks
 from lapsemart.plans.staging import locate_feeds, stage_clients, stage_products
@@ -29,8 +29,10 @@ from lapsemart.sources.warehouse import Load, Warehouse, open_warehouse
 from lapsemart.tables import (
     CLIENT_AUDIT,
     DIM_CLIENTS,
+    DIM_DATE,
     DIM_PRODUCTS,
     FCT_LAPSES,
+    NEW_LAPSES,
     QUALITY_LOG,
     RAW_LAPSES,
     RUN_LOG,
@@ -58,7 +60,7 @@ def run_increment(
     run = warehouse.run(f"increment {run_time.astimezone(timezone.utc).isoformat()}", run_time)
     if run.is_published:
         return
-    run.create(*_STORED)
+    run.create(DIM_DATE, *_STORED)
     facts = run.read(FCT_LAPSES)
     runs.side_by_side(
         run,
@@ -66,7 +68,7 @@ def run_increment(
         partial(_load_products, path=paths["products"], until=until, facts=facts),
         partial(_take_lapses, path=paths["lapses"], until=until),
     )
-    runs.side_by_side(run, fill_incomes, merge_facts)
+    runs.side_by_side(run, complete_calendar, fill_incomes, partial(merge_facts, source=NEW_LAPSES))
     log_checks(run)
     run.append(RUN_LOG, _run_report(run))
     run.publish()
@@ -94,13 +96,13 @@ def _load_products(load: Load, path: str, until: datetime | None, facts: DataFra
 
 
 def _take_lapses(load: Load, path: str, until: datetime | None) -> None:
-    """The untaken rows are written once, and serve as staging, as the source and as the record."""
+    """The untaken rows are written once; staging, the merge and the record share the files."""
     arrived = landed_rows(load.spark, path, RAW_LAPSES).where(_before("received_at", until))
-    new = load.write(RAW_LAPSES, unstored_lapses(arrived, load.read(TAKEN_LAPSES)))
-    load.replace(RAW_LAPSES, new)
+    new = load.write(NEW_LAPSES, unstored_lapses(arrived, load.read(TAKEN_LAPSES)))
+    load.replace(NEW_LAPSES, new)
     load.replace(STG_LAPSES, new)
     load.append(TAKEN_LAPSES, new)
-    load.append(UNMERGED_LAPSES, unmergeable(load.read(RAW_LAPSES)))
+    load.append(UNMERGED_LAPSES, unmergeable(load.read(NEW_LAPSES)))
 
 
 def _before(arrival: str, until: datetime | None) -> Column:
@@ -121,7 +123,7 @@ def _run_report(load: Load) -> DataFrame:
         {
             "run_time": run_time,
             "files_taken": size(load.read(TAKEN_FILES).where(F.col("taken_at") == run_time)),
-            "lapse_rows_taken": size(RAW_LAPSES),
+            "lapse_rows_taken": size(NEW_LAPSES),
             "client_count": size(DIM_CLIENTS),
             "product_count": size(DIM_PRODUCTS),
             "fact_count": size(FCT_LAPSES),

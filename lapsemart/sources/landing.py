@@ -217,8 +217,8 @@ def stream_files(spark: SparkSession, landing_dir: str, feed: Table, **options:
     if _is_bundle(path):
         return _from_bundle(stream_rows(spark, landing_dir, feed, **options))
     schema = "path string, modificationTime timestamp, length bigint, content binary"
-    files = spark.readStream.load(path, "binaryFile", schema, recursiveFileLookup=True, **options)
-    return _from_binary_files(files)
+    reader = spark.readStream.options(recursiveFileLookup=True, **options)
+    return _from_binary_files(reader.load(_literal(path), "binaryFile", schema))
 
 
 def _literal(path: str) -> str:

@@ -180,7 +180,7 @@ FILE_MANIFEST = Table(
     },
     key=("feed", "file_id"),
 )
-# What incremental runs have taken, and what each of them left behind.
+# What incremental runs have taken, the last one's share of the lapses, and what each left behind.
 TAKEN_FILES = Table(
     "taken_files",
     {
@@ -191,6 +191,7 @@ TAKEN_FILES = Table(
     },
 )
 TAKEN_LAPSES = Table("taken_lapses", RAW_LAPSES.columns)
+NEW_LAPSES = Table("new_lapses", RAW_LAPSES.columns)
 RUN_LOG = Table(
     "run_log",
     {

@@ -209,7 +209,7 @@ def test_every_tier_can_change_a_prediction(spark, tmp_path):
 
 def test_a_forecast_follows_steep_growth(spark, tmp_path):
     days = [date(2026, 9, 30) - timedelta(back) for back in range(500)]
-    keys = [int(f"{day:%Y%m%d}") for n, day in enumerate(days) for _ in range(int(80 * 0.988**n))]
+    keys = [int(f"{day:%Y%m%d}") for n, day in enumerate(days) for _ in range(round(80 * 0.988**n))]
     data_dir = write_tables(
         tmp_path,
         dim_products=[(1, "A", None, "Entry", True)],
