@@ -3,19 +3,25 @@
 from __future__ import annotations
 
 import json
-import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from tokenizers import Tokenizer
 
 from lapsemart.llm.batches import offsets_of, ranges, text_slices
 
 # The bytes with which a white space character of Unicode can begin in UTF-8.
 _SPACE_LEADS = (*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3)
-_WORDS_PER_TEXT = 512
+
+# How byte-level tokenizers cut a text into the pieces within which they merge.
+_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+# The faster library takes quadratic time in a piece's length, so longer texts go to the other.
+_FAST_TEXT_CHARS = 1 << 13
+_WORDS_PER_TEXT = 256
 _BYTES_PER_CHUNK = 1 << 18
 
 
@@ -23,7 +29,8 @@ class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, several times faster.
 
     A byte-level vocabulary has no token that reaches across the space before a word. So texts are
-    cut there and each distinct word is encoded once. Other vocabularies encode whole texts.
+    cut there, and each distinct word is encoded once, by ``tiktoken`` with the file's own merges.
+    Other vocabularies encode whole texts.
     """
 
     def __init__(self, path: str) -> None:
@@ -31,7 +38,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         settings = json.loads(self._tokenizer.to_str())
-        self._by_words = _is_plain_byte_level(settings)
+        self._fast = _as_tiktoken(settings) if _is_plain_byte_level(settings) else None
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, dtype=np.int32)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
@@ -41,8 +48,8 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """Each text's ids. The more texts come at once, the more words they share."""
-        if not self._by_words:
-            yield from self._encode_whole(text.as_py() for text in texts)
+        if not self._fast:
+            yield from (self._encode_text(text.as_py()) for text in texts)
         elif len(texts):
             chunks, word_bounds = zip(*map(self._words, text_slices(texts, _BYTES_PER_CHUNK)))
             words = pa.chunked_array(chunks).dictionary_encode().chunks
@@ -77,30 +84,45 @@ class Encoder:
         begins_text = np.append(~self._cuts(data)[bounds[:-1]] | (np.diff(bounds) < 2), True)
         begins_text[::_WORDS_PER_TEXT] = True
         texts = (str(data[start:end], "utf-8") for start, end in pairwise(bounds[begins_text]))
-        ids = np.concatenate([np.empty(0, np.uint32), *self._encode_whole(texts)])
+        ids = np.concatenate([self._encode_text(text) for text in texts])
         return ids, np.searchsorted(offsets_of(self._token_bytes.take(ids)), bounds)
 
-    def _encode_whole(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
-        # A task has one core, and the library would start threads and caches for all of them.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        for text in texts:
-            (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-            yield np.array(encoding.ids, dtype=np.uint32)
+    def _encode_text(self, text: str) -> np.ndarray:
+        if self._fast and len(text) <= _FAST_TEXT_CHARS:
+            return self._fast.encode_to_numpy(text, allowed_special="all")
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 
 
 def _is_plain_byte_level(settings: dict) -> bool:
-    """Whether the tokens spell out a text's bytes, within the usual word boundaries."""
-    splitter = settings["pre_tokenizer"] or {}
+    """Whether tokens spell out a text's bytes within the usual pieces, and merge in order of id."""
+    splitter, model, added = (settings[part] for part in ("pre_tokenizer", "model", "added_tokens"))
+    usual = {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}
+    options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
+    if settings["normalizer"] or not usual.items() <= (splitter or {}).items():
+        return False
+    if model["type"] != "BPE" or any(model[option] for option in options):
+        return False
+    merged = [model["vocab"][left + right] for left, right in model["merges"]]
     return (
-        settings["normalizer"] is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter["use_regex"]
-        and not splitter["add_prefix_space"]
-        and not any(token["lstrip"] or token["rstrip"] for token in settings["added_tokens"])
-        and all("!" <= c <= "~" for token in settings["added_tokens"] for c in token["content"])
+        merged == sorted(set(merged))
+        and not any(token[flag] for token in added for flag in ("lstrip", "rstrip", "single_word"))
+        and all("!" <= character <= "~" for token in added for character in token["content"])
     )
 
 
+def _as_tiktoken(settings: dict) -> tiktoken.Encoding:
+    """The file writes a visible byte as itself, and the others as the code points from 256 on."""
+    hidden = [byte for byte in range(256) if not chr(byte).isprintable() or byte == ord(" ")]
+    to_byte = dict(enumerate(hidden, 256))
+    added = {token["content"]: token["id"] for token in settings["added_tokens"]}
+    ranks = {
+        token.translate(to_byte).encode("latin-1"): number
+        for token, number in settings["model"]["vocab"].items()
+        if token not in added
+    }
+    return tiktoken.Encoding("own", pat_str=_PIECES, mergeable_ranks=ranks, special_tokens=added)
+
+
 def _bytes_and_bounds(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     texts = texts.cast(pa.large_binary())
     _, offsets, data = texts.buffers()

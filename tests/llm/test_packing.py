@@ -51,7 +51,8 @@ def sequences_of(pieces: list[dict], limits: Limits) -> list[list[dict]]:
     return list(sequences.values())
 
 
-PARTS = [*" \n\t\u00a0\u0085\u2003\u3000\x1c<.é語😀7", " ", "  ", "'s", " the", "ing", "<|endoftext|>"]
+PARTS = [*" \n\t\u00a0\u0085\u2003\u3000\x1c<.é語😀7"]
+PARTS += [" ", "  ", "'s", " the", "ing", "<|endoftext|>"]
 
 
 @settings(max_examples=500, deadline=None, database=None)
@@ -62,6 +63,15 @@ def test_the_encoder_gives_the_tokenizers_ids(encoders, texts):
     assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def test_every_token_and_many_scripts_encode_alike(encoders):
+    encoder, tokenizer = encoders
+    random, characters = Random(0), [chr(code) for code in range(0x20000) if code >> 11 != 27]
+    texts = tokenizer.decode_batch([[number] for number in range(tokenizer.get_vocab_size())])
+    texts += ["'s a".join(random.choices(characters, k=50)) for _ in range(1000)]
+    expected = tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == [e.ids for e in expected]
+
+
 def test_the_sample_is_covered_exactly_with_little_padding(spark, sample_dir, ids_of):
     packed = queries.packed_documents(spark, sample_dir)
     pieces, reached = records(packed), Counter()
@@ -94,7 +104,8 @@ def test_odd_rows_come_back_from_their_pieces(spark, ids_of, as_on_a_cluster):
 def test_instructions_keep_all_three_limits_and_stay_whole(spark, ids_of):
     # Made-up answers, and made-up prompts in the column "source".
     random, limits = Random(0), Limits(tokens=256, segments=4, loss_tokens=100)
-    rows = [(n, prose(n, random.randint(0, 30)), prose(-n, random.randint(0, 50))) for n in range(300)]
+    lengths = ((random.randint(0, 30), random.randint(0, 50)) for _ in range(300))
+    rows = [(n, prose(n, answer), prose(-n, prompt)) for n, (answer, prompt) in enumerate(lengths)]
     rows += [(300, prose(1, 150), prose(2, 150)), (301, None, None)]
     packed = pack_examples(frame(spark, rows), vocabulary_path(), limits, prompt="source")
     pieces = sorted(records(packed), key=lambda piece: piece["start"])
