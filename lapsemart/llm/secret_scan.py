@@ -4,8 +4,8 @@ A text's SHA-256 is its blob, and a rule's version is a digest of its definition
 Parquet folder that only grows, says which rule versions each blob has met and what they found.
 A scan reads the texts of unseen pairs only, and joins all findings back to every path.
 
-The ledger holds positions and never the secrets. Each of its rows is complete in itself, so it
-stays right after an interrupted scan or two overlapping ones.
+The ledger holds positions and never the secrets. Each scan adds a subfolder of rows that are
+complete in themselves, so the ledger stays right after an interrupted scan or two overlapping ones.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ import hashlib
 import json
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -120,7 +121,7 @@ def redact_secrets(
 def read_ledger(spark: SparkSession, ledger_dir: str) -> DataFrame:
     """One row per scan of a blob: the rule ``versions`` that ran, and their ``findings``."""
     folders = [ledger_dir] if Folder(spark, ledger_dir).has("") else []
-    return spark.read.schema(_LEDGER_SCHEMA).parquet(*folders)
+    return spark.read.schema(_LEDGER_SCHEMA).parquet(*folders, recursiveFileLookup=True)
 
 
 def _blob() -> Column:
@@ -137,7 +138,7 @@ def _findings(
     ledger_dir = ledger_dir or scratch_path(spark)
     unseen, count = materialize_counting(_unseen(blobs, read_ledger(spark, ledger_dir), rules))
     if count:
-        _scan(_with_texts(unseen, texts), rules).write.mode("append").parquet(ledger_dir)
+        _scan(_with_texts(unseen, texts), rules).write.parquet(f"{ledger_dir}/{uuid4().hex}")
     return materialize(_current_spans(read_ledger(spark, ledger_dir), rules))
 
 
