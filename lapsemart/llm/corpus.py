@@ -40,5 +40,7 @@ def fetch_documents(documents: DataFrame, key: Column, wanted: DataFrame) -> Dat
 
     Of repeated rows one is taken before the shuffle, so even a flood of them is no hot key.
     """
+    # Were the join to cast the key, even only to allow nulls, it would shuffle the texts again.
+    key = key.cast(wanted.schema["key"].dataType)
     keyed = documents.select(key.alias("key"), F.struct("*").alias("document"))
     return keyed.dropDuplicates(["key"]).join(wanted, "key")

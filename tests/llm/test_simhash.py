@@ -12,7 +12,7 @@ import xxhash
 
 from lapsemart.llm import queries, simhash
 from lapsemart.operators.components import connected_components
-from tests.llm.support import frame, lower_words, odd_rows, prose
+from tests.llm.support import frame, lower_words, odd_rows, physical_plan, prose
 from tests.support import bag, source_rows, tuples
 
 
@@ -77,12 +77,13 @@ def test_no_link_is_lost_in_crowded_cells(spark, distance, cell_size):
     assert set(map(frozenset, members.values())) == expected
 
 
-def test_one_whole_row_of_each_group_stays(spark):
+def test_one_whole_row_of_each_group_stays(spark, as_on_a_cluster):
     long = prose(11, 4000)
     rows = [*odd_rows(), (31, long), (30, long.replace(" ", " extra ", 1)), (32, long.swapcase())]
     documents = frame(spark, rows, clashing=True)
     kept = simhash.drop_near_duplicates(documents)
     assert kept.dtypes == documents.dtypes
+    assert "hashpartitioning(cast(key" not in physical_plan(kept)
     assert bag(kept) <= bag(documents)
     ids = Counter(doc_id for doc_id, *_ in tuples(kept))
     assert ids == Counter([1, 4, 5, 6, 7, 9, 10, 11, 12, 12, None, -20, 30, 32])
