@@ -44,10 +44,14 @@ def run_starts(ordered: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_new)
 
 
+def narrow(values: np.ndarray) -> np.ndarray:
+    """Non-negative integers in their smallest type, which sorts and gathers fastest."""
+    return values.astype(np.min_scalar_type(values.max(initial=0)))
+
+
 def positions_by_value(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each distinct one of some non-negative integers, with its positions in rising order."""
-    # The narrowest type lets numpy use a radix sort.
-    values = values.astype(np.min_scalar_type(values.max(initial=0)))
+    values = narrow(values)
     order = np.argsort(values, kind="stable")
     starts = run_starts(values[order])
     return zip(values[order[starts]].tolist(), np.split(order, starts[1:]))

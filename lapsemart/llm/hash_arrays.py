@@ -16,7 +16,7 @@ import pandas as pd
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 
-from lapsemart.llm.batches import offsets_of, positions_by_value
+from lapsemart.llm.batches import narrow, offsets_of, positions_by_value
 
 _KEYS_PER_BUCKET = 16
 _SHARDS_KEPT_MAPPED = 4096
@@ -72,7 +72,7 @@ class HashArrays:
         bits = max(1, (len(hashes) // _KEYS_PER_BUCKET).bit_length())
         buckets, keys = self.split(hashes, bits)
         directory = offsets_of(np.bincount(buckets, minlength=2**bits))
-        arrays = _narrow(directory), keys, _narrow(codes), _narrow(rows.ravel())
+        arrays = narrow(directory), keys, narrow(codes), narrow(rows.ravel())
         lists = [pa.LargeListArray.from_arrays([0, len(array)], array) for array in arrays]
         batch = pa.record_batch(lists, names=["directory", "keys", "codes", "rows"])
 
@@ -108,7 +108,8 @@ class MappedArrays:
             # One binary search for all: advance in halving steps over keys that are not greater.
             for power in reversed(range(int((end - low).max()).bit_length())):
                 probe = low + (1 << power)
-                low = np.where((probe < end) & (keys.take(probe, mode="clip") <= wanted), probe, low)
+                is_passed = (probe < end) & (keys.take(probe, mode="clip") <= wanted)
+                low = np.where(is_passed, probe, low)
             is_hit = (low < end) & (keys.take(low, mode="clip") == wanted)
             found[asked[is_hit]] = rows.take(codes[low[is_hit]], axis=0)
         return found
@@ -123,7 +124,3 @@ class MappedArrays:
             batch = pa.ipc.open_file(file).get_batch(0)
         *arrays, rows = (column.values.to_numpy() for column in batch.columns)
         return *arrays, rows.reshape(-1, self._layout.width)
-
-
-def _narrow(values: np.ndarray) -> np.ndarray:
-    return values.astype(np.min_scalar_type(values.max(initial=0)))

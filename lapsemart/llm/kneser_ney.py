@@ -15,6 +15,7 @@ from collections.abc import Iterator
 from dataclasses import asdict, dataclass, replace
 from math import ceil
 from posixpath import basename
+from uuid import uuid4
 
 import numpy as np
 import pandas as pd
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsemart.llm import ngram_counts
-from lapsemart.llm.batches import offsets_of, text_slices
+from lapsemart.llm.batches import narrow, offsets_of, text_slices
 from lapsemart.llm.corpus import text_of
 from lapsemart.llm.hash_arrays import HashArrays, MappedArrays, extend_hash
 from lapsemart.sources.filesystem import Folder
@@ -36,6 +37,7 @@ from lapsemart.sources.scratch import materialize, scratch_path
 _START_ID, _FIRST_WORD_ID = 1, 2
 _END = b"\n"
 _DESCRIPTION = "model.json"
+_MOUNTED_SCHEMES = ("file",)
 _BYTES_TO_COUNT, _BYTES_TO_SCORE = 8 << 20, 4 << 20
 _SCORES = {"n_tokens": "long", "n_known": "long", "unigram_score": "double", "score": "double"}
 
@@ -92,15 +94,14 @@ def train_model(
     if order < 1:
         raise ValueError("The order must be at least 1")
     spark, texts = documents.sparkSession, documents.select(text_of().alias("text"))
-    unused = scratch_path(spark)
-    folder = Folder(spark, model_dir or unused)
+    folder = Folder(spark, model_dir or scratch_path(spark))
     if folder.has(_DESCRIPTION):
         raise FileExistsError(f"There is already a model in {folder.uri}")
 
     words = texts.mapInArrow(_count_tokens, "hash long, count long")
     words = materialize(words.groupBy("hash").agg(F.sum("count").alias("count")))
-    tokens, distinct = words.agg(F.sum("count"), F.count("*")).first()
-    model = KneserNeyModel(folder.uri, basename(unused), order, tokens or 0, distinct, shard_entries)
+    tokens, distinct = words.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
+    model = KneserNeyModel(folder.uri, uuid4().hex, order, tokens, distinct, shard_entries)
     _store_vocabulary(words, model)
     _store_ngrams(texts, model)
     model = _with_discounts(spark, model)
@@ -139,14 +140,14 @@ class _Mount:
     """A finished folder as workers see it: in place if it is mounted, or else as Spark's copy."""
 
     def __init__(self, spark: SparkSession, folder: Folder) -> None:
-        self._uri = folder.uri
-        if not self._uri.startswith("file:"):
-            spark.sparkContext.addFile(self._uri, recursive=True)
+        scheme, _, self._path = folder.uri.partition(":")
+        self._is_mounted = scheme in _MOUNTED_SCHEMES
+        if not self._is_mounted:
+            spark.sparkContext.addFile(folder.uri, recursive=True)
 
     def open(self, table: HashArrays) -> MappedArrays:
-        if self._uri.startswith("file:"):
-            return MappedArrays(table, self._uri.removeprefix("file:"))
-        return MappedArrays(table, SparkFiles.get(basename(self._uri)))
+        path = self._path if self._is_mounted else SparkFiles.get(basename(self._path))
+        return MappedArrays(table, path)
 
 
 class _Tokens:
@@ -167,7 +168,8 @@ class _Tokens:
         """The tokens' ids with start markers before each text, and the tokens' places in them."""
         markers = (order - 1) * np.arange(1, len(self.lengths) + 1)
         places = np.arange(len(self.codes)) + np.repeat(markers, self.lengths)
-        stream = np.full(places[-1] + 1, _START_ID, dtype=np.int64)
+        ids = narrow(ids)
+        stream = np.full(places[-1] + 1, _START_ID, dtype=ids.dtype)
         stream[places] = ids[self.codes]
         return stream, places
 
@@ -196,8 +198,8 @@ def _store_vocabulary(words: DataFrame, model: KneserNeyModel) -> None:
         table.write(folder, shard, hashes[by_hash], values[:, by_hash])
         return pa.table({"shard": [shard]})
 
-    dealt = words.withColumn("shard", F.pmod("hash", F.lit(table.shards)))
-    shards = ngram_counts.with_every_shard(dealt, table).groupBy("shard")
+    dealt = words.withColumn("shard", F.pmod("hash", F.lit(table.shards)).cast("int"))
+    shards = ngram_counts.by_shard(dealt, table)
     shards.applyInArrow(store, "shard long").write.format("noop").mode("append").save()
 
 
@@ -210,9 +212,9 @@ def _store_ngrams(texts: DataFrame, model: KneserNeyModel) -> None:
         for batch in batches:
             for tokens in map(_Tokens, text_slices(batch["text"], _BYTES_TO_COUNT)):
                 stream, places = tokens.padded(vocabulary.find(tokens.hashes)[:, 0], model.order)
-                words = (stream[places - back] for back in reversed(range(model.order)))
-                counts = np.stack([*words, np.ones_like(places)])
-                yield from ngram_counts.deal_out(counts, model.order, model.ngrams[-1])
+                words = [stream[places - back] for back in reversed(range(model.order))]
+                once = np.ones(len(places), dtype=bool)
+                yield from ngram_counts.deal_out(words, [once], model.ngrams[-1])
 
     blocks = texts.mapInArrow(count, ngram_counts.BLOCK_SCHEMA)
     ngram_counts.store_all_orders(blocks, model.ngrams, _created(model.part(spark, "ngrams")))
@@ -272,8 +274,8 @@ def _score(
         codes, distinct = pd.factorize(hashes)
         figures = table.find(distinct)
         count, total = figures[codes[places], 0], context[:, 1]
-        mass = count - discounts[np.minimum(count, 3)] + context[:, 2:] @ discounts[1:] * probability
-        np.divide(mass, total, out=probability, where=total > 0)
+        kept, freed = count - discounts[np.minimum(count, 3)], context[:, 2:] @ discounts[1:]
+        np.divide(kept + freed * probability, total, out=probability, where=total > 0)
         # The n-gram that ends just before a token is its context at the next order.
         context = figures.take(codes[places - 1], axis=0)
 

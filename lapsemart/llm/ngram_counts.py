@@ -13,33 +13,36 @@ from collections.abc import Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, GroupedData
 
-from lapsemart.llm.batches import positions_by_value, run_starts
+from lapsemart.llm.batches import narrow, run_starts
 from lapsemart.llm.hash_arrays import HashArrays, hash_columns
 
-BLOCK_SCHEMA = "shard long, ngrams long, value_bytes long, block binary"
+BLOCK_SCHEMA = "shard int, ngrams long, value_bytes long, block binary"
 
 # Below the top order an n-gram has five figures: its own count, the summed counts of the n-grams
 # that it begins, and how many of those have a count of one, of two, and of more.
 LOWER_ORDER_FIGURES = 5
 
-_NGRAMS_BEFORE_SUMMING = 1 << 20
+_NGRAMS_BEFORE_SUMMING = 1 << 21
 
 
-def deal_out(counts: np.ndarray, order: int, table: HashArrays) -> Iterator[pa.RecordBatch]:
-    """Sum equal n-grams, and pack those of each shard of the table into one block."""
-    if not counts.size:
+def deal_out(
+    words: Sequence[np.ndarray], figures: Sequence[np.ndarray], table: HashArrays
+) -> Iterator[pa.RecordBatch]:
+    """Sum the figures of equal n-grams, and pack each of the table's shards into one block."""
+    if not len(words[0]):
         return
-    hashes = hash_columns(counts[:order])
-    by_first_word = np.argsort(counts[0].astype(np.uint64) << 28 | hashes >> 36)
-    hashes, counts = _sum_neighbours(hashes, counts, by_first_word, order)
-    blocks = [
-        (shard, len(own), *_pack(counts.take(own, axis=1)))
-        for shard, own in positions_by_value(table.shard_of(hashes))
-    ]
-    yield pa.record_batch(list(zip(*blocks)), names=["shard", "ngrams", "value_bytes", "block"])
+    hashes = hash_columns(words)
+    sequence = np.argsort(words[0].astype(np.uint64) << 28 | hashes >> 36)
+    sequence = sequence[np.argsort(narrow(table.shard_of(hashes))[sequence], kind="stable")]
+    hashes, counts = _sum_neighbours(hashes, words, figures, sequence)
+    shards = table.shard_of(hashes)
+    starts = run_starts(shards)
+    blocks = np.split(counts, starts[1:], axis=1)
+    sizes = pa.array([block.shape[1] for block in blocks])
+    columns = [shards[starts].astype(np.int32), sizes, *zip(*map(_pack, blocks))]
+    yield pa.record_batch(columns, names=["shard", "ngrams", "value_bytes", "block"])
 
 
 def store_all_orders(
@@ -51,10 +54,11 @@ def store_all_orders(
     blocks.write.format("noop").mode("append").save()
 
 
-def with_every_shard(rows: DataFrame, table: HashArrays) -> DataFrame:
-    """Add a row of nulls to each shard, so that even an empty one gets its file."""
-    shards = rows.sparkSession.range(table.shards, numPartitions=1).select(F.col("id").alias("shard"))
-    return rows.unionByName(shards, allowMissingColumns=True)
+def by_shard(rows: DataFrame, table: HashArrays) -> GroupedData:
+    """One group and one task for each shard. A row of nulls gets even an empty shard its file."""
+    numbers = rows.sparkSession.range(table.shards, numPartitions=1)
+    padded = rows.unionByName(numbers.selectExpr("int(id) AS shard"), allowMissingColumns=True)
+    return padded.repartitionById(table.shards, "shard").groupBy("shard")
 
 
 def _store_order(
@@ -71,47 +75,49 @@ def _store_order(
         hashes, counts = _sum_all((_unpack(row, height) for row in rows), order, height)
         table.write(folder, key[0].as_py(), hashes, counts[order:])
         if order > 1:
-            for lower in _lower_order(counts[: order + 1, counts[order] > 0]):
-                yield from deal_out(lower, order - 1, tables[-2])
+            *words, count = map(narrow, counts[: order + 1].compress(counts[order] > 0, axis=1))
+            no = np.zeros(len(count), dtype=bool)
+            for_suffix = [~no, no, no, no, no]
+            for_prefix = [no, count, count == 1, count == 2, count > 2]
+            yield from deal_out(words[1:], for_suffix, tables[-2])
+            yield from deal_out(words[:-1], for_prefix, tables[-2])
 
-    return with_every_shard(blocks, table).groupBy("shard").applyInArrow(store, BLOCK_SCHEMA)
-
-
-def _lower_order(counts: np.ndarray) -> Iterator[np.ndarray]:
-    """What distinct n-grams add to the figures of their suffixes, and of their prefixes."""
-    *words, count = counts
-    none = np.zeros_like(count)
-    yield np.stack([*words[1:], none + 1, none, none, none, none])
-    yield np.stack([*words[:-1], none, count, count == 1, count == 2, count > 2])
+    return by_shard(blocks, table).applyInArrow(store, BLOCK_SCHEMA)
 
 
 def _sum_all(parts: Iterable[np.ndarray], order: int, height: int) -> tuple[np.ndarray, np.ndarray]:
     """Sorted hashes and their summed counts. Memory follows the distinct n-grams, not the input."""
 
     def summed(waiting: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        counts = np.hstack(waiting, dtype=np.int64, casting="unsafe")
-        waiting.clear()
-        hashes = hash_columns(counts[:order])
-        return _sum_neighbours(hashes, counts, np.argsort(hashes), order)
+        rows = [narrow(values) for values in np.hstack(waiting)]
+        hashes = hash_columns(rows[:order])
+        return _sum_neighbours(hashes, rows[:order], rows[order:], np.argsort(hashes))
 
-    waiting, added = [np.empty((height, 0), dtype=np.int64)], 0
+    waiting, added = [np.empty((height, 0), dtype=np.uint8)], 0
     for part in parts:
         waiting.append(part)
         added += part.shape[1]
         if added > _NGRAMS_BEFORE_SUMMING + waiting[0].shape[1]:
-            waiting, added = [summed(waiting)[1]], 0
+            waiting, added = [narrow(summed(waiting)[1])], 0
     return summed(waiting)
 
 
 def _sum_neighbours(
-    hashes: np.ndarray, counts: np.ndarray, sequence: np.ndarray, order: int
+    hashes: np.ndarray,
+    words: Sequence[np.ndarray],
+    figures: Sequence[np.ndarray],
+    sequence: np.ndarray,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Put the n-grams in this sequence, and merge each run of equal ones."""
-    starts = run_starts(hashes[sequence])
-    merged = counts.take(sequence[starts], axis=1)
-    for figures, sums in zip(counts[order:], merged[order:]):
-        sums[:] = np.add.reduceat(figures[sequence], starts)
-    return hashes[sequence[starts]], merged
+    """Put the n-grams in this sequence, and merge each run of equal ones into one column."""
+    hashes = hashes.take(sequence)
+    starts = run_starts(hashes)
+    counts = np.zeros((len(words) + len(figures), len(starts)), dtype=np.int64)
+    for row, ids in zip(counts, words):
+        row[:] = ids.take(sequence[starts])
+    for row, values in zip(counts[len(words) :], figures):
+        if values.any():
+            np.add.reduceat(values.take(sequence).astype(np.int64), starts, out=row)
+    return hashes[starts], counts
 
 
 def _pack(counts: np.ndarray) -> tuple[int, bytes]:
@@ -119,16 +125,17 @@ def _pack(counts: np.ndarray) -> tuple[int, bytes]:
 
     Common words have small ids, so the bytes of each significance compress well side by side.
     """
-    counts[0] = np.diff(counts[0], prepend=0)
-    narrow = counts.astype(np.min_scalar_type(counts.max()))
-    planes = narrow.view(np.uint8).reshape(-1, narrow.itemsize).T
-    return narrow.itemsize, pa.compress(planes.tobytes(), "zstd", asbytes=True)
+    values = narrow(counts)
+    values[0, 1:] = np.diff(values[0])
+    planes = b"".join((values >> 8 * byte).astype(np.uint8) for byte in range(values.itemsize))
+    return values.itemsize, pa.compress(planes, "zstd", asbytes=True)
 
 
 def _unpack(row: dict, height: int) -> np.ndarray:
     size = row["value_bytes"]
-    planes = pa.decompress(row["block"], size * height * row["ngrams"], "zstd")
-    values = np.frombuffer(planes, np.uint8).reshape(size, -1).T.copy().view(f"u{size}")
-    counts = values.reshape(height, -1).astype(np.int64)
+    counts = np.zeros((height, row["ngrams"]), dtype=f"u{size}")
+    planes = np.frombuffer(pa.decompress(row["block"], counts.nbytes, "zstd"), np.uint8)
+    for byte, plane in enumerate(planes.reshape(size, height, -1)):
+        counts |= plane.astype(counts.dtype) << 8 * byte
     counts[0] = counts[0].cumsum()
     return counts

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyarrow.fs import LocalFileSystem
 
-from lapsemart.llm import ngram_counts, queries
+from lapsemart.llm import kneser_ney, ngram_counts, queries
 from lapsemart.llm.hash_arrays import HashArrays, MappedArrays
 from lapsemart.llm.kneser_ney import KneserNeyModel, score_documents, train_model
 from tests.llm.support import frame, lower_words, odd_rows, prose, records
@@ -118,6 +118,13 @@ def test_a_stored_model_can_be_loaded_but_not_overwritten(spark, tmp_path):
         train_model(documents, model_dir=model_dir)
 
 
+def test_a_model_that_is_not_mounted_is_copied_to_the_workers(spark, monkeypatch):
+    monkeypatch.setattr(kneser_ney, "_MOUNTED_SCHEMES", ())
+    documents = frame(spark, [(1, prose(1))])
+    scored = score_documents(documents, train_model(documents))
+    assert_scores_agree(scored, PlainModel([prose(1)], 3), 1)
+
+
 def test_empty_tables_train_and_score(spark):
     model = train_model(frame(spark, []))
     assert_scores_agree(score_documents(frame(spark, [(1, "a b")]), model), PlainModel([], 3), 1)
