@@ -16,6 +16,12 @@ def absent_rows(batch: DataFrame, target: DataFrame, keys: Sequence[str]) -> Dat
     return batch.join(target.select(*keys), list(keys), "left_anti").select(*batch.columns)
 
 
+def unlogged_rows(batch: DataFrame, log: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows of ``batch`` that no row of ``log`` equals in these columns, null equalling null."""
+    logged = log.select(F.struct(*columns).alias("_logged"))
+    return batch.join(logged, F.struct(*columns) == F.col("_logged"), "left_anti")
+
+
 def within_reach(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``target``, or at least all of its rows whose key is in ``batch``.
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lapsemart.functions.dates import utc_day
 from lapsemart.operators.dedup import latest_per_key
-from lapsemart.operators.merge import absent_rows, fill_surrogate_keys
+from lapsemart.operators.merge import fill_surrogate_keys, unlogged_rows
 from lapsemart.plans.dimensions import screen_clients, with_origin
 from lapsemart.session import in_parallel
 from lapsemart.sources.scratch import materialize
@@ -73,7 +73,7 @@ def unreplayed_rows(snapshot: Snapshot) -> DataFrame:
     """The staged rows that no backfill has taken. A file's delivery is the UTC day it landed."""
     day = F.coalesce("batch_date", utc_day("landed_at"))
     staged = with_origin(snapshot.read(STG_CLIENTS)).withColumn("batch_date", day)
-    return absent_rows(staged, snapshot.read(REPLAYED_CLIENT_ROWS), ["origin"])
+    return unlogged_rows(staged, snapshot.read(REPLAYED_CLIENT_ROWS), ["origin", "batch_date"])
 
 
 def pending_deliveries(snapshot: Snapshot) -> tuple[list[date], DataFrame | None]:

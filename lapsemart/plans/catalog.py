@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import replace
 from datetime import datetime
 from uuid import uuid4
@@ -21,6 +22,8 @@ from lapsemart.sources.catalog import quoted
 from lapsemart.sources.warehouse import Warehouse, existing_warehouse, open_warehouse
 from lapsemart.tables import DIM_CLIENTS, DIM_PRODUCTS, FCT_LAPSES, QUALITY_LOG, WAREHOUSE_TABLES
 
+log = logging.getLogger(__name__)
+
 _ANALYTICAL_SQL = f"""
     SELECT {", ".join(ANALYTICAL_COLUMNS)}
     FROM fct_lapses
@@ -58,6 +61,8 @@ def publish_to_catalog(warehouse: Warehouse, database: str) -> None:
     the hot keys of their plain joins.
     """
     spark = warehouse.spark
+    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        log.info("The session has no metastore, so %s goes when the application ends", database)
     location = warehouse.root.path(f"_catalog/{uuid4().hex}").replace("'", r"\'")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION '{location}'")
     views = {

@@ -11,7 +11,7 @@ from lapsemart.functions.money import parse_money
 from lapsemart.functions.text import is_blank
 from lapsemart.operators.dedup import latest_per_key, superseded_rows
 from lapsemart.operators.impute import impute_group_median, known_value
-from lapsemart.operators.merge import absent_rows
+from lapsemart.operators.merge import absent_rows, unlogged_rows
 from lapsemart.operators.numbering import highest, number_rows
 from lapsemart.plans.dimensions import normalize_products, screen_clients, with_origin
 from lapsemart.session import in_parallel
@@ -72,7 +72,7 @@ def archive_superseded_clients(load: Load, accepted: DataFrame | None = None) ->
     accepted = accepted or screen_clients(load.read(STG_CLIENTS)).accepted
     losers = superseded_rows(accepted.select(*CLIENT_FIELDS, "origin"), ["client_id"], "origin")
     archived = load.read(CLIENT_AUDIT).where(F.isnotnull("origin"))
-    return archive_clients(load, absent_rows(losers, archived, ["origin", "client_id"]), "origin")
+    return archive_clients(load, unlogged_rows(losers, archived, losers.columns), "origin")
 
 
 def fill_incomes(load: Load, min_known: int = MIN_KNOWN_INCOMES) -> int:
@@ -144,8 +144,8 @@ def deduplicate_clients(
             latest_per_key(identified, ["client_id"], ["origin"], rows_removed=F.count("*") - 1)
         )
         removed = absent_rows(identified, survivors, ["origin"])
-        earlier = with_origin(load.read(REMOVED_CLIENT_ROWS, or_empty=True))
-        removed = absent_rows(removed, earlier, ["origin", "client_id"])
+        earlier = load.read(REMOVED_CLIENT_ROWS, or_empty=True)
+        removed = unlogged_rows(removed, earlier, list(STG_CLIENTS.columns))
         removed = removed.withColumn("removed_at", F.lit(load.run_time))
         in_parallel(
             spark,

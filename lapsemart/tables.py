@@ -213,7 +213,7 @@ CLIENT_DELIVERIES = Table(
     },
 )
 # The staged rows that a backfill has applied or quarantined.
-REPLAYED_CLIENT_ROWS = Table("replayed_client_rows", {"origin": _ORIGIN})
+REPLAYED_CLIENT_ROWS = Table("replayed_client_rows", {"origin": _ORIGIN, "batch_date": "date"})
 MODEL_SCORES = Table(
     "model_scores", {**_text("model", "metric"), "value": "double", "scored_at": "timestamp"}
 )

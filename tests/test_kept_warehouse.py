@@ -151,6 +151,15 @@ def test_staging_a_record_again_archives_nothing_new(spark, awkward_dir, warehou
     assert all(first) and logs() == first
 
 
+def test_a_reused_record_number_hides_no_record(spark, tmp_path, warehouse_dir):
+    for day in (5, 6):
+        staged = [(seq, "1", f"as of {day}", None, None, date(2026, 1, day)) for seq in (1, 2)]
+        data_dir = write_tables(tmp_path / str(day), stg_clients=staged)
+        log = cleaning.archive_duplicate_clients(spark, data_dir, warehouse_dir)
+        deliveries = replay_client_batches(spark, data_dir, warehouse_dir)
+    assert (log.count(), deliveries.count()) == (2, 2)
+
+
 @pytest.fixture
 def repeated_dir(tmp_path) -> str:
     """Client 1 is stored three times, with facts on each key. Two facts are orphans."""
