@@ -83,6 +83,8 @@ def pack_examples(
             sequences, offsets = place(demands, limits)
             yield _to_batch(pieces, next_id + sequences, offsets)
             next_id += int(sequences.max()) + 1
+        # The worker outlives the task, and would keep this memory from the stages that follow.
+        pa.default_memory_pool().release_unused()
 
     prompts = text_of(prompt) if prompt else F.lit("")
     rows = examples.select(F.col("doc_id").cast("long"), prompts, text_of())

@@ -34,12 +34,13 @@ class Encoder:
     """
 
     def __init__(self, path: str) -> None:
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        settings = json.loads(self._tokenizer.to_str())
+        tokenizer = Tokenizer.from_file(path)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._definition, self._tokenizer = tokenizer.to_str(), None
+        settings = json.loads(self._definition)
         self._fast = _as_tiktoken(settings) if _is_plain_byte_level(settings) else None
-        vocabulary = self._tokenizer.get_vocab()
+        vocabulary = tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, dtype=np.int32)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
         self._begins_word = np.ones(256, dtype=bool)
@@ -90,6 +91,7 @@ class Encoder:
     def _encode_text(self, text: str) -> np.ndarray:
         if self._fast and len(text) <= _FAST_TEXT_CHARS:
             return self._fast.encode_to_numpy(text, allowed_special="all")
+        self._tokenizer = self._tokenizer or Tokenizer.from_str(self._definition)
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 
 
