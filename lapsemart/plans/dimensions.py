@@ -118,21 +118,20 @@ class Dimension:
         columns = [name for name in self.table.columns if name != self.surrogate_key]
         return latest_per_key(accepted.select(*columns), [self.natural_key], ["origin"])
 
-    def upsert(
+    def changes(
         self,
-        load: Load,
         accepted: DataFrame,
+        stored: DataFrame,
         keep_newer: bool = False,
         facts: DataFrame | None = None,
-    ) -> int:
-        """Insert or overwrite the dimension's rows from these records; return the rows written.
+    ) -> DataFrame:
+        """The dimension rows that these records insert or overwrite.
 
         New natural keys get the next surrogate keys, in text order. Those also lie above all keys
         in ``facts``, so that no orphan finds a stranger. With ``keep_newer``, a record is ignored
         if the stored row came from the same or a later record of its feed.
         """
-        stored, key = load.read(self.table), self.surrogate_key
-        origin, stored_origin = F.col("origin"), F.col("_stored")
+        key, origin, stored_origin = self.surrogate_key, F.col("origin"), F.col("_stored")
         known = stored.select(self.natural_key, key, origin.alias("_stored"))
         known = within_reach(known, accepted, [self.natural_key])
         rows = self.winners(accepted).join(known, self.natural_key, "left")
@@ -140,8 +139,11 @@ class Dimension:
             other_feed = origin["seq"].isNull() != stored_origin["seq"].isNull()
             rows = rows.where(stored_origin.isNull() | other_feed | (origin > stored_origin))
         used = stored.select(key).union(facts.select(key)) if facts else stored
-        keyed = fill_surrogate_keys(rows.drop("_stored"), used, key, [self.natural_key])
-        return load.upsert(self.table, keyed)
+        return fill_surrogate_keys(rows.drop("_stored"), used, key, [self.natural_key])
+
+    def upsert(self, load: Load, accepted: DataFrame, **options) -> int:
+        """Store the ``changes`` that these records make, and return their number."""
+        return load.upsert(self.table, self.changes(accepted, load.read(self.table), **options))
 
     def apply(self, load: Load, staged: DataFrame, **options) -> LoadedCounts:
         """``upsert`` the staged rows that are acceptable, and quarantine the others."""
