@@ -55,7 +55,7 @@ PARTS = [*" \n\t\u00a0\u0085\u2003\u3000\x1c<.é語😀7"]
 PARTS += [" ", "  ", "'s", " the", "ing", "<|endoftext|>"]
 
 
-@settings(max_examples=500, deadline=None, database=None)
+@settings(max_examples=500)
 @given(st.lists(st.lists(st.sampled_from(PARTS), max_size=20).map("".join), max_size=8))
 def test_the_encoder_gives_the_tokenizers_ids(encoders, texts):
     encoder, tokenizer = encoders

@@ -61,7 +61,7 @@ def shaper():
 PARTS = [*"@.-_+ ()é\n", "a", "b.c", "z" * 35, "0", "25", "0256", "1.2.3.4", "4111 1111 1111 1111"]
 
 
-@settings(max_examples=1000, deadline=None, database=None)
+@settings(max_examples=1000)
 @given(st.lists(st.sampled_from(PARTS), max_size=25).map("".join))
 def test_validated_spans_match_plain_patterns(text):
     assert pii.validated_spans(text) == plain_spans(text)

@@ -108,7 +108,6 @@ def most_pairs(left: tuple, right: tuple) -> int:
     return max(best, 1 + most_pairs(left[0][2], right[0][2]) + most_pairs(left[1:], right[1:]))
 
 
-@settings(deadline=None, database=None)
 @given(st.lists(TREES, max_size=4).map(tuple), st.lists(TREES, max_size=4).map(tuple))
 def test_tree_matching_pairs_as_many_nodes_as_possible(left, right):
     wrapper = Slot("")
@@ -119,7 +118,7 @@ def test_tree_matching_pairs_as_many_nodes_as_possible(left, right):
 MARKUP = "< </ > <!-- <![ &# ; = ' p li td h1 main article script svg a 9 class".split() + [" "]
 
 
-@settings(max_examples=500, deadline=None, database=None)
+@settings(max_examples=500)
 @given(st.lists(st.lists(st.sampled_from(MARKUP), max_size=40).map("".join), max_size=6))
 def test_no_markup_is_too_broken(pages):
     assert len(extracted(*pages)) == len(pages)
