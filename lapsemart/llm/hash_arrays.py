@@ -7,8 +7,12 @@ system pages in what is used and shares it among a machine's workers.
 
 from __future__ import annotations
 
+import os
+import shutil
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import lru_cache
+from tempfile import NamedTemporaryFile
 from uuid import uuid4
 
 import numpy as np
@@ -20,6 +24,7 @@ from lapsemart.llm.batches import narrow, offsets_of, positions_by_value
 
 _KEYS_PER_BUCKET = 16
 _SHARDS_KEPT_MAPPED = 4096
+_BYTES_PER_READ = 8 << 20
 
 
 def extend_hash(hashes: np.ndarray | np.uint64, values: np.ndarray) -> np.ndarray:
@@ -90,10 +95,16 @@ class HashArrays:
 
 
 class MappedArrays:
-    """A map that is open for lookups in a folder of this machine."""
+    """A map that is open for lookups in a folder of this machine.
 
-    def __init__(self, layout: HashArrays, folder: str) -> None:
-        self._layout, self._folder = layout, folder
+    With an ``origin``, the folder is only a cache: a shard is copied from there when it is first
+    needed, so an executor that takes over from a lost one simply fills its own.
+    """
+
+    def __init__(
+        self, layout: HashArrays, folder: str, origin: tuple[FileSystem, str] | None = None
+    ) -> None:
+        self._layout, self._folder, self._origin = layout, folder, origin
         self._shard = lru_cache(_SHARDS_KEPT_MAPPED)(self._map)
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
@@ -120,7 +131,21 @@ class MappedArrays:
         return rows[:, index].astype(np.int64)[codes]
 
     def _map(self, shard: int) -> tuple[np.ndarray, ...]:
-        with pa.memory_map(f"{self._folder}/{self._layout.file_name(shard)}") as file:
+        name = self._layout.file_name(shard)
+        if self._origin and not os.path.exists(f"{self._folder}/{name}"):
+            self._fetch(name)
+        with pa.memory_map(f"{self._folder}/{name}") as file:
             batch = pa.ipc.open_file(file).get_batch(0)
         *arrays, rows = (column.values.to_numpy() for column in batch.columns)
         return *arrays, rows.reshape(-1, self._layout.width)
+
+    def _fetch(self, name: str) -> None:
+        """The copy appears whole or not at all. Of several workers' copies, the first stays."""
+        files, path = self._origin
+        os.makedirs(self._folder, exist_ok=True)
+        with NamedTemporaryFile(dir=self._folder) as draft:
+            with files.open_input_stream(f"{path}/{name}") as source:
+                shutil.copyfileobj(source, draft, _BYTES_PER_READ)
+            draft.flush()
+            with suppress(FileExistsError):
+                os.link(draft.name, f"{self._folder}/{name}")

@@ -120,7 +120,7 @@ def score_documents(documents: DataFrame, model: KneserNeyModel) -> DataFrame:
     repeated rows and an empty table pass through. Existing columns of those names are replaced.
     """
     spark = documents.sparkSession
-    words_dir, ngrams_dir = (_Mount(spark, model.part(spark, n)) for n in ("words", "ngrams"))
+    words_dir, ngrams_dir = (_Mount(model.part(spark, n)) for n in ("words", "ngrams"))
 
     @F.arrow_udf(", ".join(f"{name} {kind}" for name, kind in _SCORES.items()))
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -137,17 +137,18 @@ def score_documents(documents: DataFrame, model: KneserNeyModel) -> DataFrame:
 
 
 class _Mount:
-    """A finished folder as workers see it: in place if it is mounted, or else as Spark's copy."""
+    """A finished folder as workers see it: in place if it is mounted, or else through a cache."""
 
-    def __init__(self, spark: SparkSession, folder: Folder) -> None:
-        scheme, _, self._path = folder.uri.partition(":")
-        self._is_mounted = scheme in _MOUNTED_SCHEMES
-        if not self._is_mounted:
-            spark.sparkContext.addFile(folder.uri, recursive=True)
+    def __init__(self, folder: Folder) -> None:
+        self._files, self._path = folder.in_arrow()
+        self._is_mounted = folder.uri.partition(":")[0] in _MOUNTED_SCHEMES
 
     def open(self, table: HashArrays) -> MappedArrays:
-        path = self._path if self._is_mounted else SparkFiles.get(basename(self._path))
-        return MappedArrays(table, path)
+        if self._is_mounted:
+            return MappedArrays(table, self._path)
+        # Only a local file can be mapped. This is where Spark keeps an executor's fetched files.
+        cache = f"{SparkFiles.getRootDirectory()}/{basename(self._path)}"
+        return MappedArrays(table, cache, origin=(self._files, self._path))
 
 
 class _Tokens:
@@ -205,7 +206,7 @@ def _store_vocabulary(words: DataFrame, model: KneserNeyModel) -> None:
 
 def _store_ngrams(texts: DataFrame, model: KneserNeyModel) -> None:
     spark = texts.sparkSession
-    words_dir = _Mount(spark, model.part(spark, "words"))
+    words_dir = _Mount(model.part(spark, "words"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = words_dir.open(model.vocabulary)
@@ -228,7 +229,7 @@ def _created(folder: Folder):
 
 def _with_discounts(spark: SparkSession, model: KneserNeyModel) -> KneserNeyModel:
     """Complete the model from how many n-grams of each order have each count."""
-    ngrams_dir = _Mount(spark, model.part(spark, "ngrams"))
+    ngrams_dir = _Mount(model.part(spark, "ngrams"))
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in (shard for batch in batches for shard in batch["id"].to_pylist()):

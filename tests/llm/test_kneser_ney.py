@@ -143,3 +143,15 @@ def test_hash_arrays_return_what_was_stored(tmp_path, whole_hashes, entries):
     arrays = MappedArrays(layout, str(tmp_path))
     assert np.array_equal(arrays.find(hashes[::-1]), values.T[::-1])
     assert not arrays.find(np.append(absent, np.array([0, 2**64 - 1], dtype=np.uint64))).any()
+
+
+def test_a_cache_fetches_only_the_shards_that_it_needs_and_only_once(tmp_path):
+    layout, cache = HashArrays("numbers", 3, 1, whole_hashes=True), tmp_path / "cache"
+    origin, hashes = (LocalFileSystem(), str(tmp_path)), np.arange(3, dtype=np.uint64)
+    for shard in range(3):
+        layout.write(origin, shard, hashes[[shard]], np.array([[10 + shard]]))
+    assert MappedArrays(layout, str(cache), origin).find(hashes[[1]]).tolist() == [[11]]
+    assert [file.name for file in cache.iterdir()] == [layout.file_name(1)]
+
+    unreachable = LocalFileSystem(), str(tmp_path / "nowhere")
+    assert MappedArrays(layout, str(cache), unreachable).find(hashes[[1]]).tolist() == [[11]]
