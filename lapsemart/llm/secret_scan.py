@@ -27,7 +27,7 @@ from lapsemart.sources.scratch import materialize, materialize_counting, scratch
 
 _LEDGER_SCHEMA = (
     "blob binary, versions array<string>, "
-    "findings array<struct<version: string, start: int, end: int>>"
+    "findings array<struct<version: string, start: int, end: int, secret_start: int>>"
 )
 
 
@@ -48,7 +48,9 @@ class SecretRule:
 
     @property
     def version(self) -> str:
-        return hashlib.sha256(json.dumps(astuple(self)).encode()).hexdigest()[:16]
+        """Changes with the rule, and with the form in which its findings are kept."""
+        definition = json.dumps([_LEDGER_SCHEMA, *astuple(self)])
+        return hashlib.sha256(definition.encode()).hexdigest()[:16]
 
 
 # Assigned values, cloud access keys and long hexadecimal keys.
@@ -88,8 +90,9 @@ def scan_secrets(
 ) -> DataFrame:
     """For each row, its ``path`` columns and the ``spans`` of the secrets in its whole ``text``.
 
-    Spans are ordered by start, then as the rules are listed. Without ``ledger_dir`` the scan starts
-    a ledger of its own, which lasts as long as the application.
+    A span has the ``kind``, ``start`` and ``end`` of a whole match, and the ``secret_start`` within
+    it. Spans are ordered by start, then as the rules are listed. Without ``ledger_dir`` the scan
+    starts a ledger of its own, which lasts as long as the application.
 
     A null text is the empty blob and has no spans. Null paths and repeated rows are returned as
     they came. Other columns are ignored, and an empty table gives no rows.
@@ -108,12 +111,14 @@ def redact_secrets(
 ) -> DataFrame:
     """Every row with all its columns, and with ``marker`` for each secret in its ``text``.
 
-    Overlapping secrets share one marker. A text without secrets, even a null one, is unchanged.
+    The name to which a secret is assigned stays, and overlapping secrets share one marker. A text
+    without secrets, even a null one, is unchanged.
     """
     blobs = materialize(documents.select(_blob()))
     spans = _findings(documents, blobs, rules, ledger_dir)
     rows = documents.select(F.struct("*").alias("document"), _blob())
-    text = redact(F.col("document.text").cast("string"), F.col("spans"), marker)
+    secrets = F.transform("spans", lambda span: span.withField("start", span.secret_start))
+    text = redact(F.col("document.text").cast("string"), secrets, marker)
     redacted = F.col("document").withField("text", text).alias("document")
     return lookup(rows, spans, ["blob"], skew_of=blobs).select(redacted).select("document.*")
 
@@ -164,13 +169,15 @@ def _scan(blobs: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
     matches = blobs.select("blob", "versions", F.inline_outer(F.concat(*map(_matches, rules))))
     so_far = Window.partitionBy("blob", "version").orderBy("number")
     end = F.sum("advance").over(so_far.rowsBetween(Window.unboundedPreceding, 0)).cast("int")
-    finding = F.struct("version", (F.col("end") - F.col("length")).alias("start"), "end")
+    start = (F.col("end") - F.col("length")).alias("start")
+    secret_start = (F.col("end") - F.col("secret_length")).alias("secret_start")
+    finding = F.struct("version", start, "end", secret_start)
     findings = F.collect_list(F.when(F.col("is_secret"), finding)).alias("findings")
     return matches.withColumn("end", end).groupBy("blob", "versions").agg(findings)
 
 
 def _matches(rule: SecretRule) -> Column:
-    """A due rule's matches: how far each ends after the one before, and its secret's length."""
+    """A due rule's matches: how far each ends after the one before, and its lengths."""
     text, pattern = F.col("text"), F.lit(rule.pattern)
     parts = F.arrays_zip(
         F.split(text, pattern).alias("gap"),
@@ -183,7 +190,8 @@ def _matches(rule: SecretRule) -> Column:
             F.lit(rule.version).alias("version"),
             number.alias("number"),
             (F.length(match.gap) + F.length(match.whole)).alias("advance"),
-            F.length(match.secret).alias("length"),
+            F.length(match.whole).alias("length"),
+            F.length(match.secret).alias("secret_length"),
             (F.length(match.secret) >= rule.min_length).alias("is_secret"),
         )
 
@@ -200,7 +208,9 @@ def _current_spans(ledger: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
 
     def to_span(found: Column) -> Column:
         kind = F.element_at(kinds, found.rule).alias("kind")
-        return F.struct(kind, found.start.alias("start"), found.end.alias("end"))
+        places = (found[name].alias(name) for name in ("start", "end", "secret_start"))
+        return F.struct(kind, *places)
 
-    spans = F.transform(F.sort_array(F.collect_set(F.struct("start", "rule", "end"))), to_span)
+    in_order = F.sort_array(F.collect_set(F.struct("start", "rule", "end", "secret_start")))
+    spans = F.transform(in_order, to_span)
     return findings.where("rule > 0").groupBy("blob").agg(spans.alias("spans"))

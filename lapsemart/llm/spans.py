@@ -22,13 +22,8 @@ def count_spans(spans: Column, kind: str) -> Column:
 
 def redact(text: Column, spans: Column, marker: str) -> Column:
     """Replace each run of overlapping or touching spans by one marker."""
-    # With starts and ends sorted separately, text survives from each end up to the next start.
-    froms = F.array_prepend(F.sort_array(spans["end"]), 0)
-    tos = F.array_append(F.sort_array(spans["start"]), F.length(text))
-    gaps = F.filter(
-        F.zip_with(froms, tos, lambda start, end: F.struct(start.alias("start"), end.alias("end"))),
-        lambda gap, index: (gap.start < gap.end) | (index == 0) | (index == F.size(spans)),
-    )
+    valid = F.make_valid_utf8(text)
+    gaps = let(spans, lambda spans: _gaps(spans, F.length(valid)))
 
     # At four bytes a code point, cutting out a gap does not walk the text before it. The decoder
     # drops a leading byte-order mark, so it is given one that is not the gap's own.
@@ -37,6 +32,17 @@ def redact(text: Column, spans: Column, marker: str) -> Column:
         return F.decode(F.concat(F.lit(_UTF32_MARK), part), "UTF-32")
 
     parts = let(
-        F.encode(text, "UTF-32"), lambda wide: F.transform(gaps, lambda gap: surviving(wide, gap))
+        F.encode(valid, "UTF-32"), lambda wide: F.transform(gaps, lambda gap: surviving(wide, gap))
     )
     return F.when(F.size(spans) > 0, F.array_join(parts, marker)).otherwise(text)
+
+
+def _gaps(spans: Column, length: Column) -> Column:
+    """What no span covers. The stretches before the first and after the last may be empty."""
+    # With starts and ends sorted separately, text survives from each end up to the next start.
+    froms = F.array_prepend(F.sort_array(spans["end"]), 0)
+    tos = F.array_append(F.sort_array(spans["start"]), length)
+    return F.filter(
+        F.zip_with(froms, tos, lambda start, end: F.struct(start.alias("start"), end.alias("end"))),
+        lambda gap, index: (gap.start < gap.end) | (index == 0) | (index == F.size(spans)),
+    )
