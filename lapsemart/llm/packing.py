@@ -10,7 +10,7 @@ shuffled and no sequence spans tasks, so a task that is run again replaces only
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import batched
 from typing import NamedTuple
 
@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsemart.llm.batches import bounded_slices
@@ -91,6 +91,46 @@ def pack_examples(
     return rows.toDF("doc_id", "prompt", "text").mapInArrow(pack, _PIECE_SCHEMA)
 
 
+def assemble_sequences(pieces: DataFrame, tokens: int = 1024, pad_id: int = 0) -> DataFrame:
+    """The pieces of ``pack_examples`` as a trainer reads them: a row for each ``sequence_id``.
+
+    ``input_ids``, ``segment_ids`` and ``loss_mask`` have an entry per token. Segments count from 1
+    and belong to the ``doc_ids``, null ones included. A sequence is padded to ``tokens``, unless
+    its length is a power of two; padding is segment 0 and bears no loss.
+
+    A group is one sequence, so its size is bounded. Other columns are ignored, and an empty table
+    gives no rows.
+    """
+    piece = F.struct("offset", "doc_id", "length", "loss_tokens", "ids")
+    sequences = pieces.groupBy("sequence_id").agg(
+        F.sort_array(F.collect_list(piece)).alias("pieces"), F.sum("length").alias("length")
+    )
+    padding = F.when(F.bit_count("length") == 1, 0).otherwise(tokens - F.col("length"))
+
+    @F.arrow_udf("array<int>")
+    def unpacked(parts: pa.Array) -> pa.Array:
+        ids = [np.frombuffer(b"".join(own), "<i4") for own in parts.to_pylist()]
+        return pa.array(ids, pa.list_(pa.int32()))
+
+    def repeated(value: Column | int, times: Column) -> Column:
+        return F.array_repeat(F.lit(value), times.cast("int"))
+
+    def per_token(of_piece: Callable[..., Column], filler: int) -> Column:
+        return F.concat(F.flatten(F.transform("pieces", of_piece)), repeated(filler, padding))
+
+    def bears_loss(piece: Column) -> Column:
+        prompt = repeated(False, piece.length - piece.loss_tokens)
+        return F.concat(prompt, repeated(True, piece.loss_tokens))
+
+    return sequences.select(
+        "sequence_id",
+        F.col("pieces.doc_id").alias("doc_ids"),
+        F.concat(unpacked("pieces.ids"), repeated(pad_id, padding)).alias("input_ids"),
+        per_token(lambda piece, index: repeated(index + 1, piece.length), 0).alias("segment_ids"),
+        per_token(bears_loss, False).alias("loss_mask"),
+    )
+
+
 def place(demands: np.ndarray, limits: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
     """Each item's bin, and how much of the first resource the bin held before the item.
 

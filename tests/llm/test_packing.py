@@ -16,7 +16,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from lapsemart.llm import queries
-from lapsemart.llm.packing import Limits, pack_examples, place
+from lapsemart.llm.packing import Limits, assemble_sequences, pack_examples, place
 from lapsemart.llm.tokens import Encoder
 from tests.llm.support import frame, odd_rows, physical_plan, prose, records
 from tests.support import source_rows
@@ -118,6 +118,29 @@ def test_instructions_keep_all_three_limits_and_stay_whole(spark, ids_of):
         assert (len(own) > 1) == (doc_id == 300)
 
 
+def test_sequences_are_assembled_with_their_masks_and_padding(spark):
+    # Made-up answers, and made-up prompts in the column "source".
+    rows = [(n, prose(n, n % 9), prose(-n, n % 5)) for n in range(60)] + [(None, None, None)]
+    rows.append((60, prose(60, 40), None))
+    limits = Limits(tokens=48, segments=3, loss_tokens=32)
+    pieces = pack_examples(frame(spark, rows), vocabulary_path(), limits, prompt="source")
+    found = {row.pop("sequence_id"): row for row in records(assemble_sequences(pieces, 48, 7))}
+
+    expected = {}
+    for own in sequences_of(records(pieces), limits):
+        tokens = [
+            (token, segment, place >= piece["length"] - piece["loss_tokens"])
+            for segment, piece in enumerate(own, 1)
+            for place, token in enumerate(np.frombuffer(piece["ids"], "<u4").tolist())
+        ]
+        tokens += [(7, 0, False)] * (0 if len(tokens).bit_count() == 1 else 48 - len(tokens))
+        columns = dict(zip(("input_ids", "segment_ids", "loss_mask"), map(list, zip(*tokens))))
+        expected[own[0]["sequence_id"]] = columns | {"doc_ids": [p["doc_id"] for p in own]}
+    assert found == expected
+    assert {32, 48} <= {len(row["input_ids"]) for row in found.values()}
+    assert records(assemble_sequences(pieces.limit(0))) == []
+
+
 def test_complementary_demands_share_a_bin():
     # Taken by size alone, the two largest would share a bin and the others need one each.
     demands = np.array([(50, 1, 5), (50, 1, 5), (45, 1, 45), (45, 1, 45)] * 10)
