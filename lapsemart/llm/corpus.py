@@ -17,8 +17,8 @@ def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") ->
 
 
 def text_of(column: str = "text") -> Column:
-    """A column's text, in which null counts as empty."""
-    return F.coalesce(F.col(column).cast("string"), F.lit(""))
+    """A column's text, in which null counts as empty and bytes that are not UTF-8 as U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
 def words_of(text: Column) -> Column:
