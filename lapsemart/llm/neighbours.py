@@ -1,31 +1,33 @@
 """The vectors with the largest inner products, found by multiprobe p-stable hashing.
 
 Every row lies in one bucket of each table, and a query visits its own buckets and the likeliest
-ones beside them. Buckets are dealt into cells, where Spark brings rows and queries together. A
-cell with too many of either is tiled over several tasks, so no bucket is ever capped. Candidates
-are scored exactly where they lie, and only each tile's best are merged across the tables.
+ones beside them. Spark brings rows and queries together in tiles of bounded size, so no bucket is
+ever capped. A tile merges its tables' candidates, scores them exactly and passes on its best.
+
+A tile normally holds all tables for its rows, so a vector is not copied for each table. Once there
+are so many tiles that sending every query to all of them costs more, each table's buckets are dealt
+into cells, and a query goes only to the cells that it probes. Both ways find the same rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from lapsemart.llm.batches import bounded_slices, offsets_of, ranges, run_starts
+from lapsemart.llm.batches import offsets_of
 from lapsemart.llm.stable_hashing import HashTables, lift, tune
 from lapsemart.operators.skew import lookup
 from lapsemart.sources.scratch import materialize, materialize_counting
 
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
-_QUERIES_PER_TILE = 2048
-_PROBES_IN_MEMORY = 1 << 20
+_FOUND_COLUMNS = "query_id long, vec_id long, score double"
 
 
 @dataclass(frozen=True)
@@ -34,15 +36,15 @@ class SearchSettings:
 
     The hashes per table, their width and the probes are tuned until ``sample_queries`` queries find
     the share ``recall`` of their true neighbours among all rows. ``sample_rows`` rows estimate the
-    cost of each choice. Only those samples are collected. A cell holds about ``cell_values`` vector
-    components, which bounds a task's memory and changes no result.
+    cost of each choice. Only those samples are collected. Each side of a tile holds at most about
+    ``tile_values`` vector components, which bounds a task's memory and changes no result.
     """
 
     tables: int = 16
     recall: float = 0.95
     sample_queries: int = 128
     sample_rows: int = 2048
-    cell_values: int = 1 << 22
+    tile_values: int = 1 << 22
 
 
 def nearest_neighbours(
@@ -60,91 +62,167 @@ def nearest_neighbours(
     """
     if k < 1:
         raise ValueError("A search must ask for at least one neighbour")
-    rows = materialize(_usable(vectors))
+    rows = _usable(vectors)
     lengths = rows.groupBy(F.size("embedding").alias("length"))
     lengths = lengths.agg(F.count("*").alias("rows"), F.max("norm"))
     length, count, max_norm = lengths.orderBy(F.desc("rows"), "length").first() or (1, 0, 1.0)
     rows, queries = (
         table.where(F.size("embedding") == length).drop("norm")
-        for table in (rows, materialize(_usable(queries)))
+        for table in (rows, _usable(queries))
     )
-    cell_rows = max(1, settings.cell_values // length)
-    exact = _Index(rows, count, max_norm, cell_rows, HashTables.single_bucket(length + 1))
+    tile_rows = max(1, settings.tile_values // length)
+    scorer = _Scorer(HashTables.single_bucket(length + 1), max_norm, k)
+    exact = _Index(rows, count, tile_rows, scorer)
 
-    found = materialize(_tuned(exact, queries, k, settings).search(queries, k))
+    found = materialize(_tuned(exact, queries, settings).search(queries, queries.count()))
     served = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
     short, any_short = materialize_counting(queries.join(served, "vec_id", "left_anti"))
     if not any_short:
         return found
     complete = found.join(short.select(F.col("vec_id").alias("query_id")), "query_id", "left_anti")
-    return complete.unionByName(exact.search(short, k))
+    return complete.unionByName(exact.search(short, any_short))
+
+
+@dataclass(frozen=True)
+class _Scorer:
+    """What a task does with the rows and queries of one tile."""
+
+    tables: HashTables
+    max_norm: float
+    k: int
+
+    def best(self, rows: pa.Table, queries: pa.Table) -> pa.Table:
+        """Score the rows in each query's buckets, and keep its best ``k`` distinct ids."""
+        if not (rows.num_rows and queries.num_rows):
+            return _FOUND.empty_table()
+        ids, query_ids = rows["vec_id"].to_numpy(), queries["vec_id"].to_numpy()
+        vectors, asking = _matrix(rows["embedding"]), _matrix(queries["embedding"])
+        candidates = self.tables.candidates(lift(vectors, self.max_norm), lift(asking))
+        depth, found = self.k + len(ids) - len(np.unique(ids)), []
+        for query_id, query, met in zip(query_ids, asking, candidates):
+            met = met[ids[met] != query_id]
+            # Unlike a BLAS product, this sums every row in the same order, so equal vectors tie.
+            scores = np.einsum("ij,j->i", vectors.take(met, axis=0), query)
+            if len(met) > depth:
+                is_close = scores >= np.partition(scores, -depth)[-depth]
+                met, scores = met[is_close], scores[is_close]
+            best = np.lexsort([ids[met], -scores])[:depth]
+            if depth > self.k:
+                best = best[np.sort(np.unique(ids[met[best]], return_index=True)[1])[: self.k]]
+            found.append((np.full(len(best), query_id), ids[met[best]], scores[best]))
+        return pa.table([np.concatenate(column) for column in zip(*found)], schema=_FOUND)
 
 
 @dataclass(frozen=True)
 class _Index:
     rows: DataFrame
     count: int
-    max_norm: float
-    cell_rows: int
-    tables: HashTables
+    tile_rows: int
+    scorer: _Scorer
+
+    def search(self, queries: DataFrame, asked: int) -> DataFrame:
+        """The ranked neighbours of the queries, of which there are ``asked``."""
+        by_bucket = is_cheaper_by_bucket(self.count, asked, self.tile_rows, self.scorer.tables)
+        found = self._by_bucket(queries) if by_bucket else self._with_all_tables(queries, asked)
+        return _ranked(found, self.scorer.k)
+
+    def _with_all_tables(self, queries: DataFrame, asked: int) -> DataFrame:
+        scorer = self.scorer
+        # Smaller tiles keep every core busy, as long as the queries' copies stay below the rows.
+        cores = queries.sparkSession.sparkContext.defaultParallelism
+        across = max(1, ceil(self.count / self.tile_rows), min(cores, self.count // max(asked, 1)))
+        down = max(1, ceil(asked / self.tile_rows))
+        stripes = {"across": F.lit(across), "down": F.lit(down)}
+        held, asking = _tiles(self.rows.withColumns(stripes), queries.withColumns(stripes))
+
+        def best(rows: pa.Table, queries: pa.Table) -> pa.Table:
+            return scorer.best(rows, queries)
+
+        return held.cogroup(asking).applyInArrow(best, _FOUND_COLUMNS)
+
+    def _by_bucket(self, queries: DataFrame) -> DataFrame:
+        scorer, tables = self.scorer, self.scorer.tables
+        cells = _cells_per_table(self.count, self.tile_rows)
+
+        def homes(vectors: np.ndarray) -> Iterator[np.ndarray]:
+            yield tables.buckets(lift(vectors, scorer.max_norm))[..., None]
+
+        def visits(vectors: np.ndarray) -> Iterator[np.ndarray]:
+            return tables.probes_in_slices(lift(vectors))
 
-    def search(self, queries: DataFrame, k: int) -> DataFrame:
-        cells = max(1, ceil(self.count / self.cell_rows))
-        rows = _placed(self.rows, _homes(self.tables, self.max_norm, cells))
-        queries = _placed(queries, _visits(self.tables, cells))
+        def best(tile: tuple[pa.Scalar, ...], rows: pa.Table, queries: pa.Table) -> pa.Table:
+            return replace(scorer, tables=tables.only(tile[0].as_py() // cells)).best(rows, queries)
 
-        def best_in_tile(held: pa.Table, asking: pa.Table) -> pa.Table:
-            return _best_in_tile(held, asking, k)
+        sides = _placed(self.rows, homes, cells), _placed(queries, visits, cells)
+        held, asking = _tiles(*_with_stripes(*sides, self.tile_rows), "cell")
+        return held.cogroup(asking).applyInArrow(best, _FOUND_COLUMNS)
 
-        held, asking = _tiles(rows, queries, 2 * self.cell_rows)
-        schema = "query_id long, vec_id long, score double"
-        candidates = held.cogroup(asking).applyInArrow(best_in_tile, schema)
-        merged = candidates.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-        best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        ranked = merged.withColumn("rank", F.row_number().over(best_first))
-        return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
+def is_cheaper_by_bucket(rows: int, queries: int, tile_rows: int, tables: HashTables) -> bool:
+    """Whether dealing each table's buckets into cells shuffles fewer vectors than not to."""
 
-def _placed(vectors: DataFrame, places: Column) -> DataFrame:
-    """A row for each cell that a vector goes to. The vector is hashed and stored only once."""
-    stored = materialize(vectors.withColumn("places", places))
-    return stored.select("vec_id", "embedding", F.inline("places"))
+    def shuffled(held: float, asking: float) -> float:
+        return held * ceil(asking / tile_rows) + asking * ceil(held / tile_rows)
+
+    cells = _cells_per_table(rows, tile_rows)
+    per_cell = shuffled(rows / cells, queries * min(1, len(tables.crossings) / cells))
+    return len(tables.shifts) * cells * per_cell < shuffled(rows, queries)
+
+
+def _cells_per_table(rows: int, tile_rows: int) -> int:
+    """The average cell fills half a tile, so that only crowded ones need a second."""
+    return max(1, ceil(2 * rows / tile_rows))
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
+    """The rows that take part, stored with a ``draw`` that tells even identical ones apart."""
     squares = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
     rows = vectors.select(F.col("vec_id").cast("long"), "embedding", F.sqrt(squares).alias("norm"))
     norm = F.col("norm")
-    return rows.where(F.col("vec_id").isNotNull() & (norm > 0) & (norm < float("inf")))
+    rows = rows.where(F.col("vec_id").isNotNull() & (norm > 0) & (norm < float("inf")))
+    return materialize(rows.withColumn("draw", F.hash(F.monotonically_increasing_id())))
 
 
-def _tuned(exact: _Index, queries: DataFrame, k: int, settings: SearchSettings) -> _Index:
+def _tuned(exact: _Index, queries: DataFrame, settings: SearchSettings) -> _Index:
     """Choose the hash tables from the true neighbours of a sample of the queries."""
 
     def sample(table: DataFrame, size: int) -> DataFrame:
         return table.orderBy(F.xxhash64("vec_id", "embedding")).limit(size)
 
-    def one_per_id(table: DataFrame) -> DataFrame:
-        return table.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    def one_per_id(table: DataFrame) -> pa.Table:
+        vectors = table.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+        return vectors.toArrow().sort_by("vec_id")
+
+    scorer, asked = exact.scorer, one_per_id(sample(queries, settings.sample_queries))
 
-    asking = materialize(one_per_id(sample(queries, settings.sample_queries)))
-    pairs = exact.search(asking, k).toArrow().sort_by("query_id")
+    def best_in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from scorer.best(pa.table(batch), asked).to_batches()
+
+    pairs = _ranked(exact.rows.mapInArrow(best_in_place, _FOUND_COLUMNS), scorer.k)
+    pairs = pairs.toArrow().sort_by("query_id")
     if not pairs.num_rows:
         return exact
     wanted = F.broadcast(queries.sparkSession.createDataFrame(pairs.select(["vec_id"])))
-    near = one_per_id(exact.rows.join(wanted, "vec_id", "left_semi")).toArrow().sort_by("vec_id")
-    asked = asking.toArrow().sort_by("vec_id")
+    near = one_per_id(exact.rows.join(wanted, "vec_id", "left_semi"))
     typical = sample(exact.rows, settings.sample_rows).toArrow()
     tables = tune(
         lift(_matrix(asked["embedding"])),
-        lift(_matrix(near["embedding"]), exact.max_norm)[_positions(pairs["vec_id"], near)],
+        lift(_matrix(near["embedding"]), scorer.max_norm)[_positions(pairs["vec_id"], near)],
         _positions(pairs["query_id"], asked),
-        lift(_matrix(typical["embedding"]), exact.max_norm),
+        lift(_matrix(typical["embedding"]), scorer.max_norm),
         exact.count,
         settings.tables,
         settings.recall,
     )
-    return replace(exact, tables=tables)
+    return replace(exact, scorer=replace(scorer, tables=tables))
+
+
+def _ranked(candidates: DataFrame, k: int) -> DataFrame:
+    merged = candidates.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    ranked = merged.withColumn("rank", F.row_number().over(best_first))
+    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
 def _positions(ids: pa.ChunkedArray, table: pa.Table) -> np.ndarray:
@@ -156,89 +234,43 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return values.astype(np.float64).reshape(len(vectors), -1)
 
 
-def _cells(buckets: np.ndarray, tables: np.ndarray, cells: int) -> np.ndarray:
-    return tables * cells + (buckets >> 16) % cells
-
-
-def _homes(tables: HashTables, max_norm: float, cells: int) -> Column:
-    """A row's bucket in each table, and the cell that holds it."""
-
-    @F.arrow_udf("array<struct<cell: long, bucket: long>>")
-    def homes(vectors: pa.Array) -> pa.Array:
-        buckets = tables.buckets(lift(_matrix(vectors), max_norm))
-        count, width = buckets.shape
-        fields = _cells(buckets, np.arange(width), cells).ravel(), buckets.ravel()
-        places = pa.StructArray.from_arrays(fields, names=["cell", "bucket"])
-        return pa.ListArray.from_arrays(np.arange(count + 1) * width, places)
-
-    return homes("embedding")
-
+def _placed(
+    vectors: DataFrame, buckets_of: Callable[[np.ndarray], Iterator[np.ndarray]], cells: int
+) -> DataFrame:
+    """A row for each ``cell`` that holds any of a vector's buckets. Each table has ``cells``."""
 
-def _visits(tables: HashTables, cells: int) -> Column:
-    """The cells that a query must go to, each once, with the buckets to probe there."""
-    width, depth = len(tables.shifts), len(tables.crossings)
+    @F.arrow_udf("array<long>")
+    def places(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for buckets in buckets_of(_matrix(batch)):
+                count, tables, depth = buckets.shape
+                targets = np.arange(tables)[:, None] * cells + (buckets >> 16) % cells
+                offsets = offsets_of(np.full(count, tables * depth))
+                yield pa.ListArray.from_arrays(offsets, targets.ravel())
 
-    def by_cell(vectors: pa.Array) -> pa.Array:
-        probes = tables.probes(lift(_matrix(vectors)))
-        targets = _cells(probes, np.arange(width)[:, None], cells)
-        visit = (np.arange(len(vectors))[:, None, None] * width * cells + targets).ravel()
-        order = np.argsort(visit, kind="stable")
-        starts = run_starts(visit[order])
-        buckets = pa.ListArray.from_arrays(np.append(starts, len(order)), probes.ravel()[order])
-        query, cell = np.divmod(visit[order[starts]], width * cells)
-        places = pa.StructArray.from_arrays([cell, buckets], names=["cell", "buckets"])
-        return pa.ListArray.from_arrays(offsets_of(np.bincount(query)), places)
+    stored = materialize(vectors.withColumn("cell", F.array_distinct(places("embedding"))))
+    return stored.withColumn("cell", F.explode("cell"))
 
-    @F.arrow_udf("array<struct<cell: long, buckets: array<long>>>")
-    def visits(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for vectors in batches:
-            for some in bounded_slices(np.full(len(vectors), width * depth), _PROBES_IN_MEMORY):
-                yield by_cell(vectors[some])
 
-    return visits("embedding")
+def _with_stripes(rows: DataFrame, queries: DataFrame, tile_rows: int) -> list[DataFrame]:
+    """Add to both sides how many stripes their cell needs ``across`` rows and ``down`` queries."""
 
+    def stripes(side: DataFrame, name: str) -> DataFrame:
+        return side.groupBy("cell").agg(F.ceil(F.count("*") / tile_rows).alias(name))
 
-def _tiles(rows: DataFrame, queries: DataFrame, max_rows: int) -> list[GroupedData]:
-    """Group both sides by tile: every stripe of a cell's rows meets every stripe of its queries."""
+    sizes = materialize(stripes(rows, "across").join(stripes(queries, "down"), "cell"))
+    return [lookup(side, sizes, ["cell"], "inner", row_id="draw") for side in (rows, queries)]
 
-    def stripes(side: DataFrame, most: int, name: str) -> DataFrame:
-        return side.groupBy("cell").agg(F.ceil(F.count("*") / most).alias(name))
 
-    across, down = stripes(rows, max_rows, "across"), stripes(queries, _QUERIES_PER_TILE, "down")
-    sizes = materialize(across.join(down, "cell"))
+def _tiles(rows: DataFrame, queries: DataFrame, *cell: str) -> list[GroupedData]:
+    """Group both sides by tile: every stripe of the rows meets every stripe of the queries."""
 
     def tiled(side: DataFrame, own: str, other: str) -> GroupedData:
         return (
-            lookup(side, sizes, ["cell"], "inner")
-            .withColumn(own, F.pmod(F.xxhash64("vec_id"), own))
+            side.withColumn(own, F.pmod("draw", own))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-            .groupBy("cell", "across", "down")
+            .drop("draw")
+            .groupBy(*cell, "across", "down")
         )
 
     return [tiled(rows, "across", "down"), tiled(queries, "down", "across")]
-
-
-def _best_in_tile(rows: pa.Table, queries: pa.Table, k: int) -> pa.Table:
-    """Score the rows in each query's buckets, and keep its best ``k`` distinct ids."""
-    if not (rows.num_rows and queries.num_rows):
-        return _FOUND.empty_table()
-    rows = rows.sort_by("bucket")
-    ids, buckets = rows["vec_id"].to_numpy(), rows["bucket"].to_numpy()
-    vectors, found = _matrix(rows["embedding"]), []
-    depth = k + len(ids) - len(np.unique(ids))
-    asking = queries["vec_id"].to_numpy(), _matrix(queries["embedding"]), queries["buckets"]
-    for query_id, query, probes in zip(*asking):
-        probes = probes.values.to_numpy()
-        starts = np.searchsorted(buckets, probes)
-        met = ranges(starts, np.searchsorted(buckets, probes, "right") - starts)
-        met = met[ids[met] != query_id]
-        # Unlike a BLAS product, this sums every row in the same order, so equal vectors tie.
-        scores = np.einsum("ij,j->i", vectors.take(met, axis=0), query)
-        if len(met) > depth:
-            is_close = scores >= np.partition(scores, -depth)[-depth]
-            met, scores = met[is_close], scores[is_close]
-        best = np.lexsort([ids[met], -scores])[:depth]
-        if depth > k:
-            best = best[np.sort(np.unique(ids[met[best]], return_index=True)[1])[:k]]
-        found.append((np.full(len(best), query_id), ids[met[best]], scores[best]))
-    return pa.table([np.concatenate(column) for column in zip(*found)], schema=_FOUND)

@@ -8,16 +8,19 @@ Srebro (2015), which puts every vector on the unit sphere.
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
+import pandas as pd
 
-from lapsemart.llm.batches import run_starts
+from lapsemart.llm.batches import narrow, ranges, run_starts
 
 # What tuning tries: hashes per table, and slot widths as multiples of a neighbour's distance.
 _HASH_COUNTS = (1, 2, 4, 6, 8, 10, 12, 16, 20, 24)
 _WIDTHS = (2.0, 3.0)
 _MAX_PROBES = 256
+_PROBES_IN_MEMORY = 1 << 20
 
 # Visiting a bucket costs about as much as scoring this many of its rows.
 _ROWS_PER_PROBE = 2
@@ -61,9 +64,14 @@ class HashTables:
         """One table without hashes, which makes a search exact."""
         return cls.draw(dimensions, tables=1, hashes=0, width=1.0, probes=1)
 
+    def only(self, table: int) -> HashTables:
+        own = slice(table, table + 1)
+        shifts, multipliers = self.shifts[own], self.multipliers[own]
+        return HashTables(self.lines[:, own], shifts, multipliers, self.crossings)
+
     def buckets(self, points: np.ndarray) -> np.ndarray:
         """Each point's bucket in each table."""
-        return self._locate(points)[0]
+        return np.hstack([self.only(table)._locate(points)[0] for table in range(len(self.shifts))])
 
     def probes(self, points: np.ndarray) -> np.ndarray:
         """For each point and table, the buckets to visit, the most promising first."""
@@ -72,6 +80,28 @@ class HashTables:
         steps = np.hstack([-self.multipliers, self.multipliers])[None]
         return own[..., None] + np.take_along_axis(steps, nearest_first, 2) @ self.crossings.T
 
+    def probes_in_slices(self, points: np.ndarray) -> Iterator[np.ndarray]:
+        """The ``probes`` of a few points at a time, since they far outweigh the points."""
+        step = max(1, _PROBES_IN_MEMORY // (len(self.shifts) * len(self.crossings)))
+        return (self.probes(points[start : start + step]) for start in range(0, len(points), step))
+
+    def candidates(self, points: np.ndarray, queries: np.ndarray) -> Iterator[np.ndarray]:
+        """For each query, the positions of the points in any bucket that it probes, each once."""
+        tables = len(self.shifts)
+        # Every table has a bucket with the key 0, so their keys are shifted apart.
+        apart = np.arange(tables)
+        keys = (self.buckets(points) + apart).ravel()
+        order = np.argsort(keys)
+        members, starts = narrow(order // tables), run_starts(keys[order])
+        occupied, sizes = pd.Index(keys[order[starts]]), np.diff(starts, append=len(keys))
+        for probes in self.probes_in_slices(queries):
+            found = occupied.get_indexer((probes + apart[:, None]).ravel())
+            for buckets in found.reshape(len(probes), -1):
+                buckets = buckets[buckets >= 0]
+                is_met = np.zeros(len(points), dtype=bool)
+                is_met[members.take(ranges(starts[buckets], sizes[buckets]))] = True
+                yield np.flatnonzero(is_met)
+
     def _locate(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         positions = np.tensordot(points, self.lines, 1) + self.shifts
         slots = np.floor(positions)

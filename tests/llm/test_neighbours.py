@@ -9,10 +9,10 @@ import pyarrow as pa
 import pytest
 
 from lapsemart.llm import neighbours, queries
-from lapsemart.llm.neighbours import SearchSettings, nearest_neighbours
+from lapsemart.llm.neighbours import SearchSettings, is_cheaper_by_bucket, nearest_neighbours
 from lapsemart.llm.stable_hashing import HashTables, lift, probe_order, tune
 from tests.llm.support import frame
-from tests.support import source_rows, tuples
+from tests.support import bag, source_rows, tuples
 
 VECTORS = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())})
 
@@ -67,6 +67,21 @@ def test_tuned_tables_pass_over_most_rows():
     assert is_met.mean() < 0.2 and len(tables.crossings) > 1
 
 
+def test_candidates_are_the_points_in_the_probed_buckets():
+    points = lift(clustered(500).astype(np.float64))
+    tables = HashTables.draw(25, tables=3, hashes=6, width=1.5, probes=7)
+    buckets = tables.buckets(points)[..., None]
+    expected = [(buckets == probes).any(axis=(1, 2)) for probes in tables.probes(points)]
+    found = [met.tolist() for met in tables.candidates(points, points)]
+    assert found == [np.flatnonzero(is_met).tolist() for is_met in expected]
+
+
+def test_only_a_very_large_search_is_dealt_by_bucket():
+    tables = HashTables.draw(65, tables=16, hashes=12, width=1.0, probes=100)
+    assert not is_cheaper_by_bucket(10**7, 10**7 // 20, 1 << 16, tables)
+    assert is_cheaper_by_bucket(10**10, 10**10 // 20, 1 << 16, tables)
+
+
 def test_recall_on_the_sample(spark, sample_root):
     data_dir = str(sample_root / "sf0.1")
     vectors = {row["vec_id"]: row["embedding"] for row in source_rows(data_dir, "embeddings")}
@@ -74,14 +89,17 @@ def test_recall_on_the_sample(spark, sample_root):
 
 
 def test_a_hot_bucket_is_tiled_and_held_out_queries_are_served(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "_QUERIES_PER_TILE", 60)
     vectors = clustered(3000)
     vectors[::3] = vectors[0]
     table = frame(spark, list(enumerate(vectors)), VECTORS)
-    settings = SearchSettings(tables=6, sample_queries=40, cell_values=24 * 300)
+    settings = SearchSettings(tables=6, sample_queries=40, tile_values=24 * 100)
     found = nearest_neighbours(table, table.where("vec_id % 20 = 0"), 10, settings)
     assert recall_of(found, dict(enumerate(vectors)), 10) >= 0.9
 
+    monkeypatch.setattr(neighbours, "is_cheaper_by_bucket", lambda *sizes: True)
+    by_bucket = nearest_neighbours(table, table.where("vec_id % 20 = 0"), 10, settings)
+    assert bag(by_bucket) == bag(found)
+
 
 def test_odd_rows_take_no_part_and_few_candidates_are_all_returned(spark, as_on_a_cluster):
     usable = [(0, [1, 0]), (3, [2, 1]), (3, [2, 1]), (2, [2, 5]), (1, [-4, 0]), (1, [-9, 0])]
