@@ -75,7 +75,8 @@ def extract_main_text(
                 found = [page | {"text": text} for page, text in zip(cohort, texts)]
                 yield pa.RecordBatch.from_pylist(found, schema)
 
-    named = F.col("page_id").cast("long"), F.make_valid_utf8(F.col("url").cast("string"))
+    url = F.make_valid_utf8(F.col("url").cast("string")).alias("url")
+    named = F.col("page_id").cast("long"), url
     trees = pages.select(*named, host, parse(text_of("html")).alias("tree"))
     return (
         lookup(trees, large_hosts, ["host"], skew_of=pages.select(host))
