@@ -4,40 +4,53 @@ The pages' trees are aligned into one wrapper by Yang's simple tree matching (19
 holds the same text on nearly all pages is template. The slots whose text varies are content, except
 where the markup names them as menus, adverts or comments, which vary as well.
 
-Pages are parsed where they lie, and only their trees are shuffled. A host's pages are dealt into
-cohorts of bounded size, each with a wrapper of its own, so every page takes part in an induction
-and the largest host spreads over the whole cluster.
+A host has one wrapper, and every count covers all of its distinct pages. The work is done on small
+forms of the pages, and spreads over the cluster however large the host is:
+
+- A *mark* stands for a text: its length and its hash.
+- An *outline* is the tree of a page's possible content, with marks for texts.
+- A *layout* is the part of it that needs slots: headlines, and texts that are common on the host.
+  A text that too few pages have anywhere cannot be template in any slot.
+
+Pages are parsed twice, to learn and to extract, so that their text need not be stored in between.
 """
 
 from __future__ import annotations
 
 import json
+from base64 import b64encode
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import chain, groupby
-from operator import itemgetter
+from collections.abc import Callable, Container, Iterable, Mapping, Sequence
+from functools import lru_cache
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_digest
 
 from lapsemart.llm import dom
 from lapsemart.llm.corpus import text_of
 from lapsemart.operators.skew import lookup
 from lapsemart.sources.scratch import materialize
 
-_COHORTS_PER_SHARE = 8
+# A host's layouts are merged about so many at a time, and the results again, until one is left.
+_TREES_PER_MERGE = 256
 
 # In an alignment, a text that the slot has held before outweighs this many merely equal tags.
 _SAME_TEXT_WEIGHT = 100
 
-# An unmarked article is the smallest slot around the headline with this share of all varying text.
+# An unmarked article is the smallest slot around the headline with this share of the varying text
+# of all the host's pages that have such a headline.
 _MAIN_SLOT_SHARE = 1 / 3
 
 # Longer lists of siblings are aligned half against half, which keeps huge pages affordable.
 _MAX_TABLE_CELLS = 4096
 
+_MARK = r'"(\d+#[^"]+)"'
+
+_encode = json.JSONEncoder(separators=(",", ":")).encode
+
 
 def extract_main_text(
     pages: DataFrame, cohort_pages: int = 32, template_share: float = 0.8, min_pages: int = 4
@@ -48,104 +61,259 @@ def extract_main_text(
     main part, content lies within it. Without an article, blocks made mostly of links are not
     content, and nor are slots away from the one around the headline.
 
-    A block is template if ``template_share`` of its cohort's pages, and at least ``min_pages``,
+    A block is template if ``template_share`` of its host's pages, and at least ``min_pages``,
     have the same text in its slot. Copies of a page count once, so they keep their article, and
-    hosts with fewer pages are read by their markup alone.
+    hosts with fewer pages are read by their markup alone. Layouts are aligned with the host's
+    wrapper in cohorts of about ``cohort_pages``, which divides the work and changes no text.
 
     A null or empty page, or one without content, gives an empty text. Pages without a host share no
-    template. Null ids and repeated rows are returned as they came; a hash of each page breaks ties.
+    template. Null ids and repeated rows are returned as they came.
     Other columns are ignored, and an empty table gives no rows.
     """
-    host = F.lower(F.regexp_extract(text_of("url"), "://([^/?#]*)", 1)).alias("host")
-    shares = F.ceil(F.count("*") / (cohort_pages * _COHORTS_PER_SHARE)).alias("shares")
-    large_hosts = materialize(pages.groupBy(host).agg(shares).where("shares > 1"))
 
-    @F.arrow_udf("string")
-    def parse(markup: pa.Array) -> pa.Array:
-        encode = json.JSONEncoder(ensure_ascii=False, separators=(",", ":")).encode
-        return pa.array((encode(dom.parse(html.as_py())) for html in markup), pa.string())
-
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.string()})
-        rows = (row for batch in batches for row in batch.to_pylist())
-        for (host, _), share in groupby(rows, itemgetter("host", "share")):
-            for cohort in _cohorts(share, cohort_pages if host else 1):
-                trees = [json.loads(page["tree"]) for page in cohort]
-                texts = main_texts(trees, template_share, min_pages)
-                found = [page | {"text": text} for page, text in zip(cohort, texts)]
-                yield pa.RecordBatch.from_pylist(found, schema)
-
-    url = F.make_valid_utf8(F.col("url").cast("string")).alias("url")
-    named = F.col("page_id").cast("long"), url
-    trees = pages.select(*named, host, parse(text_of("html")).alias("tree"))
-    return (
-        lookup(trees, large_hosts, ["host"], skew_of=pages.select(host))
-        .withColumn("draw", F.xxhash64("page_id", "url", "tree"))
-        .withColumn("share", F.pmod("draw", F.coalesce("shares", F.lit(1))))
-        .repartition("host", "share")
-        .sortWithinPartitions("host", "share", "draw")
-        .mapInArrow(extract, "page_id long, url string, text string")
+    def extract(html: str, host: str, *learned: str | None) -> str:
+        if host:
+            return _decoded(*learned).extract(dom.parse(html))
+        return main_texts([dom.parse(html)], template_share, min_pages)[0]
+
+    pages = pages.select(
+        F.col("page_id").cast("long"),
+        F.make_valid_utf8(F.col("url").cast("string")).alias("url"),
+        F.lower(F.regexp_extract(text_of("url"), "://([^/?#]*)", 1)).alias("host"),
+        text_of("html").alias("html"),
     )
+    examples = _distinct_outlines(pages.where("host != ''"))
+    needed = F.greatest(F.lit(min_pages), template_share * F.count("*")).alias("needed")
+    hosts = materialize(examples.groupBy("host").agg(needed))
+    layouts = _distinct_layouts(examples, hosts)
+    wrappers = _with_template(_host_wrappers(layouts), _dealt(layouts, cohort_pages), hosts)
+    wrappers = _with_varying_chars(wrappers, examples)
+    text = _by_row(extract, "html", "host", "tree", "template", "chars").alias("text")
+    return lookup(pages, wrappers, ["host"]).select("page_id", "url", text)
 
 
 def main_texts(trees: Sequence[list], template_share: float, min_pages: int) -> list[str]:
     """Induce one wrapper from these trees, and return the text that it extracts from each."""
-    candidates = [_candidates(tree) for tree in trees]
-    contents = [tuple(block.text for block in blocks) for blocks in candidates]
-    examples = {content: page for page, content in enumerate(contents)}
-    wrapper, slot_of = Slot(""), {}
-    # With the short pages first, the wrapper stays small for as long as it can.
-    for content in sorted(examples, key=len):
-        tree = trees[examples[content]]
-        wrapper.absorb(tree, wrapper.match(tree)[1], slot_of)
-
+    examples = {}
+    for outline in sorted(map(_outline, trees), key=_encode):
+        examples.setdefault(tuple(block.mark for block in _outlined(outline)), outline)
     needed = max(min_pages, template_share * len(examples))
-    varying = {
-        content: [b for b in candidates[page] if slot_of[b.path[-1]].texts[b.text] < needed]
-        for content, page in examples.items()
-    }
-    for block in chain.from_iterable(varying.values()):
-        for node in block.path:
-            slot_of[node].varying_chars += len(block.text)
-    texts = {content: _article(blocks, slot_of) for content, blocks in varying.items()}
-    return [texts[content] for content in contents]
+    anywhere = Counter(mark for content in examples for mark in set(content))
+    common = {mark for mark, pages in anywhere.items() if pages >= needed}
+    layouts = Counter(_encode(_layout(outline, common)) for outline in examples.values()).items()
+
+    wrapper = _Wrapper(_merged(layouts))
+    wrapper.template = {key for key, pages in wrapper.count(layouts).items() if pages >= needed}
+    for outline in examples.values():
+        wrapper.varying_chars.update(wrapper.measure(outline))
+    return [wrapper.extract(tree) for tree in trees]
+
+
+def _distinct_outlines(pages: DataFrame) -> DataFrame:
+    """One ``outline`` for all of a host's pages that have the same texts."""
+    outline = _by_row(lambda html: _encode(_outline(dom.parse(html))), "html").alias("outline")
+    content = F.unhex(F.md5(F.array_join(_marks(), " ")))
+    copies = pages.select("host", outline).groupBy("host", content)
+    return materialize(copies.agg(F.min("outline").alias("outline")).select("host", "outline"))
+
+
+def _distinct_layouts(examples: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Each layout that is not empty, as a ``tree`` with the number of ``pages`` that have it."""
+
+    def layout(outline: str, common: str | None) -> str:
+        return _encode(_layout(json.loads(outline), set(json.loads(common or "[]"))))
+
+    mark = F.explode(F.array_distinct(_marks())).alias("key")
+    anywhere = examples.select("host", mark, F.lit(1).alias("value"))
+    common = materialize(_frequent(anywhere, hosts, "common"))
+    return materialize(
+        lookup(examples, common, ["host"])
+        .where(F.isnotnull("common") | _has_unmarked_headline())
+        .select("host", _by_row(layout, "outline", "common").alias("tree"))
+        .groupBy("host", "tree")
+        .agg(F.count("*").alias("pages"))
+    )
+
+
+def _host_wrappers(trees: DataFrame) -> DataFrame:
+    """All of each host's layouts, aligned into one ``tree``."""
+    tree = _by_row(lambda group: _encode(_merged(group)), "trees").alias("tree")
+    while True:
+        merged = materialize(_dealt(trees, _TREES_PER_MERGE).select("host", "groups", tree))
+        if merged.where("groups > 1").isEmpty():
+            return merged.drop("groups")
+        trees = merged.groupBy("host", "tree").agg(F.count("*").alias("pages"))
+
+
+def _with_template(wrappers: DataFrame, cohorts: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Add the ``template``: the slots and marks that enough pages have, over all cohorts."""
+    counts = _by_row(lambda tree, cohort: _encode(_decoded(tree).count(cohort)), "tree", "trees")
+    counted = lookup(cohorts, wrappers, ["host"]).select("host", _entries(counts))
+    return materialize(wrappers.join(_frequent(counted, hosts, "template"), "host", "left"))
+
+
+def _with_varying_chars(wrappers: DataFrame, examples: DataFrame) -> DataFrame:
+    """Add ``chars``: how much varying text the host has in each slot around a headline."""
+
+    def measure(outline: str, *learned: str | None) -> str:
+        return _encode(_decoded(*learned).measure(json.loads(outline)))
+
+    chars = (
+        lookup(examples.where(_has_unmarked_headline()), wrappers, ["host"])
+        .select("host", _entries(_by_row(measure, "outline", "tree", "template")))
+        .groupBy("host", "key")
+        .agg(F.sum("value").alias("value"))
+        .groupBy("host")
+        .agg(F.to_json(_collect_map("key", "value")).alias("chars"))
+    )
+    return materialize(wrappers.join(chars, "host", "left"))
+
+
+def _frequent(counts: DataFrame, hosts: DataFrame, name: str) -> DataFrame:
+    """Each host's JSON list of the keys whose values add up to the pages ``needed``."""
+    totals = counts.groupBy("host", "key").agg(F.sum("value").alias("pages"))
+    # Most texts stand on a single page, and so need not go through the join.
+    repeated = materialize(totals.where(F.col("pages") >= hosts.agg(F.min("needed")).scalar()))
+    frequent = lookup(repeated, hosts, ["host"]).where("pages >= needed")
+    return frequent.groupBy("host").agg(F.to_json(F.collect_list("key")).alias(name))
+
+
+def _dealt(trees: DataFrame, size: int) -> DataFrame:
+    """Each host's ``trees`` with their pages, as maps of about ``size`` in so many ``groups``."""
+    groups = materialize(trees.groupBy("host").agg(F.ceil(F.count("*") / size).alias("groups")))
+    return (
+        lookup(trees, groups, ["host"])
+        .groupBy("host", F.pmod(F.xxhash64("tree"), "groups").alias("group"), "groups")
+        .agg(_collect_map("tree", "pages").alias("trees"))
+    )
+
+
+def _marks() -> Column:
+    return F.regexp_extract_all("outline", F.lit(_MARK), 1)
+
+
+def _has_unmarked_headline() -> Column:
+    """An outline with an article holds nothing else."""
+    return F.col("outline").contains('"h1"') & ~F.col("outline").contains(dom.ARTICLE)
+
+
+def _collect_map(key: str, value: str) -> Column:
+    return F.map_from_entries(F.collect_list(F.struct(key, value)))
+
+
+def _entries(counts: Column) -> Column:
+    return F.explode(F.from_json(counts, "map<string, long>"))
+
+
+def _by_row(function: Callable[..., str], *columns: str) -> Column:
+    @F.arrow_udf("string")
+    def apply(*arrays: pa.Array) -> pa.Array:
+        rows = ([value.as_py() for value in row] for row in zip(*arrays))
+        return pa.array((function(*row) for row in rows), pa.string())
+
+    return apply(*columns)
 
 
 class _Block(NamedTuple):
     """A text, with the identities of the nodes from the root down to its own."""
 
     text: str
+    mark: str
     path: tuple[int, ...]
     is_unmarked_headline: bool
 
 
+class _Wrapper:
+    """A host's finished wrapper. Aligning a page leaves it as it is, so tasks agree on slots."""
+
+    def __init__(self, tree: list) -> None:
+        self._root, slots = Slot(""), {}
+        self._root.absorb(tree, [], slots)
+        self._names = {slot: str(number) for number, slot in enumerate(slots.values())}
+        self._common = {mark for slot in self._names for mark in slot.texts}
+        self.template: set[str] = set()
+        self.varying_chars: Counter[str] = Counter()
+
+    def count(self, layouts: Iterable[tuple[str, int]]) -> Counter[str]:
+        """How many of these layouts' pages have each mark in each slot."""
+        counts = Counter()
+        for encoded, pages in layouts:
+            for node, slot in self._aligned(json.loads(encoded)):
+                if node[1]:
+                    counts[f"{slot} {node[1]}"] += pages
+        return counts
+
+    def measure(self, outline: list) -> Counter[str]:
+        """The length of the page's varying text in each slot around its unmarked headline."""
+        blocks, around = self._varying(outline, _outlined(outline))
+        chars = Counter()
+        for block in blocks:
+            for node in around.keys() & block.path:
+                chars[around[node]] += int(block.mark.partition("#")[0])
+        return chars
+
+    def extract(self, tree: list) -> str:
+        """A page's varying text; around an unmarked headline, only that of the main slot."""
+        blocks, around = self._varying(tree, _candidates(tree, _mark))
+        enough = _MAIN_SLOT_SHARE * self.varying_chars[self._names[self._root]]
+        if around and enough:
+            *_, region = (node for node in around if self.varying_chars[around[node]] >= enough)
+            blocks = [block for block in blocks if region in block.path]
+        return "\n".join(block.text for block in blocks)
+
+    def _varying(self, tree: list, blocks: list[_Block]) -> tuple[list[_Block], dict[int, str]]:
+        """The blocks that are not template, and the slots above their one headline, if any."""
+        origins = {}
+        layout = _pruned(tree, _landmarks(blocks, self._common), origins)
+        slots = {origins[id(node)]: slot for node, slot in self._aligned(layout)}
+        blocks = [b for b in blocks if f"{slots.get(b.path[-1])} {b.mark}" not in self.template]
+        headlines = [block.path for block in blocks if block.is_unmarked_headline]
+        ancestors = headlines[0][:-1] if len(headlines) == 1 else ()
+        return blocks, {node: slots[node] for node in ancestors if node in slots}
+
+    def _aligned(self, layout: list) -> Iterable[tuple[list, str]]:
+        """Each node that has a partner in the wrapper, with the name of that slot."""
+        waiting = [(self._root, layout, self._root.match(layout)[1])]
+        while waiting:
+            slot, node, pairs = waiting.pop()
+            yield node, self._names[slot]
+            waiting += [(slot.children[i], node[2][j], below) for i, j, below in pairs]
+
+
 class Slot:
-    """A node of the wrapper, with how many of the aligned pages had each text there."""
+    """A node of the wrapper, with how many of the aligned pages had each text there.
+
+    The nodes that it takes have one text or, if they come from another wrapper, such counts.
+    """
 
     def __init__(self, label: str) -> None:
         self.label = label
         self.texts: Counter[str] = Counter()
-        self.varying_chars = 0
         self.children: list[Slot] = []
 
+    def as_tree(self) -> list:
+        return [self.label, dict(self.texts), [child.as_tree() for child in self.children]]
+
     def match(self, node: list) -> tuple[int, list[tuple]]:
         """Simple tree matching: the heaviest pairing of equal labels that keeps order and parents.
 
         Returns its weight, and its pairs as (child slot's index, child node's index, their pairs).
         """
         _, text, children = node
-        weight = 1 + _SAME_TEXT_WEIGHT * self.texts.get(text, 0)
+        weight = 1 + _SAME_TEXT_WEIGHT * sum(self.texts[held] for held in _counts(text))
         if not (children and self.children):
             return weight, []
         below, pairs = self._align(children, range(len(self.children)), range(len(children)))
         return weight + below, pairs
 
-    def absorb(self, node: list, pairs: list[tuple], slot_of: dict[int, Slot]) -> None:
+    def absorb(
+        self, node: list, pairs: list[tuple], slot_of: dict[int, Slot], pages: int = 1
+    ) -> None:
         """Count the node's texts in their slots, and add slots for the nodes without a partner."""
         _, text, children = node
         slot_of[id(node)] = self
-        if text:
-            self.texts[text] += 1
+        for held, count in _counts(text).items():
+            self.texts[held] += count * pages
         partners = {theirs: (ours, below) for ours, theirs, below in pairs}
         merged, passed = [], 0
         for index, child in enumerate(children):
@@ -155,7 +323,7 @@ class Slot:
             else:
                 merged += self.children[passed : ours + 1]
                 passed = ours + 1
-            merged[-1].absorb(child, below, slot_of)
+            merged[-1].absorb(child, below, slot_of, pages)
         self.children = merged + self.children[passed:]
 
     def _align(self, nodes: list, ours: range, theirs: range) -> tuple[int, list[tuple]]:
@@ -184,7 +352,67 @@ class Slot:
         return weight, pairs[::-1]
 
 
-def _candidates(tree: list) -> list[_Block]:
+def _counts(text: str | dict[str, int]) -> dict[str, int]:
+    if isinstance(text, dict):
+        return text
+    return {text: 1} if text else {}
+
+
+def _merged(trees: Iterable[tuple[str, int]]) -> list:
+    """Align encoded trees, each of so many pages, into one. The most usual and fullest lead."""
+    root = Slot("")
+    for encoded, pages in sorted(trees, key=lambda entry: (-entry[1], -len(entry[0]), entry[0])):
+        tree = json.loads(encoded)
+        root.absorb(tree, root.match(tree)[1], {}, pages)
+    return root.as_tree()
+
+
+@lru_cache(maxsize=64)
+def _decoded(tree: str | None, template: str | None = None, chars: str | None = None) -> _Wrapper:
+    wrapper = _Wrapper(json.loads(tree) if tree else ["", "", []])
+    wrapper.template.update(json.loads(template or "[]"))
+    wrapper.varying_chars.update(json.loads(chars or "{}"))
+    return wrapper
+
+
+def _mark(text: str) -> str:
+    return f"{len(text)}#{b64encode(xxh3_64_digest(text.encode())).decode()}"
+
+
+def _outline(tree: list) -> list:
+    return _pruned(tree, {block.path: block.mark for block in _candidates(tree, _mark)}, {})
+
+
+def _outlined(outline: list) -> list[_Block]:
+    """The blocks of an outline, whose texts are marks already."""
+    return _candidates(outline, str)
+
+
+def _layout(outline: list, common: Container[str]) -> list:
+    return _pruned(outline, _landmarks(_outlined(outline), common), {})
+
+
+def _landmarks(blocks: list[_Block], common: Container[str]) -> dict[tuple, str]:
+    """What a layout holds, by path: the common marks, and other headlines without their text."""
+    headlines = {block.path: "" for block in blocks if block.is_unmarked_headline}
+    return headlines | {block.path: block.mark for block in blocks if block.mark in common}
+
+
+def _pruned(tree: list, texts: Mapping[tuple, str], origins: dict[int, int]) -> list:
+    """A copy of just these paths, ending in these texts. ``origins`` gets each node's source."""
+    kept = {node: "" for path in texts for node in path}
+    kept |= {path[-1]: text for path, text in texts.items()}
+
+    def copy(node: list) -> list:
+        children = [copy(child) for child in node[2] if id(child) in kept]
+        made = [node[0], kept.get(id(node), ""), children]
+        origins[id(made)] = id(node)
+        return made
+
+    return copy(tree)
+
+
+def _candidates(tree: list, mark: Callable[[str], str]) -> list[_Block]:
     """The blocks that the page's own markup does not rule out as content, in page order."""
     zones = {dom.ARTICLE: [], dom.MAIN: [], "": []}
 
@@ -196,31 +424,10 @@ def _candidates(tree: list) -> list[_Block]:
             zone = label[label.index(":") :]
         path = (*path, id(node))
         if text:
-            zones[zone].append(_Block(text, path, label == "h1" and zone != dom.ARTICLE))
+            is_unmarked_headline = label == "h1" and zone != dom.ARTICLE
+            zones[zone].append(_Block(text, mark(text), path, is_unmarked_headline))
         for child in children:
             visit(child, path, zone)
 
     visit(tree, (), "")
     return next((blocks for blocks in zones.values() if blocks), [])
-
-
-def _article(blocks: list[_Block], slot_of: dict[int, Slot]) -> str:
-    """A page's varying text; around an unmarked headline, only that of the wrapper's main slot."""
-    headlines = [block.path for block in blocks if block.is_unmarked_headline]
-    if len(headlines) == 1:
-        *ancestors, _ = headlines[0]
-        enough = _MAIN_SLOT_SHARE * slot_of[ancestors[0]].varying_chars
-        *_, region = (node for node in ancestors if slot_of[node].varying_chars >= enough)
-        blocks = [block for block in blocks if region in block.path]
-    return "\n".join(block.text for block in blocks)
-
-
-def _cohorts(pages: Iterable[dict], size: int) -> Iterator[list[dict]]:
-    """Runs of ``size`` pages. The last takes in the remainder, so that none is needlessly small."""
-    waiting = []
-    for page in pages:
-        waiting.append(page)
-        if len(waiting) == 2 * size:
-            yield waiting[:size]
-            waiting = waiting[size:]
-    yield waiting

@@ -12,7 +12,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lapsemart.llm import dom, queries
+from lapsemart.llm import dom, queries, wrappers
 from lapsemart.llm.wrappers import Slot, extract_main_text, main_texts
 from tests.llm.support import frame, prose
 from tests.support import bag, source_rows
@@ -139,3 +139,47 @@ def test_a_large_host_and_odd_rows(spark, as_on_a_cluster):
     expected = Counter((page_id, url, text) for page_id, url, _, text in rows)
     assert bag(extract_main_text(pages, cohort_pages=8)) == expected
     assert bag(extract_main_text(frame(spark, [], PAGES))) == Counter()
+
+
+def texts_by_host(spark, hosts: dict[str, list[str]], **options) -> dict[str, list[str]]:
+    rows = [(n, f"http://{host}", page) for host in hosts for n, page in enumerate(hosts[host])]
+    found = {host: [] for host in hosts}
+    for _, url, text in sorted(extract_main_text(frame(spark, rows, PAGES), **options).collect()):
+        found[url.removeprefix("http://")].append(text)
+    return found
+
+
+@pytest.mark.parametrize("cohort_pages", [1, 32, 1000])
+def test_template_is_counted_over_the_whole_host(spark, cohort_pages):
+    own = [prose(n, 24) for n in range(200)]
+
+    def noticed(pages: int) -> list[str]:
+        return [f"A notice.\n{text}" for text in own[:pages]] + own[pages:]
+
+    near_copies = [f"{prose(-500)}\n{n}" for n in range(140)] + own[140:]
+    copies = [own[0]] * 190 + own[1:11]
+    kept = {"below": noticed(159), "near-copies": near_copies, "copies": copies}
+    given = kept | {"above": noticed(170), "at": noticed(160)}
+    hosts = {host: list(map(unmarked_page, texts)) for host, texts in given.items()}
+    expected = kept | {"above": own, "at": own}
+    assert texts_by_host(spark, hosts, cohort_pages=cohort_pages) == expected
+
+
+def test_the_main_slot_is_measured_over_the_whole_host(spark):
+    # Only the one long article shows that the comments are not the main text.
+    texts = [f"Title {n}\n{prose(n, 6 if n else 3000).replace('\n', ' ')}" for n in range(100)]
+    pages = [
+        f"<div><h1>{text.replace('\n', '</h1><p>')}</div><div>{prose(-n - 500, 30)}</div>"
+        for n, text in enumerate(texts)
+    ]
+    assert texts_by_host(spark, {"a": pages}) == {"a": texts}
+
+
+def test_many_layouts_make_one_wrapper_that_tells_slots_apart(spark, monkeypatch):
+    monkeypatch.setattr(wrappers, "_TREES_PER_MERGE", 4)
+    # The quoted line has the text and the tags of a line of the template, but not its slot.
+    texts = [prose(n, 12) + ("" if n % 10 else "\nSince 1901") for n in range(140)]
+    notices = ["".join(f"<p>Notice {k}" for k in range(7) if k != n % 7) for n in range(140)]
+    pages = [unmarked_page(text) + notice for text, notice in zip(texts, notices)]
+    assert extracted(*pages) == texts
+    assert texts_by_host(spark, {"a": pages}, cohort_pages=2) == {"a": texts}
