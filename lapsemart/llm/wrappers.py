@@ -22,6 +22,7 @@ from base64 import b64encode
 from collections import Counter
 from collections.abc import Callable, Container, Iterable, Mapping, Sequence
 from functools import lru_cache
+from itertools import pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -44,9 +45,6 @@ _SAME_TEXT_WEIGHT = 100
 # of all the host's pages that have such a headline.
 _MAIN_SLOT_SHARE = 1 / 3
 
-# Longer lists of siblings are aligned half against half, which keeps huge pages affordable.
-_MAX_TABLE_CELLS = 4096
-
 _MARK = r'"(\d+#[^"]+)"'
 
 _encode = json.JSONEncoder(separators=(",", ":")).encode
@@ -303,7 +301,7 @@ class Slot:
         weight = 1 + _SAME_TEXT_WEIGHT * sum(self.texts[held] for held in _counts(text))
         if not (children and self.children):
             return weight, []
-        below, pairs = self._align(children, range(len(self.children)), range(len(children)))
+        below, pairs = self._align(children)
         return weight + below, pairs
 
     def absorb(
@@ -326,18 +324,12 @@ class Slot:
             merged[-1].absorb(child, below, slot_of, pages)
         self.children = merged + self.children[passed:]
 
-    def _align(self, nodes: list, ours: range, theirs: range) -> tuple[int, list[tuple]]:
-        if len(ours) * len(theirs) > _MAX_TABLE_CELLS and min(len(ours), len(theirs)) > 32:
-            a, b = len(ours) // 2, len(theirs) // 2
-            front = self._align(nodes, ours[:a], theirs[:b])
-            back = self._align(nodes, ours[a:], theirs[b:])
-            return front[0] + back[0], front[1] + back[1]
-
+    def _align(self, nodes: list) -> tuple[int, list[tuple]]:
         # A cell holds the best weight for two prefixes, and its pairs as a linked list.
-        above = [(0, None)] * (len(theirs) + 1)
-        for i in ours:
-            slot, row = self.children[i], [above[0]]
-            for j, diagonal, upper in zip(theirs, above, above[1:]):
+        above = [(0, None)] * (len(nodes) + 1)
+        for i, slot in enumerate(self.children):
+            row = [above[0]]
+            for j, (diagonal, upper) in enumerate(pairwise(above)):
                 best = upper if upper[0] > row[-1][0] else row[-1]
                 if slot.label == nodes[j][0]:
                     weight, below = slot.match(nodes[j])

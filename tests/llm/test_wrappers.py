@@ -115,6 +115,24 @@ def test_tree_matching_pairs_as_many_nodes_as_possible(left, right):
     assert wrapper.match(("", "", right))[0] == 1 + most_pairs(left, right)
 
 
+def test_a_block_amid_long_lists_of_unequal_length_finds_its_slot():
+    def siblings(length: int) -> list:
+        return ["", "", [["p", "Constant" if n == 40 else "", []] for n in range(length)]]
+
+    wrapper = Slot("")
+    for tree in (siblings(70), siblings(100)):
+        wrapper.absorb(tree, wrapper.match(tree)[1], {})
+    assert [slot.texts for slot in wrapper.children if slot.texts] == [{"Constant": 2}]
+
+
+def test_a_long_template_goes_where_some_pages_lack_an_end_of_it():
+    lines = [f"<p>Line {n}" for n in range(100)]
+    templates = [lines] * 6 + [lines[:70]] * 2 + [lines[30:]] * 2
+    texts = [prose(seed, 12) for seed in range(10)]
+    pages = [f"{''.join(template)}<p>{text}" for template, text in zip(templates, texts)]
+    assert extracted(*pages) == texts
+
+
 MARKUP = "< </ > <!-- <![ &# ; = ' p li td h1 main article script svg a 9 class".split() + [" "]
 
 
