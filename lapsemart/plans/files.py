@@ -2,23 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsemart.functions.delimited import lines_of, quoted_csv_line, split_fields
+from lapsemart.functions.delimited import quoted_csv_line
 from lapsemart.operators.sequences import look_back
+from lapsemart.operators.skew import lookup
 from lapsemart.plans.staging import (
     FILE_FEEDS,
-    PRODUCT_SEPARATOR,
-    field_count_fault,
     has_repeats,
     header_names,
     locate_feeds,
+    product_records,
     quarantine_lines,
 )
 from lapsemart.session import in_parallel
 from lapsemart.sources.exports import write_files
-from lapsemart.sources.landing import landed_files, landed_headers, locate
+from lapsemart.sources.landing import landed_files, landed_headers, landed_lines, locate
 from lapsemart.sources.scratch import materialize, scratch_path
 from lapsemart.sources.warehouse import open_warehouse
 from lapsemart.tables import (
@@ -87,26 +87,11 @@ def client_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def converted_exports(files: DataFrame) -> DataFrame:
-    """Each export's digest, its ``csv_lines`` from a header on, and its ``rejected`` lines."""
-
-    def parse(line: Column, index: Column) -> Column:
-        fields = split_fields(line, PRODUCT_SEPARATOR).alias("fields")
-        return F.struct((index + 1).alias("line_no"), line.alias("line"), fields)
-
-    def is_whole(record: Column) -> Column:
-        return F.size(record.fields) == len(PRODUCT_FIELDS)
-
-    lines = F.transform(lines_of(F.col("content")), parse)
-    records = F.filter(lines, lambda record: (record.line_no > 1) & (record.line != ""))
-    rows = F.concat(F.array(F.lit(list(PRODUCT_FIELDS))), F.filter("records", is_whole)["fields"])
-    return files.withColumn("records", records).select(
-        "file_id",
-        "file_name",
-        F.sha2("content", 256).alias("sha256"),
-        F.transform(rows, quoted_csv_line).alias("csv_lines"),
-        F.filter("records", lambda record: ~is_whole(record)).alias("rejected"),
-    )
+def converted_records(lines: DataFrame) -> DataFrame:
+    """Each product ``line`` as quoted CSV, or as it came if there is a ``reason`` to reject it."""
+    quoted = quoted_csv_line(F.array(*PRODUCT_FIELDS))
+    line = F.when(F.isnull("reason"), quoted).otherwise(F.col("line")).alias("line")
+    return product_records(lines).select("feed", "file_id", "line_no", line, "reason")
 
 
 def convert_product_files(
@@ -121,24 +106,28 @@ def convert_product_files(
     ``export_dir`` gets ``<file_id>_<name>.csv`` and ``<file_id>_<name>.sha256`` for every source
     file, and the lines left out go to quarantine. Returns the lines of the converted files.
     """
-    exports = landed_files(spark, locate(spark, data_dir, PRODUCT_FILES))
-    files = materialize(converted_exports(exports))
+    path = locate(spark, data_dir, PRODUCT_FILES)
     plain_name = F.regexp_replace(F.regexp_replace("file_name", r"\.\w*\z", ""), r"[^\w-]", "_")
-    stem = F.format_string("%s_%.200s", "file_id", plain_name)
-    outputs = F.create_map(
-        F.concat(stem, F.lit(".csv")),
-        F.concat(F.array_join("csv_lines", "\n"), F.lit("\n")),
-        F.concat(stem, F.lit(".sha256")),
-        F.col("sha256"),
+    stem = F.format_string("%s_%.200s", "file_id", plain_name).alias("stem")
+    digests = file_digests(landed_files(spark, path), "products")
+    files = materialize(digests.select("file_id", stem, "sha256"))
+    records = materialize(converted_records(landed_lines(spark, path)))
+
+    first = F.lit(1).cast("bigint").alias("line_no")
+    header = quoted_csv_line(F.lit(list(PRODUCT_FIELDS))).alias("line")
+    accepted = records.where("reason IS NULL").select("file_id", "line_no", "line")
+    lines = files.select("file_id", first, header).union(accepted)
+    converted = lookup(lines, files, ["file_id"], "inner").select(
+        F.concat("stem", F.lit(".csv")).alias("name"),
+        "line_no",
+        F.concat("line", F.lit("\n")).alias("content"),
     )
-    exported = files.select(F.explode(outputs).alias("name", "content"))
-    rejected = files.select(F.lit("products").alias("feed"), "file_id", F.inline("rejected"))
-    reason = field_count_fault("fields", F.lit(len(PRODUCT_FIELDS)))
+    exported = converted.union(files.select(F.concat("stem", F.lit(".sha256")), first, "sha256"))
     with open_warehouse(spark, data_dir, warehouse_dir).load() as load:
         in_parallel(
             spark,
-            lambda: write_files(exported, export_dir or scratch_path(spark)),
-            lambda: quarantine_lines(load, rejected.withColumn("reason", reason)),
+            lambda: write_files(exported, export_dir or scratch_path(spark), order="line_no"),
+            lambda: quarantine_lines(load, records),
         )
-    lines = files.select("file_id", F.posexplode("csv_lines").alias("line_no", "line"))
-    return lines.withColumn("line_no", F.col("line_no").cast("bigint") + 1)
+    numbered = look_back(lines, ["file_id"], ["line_no"], running={"position": F.lit(1)})
+    return numbered.select("file_id", F.col("position").alias("line_no"), "line")

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import chain, groupby
+from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
 from lapsemart.operators.numbering import number_sorted_rows, sorted_ranges
@@ -14,6 +17,8 @@ from lapsemart.sources.scratch import persisted
 # Spark numbers its output files with five digits; with more files, name order would break.
 _MAX_SORTED_FILES = 100_000
 
+_WRITE_BUFFER_BYTES = 1 << 16
+
 
 def write_sorted_csv(
     rows: DataFrame, order: Sequence[Column | str], folder: str, position: str
@@ -37,9 +42,11 @@ def write_sorted_csv(
         return number_sorted_rows(ranges, position)
 
 
-def write_files(files: DataFrame, folder: str) -> None:
+def write_files(files: DataFrame, folder: str, order: str | None = None) -> None:
     """Write each row's ``content`` to the file ``name``, byte for byte, from the executors.
 
+    With an ``order`` column, a file may have many rows, which are streamed to it in that order.
+
     Spark's writers choose their own file names and end every record with a separator, hence
     Arrow's file systems. A retried task writes the same bytes again. The folder is complete
     once it holds ``_SUCCESS``.
@@ -51,11 +58,16 @@ def write_files(files: DataFrame, folder: str) -> None:
     filesystem.create_dir(root)
 
     def write_batches(batches):
-        for batch in batches:
-            for name, content in zip(batch["name"].to_pylist(), batch["content"]):
-                with filesystem.open_output_stream(f"{root}/{name}", compression=None) as stream:
+        rows = (zip(batch["name"].to_pylist(), batch["content"]) for batch in batches)
+        for name, pieces in groupby(chain.from_iterable(rows), itemgetter(0)):
+            with filesystem.open_output_stream(
+                f"{root}/{name}", compression=None, buffer_size=_WRITE_BUFFER_BYTES
+            ) as stream:
+                for _, content in pieces:
                     stream.write(content.as_buffer())
-            yield batch.select(["name"])
+            yield pa.record_batch({"name": [name]})
 
+    if order:
+        files = files.repartition("name").sortWithinPartitions("name", order)
     files.select("name", "content").mapInArrow(write_batches, "name string").count()
     target.create_text("_SUCCESS", "")

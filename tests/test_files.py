@@ -14,6 +14,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from lapsemart.plans import files_sql, staging_sql
 from lapsemart.plans.exports import sorted_client_export
@@ -152,6 +153,18 @@ def test_converted_files_read_back_as_the_staged_rows(spark, awkward_dir, tmp_pa
         convert_product_files(spark, awkward_dir, export_dir=str(export))
 
 
+def test_a_long_export_is_converted_by_many_tasks(spark, tmp_path, monkeypatch, as_on_a_cluster):
+    monkeypatch.setattr(landing, "_CHUNK_LINES", 20)
+    content = "Banner\n" + "".join(f"P{n}||Plus|x\n" if n % 7 else "cut\n" for n in range(600))
+    data_dir = write_tables(tmp_path, product_files=[(1, "long.txt", utc(2026, 1, 1), content)])
+    result = convert_product_files(spark, data_dir, export_dir=str(tmp_path / "export"))
+    lines = ['"product_code","product_name","tier","status"']
+    lines += [f'"P{n}","","Plus","x"' for n in range(600) if n % 7]
+    assert sorted(tuples(result)) == [(1, n, line) for n, line in enumerate(lines, 1)]
+    assert (tmp_path / "export/1_long.csv").read_text() == "\n".join(lines) + "\n"
+    assert max(bag(result.select(F.spark_partition_id())).values()) < len(lines) * 2 / 3
+
+
 def test_a_file_name_cannot_lead_out_of_the_export_folder(spark, tmp_path):
     data_dir = write_tables(tmp_path, product_files=[(1, "../../x.txt", utc(2026, 1, 1), "")])
     convert_product_files(spark, data_dir, export_dir=str(tmp_path / "export"))
