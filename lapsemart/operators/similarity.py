@@ -76,8 +76,8 @@ def _sharing_a_half(spellings: DataFrame) -> DataFrame:
     lengths = [F.floor((F.length(text) - shorter) / 2) for shorter in (0, 1)]
     hashes = (F.xxhash64(block, end(text, n)) for end in (F.left, F.right) for n in lengths)
     halves = spellings.withColumn("half", F.explode(F.array_distinct(F.array(*hashes))))
-    shared = lookup(halves, duplicate_keys(halves, ["half"]), ["half"], "left_semi")
-    return shared.drop("half").distinct()
+    repeated = materialize(duplicate_keys(halves, ["half"]).select("half"))
+    return lookup(halves, repeated, ["half"], "left_semi").drop("half").distinct()
 
 
 def _one_edit_apart(spellings: DataFrame) -> DataFrame:
@@ -85,6 +85,8 @@ def _one_edit_apart(spellings: DataFrame) -> DataFrame:
 
     Two texts differ by a replacement if they leave the same rest at the same position, and by an
     insertion if one is the rest of the other.
+
+    Nothing here may be broadcast: Spark would size a row per letter by the spellings' small files.
     """
     block, text, at = F.col("spelling.block"), F.col("spelling.text"), F.col("at")
     rest = F.concat(text.substr(F.lit(1), at), text.substr(at + 2, F.length(text)))
@@ -93,14 +95,14 @@ def _one_edit_apart(spellings: DataFrame) -> DataFrame:
         .withColumn("at", _each_below(F.length(text)))
         .select("id", F.xxhash64(block, rest), "at")
     )
-    first = rests.toDF("id_a", "hash", "at")
+    first = rests.toDF("id_a", "hash", "at").hint("merge")
     replaced = first.join(rests.toDF("id_b", "hash", "at"), ["hash", "at"]).where("id_a < id_b")
     wholes = spellings.select("id", F.xxhash64(block, text))
     inserted = first.join(wholes.toDF("id_b", "hash"), "hash")
     pairs = replaced.select("id_a", "id_b").union(inserted.select("id_a", "id_b")).distinct()
 
     for side in "ab":
-        details = spellings.select("id", "spelling", "tiles")
+        details = spellings.select("id", "spelling", "tiles").hint("merge")
         pairs = pairs.join(details.toDF(f"id_{side}", side, f"tiles_{side}"), f"id_{side}")
     is_no_hash_collision = (F.col("a.block") == F.col("b.block")) & (
         F.levenshtein("a.text", "b.text", 1) == 1

@@ -7,6 +7,7 @@ import re
 import pytest
 
 from lapsemart.jobs import JOBS
+from lapsemart.operators.similarity import pairs_within_one_edit
 from lapsemart.plans.facts import build_lapse_fact
 from lapsemart.plans.views import analytical_lapses_view
 from lapsemart.reports.clients import top_clients_by_premium
@@ -69,3 +70,12 @@ def test_a_filter_on_the_views_calendar_skips_months(spark, tiny_dir, warehouse_
     build_lapse_fact(spark, tiny_dir, warehouse_dir)
     view = analytical_lapses_view(spark, tiny_dir, warehouse_dir)
     assert "dynamicpruningexpression(month_key" in plan_of(view.where("year = 2025"))
+
+
+def test_the_rows_per_letter_of_a_name_search_are_not_broadcast(spark, plan_of):
+    names = [(1, 0, "marta"), (2, 0, "marty"), (3, 0, "martha"), (4, 0, "magda")]
+    rows = spark.createDataFrame(names, "key int, block int, name string")
+    pairs = pairs_within_one_edit(rows, "key", ["block"], "name")
+    joins = re.findall(r"\) (\w+Join)\nLeft keys \[\d\]: \[hash#", plan_of(pairs))
+    assert joins == ["SortMergeJoin", "SortMergeJoin"]
+    assert sorted(pairs.select("a.key", "b.key", "distance").collect()) == [(1, 2, 1), (1, 3, 1)]
