@@ -4,11 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsemart.operators.numbering import highest, number_rows
 from lapsemart.operators.skew import is_small
+from lapsemart.sources.scratch import materialize
+
+# Two tables are compared in at most this many parts, so a list of parts can always be broadcast.
+_PARTS = 1 << 16
 
 
 def absent_rows(batch: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -22,6 +26,39 @@ def unlogged_rows(batch: DataFrame, log: DataFrame, columns: Sequence[str]) -> D
     return batch.join(logged, F.struct(*columns) == F.col("_logged"), "left_anti")
 
 
+def surplus_rows(batch: DataFrame, stored: DataFrame, part: Column) -> DataFrame:
+    """``batch.exceptAll(stored)``, without shuffling the parts that are unchanged or wholly new.
+
+    ``part`` is an integer computed from a row, best one that new rows share with few old ones.
+    A part is unchanged if both sides agree in their number of rows and in a 128-bit checksum.
+    """
+    columns = batch.columns
+    number = F.coalesce(F.pmod(part, _PARTS), F.lit(0))
+    batch, stored = (rows.select(*columns, number.alias("_part")) for rows in (batch, stored))
+    changed = materialize(
+        _checksums(batch, "_offered")
+        .join(_checksums(stored, "_stored"), "_part", "left")
+        .where(~F.col("_offered").eqNullSafe(F.col("_stored")))
+        .select("_part", F.isnull("_stored").alias("_is_new"))
+    )
+
+    def in_parts(rows: DataFrame, condition: str) -> DataFrame:
+        parts = F.broadcast(changed.where(condition))
+        return rows.join(parts, "_part", "left_semi").select(*columns)
+
+    compared = in_parts(batch, "NOT _is_new").exceptAll(in_parts(stored, "NOT _is_new"))
+    return in_parts(batch, "_is_new").union(compared)
+
+
+def _checksums(rows: DataFrame, name: str) -> DataFrame:
+    """Per ``_part``, the number of rows and the sums of four 32-bit words of their hashes."""
+    # A hash skips nulls, so it must be told where they stand.
+    values = [*rows.columns, *map(F.isnull, rows.columns)]
+    hashes = [F.xxhash64(F.lit(seed), *values) for seed in (1, 2)]
+    words = (F.shiftright(F.shiftleft(whole, bits), 32) for whole in hashes for bits in (0, 32))
+    return rows.groupBy("_part").agg(F.array(F.count("*"), *map(F.sum, words)).alias(name))
+
+
 def within_reach(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``target``, or at least all of its rows whose key is in ``batch``.
 

@@ -46,12 +46,15 @@ def fill_row_ids(
 def _with_first_ids(rows: DataFrame, wanted: Column, month: Column, input_bytes: int) -> DataFrame:
     """Add ``_id``, the first of the ids that a distinct row wants. They lie ``_GROUPS`` apart."""
     slices = min(_BUCKETS, max(1, ceil(input_bytes / _BYTES_PER_SLICE)))
+    bucket = F.pmod(F.xxhash64(*rows.columns), _BUCKETS)
     groups = {
         "_month": F.coalesce(F.pmod(month, _MONTHS), F.lit(0)),
-        "_bucket": F.pmod(F.xxhash64(*rows.columns), _BUCKETS),
+        "_slice": bucket % slices,
+        "_bucket": bucket,
     }
-    dealt = rows.withColumns(groups).withColumn("_slice", F.col("_bucket") % slices)
+    # Computing the groups again after the shuffle is cheaper than carrying them through it.
+    dealt = rows.repartition(groups["_month"], groups["_slice"]).withColumns(groups)
     group = Window.partitionBy("_month", "_slice", "_bucket").orderBy(*rows.columns)
     before = F.sum(wanted).over(group.rowsBetween(Window.unboundedPreceding, 0)) - wanted
     first_id = before * _GROUPS + F.col("_month") * _BUCKETS + F.col("_bucket") + 1
-    return dealt.repartition("_month", "_slice").withColumn("_id", first_id)
+    return dealt.withColumn("_id", first_id)

@@ -12,10 +12,10 @@ from lapsemart.functions.dates import date_key, in_calendar, month_key
 from lapsemart.functions.money import total
 from lapsemart.functions.text import normalize_code
 from lapsemart.operators.dedup import latest_per_key
-from lapsemart.operators.merge import absent_rows, surrogate_keys
+from lapsemart.operators.merge import absent_rows, surplus_rows, surrogate_keys, within_reach
 from lapsemart.operators.numbering import highest
 from lapsemart.operators.row_ids import fill_row_ids, with_row_ids
-from lapsemart.operators.skew import hot_key_filter, lookup, size_in_bytes
+from lapsemart.operators.skew import hot_key_filter, is_small, lookup, size_in_bytes
 from lapsemart.session import in_parallel
 from lapsemart.sources.warehouse import Load, open_warehouse
 from lapsemart.tables import (
@@ -106,15 +106,16 @@ def fact_changes(
     winners = latest_per_key(events, _EVENT, precedence)
 
     known = on_days_of(lapses, stored).select("lapse_id", *_EVENT)
+    nearby = within_reach(known, events, _EVENT) if is_small(lapses) else known
     if (is_hot := hot_key_filter(known, _EVENT)) is None:
-        changes = winners.join(known, _EVENT, "left")
+        changes = winners.join(nearby, _EVENT, "left")
     else:
         # An outer join cannot be salted, so events with very many stored facts join apart.
         hot_winners, hot_facts = winners.where(is_hot), known.where(is_hot)
         added = absent_rows(hot_winners, hot_facts.select(*_EVENT).distinct(), _EVENT)
         changes = (
             winners.where(~is_hot)
-            .join(known.where(~is_hot), _EVENT, "left")
+            .join(nearby.where(~is_hot), _EVENT, "left")
             .unionByName(lookup(hot_facts, hot_winners, _EVENT, "inner", skew_of=known))
             .unionByName(added, allowMissingColumns=True)
         )
@@ -160,7 +161,8 @@ def merge_facts(load: Load, source: Table = RAW_LAPSES) -> int:
 def unstored_lapses(lapses: DataFrame, stored: DataFrame) -> DataFrame:
     """The source rows that ``stored`` lacks. A row that is there twice accounts for two of them.
 
-    Of the stored rows, only those received in the same period as the source's are read.
+    Of the stored rows, only those received in the same period as the source's are read, and
+    only the hours of arrival in which the two differ are compared row by row.
     """
     if stored.isEmpty():
         return lapses
@@ -168,7 +170,7 @@ def unstored_lapses(lapses: DataFrame, stored: DataFrame) -> DataFrame:
     period = lapses.agg(*(F.unix_micros(end(received)) for end in (F.min, F.max))).first()
     first, last = (F.timestamp_micros(F.lit(end).cast("bigint")) for end in period)
     comparable = stored.where(received.between(first, last) | received.isNull())
-    return lapses.exceptAll(comparable.select(*lapses.columns))
+    return surplus_rows(lapses, comparable, F.floor(F.unix_seconds(received) / 3600))
 
 
 def append_unstored(load: Load, table: Table, lapses: DataFrame) -> int:

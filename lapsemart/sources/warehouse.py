@@ -192,7 +192,10 @@ class Load(Snapshot):
             (kept if is_untouched_month else stale).append(path)
         # Nothing overrides the last upsert, so its files join the table as they are.
         *earlier, last = folders["upserts"]
-        others = absent_rows(self._read(table, stale, earlier), self._scan(table, last), table.key)
+        stored, key = self._read(table, stale, earlier), F.col(table.key[0])
+        # Keys above all stored ones, as newly assigned ids are, replace nothing.
+        replacing = self._scan(table, last).where(key <= stored.agg(F.max(key)).scalar())
+        others = absent_rows(stored, replacing, table.key)
         self._point(table, rows=kept + self.write(table, others).folders + last, upserts=[])
 
     def compact(self, table: Table) -> None:
@@ -212,7 +215,9 @@ class Load(Snapshot):
             rows = rows.sortWithinPartitions(MONTH_COLUMN, *table.order)
         folder, seen = _new_folder(table), Observation()
         rows.observe(seen, F.count("*").alias("rows")).write.parquet(
-            self._root.path(folder), partitionBy=MONTH_COLUMN if table.month else None
+            self._root.path(folder),
+            partitionBy=MONTH_COLUMN if table.month else None,
+            compression=table.compression,
         )
         return self._written(table, folder, seen.get["rows"])
 

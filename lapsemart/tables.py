@@ -20,7 +20,8 @@ class Table:
 
     ``key`` identifies a row for upserts. A table with a ``month`` expression is stored in one
     folder per month and shows that month, as yyyymm, in the extra column ``month_key``. Its files
-    are sorted in ``order``, so that a filter on those columns skips most of each.
+    are sorted in ``order``, so that a filter on those columns skips most of each. The largest
+    tables name a denser ``compression`` than the session's.
     """
 
     name: str
@@ -28,6 +29,7 @@ class Table:
     key: tuple[str, ...] = ()
     month: Callable[[], Column] | None = None
     order: tuple[str, ...] = ()
+    compression: str | None = None
 
     @property
     def schema(self) -> str:
@@ -137,6 +139,7 @@ FCT_LAPSES = Table(
     },
     key=("lapse_id",),
     month=_month_of_lapse_date_key,
+    compression="zstd",
 )
 
 # Logs
@@ -191,7 +194,7 @@ TAKEN_FILES = Table(
     },
 )
 TAKEN_LAPSES = Table("taken_lapses", RAW_LAPSES.columns)
-NEW_LAPSES = Table("new_lapses", RAW_LAPSES.columns)
+NEW_LAPSES = Table("new_lapses", RAW_LAPSES.columns, compression="zstd")
 RUN_LOG = Table(
     "run_log",
     {
