@@ -21,18 +21,22 @@ _BYTES_PER_SLICE = 256 << 20
 _COPIES_PER_LOT = 10_000
 
 
-def with_row_ids(rows: DataFrame, name: str, month: Column, input_bytes: int) -> DataFrame:
-    """Add positive ids that depend on the rows' values alone, not on their order or partitions.
+def with_row_ids(
+    distinct: DataFrame, count: str, name: str, month: Column, input_bytes: int
+) -> DataFrame:
+    """Repeat each distinct row ``count`` times, and give every copy a positive id.
 
-    The result's partitions hold few months each, so it can be stored by month as it is.
+    The ids depend on the rows' values alone, not on their order or partitions. The result's
+    partitions hold few months each, so it can be stored by month as it is.
     """
-    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_count"))
+    values = [column for column in distinct.columns if column != count]
+    counted = distinct.select(*values, F.col(count).alias("_count"))
     starts = F.sequence(F.lit(0), F.col("_count") - 1, F.lit(_COPIES_PER_LOT))
     lots = counted.withColumn("_start", F.explode(starts))
     copies = F.least(F.col("_count") - F.col("_start"), F.lit(_COPIES_PER_LOT))
     ids = F.sequence("_id", F.col("_id") + (copies - 1) * _GROUPS, F.lit(_GROUPS))
     numbered = _with_first_ids(lots, copies, month, input_bytes)
-    return numbered.select(*rows.columns, F.explode(ids).alias(name))
+    return numbered.select(*values, F.explode(ids).alias(name))
 
 
 def fill_row_ids(

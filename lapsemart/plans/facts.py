@@ -83,12 +83,36 @@ def resolve_keys(
     return rows.withColumn("lapse_date_key", date_key("lapse_date"))
 
 
+def _counted_facts(lapses: DataFrame, clients: DataFrame, products: DataFrame) -> DataFrame:
+    """The distinct facts that the source rows give, each with its ``count``.
+
+    Equal facts of a known client share its id, so one shuffle by id both finds the client and
+    counts them. Only the facts of hot, missing and unknown ids are counted across all tasks.
+    """
+    values = [*_EVENT, *_FACT_VALUES]
+    is_hot = hot_key_filter(lapses, ["client_id"])
+    is_spread = F.isnull("client_id") | (F.lit(False) if is_hot is None else is_hot)
+    spread = resolve_keys(lapses.where(is_spread), clients, products, skew_of=lapses)
+
+    product_keys = surrogate_keys(products, "product_code", "product_key")
+    by_client = (
+        with_product_columns(lapses.where(~is_spread), product_keys, skew_of=lapses)
+        .withColumn("lapse_date_key", date_key("lapse_date"))
+        .repartition("client_id")
+        .join(surrogate_keys(clients, "client_id", "client_key"), "client_id", "left")
+    )
+    is_known = F.isnotnull("client_key")
+    known = by_client.where(is_known).groupBy("client_id", *values).count().drop("client_id")
+    others = by_client.where(~is_known).select(*values).union(spread.select(*values))
+    return known.union(others.groupBy(*values).count())
+
+
 def lapse_facts(
     lapses: DataFrame, clients: DataFrame, products: DataFrame, run_time: datetime
 ) -> DataFrame:
     """One fact per source row, with an id that follows from the rows' values."""
-    facts = resolve_keys(lapses, clients, products).select(*_EVENT, *_FACT_VALUES)
-    numbered = with_row_ids(facts, "lapse_id", FCT_LAPSES.month(), size_in_bytes(lapses))
+    facts = _counted_facts(lapses, clients, products)
+    numbered = with_row_ids(facts, "count", "lapse_id", FCT_LAPSES.month(), size_in_bytes(lapses))
     return numbered.withColumn("loaded_at", F.lit(run_time))
 
 

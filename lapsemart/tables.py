@@ -83,7 +83,7 @@ STG_PRODUCTS = Table(
     "stg_products",
     {**_text(*PRODUCT_FIELDS), "is_active": "boolean", "batch_date": "date", **ORIGIN_FIELDS},
 )
-STG_LAPSES = Table("stg_lapses", LAPSE_FIELDS)
+STG_LAPSES = Table("stg_lapses", LAPSE_FIELDS, compression="zstd")
 # The staged client rows that the last run accepted, with their incomes read as an ``amount``.
 ACCEPTED_CLIENTS = Table(
     "accepted_clients",

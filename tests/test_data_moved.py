@@ -11,7 +11,7 @@ import pytest
 
 from lapsemart.plans import facts
 from lapsemart.tables import RAW_LAPSES
-from tests.support import utc
+from tests.support import session_settings, utc
 
 
 @pytest.fixture
@@ -48,3 +48,20 @@ def test_an_hour_with_as_many_but_other_rows_is_compared(spark):
         for ids in (("7", None), (None, "7"))
     )
     assert facts.unstored_lapses(offered, stored).collect() == offered.collect()
+
+
+def test_facts_are_counted_in_the_shuffle_that_finds_their_client(spark, run):
+    source = [lapse(f"P{number}", str(number % 100)) for number in range(500)]
+    source += [source[0], lapse("X", "unknown"), lapse("X", "other"), lapse("X", None)]
+    lapses = spark.createDataFrame(source, RAW_LAPSES.schema)
+    clients = spark.createDataFrame(
+        [(key, str(key)) for key in range(100)], "client_key bigint, client_id string"
+    )
+    products = spark.range(1).selectExpr("id AS product_key", "'A' AS product_code")
+    with session_settings(spark, {"spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}):
+        rows, shuffles = run(facts.lapse_facts(lapses, clients, products, utc(2027, 1, 5)))
+    assert len({row.lapse_id for row in rows}) == len(source)
+    assert Counter((row.policy_id, row.client_key) for row in rows) == Counter(
+        (row[3], None if row[3] == "X" else int(row[0])) for row in source
+    )
+    assert sum(count >= 500 for count in shuffles) == 2
