@@ -116,7 +116,7 @@ def _run_report(load: Load) -> DataFrame:
         return (load.read(rows) if isinstance(rows, Table) else rows).agg(F.count("*")).scalar()
 
     run_time = F.lit(load.run_time)
-    view = analytical_lapses(load).agg(
+    view = analytical_lapses(load, ["premium_amount"]).agg(
         F.count("*").alias("view_count"), total("premium_amount").alias("view_premium")
     )
     return view.withColumns(

@@ -5,13 +5,14 @@ These belong to a session. ``plans.catalog`` has the same two as views that outl
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsemart.functions.dates import calendar, month_key
-from lapsemart.operators.skew import lookup
+from lapsemart.operators.skew import is_small, lookup
 from lapsemart.sources.warehouse import Snapshot, Warehouse, existing_warehouse, open_warehouse
 from lapsemart.tables import DIM_CLIENTS, DIM_PRODUCTS, FCT_LAPSES, MONTH_COLUMN, QUALITY_LOG, Table
 
@@ -28,23 +29,34 @@ ANALYTICAL_COLUMNS = (*_FACT_COLUMNS, *_DAY_COLUMNS, *_CLIENT_COLUMNS, *_PRODUCT
 SUMMARY_COLUMNS = ("check_name", "status", "rows_affected", "description", "check_timestamp")
 
 
-def analytical_lapses(snapshot: Snapshot) -> DataFrame:
-    """Every fact whose three keys match, with the columns of its day, client and product."""
+def analytical_lapses(snapshot: Snapshot, columns: Sequence[str] = ANALYTICAL_COLUMNS) -> DataFrame:
+    """Every fact whose three keys match, with the ``columns`` of it, its day, client and product.
+
+    Facts pass through shuffles as narrow as they can: a dimension that is small enough to
+    broadcast joins after the large ones if it adds columns, and before them if it only filters.
+    """
     read = partial(snapshot.read, or_empty=True)
     facts = read(FCT_LAPSES)
     # Joining on the month as well lets a filter on the calendar skip whole months of facts.
     days = calendar(snapshot.spark).withColumnRenamed("date_key", "lapse_date_key")
     days = days.withColumn(MONTH_COLUMN, month_key(F.col("lapse_date_key")))
     clients = read(DIM_CLIENTS).withColumnRenamed("name", "client_name")
-    rows = facts
-    for dimension, keys, columns in (
+    filtering, shuffled, widening = [], [], []
+    for dimension, keys, offered in (
         (days, ["lapse_date_key", MONTH_COLUMN], _DAY_COLUMNS),
         (read(DIM_PRODUCTS), ["product_key"], _PRODUCT_COLUMNS),
         (clients, ["client_key"], _CLIENT_COLUMNS),
     ):
-        table = dimension.select(*keys, *columns)
+        added = [name for name in offered if name in columns]
+        table = dimension.select(*keys, *added)
+        if dimension is days or is_small(table):
+            (widening if added else filtering).append((table, keys))
+        else:
+            shuffled.append((table, keys))
+    rows = facts
+    for table, keys in filtering + shuffled + widening:
         rows = lookup(rows, table, keys, "inner", skew_of=facts, row_id="lapse_id")
-    return rows.select(*ANALYTICAL_COLUMNS)
+    return rows.select(*columns)
 
 
 def newest_checks(snapshot: Snapshot, results: int = 5) -> DataFrame:

@@ -10,8 +10,9 @@ from decimal import Decimal
 import pytest
 
 from lapsemart.plans import facts
+from lapsemart.plans.views import analytical_lapses_view
 from lapsemart.tables import RAW_LAPSES
-from tests.support import session_settings, utc
+from tests.support import session_settings, utc, write_tables
 
 
 @pytest.fixture
@@ -65,3 +66,19 @@ def test_facts_are_counted_in_the_shuffle_that_finds_their_client(spark, run):
         (row[3], None if row[3] == "X" else int(row[0])) for row in source
     )
     assert sum(count >= 500 for count in shuffles) == 2
+
+
+def test_the_view_adds_days_and_products_after_shuffling_the_facts(spark, tmp_path, capsys):
+    data_dir = write_tables(
+        tmp_path,
+        fct_lapses=[(1, "P", 7, 1, 20250301, Decimal(10), "Lapsed", utc(2027, 1, 5))],
+        dim_clients=[(key, str(key), f"name {key}", None, "North", False) for key in range(5000)],
+        dim_products=[(1, "A", "Basic", "Entry", True)],
+    )
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        view = analytical_lapses_view(spark, data_dir)
+        view.explain("formatted")
+        (row,) = view.collect()
+    assert (row.client_name, row.product_name, row.month_name) == ("name 7", "Basic", "March    ")
+    (shuffled,) = re.findall(r"\) Exchange\nInput.*lapse_id.*", capsys.readouterr().out)
+    assert "product_name" not in shuffled and "month_name" not in shuffled
